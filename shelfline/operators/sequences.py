@@ -1,0 +1,88 @@
+"""Medians, clusters and runs within groups, built from scans."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.operators.scans import (
+    Scan,
+    following,
+    overall,
+    position,
+    previous,
+    running_count,
+    running_max,
+    running_sum,
+)
+
+
+def with_lower_median(
+    rows: DataFrame,
+    scan: Scan,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    weight: str | None = None,
+) -> DataFrame:
+    """Add the exact lower median of the first order column; nulls are ignored.
+
+    Of 1, 2, 3, 4 that is 2. With ``weight`` each row stands for that many equal values.
+    """
+    value = F.col(order[0])
+    counted = F.when(value.isNotNull(), F.col(weight) if weight else 1).otherwise(0)
+    from_half_on = F.when(2 * F.col("_rank") >= F.col("_values"), value)
+    return scan(
+        rows,
+        keys,
+        order,
+        {"_rank": running_sum(counted), "_values": overall(F.sum, counted)},
+        {name: overall(F.min, from_half_on)},
+    ).drop("_rank", "_values")
+
+
+def with_cluster_number(
+    rows: DataFrame,
+    scan: Scan,
+    keys: Sequence[str],
+    order: Sequence[str],
+    max_gap: Column,
+    name: str,
+) -> DataFrame:
+    """Number from 0 the clusters that the values of the first order column form.
+
+    A row opens a cluster if it lies strictly more than ``max_gap`` beyond the row before it, so a
+    chain of small steps stays together. Each null value is a cluster of its own.
+    """
+    opens = F.col("_before").isNull() | (F.col(order[0]) - F.col("_before") > max_gap)
+    counted = scan(rows, keys, order, {"_before": previous(order[0])}, {name: running_count(opens)})
+    return counted.withColumn(name, F.col(name) - 1).drop("_before")
+
+
+def runs(
+    rows: DataFrame, scan: Scan, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """One row per unbroken run of equal values; a null equals nothing, not even another null.
+
+    Besides the keys and the value it holds ``run_number``, ``run_length``, and the first order
+    column's value where this run begins (``run_start``) and where the next does (``next_start``).
+    """
+    opens = ~F.coalesce(F.col(value) == F.col("_before"), F.lit(False))
+    closes = ~F.coalesce(F.col(value) == F.col("_after"), F.lit(False))
+    neighbours = {
+        "_before": previous(value),
+        "_after": following(value),
+        "_position": position(),
+        "next_start": following(order[0]),
+    }
+    openings = {
+        "run_number": running_count(opens),
+        "run_start": running_max(F.when(opens, F.col(order[0]))),
+        "_opened_at": running_max(F.when(opens, F.col("_position"))),
+    }
+    length = F.col("_position") - F.col("_opened_at") + 1
+    return (
+        scan(rows, keys, order, neighbours, openings)
+        .where(closes)
+        .select(*keys, value, "run_number", length.alias("run_length"), "run_start", "next_start")
+    )
