@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: float) -> int:
+    """Enough tasks for the rows, but no more than the session's shuffles have."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.ceil(rows / rows_per_task), 1), most)
+
+
 def split_hot_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,12 +10,13 @@ Orders ascend with nulls first, and must end in a column that is unique within t
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfline.operators.hot_keys import split_hot_groups
+from shelfline.operators.hot_keys import max_group_rows, split_hot_groups, task_count
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
@@ -142,13 +143,12 @@ def _carries(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: S
 
 
 def scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step, tasks: int
 ) -> DataFrame:
-    """Scan groups of any size, spread evenly over as many tasks as a distributed sort has."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Scan groups of any size, spread evenly over ``tasks`` slices as in a distributed sort."""
     # Range boundaries differ from run to run; writing the slice numbers down fixes them.
     rows = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        rows.repartitionByRange(tasks, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     ).repartitionById(tasks, _SLICE)
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     for step in steps:
@@ -174,7 +174,11 @@ def per_group(
     """Apply ``work``, whose scans and aggregates all group by at least ``keys``, to every group."""
     ordinary, hot = split_hot_groups(rows, keys, sized_by=sized_by)
     result = work(ordinary.repartition(*keys), scan_whole)
-    return result if hot is None else result.unionByName(work(hot, scan_sliced))
+    if hot is None:
+        return result
+    spark = rows.sparkSession
+    tasks = task_count(spark, hot.count(), max_group_rows(spark) / 4)
+    return result.unionByName(work(hot, partial(scan_sliced, tasks=tasks)))
 
 
 def scan_groups(

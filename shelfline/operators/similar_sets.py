@@ -9,6 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
@@ -16,6 +17,8 @@ SETS_PER_TILE = 500
 # The chance of missing a pair right at the threshold; more similar pairs are missed less often.
 MISS_CHANCE = 0.005
 
+_BANDS_PER_TASK = 5000
+
 
 def _banding(set_count: int, threshold: float) -> tuple[int, int]:
     """Bands and hashes per band. More sets call for longer bands, to keep chance meetings rare."""
@@ -32,8 +35,9 @@ def _bucket(band: Column, hashes: int) -> Column:
 
 def _tiled_buckets(sets: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
     """Each set once per bucket that it shares with another, with its tile in that bucket."""
-    bands, hashes = _banding(sets.count(), threshold)
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    set_count = sets.count()
+    bands, hashes = _banding(set_count, threshold)
+    tasks = task_count(sets.sparkSession, set_count * bands, _BANDS_PER_TASK)
     banded = sets.repartition(tasks, "set_id").withColumn(
         "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
     )
