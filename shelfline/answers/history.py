@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shelfline.functions.clock import seconds_between
 from shelfline.marts.responses import ASKED, TYPING_ORDER
 from shelfline.operators.joins import where_present
-from shelfline.operators.scans import Scan, per_group, previous
-from shelfline.operators.sequences import runs
+from shelfline.operators.measures import previous
+from shelfline.operators.runs import runs
+from shelfline.operators.scans import Scan, per_group
 from shelfline.sources.scratch import materialize
 
 STORE_QUESTION = ["store_id", "question_id"]

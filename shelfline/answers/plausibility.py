@@ -7,8 +7,7 @@ from shelfline.functions.text import is_blank, whole_number
 from shelfline.marts.responses import ASKED, is_numeric_question, latest_typed
 from shelfline.operators.joins import keep_matching, lookup, where_present
 from shelfline.operators.picks import last_per_key
-from shelfline.operators.scans import Scan, per_group
-from shelfline.operators.sequences import with_lower_median
+from shelfline.operators.scans import histogram_medians
 from shelfline.sources.scratch import materialize
 
 QUESTION = ["question_id"]
@@ -91,21 +90,23 @@ def reconcile_facings(responses: DataFrame, sightings: DataFrame, products: Data
     )
 
 
-def _median_and_deviation(histogram: DataFrame, scan: Scan) -> DataFrame:
-    centred = with_lower_median(histogram, scan, QUESTION, ["number"], "median_value", "count")
-    centred = centred.withColumn("distance", F.abs(F.col("number") - F.col("median_value")))
-    spread = with_lower_median(
-        centred, scan, QUESTION, ["distance", "number"], "median_deviation", "count"
+def _median_and_deviation(numbers: DataFrame) -> DataFrame:
+    histogram = materialize(numbers.groupBy(*QUESTION, "number").count())
+    medians = histogram_medians(histogram, QUESTION, "number", "median_value")
+    centred = [*QUESTION, "median_value"]
+    distances = (
+        lookup(histogram, medians, QUESTION, "inner")
+        .groupBy(*centred, F.abs(F.col("number") - F.col("median_value")).alias("distance"))
+        .agg(F.sum("count").alias("count"))
     )
-    return spread.select(*QUESTION, "median_value", "median_deviation").distinct()
+    return histogram_medians(materialize(distances), centred, "distance", "median_deviation")
 
 
 def outliers(responses: DataFrame, max_deviations: int = 10) -> DataFrame:
     """Both medians are exact, and are taken over each question's distinct numbers with weights."""
     reported = [*ASKED, "resp_id", "ultima_respuesta"]
     answers = materialize(_numeric_answers(responses).select(*reported, "number"))
-    histogram = where_present(answers, "number").groupBy(*QUESTION, "number").count()
-    norms = materialize(per_group(histogram, QUESTION, _median_and_deviation))
+    norms = materialize(_median_and_deviation(where_present(answers, "number")))
     allowed = max_deviations * F.greatest("median_deviation", F.lit(1))
     too_far = F.abs(F.col("number") - F.col("median_value")) > allowed
     reason = F.when(F.col("number").isNull(), "not_whole").when(too_far, "outlier")

@@ -4,14 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import where_present
-from shelfline.operators.scans import (
-    Scan,
-    following,
-    per_group,
-    position,
-    previous,
-    scan_groups,
-)
+from shelfline.operators.measures import following, position, previous
+from shelfline.operators.scans import Scan, per_group, scan_groups
 
 OBJECT = "library_object_id"
 STORE = ["store_id"]

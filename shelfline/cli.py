@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job and say what it does")
     full = commands.add_parser("refresh", parents=[common], help="overwrite all nine marts")
     full.add_argument("--check-schemas", action="store_true", help="first check the raw columns")
+    full.add_argument("--run-id", help="a restart with the same id skips the finished marts")
     one = commands.add_parser("run", parents=[common], help="run one job")
     one.add_argument("job", choices=JOBS, metavar="job")
     one.add_argument("--stored", action="store_true", help="start from the last refresh's marts")
@@ -76,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "refresh":
         if options.check_schemas:
             raw.check_schemas()
-        refresh(spark, settings, raw, on_written=print)
+        refresh(spark, settings, raw, run_id=options.run_id, on_written=print)
     else:
         marts = (StoredMarts if options.stored else Marts)(raw, settings)
         _run_job(marts, options.job, options.save_as)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import usable_score, with_box
+from shelfline.functions.boxes import read_box, usable_score
 from shelfline.functions.clock import week_start
 from shelfline.operators.joins import lookup, where_present
 from shelfline.operators.picks import top_per_key
-from shelfline.operators.scans import overall, running_sum, scan_groups
+from shelfline.operators.scans import cumulative_counts
 from shelfline.sources.scratch import materialize
 
 OBJECT = "library_object_id"
@@ -35,12 +35,11 @@ def score_percentiles(detections: DataFrame) -> DataFrame:
     """Exact cumulative shares, accumulated over each object's distinct scores, not its rows."""
     scored = _scored(detections).select("inference_id", OBJECT, "score")
     histogram = materialize(scored.groupBy(OBJECT, "score").count())
-    totals = {"up_to_here": running_sum("count"), "object_detections": overall(F.sum, "count")}
-    shares = scan_groups(histogram, [OBJECT], ["score"], totals).select(
+    shares = cumulative_counts(histogram, [OBJECT], "score").select(
         OBJECT,
         "score",
-        "object_detections",
-        (F.col("up_to_here") / F.col("object_detections")).alias("score_percentile"),
+        F.col("count_in_group").alias("object_detections"),
+        (F.col("count_so_far") / F.col("count_in_group")).alias("score_percentile"),
     )
     return lookup(scored, shares, [OBJECT, "score"], "inner")
 
@@ -76,7 +75,8 @@ def score_drift(
 def object_quantiles(detections: DataFrame) -> DataFrame:
     """Quantiles from mergeable sketches, so that only summaries cross the network."""
     sketched = (
-        with_box(where_present(detections, OBJECT))
+        where_present(detections, OBJECT)
+        .withColumn("height", read_box("bounding_box", ["height"])["height"])
         .groupBy(OBJECT)
         .agg(
             F.count("height").alias("heights"),

@@ -7,6 +7,7 @@ from shelfline.functions.boxes import BOX_FIELDS, has_area, usable_score, with_b
 from shelfline.functions.clock import week_start
 from shelfline.marts.catalog import object_list, product_list
 from shelfline.operators.joins import drop_matching, lookup, where_present
+from shelfline.sources.scratch import materialize
 from shelfline.sources.warehouse import Warehouse
 
 # How far a stated width or height may differ from the one that the corners give.
@@ -17,9 +18,14 @@ def _misstated(size: str, axis: str) -> Column:
     return F.abs(F.col(size) - (F.col(f"{axis}_max") - F.col(f"{axis}_min"))) > SIZE_TOLERANCE
 
 
-def faulty_detections(detections: DataFrame, recognitions: DataFrame) -> DataFrame:
-    """The detections that fail a check, each with the first reason that applies."""
-    photos = recognitions.select("recognition_id", F.lit(True).alias("has_photo"))
+def with_fault(detections: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Add the ``reason`` of the first check that a detection fails; null if it passes them all.
+
+    The ids that name no photo are found first. There are usually few enough to broadcast, and
+    then the detections are judged where they lie, without a shuffle of their JSON text.
+    """
+    named = detections.select("recognition_id").distinct()
+    unknown = materialize(named.join(recognitions, "recognition_id", "left_anti"))
     missing = sum(F.col(name).isNull().cast("int") for name in BOX_FIELDS)
     reason = (
         F.when(missing == len(BOX_FIELDS), "no_box")
@@ -27,22 +33,25 @@ def faulty_detections(detections: DataFrame, recognitions: DataFrame) -> DataFra
         .when(~has_area(), "no_area")
         .when(_misstated("width", "x") | _misstated("height", "y"), "size_mismatch")
         .when(usable_score().isNull(), "bad_score")
-        .when(F.col("has_photo").isNull(), "no_photo")
+        .when(F.col("orphaned"), "no_photo")
     )
-    judged = lookup(with_box(detections), photos, "recognition_id").select(
-        "inference_id", "recognition_id", "score", "bounding_box", reason.alias("reason")
-    )
-    return where_present(judged, "reason")
+    orphans = unknown.withColumn("orphaned", F.lit(True))
+    judged = with_box(lookup(detections, orphans, "recognition_id", nulls_match=True))
+    return judged.select(*detections.columns, reason.alias("reason"))
 
 
 def quarantine(warehouse: Warehouse, detections: DataFrame, recognitions: DataFrame) -> DataFrame:
     """Divide the detections between two tables, and return the quarantined ones.
 
-    The accepted table is defined as the rest, so no box is parsed twice and no row can get lost.
+    Both tables are cut from one saved verdict, so no box is parsed twice and no row can get lost.
     """
-    faulty = warehouse.publish("detections_quarantined", faulty_detections(detections, recognitions))
-    warehouse.overwrite("detections_accepted", detections.join(faulty, "inference_id", "left_anti"))
-    return faulty
+    judged = materialize(with_fault(detections, recognitions))
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    warehouse.overwrite("detections_accepted", accepted)
+    faulty = where_present(judged, "reason").select(
+        "inference_id", "recognition_id", "score", "bounding_box", "reason"
+    )
+    return warehouse.publish("detections_quarantined", faulty)
 
 
 def unmapped_objects(detections: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:

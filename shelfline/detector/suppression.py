@@ -17,7 +17,7 @@ from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.hot_keys import max_group_rows, split_hot_groups
 from shelfline.operators.joins import lookup, stack, where_present
 from shelfline.operators.kernels import certain_survivors
-from shelfline.operators.scans import position, scan_groups
+from shelfline.operators.scans import per_group
 from shelfline.sources.scratch import materialize
 
 MAX_OVERLAP = 0.5
@@ -82,7 +82,8 @@ def _in_tiles(boxes: DataFrame, tile_side: int) -> DataFrame:
 def _surely_kept(undecided: DataFrame, tile_side: int) -> DataFrame:
     """Never empty, as nothing can suppress a photo's best undecided box."""
     tile = [*PHOTO, "x_tile", "y_tile"]
-    ranked = scan_groups(_in_tiles(undecided, tile_side), tile, _RANKING, {"rank": position()})
+    tiled = _in_tiles(undecided, tile_side)
+    ranked = per_group(tiled, tile, lambda boxes, scan: scan.number(boxes, tile, _RANKING, "rank"))
     leading = ranked.where(F.col("rank") <= max_group_rows(undecided.sparkSession))
     survivors = leading.groupBy(*tile).applyInArrow(
         lambda boxes: certain_survivors(boxes, MAX_OVERLAP), "inference_id long"
@@ -127,18 +128,18 @@ def _settle_in_passes(boxes: DataFrame, tile_side: int) -> DataFrame:
     return boxes.join(_suppressions(boxes, stack(kept)), "inference_id", "left")
 
 
+def _proper_boxes(scored: DataFrame) -> DataFrame:
+    boxes = with_box(scored, CORNERS).where(has_area()).withColumn("doubt", 0 - F.col("score"))
+    return boxes.select(*PHOTO, *_RANKING, *CORNERS, "x_center", "y_center")
+
+
 def suppress_overlaps(detections: DataFrame, tile_side: int = TILE_SIDE_IN_BOXES) -> DataFrame:
     """``kept`` and ``suppressed_by`` for each detection with a photo, a score and a proper box."""
     scored = where_present(detections, *PHOTO).where(F.col("score").between(0, 1))
-    boxes = with_box(scored).where(has_area()).withColumn("doubt", 0 - F.col("score"))
-    ordinary, crowded = split_hot_groups(
-        boxes.select(*PHOTO, *_RANKING, *CORNERS, "x_center", "y_center"),
-        PHOTO,
-        sized_by=scored,
-        limit=min(MAX_FOLDED_BOXES, max_group_rows(detections.sparkSession)),
-    )
-    verdicts = [_settle_by_fold(ordinary)]
+    limit = min(MAX_FOLDED_BOXES, max_group_rows(detections.sparkSession))
+    ordinary, crowded = split_hot_groups(scored, PHOTO, limit=limit)
+    verdicts = [_settle_by_fold(_proper_boxes(ordinary))]
     if crowded is not None:
-        verdicts.append(_settle_in_passes(crowded, tile_side))
+        verdicts.append(_settle_in_passes(materialize(_proper_boxes(crowded)), tile_side))
     kept = F.col("suppressed_by").isNull().alias("kept")
     return stack(verdicts).select("inference_id", *PHOTO, kept, "suppressed_by")

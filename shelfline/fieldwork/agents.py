@@ -10,14 +10,14 @@ from shelfline.functions.text import is_blank
 from shelfline.marts.sales_force import dated_visits, positive_duration
 from shelfline.operators.intervals import overlapping_pairs
 from shelfline.operators.joins import lookup, stack, where_present
-from shelfline.operators.scans import Scan, per_group, previous, scan_groups
-from shelfline.operators.sequences import with_lower_median
+from shelfline.operators.measures import previous
+from shelfline.operators.scans import Scan, per_group, scan_groups
 
 AGENT_DAY = ["user_id", "visit_date"]
 
 
 def _summarise_days(visits: DataFrame, scan: Scan) -> DataFrame:
-    with_median = with_lower_median(visits, scan, AGENT_DAY, ["minutes", "visit_id"], "median_min")
+    with_median = scan.lower_median(visits, AGENT_DAY, "minutes", "median_min")
     return with_median.groupBy(*AGENT_DAY).agg(
         F.count("*").alias("visits"),
         F.count_if(F.col("visit_completed")).alias("completed_visits"),

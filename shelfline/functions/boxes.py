@@ -1,24 +1,34 @@
 """Bounding boxes and confidence scores as the recognition service reports them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The numbers in a bounding box's JSON object; y grows downwards.
 CORNERS = ("x_min", "x_max", "y_min", "y_max")
 BOX_FIELDS = (*CORNERS, "width", "height")
-BOX_SCHEMA = ", ".join(f"{name} double" for name in BOX_FIELDS)
 
 
-def with_box(detections: DataFrame) -> DataFrame:
-    """Add the box's numbers and its centre; whatever cannot be read is null.
+def read_box(text: Column | str, fields: Sequence[str] = BOX_FIELDS) -> Column:
+    """A struct of the named numbers. A missing or quoted one is null; bad text never fails."""
+    schema = ", ".join(f"{name} double" for name in fields)
+    return F.from_json(text, schema, {"allowNonNumericNumbers": "false"})
+
+
+def centres() -> dict[str, Column]:
+    """``x_center`` and ``y_center``, given the corner columns."""
+    return {f"{axis}_center": (F.col(f"{axis}_min") + F.col(f"{axis}_max")) / 2 for axis in "xy"}
+
+
+def with_box(detections: DataFrame, fields: Sequence[str] = BOX_FIELDS) -> DataFrame:
+    """Add the box's numbers, which must include the corners, and its centre.
 
     The box is unpacked by a generator. Spark pushes no filter through one, so later filters on
     the corners reuse the parsed values instead of parsing the text once more per corner.
     """
-    box = F.from_json("bounding_box", BOX_SCHEMA, {"allowNonNumericNumbers": "false"})
-    return detections.select("*", F.inline(F.array(box))).withColumns(
-        {f"{axis}_center": (F.col(f"{axis}_min") + F.col(f"{axis}_max")) / 2 for axis in "xy"}
-    )
+    box = read_box("bounding_box", fields)
+    return detections.select("*", F.inline(F.array(box))).withColumns(centres())
 
 
 def has_area() -> Column:

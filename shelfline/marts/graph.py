@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,9 @@ class Marts:
             raise KeyError(f"{name} is not one of {', '.join(MART_NAMES)}")
         return getattr(self, name)
 
-    def before_cutoff(self) -> "Marts":
-        """The marts over the raw rows that had arrived before the settings' cutoff."""
-        return Marts(self.raw.as_of(self.settings.cutoff), self.settings)
+    def as_of(self, time: datetime) -> "Marts":
+        """The marts over the raw rows that had been received before ``time``."""
+        return Marts(self.raw.as_of(time), self.settings)
 
     def in_sandbox(self) -> "Marts":
         """The same marts, writing to a new and empty namespace in the shared folder."""

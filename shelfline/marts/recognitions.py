@@ -4,14 +4,11 @@ A photo is a ``recognition_id``; detections without one form a single photo. Box
 follow each other vertically within the photo's tolerance stand on the same row.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import with_box
-from shelfline.operators.scans import Scan, per_group, position
-from shelfline.operators.sequences import with_cluster_number, with_lower_median
+from shelfline.functions.boxes import CORNERS, with_box
+from shelfline.operators.scans import GroupWork, Scan, per_group
 from shelfline.settings import Settings
 
 PHOTO = ["recognition_id"]
@@ -24,12 +21,20 @@ RECOGNITIONS_SCHEMA = (
     " score double, shelf_row string, shelf_position int"
 )
 
-PhotoWork = Callable[[DataFrame, Scan], DataFrame]
+
+def parse_boxes(detections: DataFrame) -> DataFrame:
+    """Replace the JSON text by the numbers that placing a detection takes."""
+    return with_box(detections, (*CORNERS, "height")).drop("bounding_box")
 
 
-def per_photo(detections: DataFrame, work: PhotoWork) -> DataFrame:
-    """Parse the boxes, shuffle their numbers by photo once, and apply ``work`` to all photos."""
-    return per_group(with_box(detections).drop("bounding_box"), PHOTO, work, sized_by=detections)
+def per_photo(detections: DataFrame, work: GroupWork) -> DataFrame:
+    """Shuffle the boxes by photo once, and apply ``work`` to all photos.
+
+    Boxes that are still JSON text are parsed first, so that only numbers cross the network.
+    """
+    if "bounding_box" in detections.columns:
+        return per_group(detections, PHOTO, work, prepare=parse_boxes)
+    return per_group(detections, PHOTO, work)
 
 
 def row_tolerance(settings: Settings) -> Column:
@@ -39,32 +44,36 @@ def row_tolerance(settings: Settings) -> Column:
 
 
 def shelf_row_label() -> Column:
+    """``r0``, ``r1`` and so on, given the column ``row_index``."""
     return F.concat(F.lit("r"), F.col("row_index").cast("string")).alias("shelf_row")
 
 
 def with_median_height(boxes: DataFrame, scan: Scan) -> DataFrame:
     """Add the photo's typical box height; a median, so that one huge box does not distort it."""
-    return with_lower_median(boxes, scan, PHOTO, ["height", "inference_id"], "median_height")
-
-
-def with_row_index(boxes: DataFrame, scan: Scan, settings: Settings) -> DataFrame:
-    """Number the rows from 0, top down. Unreadable boxes come first, each on a row of its own."""
-    return with_cluster_number(boxes, scan, PHOTO, TOP_DOWN, row_tolerance(settings), "row_index")
+    return scan.lower_median(boxes, PHOTO, "height", "median_height")
 
 
 def place(boxes: DataFrame, scan: Scan, settings: Settings) -> DataFrame:
-    """Add ``row_index`` and ``shelf_position``, which counts from 1 at the left."""
-    in_rows = with_row_index(with_median_height(boxes, scan), scan, settings)
-    placed = scan(in_rows, SHELF_ROW, LEFT_TO_RIGHT, {"shelf_position": position()})
+    """Add ``row_index``, from 0 at the top, and ``shelf_position``, from 1 at the left.
+
+    Unreadable boxes come first, each on a row of its own.
+    """
+    sized = with_median_height(boxes, scan)
+    in_rows = scan.cluster(sized, PHOTO, TOP_DOWN, row_tolerance(settings), "row_index")
+    placed = scan.number(in_rows, SHELF_ROW, LEFT_TO_RIGHT, "shelf_position")
     return placed.withColumn("shelf_position", F.col("shelf_position").cast("int"))
 
 
 def clean_recognitions(
     detections: DataFrame, recognitions: DataFrame, settings: Settings
 ) -> DataFrame:
-    placed = per_photo(detections, lambda boxes, scan: place(boxes, scan, settings))
-    # A plain join reuses the shuffle by photo. With hot photos it gets a splittable one of its own.
-    return placed.join(recognitions.select("recognition_id", "event_id"), PHOTO, "left").select(
+    """Every detection with its upload event, its shelf row and its position in that row."""
+    events = recognitions.select(*PHOTO, "event_id")
+
+    def place_with_event(boxes: DataFrame, scan: Scan) -> DataFrame:
+        return scan.attach(place(boxes, scan, settings), events, PHOTO, "left")
+
+    return per_photo(detections, place_with_event).select(
         "inference_id",
         "recognition_id",
         "event_id",

@@ -7,13 +7,14 @@ from shelfline.functions.clock import to_local
 from shelfline.functions.text import mentions_any, strip_accents
 from shelfline.operators.joins import keep_matching, lookup, stack, where_present
 from shelfline.operators.picks import last_per_key
-from shelfline.operators.scans import Scan, overall, per_group
+from shelfline.operators.scans import Scan, per_group
 from shelfline.settings import Settings
 
 # Words that mark a question about equipment, which the detector cannot count.
 EQUIPMENT_KEYWORDS = ("puertas", "rack", "carriles", "gondola")
 NUMERIC_TYPE = "Number"
 
+VISIT = ["visit_id"]
 ASKED = ["visit_id", "question_id"]
 TYPING_ORDER = ["created_at", "resp_id"]
 QUESTION_DETAILS = ["task_id", "question_text", "question_type"]
@@ -74,8 +75,7 @@ def _pair_sides(answers: DataFrame, scan: Scan) -> DataFrame:
     distinct = answers.groupBy(*ASKED, "aut_resp_id").agg(
         F.max("answer").alias("answer"), F.max("entry").alias("entry")
     )
-    shared = {"typed": overall(F.max, "entry"), "last_auto_id": overall(F.max, "aut_resp_id")}
-    paired = scan(distinct, ASKED, ["aut_resp_id"], shared)
+    paired = scan.totals(distinct, ASKED, typed=F.max("entry"), last_auto_id=F.max("aut_resp_id"))
     return paired.where(F.col("aut_resp_id").isNotNull() | F.col("last_auto_id").isNull())
 
 
@@ -98,13 +98,16 @@ def clean_responses(
         admitted.select(*ASKED, "aut_resp_id", "answer"),
         typed.select(*ASKED, F.struct(*TYPING_ORDER, "value").alias("entry")),
     ]
-    visit_ids = where_present(auto.select("visit_id").union(typed.select("visit_id")), "visit_id")
+
+    def pair_within_visits(answers: DataFrame, scan: Scan) -> DataFrame:
+        return scan.attach(_pair_sides(answers, scan), visits, VISIT, "inner")
+
+    visit_ids = where_present(auto.select(*VISIT).union(typed.select(*VISIT)), *VISIT)
     paired = per_group(
-        where_present(stack(sides), *ASKED), ["visit_id"], _pair_sides, sized_by=visit_ids
+        where_present(stack(sides), *ASKED), VISIT, pair_within_visits, sized_by=visit_ids
     )
     asked = questions.select("question_id", *QUESTION_DETAILS).join(tasks, "task_id")
-    # A plain join reuses the shuffle by visit. With hot visits it gets a splittable one of its own.
-    described = lookup(paired.join(visits, "visit_id"), asked, "question_id", "inner")
+    described = lookup(paired, asked, "question_id", "inner")
 
     typed_at = F.col("typed.created_at")
     if settings.one_clock:

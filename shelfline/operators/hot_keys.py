@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and sizing the work on them."""
 
 import math
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 
 # A group at the limit leaves about this many rows in the size estimate, an error of about 5%.
 _PROBED_ROWS_AT_LIMIT = 400
+_MAX_TASK_GROWTH = 200
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -22,9 +23,14 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: float) -> int:
-    """Enough tasks for the rows, but no more than the session's shuffles have."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(math.ceil(rows / rows_per_task), 1), most)
+    """Enough tasks for the rows.
+
+    Once there are as many tasks as the session's shuffles have, the tasks grow instead, but only
+    up to a fixed multiple of ``rows_per_task``.
+    """
+    wanted = rows / rows_per_task
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(max(min(wanted, usual), wanted / _MAX_TASK_GROWTH, 1))
 
 
 def split_hot_groups(
@@ -48,5 +54,5 @@ def split_hot_groups(
     hot_keys = materialize(hot_keys)
     return (
         drop_matching(rows, hot_keys, keys, nulls_match=True),
-        materialize(keep_matching(rows, hot_keys, keys, nulls_match=True)),
+        keep_matching(rows, hot_keys, keys, nulls_match=True),
     )

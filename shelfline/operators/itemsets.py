@@ -8,9 +8,13 @@ Equal baskets travel as one weighted row, and all counting is pre-aggregated.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import keep_matching, lookup, stack
 from shelfline.sources.scratch import materialize
 
+# A basket stands for many sets, so a task takes few of them however little space they need.
+_BASKETS_PER_TASK = 2000
+
 
 def _extend(stems: DataFrame) -> DataFrame:
     """Move each item of ``tail`` in turn onto ``stem``; the items behind it are the new tail."""
@@ -37,6 +41,7 @@ def frequent_sets(
     )
     stems = baskets.groupBy("tail").agg(F.count("*").alias("weight"))
     stems = materialize(stems.withColumn("stem", F.slice("tail", 1, 0)))
+    stems = stems.repartition(task_count(stems.sparkSession, stems.count(), _BASKETS_PER_TASK))
     found = []
     for _ in range(2, max_size + 1):
         stems = _extend(stems)

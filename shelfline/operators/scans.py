@@ -1,194 +1,220 @@
-"""Ordered window calculations that also hold for a group too large for one task.
+"""Window calculations that also hold for a group too large for one task.
 
-Work is written once, as a function of ``(rows, scan)``, and handed to ``per_group``. For ordinary
-groups ``scan`` is a plain window, and all scans share a single shuffle. For hot groups it cuts the
-sorted rows into slices, runs the window in each slice, and corrects the result with what a
-summary of the other slices carries over. Both give the same rows.
+A Spark window gathers each group in one task, which stalls a job as soon as one photo, store or
+agent holds a large part of the rows. Work is therefore written once, as a function of
+``(rows, scan)``, and handed to ``per_group``. Ordinary groups get a ``Scan``: plain windows that
+share a single shuffle. Hot groups, if there are any, get a ``SlicedScan``, which reaches the same
+result by aggregating first and by spreading the sorted rows over many tasks.
 
 Orders ascend with nulls first, and must end in a column that is unique within the group.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.hot_keys import max_group_rows, split_hot_groups, task_count
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import keep_matching, lookup, where_present
+from shelfline.operators.measures import (
+    ALL_ROWS,
+    ROWS_BEFORE,
+    Measure,
+    group_sum,
+    previous,
+    running_count,
+    running_sum,
+)
 from shelfline.sources.scratch import materialize
 
-Value = Column | str
+Names = Sequence[str]
+Step = Mapping[str, Measure]
 
 _SLICE = "_slice"
-_BEFORE = (Window.unboundedPreceding, -1)
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A window function together with the rule for continuing it across slices.
-
-    Attributes:
-        within: The function over an ordered window of rows.
-        summary: Aggregates one slice, given the sort key.
-        carry: What a slice needs from the others, given the summaries and their ordered window.
-        combine: The final value, given ``within``, the carry and the window of rows.
-    """
-
-    within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column, WindowSpec], Column]
-
-
-def previous(value: Value) -> Measure:
-    """The value in the row before; null in a group's first row."""
-    return Measure(
-        within=lambda rows: F.lag(value).over(rows),
-        summary=lambda order: F.max_by(value, order),
-        carry=lambda last, slices: F.lag(last).over(slices),
-        combine=lambda own, carry, rows: F.nvl2(F.lag(F.lit(1)).over(rows), own, carry),
-    )
+_SEQUENCE = "_sequence"
+_SLICES_PER_HOT_GROUP = 4
 
 
-def following(value: Value) -> Measure:
-    """The value in the row after; null in a group's last row."""
-    return Measure(
-        within=lambda rows: F.lead(value).over(rows),
-        summary=lambda order: F.min_by(value, order),
-        carry=lambda first, slices: F.lead(first).over(slices),
-        combine=lambda own, carry, rows: F.nvl2(F.lead(F.lit(1)).over(rows), own, carry),
-    )
-
+def _cluster_steps(value: str, max_gap: Column) -> tuple[Step, Step]:
+    opens = F.col("_before").isNull() | (F.col(value) - F.col("_before") > max_gap)
+    return {"_before": previous(value)}, {"_opened": running_count(opens)}
 
-def running_sum(value: Value) -> Measure:
-    """The sum of a never-null whole number up to and including this row."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)),
-        summary=lambda order: F.sum(value),
-        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_BEFORE)),
-        combine=lambda own, carry, rows: own + F.coalesce(carry, F.lit(0)),
-    )
 
+class Scan:
+    """Adds columns that are calculated within groups, each group in one task."""
 
-def running_count(condition: Column) -> Measure:
-    """How many rows up to and including this one meet the condition."""
-    return running_sum(F.when(condition, 1).otherwise(0))
+    def __call__(self, rows: DataFrame, keys: Names, order: Names, *steps: Step) -> DataFrame:
+        """Add each step's measures; a step may use the columns of the steps before it."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        for step in steps:
+            rows = rows.withColumns({name: step[name].within(window) for name in step})
+        return rows
 
+    def attach(self, rows: DataFrame, table: DataFrame, keys: Names, how: str) -> DataFrame:
+        """A ``left`` or ``inner`` join on the keys that the rows are already shuffled by."""
+        return rows.join(table, list(keys), how)
 
-def position() -> Measure:
-    """The row's number in its group, from 1."""
-    return running_sum(F.lit(1))
+    def totals(self, rows: DataFrame, keys: Names, **aggregates: Column) -> DataFrame:
+        """Repeat aggregates of the whole group on each of its rows."""
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
+    def number(self, rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
+        """Number each group's rows from 1."""
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(window).cast("long"))
 
-def running_max(value: Value, *, inclusive: bool = True) -> Measure:
-    """The greatest value up to this row, with or without the row's own."""
-    frame = _SO_FAR if inclusive else _BEFORE
-    return Measure(
-        within=lambda rows: F.max(value).over(rows.rowsBetween(*frame)),
-        summary=lambda order: F.max(value),
-        carry=lambda peaks, slices: F.max(peaks).over(slices.rowsBetween(*_BEFORE)),
-        combine=lambda own, carry, rows: F.greatest(own, carry),
-    )
-
+    def lower_median(self, rows: DataFrame, keys: Names, value: str, name: str) -> DataFrame:
+        """Add the exact median of a double column, ignoring nulls. Of 1, 2, 3, 4 it is 2."""
+        median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}`)")
+        return self.totals(rows, keys, **{name: median})
 
-def overall(aggregate: Callable[[Value], Column], value: Value) -> Measure:
-    """``F.sum``, ``F.min`` or ``F.max`` of the whole group, repeated on each of its rows."""
-    return Measure(
-        within=lambda rows: aggregate(value).over(rows.rowsBetween(*_ALL)),
-        summary=lambda order: aggregate(value),
-        carry=lambda parts, slices: aggregate(parts).over(slices.rowsBetween(*_ALL)),
-        combine=lambda own, carry, rows: F.coalesce(carry, own),
-    )
-
-
-Step = Mapping[str, Measure]
+    def cluster(
+        self, rows: DataFrame, keys: Names, order: Names, max_gap: Column, name: str
+    ) -> DataFrame:
+        """Number from 0 the clusters that the values of the first order column form.
 
+        A row opens a cluster if it lies strictly more than ``max_gap`` beyond the row before it,
+        so a chain of small steps stays together. Each null value is a cluster of its own.
+        ``max_gap`` must not be negative, and must be the same for all rows of a group.
+        """
+        counted = self(rows, keys, order, *_cluster_steps(order[0], max_gap))
+        return counted.withColumn(name, F.col("_opened") - 1).drop("_before", "_opened")
 
-class Scan(Protocol):
-    """Adds each step's measures as new columns; a step may use the columns of earlier steps."""
 
-    def __call__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step
-    ) -> DataFrame: ...
-
-
-def scan_whole(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step
-) -> DataFrame:
-    """Scan each group in one task."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    for step in steps:
-        rows = rows.withColumns({name: measure.within(window) for name, measure in step.items()})
-    return rows
-
-
-def _carries(rows: DataFrame, keys: Sequence[str], order: Sequence[str], step: Step) -> DataFrame:
-    """What each slice takes over from the others, for the groups that span several slices."""
-    summaries = rows.groupBy(*keys, _SLICE).agg(
-        *(measure.summary(F.struct(*order)).alias(name) for name, measure in step.items())
-    )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    carries = summaries.select(
-        *keys,
-        _SLICE,
-        (F.count("*").over(slices.rowsBetween(*_ALL)) > 1).alias("_spans"),
-        *(step[name].carry(F.col(name), slices).alias(f"_carry_{name}") for name in step),
-    )
-    return carries.where("_spans").drop("_spans")
+class SlicedScan(Scan):
+    """The same columns for groups of any size, spread evenly over ``tasks`` slices.
 
+    Whatever is looked up afterwards is written down first, so that Spark knows its size and
+    broadcasts it only if it is small.
+    """
 
-def scan_sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Step, tasks: int
-) -> DataFrame:
-    """Scan groups of any size, spread evenly over ``tasks`` slices as in a distributed sort."""
-    # Range boundaries differ from run to run; writing the slice numbers down fixes them.
-    rows = materialize(
-        rows.repartitionByRange(tasks, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    ).repartitionById(tasks, _SLICE)
-    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    for step in steps:
-        # Only a slice's first and last group reach beyond it, so there are at most two carries
-        # per task however many rows and groups there are.
-        carries = F.broadcast(_carries(rows, keys, order, step))
-        values = {
-            name: measure.combine(measure.within(window), F.col(f"_carry_{name}"), window)
-            for name, measure in step.items()
-        }
-        rows = lookup(rows, carries, [*keys, _SLICE], nulls_match=True).withColumns(values)
-        rows = rows.drop(*(f"_carry_{name}" for name in step))
-    return rows.drop(_SLICE)
+    def __init__(self, tasks: int):
+        self.tasks = tasks
+
+    def __call__(self, rows: DataFrame, keys: Names, order: Names, *steps: Step) -> DataFrame:
+        """Run the window in each slice, and correct it with what the other slices carry over."""
+        rows = self._sliced(rows, keys, order).repartitionById(self.tasks, _SLICE)
+        window = Window.partitionBy(*keys, _SLICE).orderBy(_SEQUENCE)
+        for step in steps:
+            values = {
+                name: measure.combine(measure.within(window), F.col(f"_carry_{name}"), window)
+                for name, measure in step.items()
+            }
+            rows = _with_summary(rows, self._carries(rows, keys, step), [*keys, _SLICE])
+            rows = rows.withColumns(values).drop(*(f"_carry_{name}" for name in step))
+        return rows.drop(_SLICE, _SEQUENCE)
+
+    def attach(self, rows: DataFrame, table: DataFrame, keys: Names, how: str) -> DataFrame:
+        """Hot groups are few, so their part of the table is small and the rows need not move."""
+        concerned = keep_matching(table, rows.select(*keys).distinct(), keys)
+        return lookup(rows, materialize(concerned), keys, how)
+
+    def totals(self, rows: DataFrame, keys: Names, **aggregates: Column) -> DataFrame:
+        named = (total.alias(name) for name, total in aggregates.items())
+        return _with_summary(rows, rows.groupBy(*keys).agg(*named), keys)
+
+    def number(self, rows: DataFrame, keys: Names, order: Names, name: str) -> DataFrame:
+        """Rows are numbered within their slice already, so an offset per slice is all it takes."""
+        rows = self._sliced(rows, keys, order)
+        parts = rows.groupBy(*keys, _SLICE).agg(
+            F.count("*").alias("_rows"), F.min(_SEQUENCE).alias("_first")
+        )
+        earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(*ROWS_BEFORE)
+        offset = F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first") + 1
+        offsets = parts.select(*keys, _SLICE, offset.alias(name))
+        numbered = _with_summary(rows, offsets, [*keys, _SLICE])
+        return numbered.withColumn(name, F.col(name) + F.col(_SEQUENCE)).drop(_SLICE, _SEQUENCE)
+
+    def lower_median(self, rows: DataFrame, keys: Names, value: str, name: str) -> DataFrame:
+        histogram = materialize(where_present(rows, value).groupBy(*keys, value).count())
+        return _with_summary(rows, histogram_medians(histogram, keys, value, name), keys)
+
+    def cluster(
+        self, rows: DataFrame, keys: Names, order: Names, max_gap: Column, name: str
+    ) -> DataFrame:
+        """Equal numbers share a cluster, so only the distinct ones are put in order."""
+        value = F.col(order[0])
+        # Nulls and infinities are not even close to themselves, and keep their own place.
+        own_place = F.when(value - value <= max_gap, None).otherwise(F.struct(*order))
+        rows = rows.withColumn("_own_place", own_place)
+        point = [order[0], "_own_place"]
+        points = materialize(rows.select(*keys, *point, max_gap.alias("_max_gap")).distinct())
+        counted = scan_groups(points, keys, point, *_cluster_steps(order[0], F.col("_max_gap")))
+        numbers = counted.select(*keys, *point, (F.col("_opened") - 1).alias(name))
+        return _with_summary(rows, numbers, [*keys, *point]).drop("_own_place")
+
+    def _sliced(self, rows: DataFrame, keys: Names, order: Names) -> DataFrame:
+        """A distributed sort. Its boundaries differ from run to run; writing it down fixes them."""
+        in_order = rows.repartitionByRange(self.tasks, *keys, *order).sortWithinPartitions(
+            *keys, *order
+        )
+        places = {_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
+        return materialize(in_order.withColumns(places))
+
+    @staticmethod
+    def _carries(rows: DataFrame, keys: Names, step: Step) -> DataFrame:
+        """What a slice takes over from the others: at most two rows, for the groups at its ends."""
+        summaries = rows.groupBy(*keys, _SLICE).agg(
+            *(measure.summary(F.col(_SEQUENCE)).alias(name) for name, measure in step.items())
+        )
+        slices = Window.partitionBy(*keys).orderBy(_SLICE)
+        carries = summaries.select(
+            *keys,
+            _SLICE,
+            (F.count("*").over(slices.rowsBetween(*ALL_ROWS)) > 1).alias("_spans"),
+            *(step[name].carry(F.col(name), slices).alias(f"_carry_{name}") for name in step),
+        )
+        return carries.where("_spans").drop("_spans")
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: Names) -> DataFrame:
+    return lookup(rows, materialize(summary), keys, nulls_match=True)
+
+
+GroupWork = Callable[[DataFrame, Scan], DataFrame]
 
 
 def per_group(
     rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[DataFrame, Scan], DataFrame],
+    keys: Names,
+    work: GroupWork,
     *,
     sized_by: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda part: part,
 ) -> DataFrame:
-    """Apply ``work``, whose scans and aggregates all group by at least ``keys``, to every group."""
+    """Apply ``work``, whose scans and aggregates all group by at least ``keys``, to every group.
+
+    Args:
+        sized_by: Rows with the same keys that are cheaper to read, for estimating group sizes.
+        prepare: A costly row-wise step that runs once per row, ahead of the shuffle.
+    """
     ordinary, hot = split_hot_groups(rows, keys, sized_by=sized_by)
-    result = work(ordinary.repartition(*keys), scan_whole)
+    result = work(prepare(ordinary).repartition(*keys), Scan())
     if hot is None:
         return result
-    spark = rows.sparkSession
-    tasks = task_count(spark, hot.count(), max_group_rows(spark) / 4)
-    return result.unionByName(work(hot, partial(scan_sliced, tasks=tasks)))
+    spark, hot = rows.sparkSession, materialize(prepare(hot))
+    tasks = task_count(spark, hot.count(), max_group_rows(spark) / _SLICES_PER_HOT_GROUP)
+    return result.unionByName(work(hot, SlicedScan(tasks)))
 
 
 def scan_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *steps: Step,
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, keys: Names, order: Names, *steps: Step, sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """``per_group`` for work that consists of a single scan."""
+    """``per_group`` for work that consists of a single ordered scan."""
     return per_group(
         rows, keys, lambda part, scan: scan(part, keys, order, *steps), sized_by=sized_by
     )
+
+
+def cumulative_counts(histogram: DataFrame, keys: Names, value: str) -> DataFrame:
+    """Given the ``count`` of each distinct value, add ``count_so_far`` and ``count_in_group``."""
+    counts = {"count_so_far": running_sum("count"), "count_in_group": group_sum("count")}
+    return scan_groups(histogram, keys, [value], counts)
+
+
+def histogram_medians(histogram: DataFrame, keys: Names, value: str, name: str) -> DataFrame:
+    """One row per group with its exact lower median, given the ``count`` of each distinct value."""
+    counted = cumulative_counts(histogram, keys, value)
+    upper_half = counted.where(2 * F.col("count_so_far") >= F.col("count_in_group"))
+    return upper_half.groupBy(*keys).agg(F.min(value).alias(name))

@@ -1,5 +1,6 @@
 """Rehearsals of two events that a refresh has to survive: a stop, and a change of columns."""
 
+import uuid
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,13 @@ def rehearse_restart(marts: Marts, stop_after: str) -> DataFrame:
         if written == marts.warehouse.full_name(stop_after):
             raise PlannedStop(written)
 
-    refresh(marts.spark, marts.settings, marts.before_cutoff().raw)
+    refresh(marts.spark, marts.settings, marts.raw.as_of(marts.settings.cutoff))
     before = sizes("rows_before")
+    run_id = uuid.uuid4().hex
     with suppress(PlannedStop):
-        refresh(marts.spark, marts.settings, marts.raw, on_written=stop)
+        refresh(marts.spark, marts.settings, marts.raw, run_id=run_id, on_written=stop)
     at_stop = sizes("rows_at_stop")
-    refresh(marts.spark, marts.settings, marts.raw)
+    refresh(marts.spark, marts.settings, marts.raw, run_id=run_id)
     return before.join(at_stop, "table_name").join(sizes("rows_after"), "table_name")
 
 

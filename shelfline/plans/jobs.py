@@ -1,56 +1,68 @@
 """Jobs that keep the stored marts current.
 
-The incremental jobs take ``Settings.cutoff`` as the time up to which their table is complete. An
-empty table is first loaded as of that time.
+Each incremental job notes in its table how far it has merged, and goes on from there the next
+time. On its first run it loads the table as of ``Settings.cutoff`` and merges in the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.marts.graph import Marts, Source, open_marts
-from shelfline.plans import drills, merges
+from shelfline.marts.graph import Source, open_marts
+from shelfline.plans import drills
+from shelfline.plans.merges import IncrementalImages, IncrementalResponses, IncrementalVisits
 from shelfline.plans.refresh import describe_stored_marts, refresh
-from shelfline.sources.updatable import UpdatableTable
-
-
-def _loaded(table: UpdatableTable, marts: Marts, mart: str) -> UpdatableTable:
-    if table.read().isEmpty():
-        table.overwrite(marts.before_cutoff()[mart])
-    return table
 
 
 def refresh_all_marts(spark: SparkSession, source: Source) -> DataFrame:
-    """Rebuild and overwrite all nine marts, and list what the catalog then holds."""
+    """Rebuild and overwrite all nine marts, and list what the catalog then holds.
+
+    One row per table, with its number of rows and its column names as read back.
+    """
     marts = open_marts(spark, source)
     refresh(spark, marts.settings, marts.raw)
     return describe_stored_marts(marts.warehouse)
 
 
 def refresh_restart_after_stop(spark: SparkSession, source: Source) -> DataFrame:
-    """Drill: stop a refresh after four of its writes, restart it, and count rows at each stage."""
+    """Drill: stop a refresh after four of its writes, restart it, and count rows at each stage.
+
+    It runs in a namespace of its own, which first gets the marts as of the cutoff. At the stop
+    four tables are new and five still complete and old; the restart writes just those five.
+    """
     return drills.rehearse_restart(open_marts(spark, source).in_sandbox(), "routes")
 
 
 def mart_schema_replacement(spark: SparkSession, source: Source) -> DataFrame:
-    """Drill: overwrite a table that has other columns, and list the columns that it ends with."""
+    """Drill: overwrite a table that has other columns, and list the columns that it ends with.
+
+    It runs in a namespace of its own, where the store mart replaces a copy of the raw stores.
+    One row per remaining column, with its position, its type and its number of values.
+    """
     return drills.rehearse_schema_change(open_marts(spark, source).in_sandbox())
 
 
 def responses_incremental_merge(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply newly arrived visits and answers to the stored final answers, and log each change."""
-    marts = open_marts(spark, source, from_scratch=True)
-    table = _loaded(merges.responses_table(marts), marts, "responses")
-    return merges.merge_responses(marts, table, marts.settings.cutoff)
+    """Apply newly arrived visits and answers to the stored final answers, and log each change.
+
+    Afterwards ``responses_merged`` equals the response mart. One row per inserted, updated or
+    deleted answer, with the answer and its source before and after. A row is deleted when a late
+    automatic answer takes over its ``resp_id``.
+    """
+    return IncrementalResponses(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def images_incremental_merge(spark: SparkSession, source: Source) -> DataFrame:
-    """Upsert late images, visits and recognitions by URL, and log each change."""
-    marts = open_marts(spark, source, from_scratch=True)
-    table = _loaded(merges.images_table(marts), marts, "images")
-    return merges.merge_images(marts, table, marts.settings.cutoff)
+    """Upsert late images, visits and recognitions by URL, and log each change.
+
+    Afterwards ``images_merged`` equals the image mart. One row per URL that is new or has changed,
+    be it that a late recognition brought a verdict or that a late visit admitted a lower image id.
+    """
+    return IncrementalImages(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def visits_late_backfill(spark: SparkSession, source: Source) -> DataFrame:
-    """File new and late visits under their local day, leaving all other days' files alone."""
-    marts = open_marts(spark, source, from_scratch=True)
-    table = _loaded(merges.visits_table(marts), marts, "visits")
-    return merges.backfill_visits(marts, table, marts.settings.cutoff)
+    """File new and late visits under their local day, leaving all other days' files alone.
+
+    Afterwards ``visits_by_day`` holds each clean visit once. One row per day, with its size before
+    and after and whether it is ``new``, ``backfilled`` or ``untouched``.
+    """
+    return IncrementalVisits(open_marts(spark, source, from_scratch=True)).catch_up()

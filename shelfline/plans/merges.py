@@ -1,12 +1,15 @@
 """Merging newly arrived raw rows into stored marts.
 
 Raw rows are only ever added. A merge finds the keys that the new rows can affect, rebuilds the
-mart for those keys alone, and stores what differs. A change to users, questions or tasks can
-affect any row and calls for a full load.
+mart for those keys alone, and stores what differs. It can be repeated with the same outcome, so
+the table notes how far it has got only afterwards, and a merge that died is simply run again.
+
+A change to users, questions or tasks can affect any row and calls for a new ``load``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from shelfline.operators.joins import keep_matching, lookup, stack
 from shelfline.sources.scratch import materialize
 from shelfline.sources.updatable import Partitioning, UpdatableTable, by_hash, by_id_block
 
+PROGRESS_PROPERTY = "shelfline.merge_from"
+
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key, ``change``, and the ``old`` and ``new`` row wherever two keyed tables differ."""
@@ -35,90 +40,143 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return paired.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change", change)
 
 
-def _merge(
-    table: UpdatableTable, affected: DataFrame, rebuilt: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """Make the stored rows that match ``affected`` equal ``rebuilt``; return the differences."""
-    changes = materialize(differences(table.matching(affected), rebuilt, key))
-    table.replace(changes.select(*key), changes.where(F.col("new").isNotNull()).select("new.*"))
-    return changes
-
-
-def responses_table(marts: Marts, name: str = "responses_merged") -> UpdatableTable:
-    partitioning = by_id_block("visit_id", marts.settings)
-    return UpdatableTable(marts.warehouse, name, RESPONSES_SCHEMA, partitioning)
-
-
-def merge_responses(marts: Marts, table: UpdatableTable, since: datetime) -> DataFrame:
-    """Merge in the visits and answers received from ``since`` on, and return the change log."""
-    raw = marts.raw
-    arrivals = (
-        raw.received_since(name, since).select("visit_id")
-        for name in ("app_visits", "app_auto_responses", "app_responses")
-    )
-    visits = materialize(stack(arrivals).distinct())
-    rebuilt = marts.responses_from(
-        keep_matching(raw["app_auto_responses"], visits, "visit_id"),
-        keep_matching(raw["app_responses"], visits, "visit_id"),
-    )
-    return _merge(table, visits, rebuilt, [*ASKED, "resp_id"]).select(
-        *ASKED,
-        "resp_id",
-        "change",
-        F.col("old.ultima_respuesta").alias("old_answer"),
-        F.col("new.ultima_respuesta").alias("new_answer"),
-        F.col("old.fuente").alias("old_fuente"),
-        F.col("new.fuente").alias("new_fuente"),
-    )
-
-
-def images_table(marts: Marts, name: str = "images_merged") -> UpdatableTable:
-    partitioning = by_hash("original_url", marts.settings)
-    return UpdatableTable(marts.warehouse, name, IMAGES_SCHEMA, partitioning)
-
-
-def merge_images(marts: Marts, table: UpdatableTable, since: datetime) -> DataFrame:
-    """Merge in the images, visits and recognitions received from ``since`` on; return the log."""
-    raw = marts.raw
-    images = active_images(raw["app_images"])
-    late_events = raw.received_since("rec_recognitions", since).select("event_id").distinct()
-    concerned = [
-        active_images(raw.received_since("app_images", since)),
-        keep_matching(images, raw.received_since("app_visits", since), "visit_id"),
-        keep_matching(images, late_events, "event_id"),
-    ]
-    urls = materialize(stack(concerned).select("original_url").distinct())
-    rivals = keep_matching(raw["app_images"], urls, "original_url", nulls_match=True)
-    rebuilt = with_outcome(unique_images(rivals, marts.visits), raw["rec_recognitions"])
-    return _merge(table, urls, rebuilt, ["original_url"]).select(
-        "new.img_id",
-        "original_url",
-        "change",
-        F.col("old.img_id").alias("old_img_id"),
-        "new.labeled_url",
-        "new.is_approved",
-    )
-
-
-def visits_table(marts: Marts, name: str = "visits_by_day") -> UpdatableTable:
-    by_day = Partitioning("visit_date", "date", F.to_date("created_at_ts"))
-    return UpdatableTable(marts.warehouse, name, VISITS_SCHEMA, by_day)
-
-
-def backfill_visits(marts: Marts, table: UpdatableTable, since: datetime) -> DataFrame:
-    """Add the visits received from ``since`` on to their days; return each day's growth."""
-
-    def daily_rows(name: str) -> DataFrame:
-        days = table.read().groupBy(F.to_date("created_at_ts").alias("visit_date"))
-        return materialize(days.agg(F.count("*").alias(name)))
-
-    before = daily_rows("rows_before")
-    arrivals = marts.raw.received_since("app_visits", since)
-    table.add_missing(clean_visits(arrivals, marts.agents, marts.settings), ["visit_id"])
-    status = (
-        F.when(F.col("rows_before") == 0, "new")
-        .when(F.col("rows_after") > F.col("rows_before"), "backfilled")
-        .otherwise("untouched")
-    )
-    growth = lookup(daily_rows("rows_after"), before, "visit_date", nulls_match=True).fillna(0)
-    return growth.select("visit_date", "rows_before", "rows_after", status.alias("status"))
+class IncrementalMart(ABC):
+    """A stored copy of the mart ``mart`` that follows the raw tables named in ``follows``."""
+
+    mart: str
+    follows: tuple[str, ...]
+
+    def __init__(self, marts: Marts, table: UpdatableTable):
+        self.marts = marts
+        self.table = table
+
+    @abstractmethod
+    def merge(self, since: datetime) -> DataFrame:
+        """Merge in the rows received from ``since`` on, and report what changed."""
+
+    def load(self, until: datetime) -> None:
+        """Make the table the mart of the rows received before ``until``."""
+        self.table.overwrite(self.marts.as_of(until)[self.mart])
+        self._note_progress(until)
+
+    def catch_up(self) -> DataFrame:
+        """Merge in what has arrived since the last run; the first run starts at the cutoff."""
+        if self.progress() is None:
+            self.load(self.marts.settings.cutoff)
+        since = self.progress()
+        resume_at = self._safely_received_until(since)
+        changes = self.merge(since)
+        self._note_progress(resume_at)
+        return changes
+
+    def progress(self) -> datetime | None:
+        """The time of receipt at which the next merge starts; None before the first load."""
+        noted = self.table.warehouse.get_property(self.table.short_name, PROGRESS_PROPERTY)
+        return noted and datetime.fromisoformat(noted)
+
+    def _note_progress(self, time: datetime) -> None:
+        self.table.warehouse.set_property(
+            self.table.short_name, PROGRESS_PROPERTY, time.isoformat()
+        )
+
+    def _safely_received_until(self, since: datetime) -> datetime:
+        """The raw tables are delivered separately, so the one that lags most sets the pace."""
+        newest = stack(
+            self.marts.raw.received_since(name, since).select(F.max("received_at").alias("time"))
+            for name in self.follows
+        )
+        slowest = min(row.time or since for row in newest.collect())
+        return max(since, slowest - timedelta(minutes=self.marts.settings.merge_overlap_min))
+
+    def _store(self, affected: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Make the stored rows that match ``affected`` equal ``rebuilt``; return what differed."""
+        changes = materialize(differences(self.table.matching(affected), rebuilt, key))
+        written = changes.where(F.col("new").isNotNull()).select("new.*")
+        self.table.replace(changes.select(*key), written)
+        return changes
+
+
+class IncrementalResponses(IncrementalMart):
+    """Final answers. Every visit that arrives or gains an answer is worked out afresh."""
+
+    mart = "responses"
+    follows = ("app_visits", "app_auto_responses", "app_responses")
+
+    def __init__(self, marts: Marts, name: str = "responses_merged"):
+        by_visit = by_id_block("visit_id", marts.settings)
+        super().__init__(marts, UpdatableTable(marts.warehouse, name, RESPONSES_SCHEMA, by_visit))
+
+    def merge(self, since: datetime) -> DataFrame:
+        raw = self.marts.raw
+        arrivals = (raw.received_since(name, since).select("visit_id") for name in self.follows)
+        visits = materialize(stack(arrivals).distinct())
+        rebuilt = self.marts.responses_from(
+            keep_matching(raw["app_auto_responses"], visits, "visit_id"),
+            keep_matching(raw["app_responses"], visits, "visit_id"),
+        )
+        return self._store(visits, rebuilt, [*ASKED, "resp_id"]).select(
+            *ASKED,
+            "resp_id",
+            "change",
+            F.col("old.ultima_respuesta").alias("old_answer"),
+            F.col("new.ultima_respuesta").alias("new_answer"),
+            F.col("old.fuente").alias("old_fuente"),
+            F.col("new.fuente").alias("new_fuente"),
+        )
+
+
+class IncrementalImages(IncrementalMart):
+    """One image per URL. A new image, visit or recognition reopens the choice for its URLs."""
+
+    mart = "images"
+    follows = ("app_visits", "app_images", "rec_recognitions")
+
+    def __init__(self, marts: Marts, name: str = "images_merged"):
+        by_url = by_hash("original_url", marts.settings)
+        super().__init__(marts, UpdatableTable(marts.warehouse, name, IMAGES_SCHEMA, by_url))
+
+    def merge(self, since: datetime) -> DataFrame:
+        raw = self.marts.raw
+        images = active_images(raw["app_images"])
+        late_events = raw.received_since("rec_recognitions", since).select("event_id").distinct()
+        concerned = [
+            active_images(raw.received_since("app_images", since)),
+            keep_matching(images, raw.received_since("app_visits", since), "visit_id"),
+            keep_matching(images, late_events, "event_id"),
+        ]
+        urls = materialize(stack(concerned).select("original_url").distinct())
+        rivals = keep_matching(raw["app_images"], urls, "original_url", nulls_match=True)
+        rebuilt = with_outcome(unique_images(rivals, self.marts.visits), raw["rec_recognitions"])
+        return self._store(urls, rebuilt, ["original_url"]).select(
+            "new.img_id",
+            "original_url",
+            "change",
+            F.col("old.img_id").alias("old_img_id"),
+            "new.labeled_url",
+            "new.is_approved",
+        )
+
+
+class IncrementalVisits(IncrementalMart):
+    """Clean visits in one folder per local day. Only the days that gain a visit are written to."""
+
+    mart = "visits"
+    follows = ("app_visits",)
+
+    def __init__(self, marts: Marts, name: str = "visits_by_day"):
+        by_day = Partitioning("visit_date", "date", F.to_date("created_at_ts"))
+        super().__init__(marts, UpdatableTable(marts.warehouse, name, VISITS_SCHEMA, by_day))
+
+    def merge(self, since: datetime) -> DataFrame:
+        marts = self.marts
+        before = materialize(self.table.partition_sizes("rows_before"))
+        arrivals = marts.raw.received_since("app_visits", since)
+        self.table.add_missing(clean_visits(arrivals, marts.agents, marts.settings), ["visit_id"])
+        after = materialize(self.table.partition_sizes("rows_after"))
+        status = (
+            F.when(F.col("rows_before") == 0, "new")
+            .when(F.col("rows_after") > F.col("rows_before"), "backfilled")
+            .otherwise("untouched")
+        )
+        growth = lookup(after, before, "visit_date", nulls_match=True).fillna(0)
+        return growth.select("visit_date", "rows_before", "rows_after", status.alias("status"))

@@ -12,25 +12,38 @@ from shelfline.sources.raw import CatalogTables, RawTables
 from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.warehouse import Warehouse
 
+RUN_ID_PROPERTY = "shelfline.run_id"
+
 
 def refresh(
     spark: SparkSession,
     settings: Settings | None = None,
     raw: RawTables | None = None,
+    *,
+    run_id: str | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> list[str]:
-    """Overwrite the marts one by one, and return their full names.
+    """Overwrite the nine marts one by one, and return the full names of those written.
+
+    No mart is built from a stored one, so what the targets held before has no effect, and a
+    refresh that stopped half-way is repaired by running it again.
 
-    The raw tables are read from the catalog unless ``raw`` is given. No mart is built from a
-    stored one, so a refresh that stopped half-way is repaired by running it again.
-    ``on_written`` hears each table's full name as soon as that table is complete.
+    Args:
+        raw: Where the raw tables are; by default in the catalog namespaces of the settings.
+        run_id: Names this refresh, for instance by its scheduled date. Each finished table is
+            stamped with it, and a restart under the same name passes over those tables.
+        on_written: Hears each table's full name as soon as that table is complete.
     """
     settings = settings or Settings()
     marts = Marts(raw or CatalogTables(spark, settings), settings)
-    written = []
+    warehouse, written = marts.warehouse, []
     with scratch_scope(spark):
         for name in MART_NAMES:
-            written.append(marts.warehouse.overwrite(name, marts[name]))
+            if run_id and warehouse.get_property(name, RUN_ID_PROPERTY) == run_id:
+                continue
+            written.append(warehouse.overwrite(name, marts[name]))
+            if run_id:
+                warehouse.set_property(name, RUN_ID_PROPERTY, run_id)
             if on_written:
                 on_written(written[-1])
     return written

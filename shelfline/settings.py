@@ -22,8 +22,10 @@ class Settings:
         min_row_tolerance: Floor of that distance, in box units.
         one_clock: Report typed answers in local time, like automatic ones, instead of UTC.
         fold_accents: Ignore accents when looking for equipment keywords in a question.
-        cutoff: Divides history from news. Models learn from what lies before it, and
-            incremental jobs take what arrived since as the rows to merge.
+        cutoff: Divides history from news. Models learn from what lies before it, and an
+            incremental job that has never run starts from the state at this time.
+        merge_overlap_min: How far a merge looks back beyond the end of the last one, for rows
+            that were received earlier but became visible later.
         ids_per_block: Consecutive ids that share a partition of an updatable table. About one
             day's worth of ids keeps each update within a few partitions.
         table_partitions: Partitions of an updatable table.
@@ -45,6 +47,7 @@ class Settings:
     fold_accents: bool = False
     cutoff: datetime = datetime(2025, 4, 1)
 
+    merge_overlap_min: int = 60
     ids_per_block: int = 4096
     table_partitions: int = 16
     max_batch_bytes: int = 64 * 2**30

@@ -8,15 +8,14 @@ from shelfline.marts.recognitions import (
     LEFT_TO_RIGHT,
     PHOTO,
     SHELF_ROW,
-    TOP_DOWN,
-    PhotoWork,
     per_photo,
     place,
     shelf_row_label,
 )
 from shelfline.operators.joins import where_present
-from shelfline.operators.scans import Scan, overall, previous, running_max
-from shelfline.operators.sequences import runs, with_lower_median
+from shelfline.operators.measures import previous, running_max
+from shelfline.operators.runs import runs
+from shelfline.operators.scans import GroupWork, Scan
 from shelfline.settings import Settings
 from shelfline.sources.scratch import materialize
 
@@ -24,7 +23,7 @@ OBJECT = "library_object_id"
 FACINGS_PER_PIECE = 4096
 
 
-def on_shelves(detections: DataFrame, settings: Settings, work: PhotoWork) -> DataFrame:
+def on_shelves(detections: DataFrame, settings: Settings, work: GroupWork) -> DataFrame:
     """Apply ``work`` to the placed detections that have a photo and a height on the shelf."""
 
     def placed_work(boxes: DataFrame, scan: Scan) -> DataFrame:
@@ -35,7 +34,7 @@ def on_shelves(detections: DataFrame, settings: Settings, work: PhotoWork) -> Da
 
 def with_shelf_level(facings: DataFrame, scan: Scan) -> DataFrame:
     """Number the rows from 1 at the top, passing over those that unreadable boxes opened."""
-    topped = scan(facings, PHOTO, TOP_DOWN, {"top_row": overall(F.min, "row_index")})
+    topped = scan.totals(facings, PHOTO, top_row=F.min("row_index"))
     level = F.col("row_index") - F.col("top_row") + 1
     return topped.withColumn("shelf_level", level.cast("int")).drop("top_row")
 
@@ -87,8 +86,7 @@ def common_layouts(layouts: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def _blocks(facings: DataFrame, scan: Scan) -> DataFrame:
     blocks = where_present(runs(facings, scan, SHELF_ROW, ["shelf_position"], OBJECT), OBJECT)
-    in_photo = {"object_blocks": overall(F.sum, F.lit(1))}
-    return scan(blocks, [*PHOTO, OBJECT], ["row_index", "run_start"], in_photo).select(
+    return scan.totals(blocks, [*PHOTO, OBJECT], object_blocks=F.count("*")).select(
         *PHOTO,
         shelf_row_label(),
         F.col("run_start").alias("first_position"),
@@ -104,10 +102,10 @@ def product_blocks(detections: DataFrame, settings: Settings) -> DataFrame:
 
 def _gaps(facings: DataFrame, scan: Scan) -> DataFrame:
     boxes = facings.where(has_area()).withColumn("span", F.col("x_max") - F.col("x_min"))
+    boxes = scan.lower_median(boxes, SHELF_ROW, "span", "typical_span")
     # The furthest edge so far, not the neighbour's: a wide box can reach past later ones.
     covered = {"gap_from": running_max("x_max", inclusive=False)}
     boxes = scan(boxes, SHELF_ROW, LEFT_TO_RIGHT, covered)
-    boxes = with_lower_median(boxes, scan, SHELF_ROW, ["span", "inference_id"], "typical_span")
     gap = F.col("x_min") - F.col("gap_from")
     return boxes.where(gap >= F.col("typical_span")).select(
         "inference_id",

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.boxes import CORNERS, has_area
-from shelfline.marts.recognitions import PHOTO, TOP_DOWN
+from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.joins import keep_matching, lookup, stack
+from shelfline.operators.measures import previous
 from shelfline.operators.picks import first_per_key, last_per_key
-from shelfline.operators.scans import Scan, overall, previous, scan_groups
+from shelfline.operators.scans import Scan, scan_groups
 from shelfline.settings import Settings
 from shelfline.shelves.rows import OBJECT, on_shelves, with_left_neighbour
 from shelfline.sources.scratch import materialize
@@ -55,8 +56,8 @@ def _inverse(transform: Column) -> Column:
 def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
     """Proper boxes with their left neighbour and the ``extent`` of all boxes in their photo."""
     boxes = with_left_neighbour(placed.where(has_area()), scan)
-    edges = {f"photo_{edge}": overall(F.min if "min" in edge else F.max, edge) for edge in CORNERS}
-    return scan(boxes, PHOTO, TOP_DOWN, edges).select(
+    edges = {f"photo_{edge}": (F.min if "min" in edge else F.max)(edge) for edge in CORNERS}
+    return scan.totals(boxes, PHOTO, **edges).select(
         *PHOTO,
         "inference_id",
         OBJECT,

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.boxes import read_box
 from shelfline.functions.counts import sum_or_zero
 from shelfline.marts.recognitions import (
     PHOTO,
@@ -15,7 +16,8 @@ from shelfline.marts.recognitions import (
     with_median_height,
 )
 from shelfline.operators.joins import where_present
-from shelfline.operators.scans import Scan, following, previous
+from shelfline.operators.measures import following, previous
+from shelfline.operators.scans import Scan, per_group
 from shelfline.settings import Settings
 
 SWEPT_FACTORS = (0.4, 0.5, 0.6, 0.75, 1.0)
@@ -30,8 +32,13 @@ def _height_summary(boxes: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
+def _heights(detections: DataFrame) -> DataFrame:
+    return detections.select(*PHOTO, read_box("bounding_box", ["height"])["height"].alias("height"))
+
+
 def photo_tolerances(detections: DataFrame, settings: Settings) -> DataFrame:
-    photos = per_photo(detections, _height_summary)
+    """One row per photo with its counts, its median box height and the resulting tolerance."""
+    photos = per_group(detections, PHOTO, _height_summary, prepare=_heights)
     return photos.withColumn("row_tolerance", row_tolerance(settings))
 
 

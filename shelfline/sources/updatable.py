@@ -77,6 +77,11 @@ class UpdatableTable:
     def read(self) -> DataFrame:
         return self._spark.table(self.name).drop(self._partitioning.name)
 
+    def partition_sizes(self, name: str) -> DataFrame:
+        """Each partition value with its number of rows, in a column called ``name``."""
+        partitions = self._spark.table(self.name).groupBy(self._partitioning.name)
+        return partitions.agg(F.count("*").alias(name))
+
     def near(self, rows: DataFrame) -> DataFrame:
         """All stored rows in the partitions that ``rows`` belong to."""
         return self._in(self._partitions_of(rows))
@@ -87,7 +92,9 @@ class UpdatableTable:
 
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet; no existing file changes."""
-        self._insert(drop_matching(rows, self.near(rows), key), overwrite=False)
+        stored = self.near(rows)
+        missing = rows if stored.isEmpty() else drop_matching(rows, stored, key)
+        self._insert(missing, overwrite=False)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete what matches ``keys`` and insert ``rows``, each of which must match a key."""

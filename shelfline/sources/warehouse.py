@@ -49,6 +49,17 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.full_name(table))
 
+    def get_property(self, table: str, key: str) -> str | None:
+        """A property of the table; None if it lacks that property or does not exist."""
+        if not self.exists(table):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect()
+        return dict(properties).get(key)
+
+    def set_property(self, table: str, key: str, value: str) -> None:
+        setting = f"{sql_string(key)} = {sql_string(value)}"
+        self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET TBLPROPERTIES ({setting})")
+
     def overwrite(self, table: str, rows: DataFrame, *, replace_schema: bool = True) -> str:
         """Replace a table's content and return the table's full name.
 

@@ -86,7 +86,7 @@ def regrouping_feed(
 
     def apply_batch(batch: DataFrame) -> None:
         history.add_missing(batch.distinct(), row_id)
-        touched = batch.select(*group).distinct()
+        touched = materialize(batch.select(*group).distinct())
         table.replace(touched, build(history.matching(touched)))
 
     return updating_feed(rows, table, apply_batch)

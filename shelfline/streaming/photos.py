@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.clock import second_number, seconds_between
 from shelfline.marts.graph import Marts
 from shelfline.marts.images import active_images
-from shelfline.marts.recognitions import PHOTO, RECOGNITIONS_SCHEMA, clean_recognitions
+from shelfline.marts.recognitions import PHOTO, RECOGNITIONS_SCHEMA, clean_recognitions, parse_boxes
 from shelfline.operators.joins import stack, where_present
 from shelfline.sources.updatable import UpdatableTable, by_id_block
 from shelfline.streaming.feeds import Feed, appending_feed, regrouping_feed
@@ -79,11 +79,15 @@ def upload_match_feed(marts: Marts) -> Feed:
 
 
 def shelf_row_feed(marts: Marts) -> Feed:
-    """One late detection can move every other one of its photo, so photos are placed afresh."""
+    """One late detection can move every other one of its photo, so photos are placed afresh.
 
-    def place(detections: DataFrame) -> DataFrame:
-        return clean_recognitions(detections, marts.raw["rec_recognitions"], marts.settings)
+    Boxes are parsed as they arrive, so the history holds numbers and no text is read twice.
+    """
+
+    def place(boxes: DataFrame) -> DataFrame:
+        return clean_recognitions(boxes, marts.raw["rec_recognitions"], marts.settings)
 
     partitioning = by_id_block("recognition_id", marts.settings)
     table = UpdatableTable(marts.warehouse, "live_recognitions", RECOGNITIONS_SCHEMA, partitioning)
-    return regrouping_feed(marts.stream("rec_inferences"), table, PHOTO, ["inference_id"], place)
+    arrivals = parse_boxes(marts.stream("rec_inferences"))
+    return regrouping_feed(arrivals, table, PHOTO, ["inference_id"], place)

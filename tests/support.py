@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfline import Marts
+from shelfline.marts.graph import open_marts
+from shelfline.sources.raw import FolderTables
 from shelfline.sources.schemas import RAW_SCHEMAS, expected_types
 from shelfline.specs import spec_sql
 
@@ -44,6 +48,30 @@ def read_raw_tables(folder):
     return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in RAW_SCHEMAS}
 
 
+class Inbox:
+    """A folder of raw tables to which files are added between the runs of a job."""
+
+    def __init__(self, spark, folder, tables):
+        self.spark = spark
+        self.folder = folder
+        self.deliveries = 0
+        self.deliver(**{table: tables.get(table, []) for table in RAW_SCHEMAS})
+        settings = open_marts(spark, str(folder)).in_sandbox().settings
+        self.settings = replace(settings, ids_per_block=16, table_partitions=4)
+
+    @property
+    def marts(self):
+        """The marts as a newly started job sees them."""
+        return Marts(FolderTables(self.spark, str(self.folder)), self.settings)
+
+    def deliver(self, **tables):
+        self.deliveries += 1
+        for table, rows in tables.items():
+            directory = self.folder / f"{table}.parquet"
+            directory.mkdir(exist_ok=True)
+            pq.write_table(raw_table(table, rows), directory / f"{self.deliveries}.parquet")
+
+
 def frame(spark, schema, rows):
     """A DataFrame from tuples and a schema such as ``"id bigint, name string"``."""
     columns = dict(column.split() for column in schema.split(","))

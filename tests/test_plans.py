@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shelfline import Marts, StoredMarts, refresh
 from shelfline.assortment.jobs import share_of_shelf
 from shelfline.marts.graph import MART_NAMES, open_marts
-from shelfline.plans import jobs, merges
+from shelfline.plans import jobs
+from shelfline.plans.merges import IncrementalImages, IncrementalResponses, IncrementalVisits
 from shelfline.sources.raw import CatalogTables, ReplicaTables
 from shelfline.sources.schemas import RAW_SCHEMAS
+from shelfline.sources.updatable import UpdatableTable
 from shelfline.streaming.jobs import stream_visits
-from tests.support import AGENT, CUTOFF, assert_same_rows, at, rows_of, spec_rows
+from tests.support import AGENT, CUTOFF, Inbox, assert_same_rows, at, rows_of, spec_rows
 
 LATE = {"received_at": at("2025-04-02")}
 
@@ -91,6 +93,22 @@ def test_restart_drill(spark, tiny):
     assert_same_rows(jobs.refresh_restart_after_stop(spark, tiny), expected)
 
 
+def test_restart_under_the_same_id_writes_only_the_unfinished_marts(spark, tiny):
+    marts = sandbox(spark, tiny)
+    names = [marts.warehouse.full_name(name) for name in MART_NAMES]
+
+    def die_after_images(written):
+        if written.endswith(".images"):
+            raise ConnectionError("made-up failure")
+
+    with pytest.raises(ConnectionError):
+        refresh(spark, marts.settings, marts.raw, run_id="monday", on_written=die_after_images)
+    assert refresh(spark, marts.settings, marts.raw, run_id="monday") == names[-2:]
+    assert_refreshed(marts.warehouse, tiny)
+    marts.warehouse.overwrite("users", spark.range(1))
+    assert refresh(spark, marts.settings, marts.raw, run_id="monday") == [names[1]]
+
+
 def test_schema_change_drill(spark, small):
     stores = spec_rows("mart_stores", small)
     expected = [
@@ -116,7 +134,8 @@ def test_response_merge_logs_every_difference_once(spark, small):
     marts = sandbox(spark, small)
     assert_same_rows(jobs.responses_incremental_merge(spark, marts), expected)
     assert jobs.responses_incremental_merge(spark, marts).isEmpty()
-    assert_same_rows(merges.responses_table(marts).read(), new.values())
+    assert IncrementalResponses(marts).merge(CUTOFF).isEmpty()
+    assert_same_rows(IncrementalResponses(marts).table.read(), new.values())
 
 
 def test_image_merge_logs_every_difference_once(spark, small):
@@ -130,7 +149,8 @@ def test_image_merge_logs_every_difference_once(spark, small):
     marts = sandbox(spark, small)
     assert_same_rows(jobs.images_incremental_merge(spark, marts), expected)
     assert jobs.images_incremental_merge(spark, marts).isEmpty()
-    assert_same_rows(merges.images_table(marts).read(), new)
+    assert IncrementalImages(marts).merge(CUTOFF).isEmpty()
+    assert_same_rows(IncrementalImages(marts).table.read(), new)
 
 
 def test_late_visit_and_late_recognition_update_images(spark, raw_folder):
@@ -152,10 +172,40 @@ def test_late_visit_and_late_recognition_update_images(spark, raw_folder):
     ]
 
 
+def test_merge_goes_on_where_the_slowest_raw_table_stopped(spark, tmp_path, monkeypatch):
+    def on(day):
+        return {"visit_id": 1, "user_id": 1, "received_at": at(f"2025-04-{day} 12:00")}
+
+    def image(number, day):
+        return on(day) | {"img_id": number, "original_url": str(number), "recognition_id": number}
+
+    def run(number, day):
+        return on(day) | {"recognition_id": number, "event_id": number, "is_approved": True}
+
+    def merged():
+        return rows_of(jobs.images_incremental_merge(spark, inbox.marts), "img_id", "change")
+
+    def die(*arguments):
+        raise ConnectionError("made-up failure")
+
+    first = {"app_visits": [on(20)], "app_images": [image(1, 20)], "rec_recognitions": [run(9, 10)]}
+    inbox = Inbox(spark, tmp_path, {"app_users": [AGENT]} | first)
+    assert merged() == [(1, "insert")]
+    assert IncrementalImages(inbox.marts).progress() == at("2025-04-10 11:00")
+
+    inbox.deliver(rec_recognitions=[run(1, 11), run(8, 25)], app_images=[image(2, 25)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(UpdatableTable, "replace", die)
+        merged()
+    assert merged() == [(1, "update"), (2, "insert")]
+    assert IncrementalImages(inbox.marts).progress() == at("2025-04-20 11:00")
+
+
 def test_backfill_writes_only_the_days_that_gain_rows(spark, small):
     marts = sandbox(spark, small)
-    table = merges.visits_table(marts)
-    table.overwrite(marts.before_cutoff().visits)
+    visits = IncrementalVisits(marts)
+    visits.load(CUTOFF)
+    table = visits.table
     before = set(table.read().inputFiles())
 
     report = jobs.visits_late_backfill(spark, marts).where("status != 'untouched'").collect()
@@ -165,5 +215,6 @@ def test_backfill_writes_only_the_days_that_gain_rows(spark, small):
     assert {path.split("/")[-2] for path in after - before} == gaining
 
     assert jobs.visits_late_backfill(spark, marts).where("status != 'untouched'").isEmpty()
+    assert visits.merge(CUTOFF).where("status != 'untouched'").isEmpty()
     assert set(table.read().inputFiles()) == after
     assert_same_rows(table.read(), spec_rows("mart_visits", small))

@@ -1,15 +1,15 @@
 """Both ways of scanning a group against plain Python, with nulls, ties and one dominant key."""
 
 import random
-from functools import partial
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import scans, sequences
-from shelfline.operators.hot_keys import split_hot_groups
+from shelfline.operators import measures, scans
+from shelfline.operators.hot_keys import split_hot_groups, task_count
 from shelfline.operators.picks import first_per_key, last_per_key, top_per_key
+from shelfline.operators.runs import runs
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "key bigint, id bigint, value bigint"
@@ -23,9 +23,11 @@ def rows():
     return [(key, number, dice.choice(values)) for number, key in enumerate(keys)]
 
 
-@pytest.fixture(params=["whole", "sliced"])
+@pytest.fixture(params=["whole", "sliced", "sliced with hot histograms"])
 def scan(request):
-    return scans.scan_whole if request.param == "whole" else partial(scans.scan_sliced, tasks=16)
+    if "hot" in request.param:
+        request.getfixturevalue("hot_groups")
+    return scans.Scan() if request.param == "whole" else scans.SlicedScan(tasks=16)
 
 
 def groups(rows):
@@ -38,14 +40,14 @@ def greatest(values):
 
 
 def test_measures(spark, rows, scan):
-    measures = {
-        "previous": scans.previous("value"),
-        "following": scans.following("value"),
-        "position": scans.position(),
-        "positives": scans.running_count(F.col("value") > 0),
-        "peak": scans.running_max("value"),
-        "peak_before": scans.running_max("value", inclusive=False),
-        "top": scans.overall(F.max, "value"),
+    step = {
+        "previous": measures.previous("value"),
+        "following": measures.following("value"),
+        "position": measures.position(),
+        "positives": measures.running_count(F.col("value") > 0),
+        "peak": measures.running_max("value"),
+        "peak_before": measures.running_max("value", inclusive=False),
+        "id_sum": measures.group_sum("id"),
     }
     expected = []
     for group in groups(rows):
@@ -54,9 +56,19 @@ def test_measures(spark, rows, scan):
             so_far = values[: index + 1]
             neighbours = [None, *values][index], [*values, None][index + 1]
             counts = index + 1, sum(value is not None and value > 0 for value in so_far)
-            peaks = greatest(so_far), greatest(so_far[:-1]), greatest(values)
-            expected.append((*row, *neighbours, *counts, *peaks))
-    assert_same_rows(scan(frame(spark, SCHEMA, rows), ["key"], ["id"], measures), expected)
+            peaks = greatest(so_far), greatest(so_far[:-1])
+            expected.append((*row, *neighbours, *counts, *peaks, sum(row[1] for row in group)))
+    assert_same_rows(scan(frame(spark, SCHEMA, rows), ["key"], ["id"], step), expected)
+
+
+def test_totals_and_numbers(spark, rows, scan):
+    expected = []
+    for group in groups(rows):
+        top = greatest(value for _, _, value in group)
+        ordered = sorted(group, key=lambda row: (row[2] is not None, row[2], row[1]))
+        expected += [(*row, top, number) for number, row in enumerate(ordered, 1)]
+    topped = scan.totals(frame(spark, SCHEMA, rows), ["key"], top=F.max("value"))
+    assert_same_rows(scan.number(topped, ["key"], ["value", "id"], "number"), expected)
 
 
 def test_lower_median(spark, rows, scan):
@@ -64,16 +76,16 @@ def test_lower_median(spark, rows, scan):
     for group in groups(rows):
         values = sorted(value for _, _, value in group if value is not None)
         expected += [(*row, values[(len(values) - 1) // 2] if values else None) for row in group]
-    table = frame(spark, SCHEMA, rows)
-    result = sequences.with_lower_median(table, scan, ["key"], ["value", "id"], "median")
-    assert_same_rows(result, expected)
+    table = frame(spark, "key bigint, id bigint, value double", rows)
+    assert_same_rows(scan.lower_median(table, ["key"], "value", "median"), expected)
 
 
 def test_clusters(spark, scan):
-    values = [None, None, 1, 3, 5, 8, 8, 10, 13]
-    table = frame(spark, SCHEMA, [(0, number, value) for number, value in enumerate(values)])
-    result = sequences.with_cluster_number(table, scan, ["key"], ["value", "id"], F.lit(2), "n")
-    assert [n for _, n in rows_of(result, "id", "n")] == [0, 1, 2, 2, 2, 3, 3, 3, 4]
+    values = [None, None, 1, 3, 5, 8, 8, 10, 13, float("inf"), float("inf")]
+    rows = [(None, number, value) for number, value in enumerate(values)]
+    table = frame(spark, "key bigint, id bigint, value double", rows)
+    result = scan.cluster(table, ["key"], ["value", "id"], F.lit(2), "n")
+    assert [n for _, n in rows_of(result, "id", "n")] == [0, 1, 2, 2, 2, 3, 3, 3, 4, 5, 6]
 
 
 def test_runs(spark, rows, scan):
@@ -86,7 +98,7 @@ def test_runs(spark, rows, scan):
             (run[0][0], run[0][2], index + 1, len(run), starts[index], starts[index + 1])
             for index, run in enumerate(found)
         ]
-    result = sequences.runs(frame(spark, SCHEMA, rows), scan, ["key"], ["id"], "value")
+    result = runs(frame(spark, SCHEMA, rows), scan, ["key"], ["id"], "value")
     assert_same_rows(result, expected)
 
 
@@ -98,7 +110,7 @@ def test_hot_and_ordinary_groups_together_are_the_input(spark, rows):
 
 def test_no_task_scans_most_of_a_hot_group(spark):
     table = spark.range(900_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 999))
-    scanned = scans.scan_groups(table, ["key"], ["id"], {"n": scans.position()})
+    scanned = scans.scan_groups(table, ["key"], ["id"], {"n": measures.position()})
     hot = scanned.withColumn("task", F.spark_partition_id()).where("key IS NULL")
     wrong = F.count_if(F.col("n") != F.col("id") / 3 + 1)
     tasks = hot.groupBy("task").agg(F.count("*").alias("rows"), wrong.alias("wrong")).collect()
@@ -107,6 +119,10 @@ def test_no_task_scans_most_of_a_hot_group(spark):
     assert max(task.rows for task in tasks) < 200_000
 
 
+def test_tasks_stay_bounded_whatever_the_shuffle_setting(spark):
+    assert [task_count(spark, rows, 1000) for rows in (0, 2500, 10**5, 10**9)] == [1, 3, 8, 5000]
+
+
 def test_picks_treat_null_as_lowest(spark):
     table = frame(spark, SCHEMA, [(None, 1, 5), (None, 2, None), (None, 3, 5), (7, 4, None)])
     order = ["value", "id"]

@@ -1,27 +1,14 @@
 """Feeds that get their rows shuffled over several runs must end with the batch result."""
 
 import random
-from dataclasses import replace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfline import Marts
-from shelfline.marts.graph import open_marts
 from shelfline.registry import JOBS
-from shelfline.sources.schemas import RAW_SCHEMAS
 from shelfline.sources.updatable import UpdatableTable
 from shelfline.streaming import answers, jobs
-from tests.support import (
-    AGENT,
-    assert_same_rows,
-    at,
-    raw_table,
-    read_raw_tables,
-    rows_of,
-    spec_rows,
-)
+from tests.support import AGENT, Inbox, assert_same_rows, at, read_raw_tables, rows_of, spec_rows
 
 STREAMED_TABLES = {
     "stream_visits": ["app_visits"],
@@ -34,24 +21,6 @@ STREAMED_TABLES = {
 }
 
 
-class Inbox:
-    """A folder of raw tables to which files are added between the runs of a feed."""
-
-    def __init__(self, spark, folder, tables):
-        self.folder = folder
-        self.deliveries = 0
-        self.deliver(**{table: tables.get(table, []) for table in RAW_SCHEMAS})
-        marts = open_marts(spark, str(folder)).in_sandbox()
-        self.marts = Marts(marts.raw, replace(marts.settings, ids_per_block=16, table_partitions=4))
-
-    def deliver(self, **tables):
-        self.deliveries += 1
-        for table, rows in tables.items():
-            directory = self.folder / f"{table}.parquet"
-            directory.mkdir(exist_ok=True)
-            pq.write_table(raw_table(table, rows), directory / f"{self.deliveries}.parquet")
-
-
 def shuffled_thirds(tables, streamed):
     """Take the streamed tables out of ``tables`` and deal their rows into three deliveries."""
     mixed = {table: tables.pop(table) for table in streamed}
