@@ -7,13 +7,22 @@ from shelfline.marts.graph import Source, open_marts
 
 
 def task_completion(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of each task a visit answered, and how much of that automatically."""
+    """How much of each task a visit answered, and how much of that automatically.
+
+    One row per visit and task with a final answer. Only the task's active questions count, each
+    once, and only if their answer is not blank.
+    """
     marts = open_marts(spark, source)
     return plausibility.completion(marts.responses, marts.raw["app_questions"])
 
 
 def auto_user_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Per question, how often detector and agent agree, and how far their numbers differ."""
+    """Per question, how often detector and agent agree, and how far their numbers differ.
+
+    Compares the last answer of each side wherever a clean visit has both. They agree as whole
+    numbers, or as text apart from case and outer spaces. A positive ``mean_error`` means that the
+    detector counts more.
+    """
     marts = open_marts(spark, source)
     raw = marts.raw
     return plausibility.agreement(
@@ -22,27 +31,47 @@ def auto_user_agreement(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def facings_answer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Each final count of facings against the facings detected in the same visit's photos."""
+    """Each final count of facings against the facings detected in the same visit's photos.
+
+    Covers whole-number answers to questions about detectable products. A positive ``difference``
+    means that more was claimed than the photos show.
+    """
     marts = open_marts(spark, source)
     return plausibility.reconcile_facings(marts.responses, marts.sightings, marts.products)
 
 
 def numeric_answer_outliers(spark: SparkSession, source: Source) -> DataFrame:
-    """Numeric answers that are no whole number, or far from what is usual for their question."""
+    """Numeric answers that are no whole number, or far from what is usual for their question.
+
+    An answer is an ``outlier`` if it lies more than ten median deviations, and more than ten units,
+    from its question's median. It is ``not_whole`` unless it consists of one to nine digits.
+    """
     return plausibility.outliers(open_marts(spark, source).responses)
 
 
 def answer_revisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Answers that were typed more than once, which the final answers hide."""
+    """Answers that were typed more than once, which the final answers hide.
+
+    One row per visit and question, with the entries, the times that the value changed, the first
+    and last value and the seconds between. Copies of an entry count once.
+    """
     return history.revisions(open_marts(spark, source).raw["app_responses"])
 
 
 def store_latest_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's current profile: its most recent final answer to every question."""
+    """Each store's current profile: its most recent final answer to every question.
+
+    Null answers are passed over, and an answer without a time loses to any other.
+    ``answered_visits`` is the number of visits that answered the question.
+    """
     return history.store_profiles(open_marts(spark, source).responses)
 
 
 def store_answer_history(spark: SparkSession, source: Source) -> DataFrame:
-    """Overwrite the history of each store's answers, with the period in which each one held."""
+    """Overwrite the history of each store's answers, with the period in which each one held.
+
+    One row per run of equal answers to a question, numbered by ``version``. ``valid_to`` is the
+    start of the next run, and null for the current one.
+    """
     marts = open_marts(spark, source)
     return marts.warehouse.publish("store_answer_history", history.answer_periods(marts.responses))

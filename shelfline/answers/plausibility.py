@@ -78,7 +78,8 @@ def detected_facings(sightings: DataFrame, products: DataFrame) -> DataFrame:
 
 def reconcile_facings(responses: DataFrame, sightings: DataFrame, products: DataFrame) -> DataFrame:
     countable = where_present(products, "library_object_id").select(*QUESTION).distinct()
-    claims = keep_matching(where_present(_numeric_answers(responses), "number"), countable, QUESTION)
+    numbers = where_present(_numeric_answers(responses), "number")
+    claims = keep_matching(numbers, countable, QUESTION)
     detected = F.zeroifnull("detected")
     return lookup(claims, detected_facings(sightings, products), ASKED).select(
         *ASKED,

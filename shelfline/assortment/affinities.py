@@ -5,13 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.marts.catalog import OBJECT
 from shelfline.operators.itemsets import frequent_sets
 from shelfline.operators.joins import lookup, where_present
 from shelfline.operators.similar_sets import similar_pairs
 from shelfline.sources.scratch import materialize
 
-OBJECT = "library_object_id"
-
 
 def assortments(sightings: DataFrame) -> DataFrame:
     """Each store's sorted distinct ``objects``, which the detector's set of labels bounds."""

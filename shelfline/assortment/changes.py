@@ -1,13 +1,13 @@
 """How a store's shelves change from one photographed visit to the next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.marts.catalog import OBJECT
 from shelfline.operators.joins import where_present
 from shelfline.operators.measures import following, position, previous
 from shelfline.operators.scans import Scan, per_group, scan_groups
 
-OBJECT = "library_object_id"
 STORE = ["store_id"]
 VISIT_ORDER = ["created_at_ts", "visit_id"]
 
@@ -23,7 +23,7 @@ def visit_shelves(sightings: DataFrame) -> DataFrame:
     return counts.groupBy(*visit).agg(shelf.alias("shelf"))
 
 
-def _stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
+def _stock_outs(shelves: DataFrame, scan: Scan, *carried: str) -> DataFrame:
     """An absence is found from the last visit that showed the object, so none is enumerated."""
     succession = {
         "turn": position(),
@@ -31,7 +31,11 @@ def _stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
         "next_date": following("visit_date"),
     }
     shown = scan(shelves, STORE, VISIT_ORDER, succession).select(
-        *STORE, "visit_date", *succession, F.explode("shelf").alias(OBJECT, "last_facings")
+        *STORE,
+        "visit_date",
+        *succession,
+        *carried,
+        F.explode("shelf").alias(OBJECT, "last_facings"),
     )
     showings = {
         "shown_before": previous("turn"),
@@ -51,6 +55,7 @@ def _stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
             F.col("next_date").alias("visit_date"),
             "last_facings",
             "back_date",
+            *carried,
         )
     )
 
@@ -60,6 +65,29 @@ def stock_outs(sightings: DataFrame, visits: DataFrame) -> DataFrame:
     return per_group(visit_shelves(sightings), STORE, _stock_outs, sized_by=visits)
 
 
+def _watched_stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
+    watched = scan.totals(shelves, STORE, watched_until=F.max("visit_date"))
+    return _stock_outs(watched, scan, "watched_until")
+
+
+def recovery_curves(sightings: DataFrame, visits: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of how long each object stays out of stock.
+
+    A spell that is still open counts up to the store's last photos. Leaving it out would make
+    recovery look faster than it is. The windows run over one row per number of days.
+    """
+    spells = per_group(visit_shelves(sightings), STORE, _watched_stock_outs, sized_by=visits)
+    days = F.datediff(F.coalesce("back_date", "watched_until"), "visit_date")
+    steps = spells.groupBy(OBJECT, days.alias("days")).agg(
+        F.count("*").alias("ended"), F.count("back_date").alias("restocked")
+    )
+    same_object = Window.partitionBy(OBJECT)
+    open_spells = F.sum("ended").over(same_object.orderBy(F.desc("days")))
+    counted = steps.select(OBJECT, "days", open_spells.alias("open_spells"), "restocked")
+    staying_out = F.product(1 - F.col("restocked") / F.col("open_spells"))
+    return counted.withColumn("still_out_share", staying_out.over(same_object.orderBy("days")))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
 
@@ -69,7 +97,9 @@ def shelf_changes(sightings: DataFrame, visits: DataFrame) -> DataFrame:
     before = {"previous_visit_id": previous("visit_id"), "previous_shelf": previous("shelf")}
     pairs = scan_groups(visit_shelves(sightings), STORE, VISIT_ORDER, before, sized_by=visits)
     in_common = F.map_zip_with(
-        "shelf", "previous_shelf", lambda _, now, then: F.least(F.zeroifnull(now), F.zeroifnull(then))
+        "shelf",
+        "previous_shelf",
+        lambda _, now, then: F.least(F.zeroifnull(now), F.zeroifnull(then)),
     )
     compared = where_present(pairs, "previous_visit_id").withColumn(
         "common", F.array_remove(F.map_values(in_common), 0)

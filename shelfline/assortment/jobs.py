@@ -2,49 +2,101 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.assortment import affinities, changes, presence
+from shelfline.assortment import affinities, changes, presence, scorecard
 from shelfline.marts.graph import Source, open_marts
 
 
 def share_of_shelf(spark: SparkSession, source: Source) -> DataFrame:
-    """Each object's share of all facings, rivals' included, per distribution centre and month."""
+    """Each object's share of all facings, rivals' included, per distribution centre and month.
+
+    ``share_rank`` is 1 for the object with the most facings; ties share a rank. Unknown and
+    inactive stores fall under a null centre.
+    """
     return presence.shelf_shares(open_marts(spark, source).sightings_by_cedi)
 
 
 def product_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each month's photographed stores in which a product was seen."""
+    """The share of each month's photographed stores in which a product was seen.
+
+    One row per month and product that the detector can recognise, also if no store showed it.
+    """
     marts = open_marts(spark, source)
     return presence.numeric_distribution(marts.sightings, marts.products)
 
 
 def store_presentation_mix(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's monthly facings by pack size: family, single-serve, mixed and unlisted."""
+    """Each store's monthly facings by pack size: family, single-serve, mixed and unlisted.
+
+    An object is unlisted if it leads to no product. Each facing falls into exactly one class,
+    however many products and questions its object has.
+    """
     marts = open_marts(spark, source)
     return presence.pack_size_mix(marts.sightings, marts.products)
 
 
+def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Per store and month, the own products' share and how much of the core range is on show.
+
+    Own objects are those in the product mart. The core range is those of them that at least half of
+    the photographed stores of the same business type show in that month; ``core_coverage`` is null
+    where there are none.
+    """
+    marts = open_marts(spark, source)
+    return scorecard.scorecards(marts.sightings, marts.stores, marts.products)
+
+
 def approx_store_reach(spark: SparkSession, source: Source) -> DataFrame:
-    """The estimated number of stores that showed each object, per week and up to that week."""
+    """The estimated number of stores that showed each object, per week and up to that week.
+
+    Both estimates come from sketches with a standard error below 1%; ``facings`` is exact.
+    """
     return presence.store_reach(open_marts(spark, source).sightings)
 
 
 def out_of_stock_events(spark: SparkSession, source: Source) -> DataFrame:
-    """Objects that a store showed twice running and then lacked, and when they came back."""
+    """Objects that a store showed twice running and then lacked, and when they came back.
+
+    One row per absence, at the first photographed visit that misses the object, with the facings
+    that it had the time before. ``back_date`` is null while the absence lasts.
+    """
     marts = open_marts(spark, source)
     return changes.stock_outs(marts.sightings, marts.raw["app_visits"])
 
 
+def stock_out_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Per object, the share of stock-outs that still last after a number of days.
+
+    One row per object and number of ``days`` at which a stock-out ended or was last observed, with
+    the spells that had lasted so long and those ``restocked`` just then.
+    """
+    marts = open_marts(spark, source)
+    return changes.recovery_curves(marts.sightings, marts.raw["app_visits"])
+
+
 def shelf_change_between_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Objects added, removed and kept since the store's previous photographed visit."""
+    """Objects added, removed and kept since the store's previous photographed visit.
+
+    ``similarity`` also weighs the facings: it is 1 if every object has as many as before, and 0 if
+    the two visits have no object in common. A store's first visit gives no row.
+    """
     marts = open_marts(spark, source)
     return changes.shelf_changes(marts.sightings, marts.raw["app_visits"])
 
 
 def frequent_object_sets(spark: SparkSession, source: Source) -> DataFrame:
-    """Sets of two to four objects that often share a photo, and their lift over chance."""
+    """Sets of two to four objects that often share a photo, and their lift over chance.
+
+    A set must be in at least ten photos and in one photo in 500. ``lift`` is how many times more
+    often it occurs than if its objects were displayed independently.
+    """
     return affinities.displayed_together(open_marts(spark, source).detections)
 
 
 def similar_store_assortments(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of stores whose displayed objects are at least 60% the same, as peers."""
+    """Pairs of stores whose displayed objects are at least 60% the same, as peers.
+
+    ``similarity`` is the exact share of their joint objects that both have ever shown. Candidates
+    are found by hashing, which misses up to one true pair in 200. Stores with fewer than ten
+    objects take no part.
+    """
     return affinities.peer_stores(open_marts(spark, source).sightings)

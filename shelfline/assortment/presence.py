@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import month_start, week_start
-from shelfline.marts.catalog import FAMILY_PACK, SINGLE_SERVE
+from shelfline.marts.catalog import FAMILY_PACK, OBJECT, SINGLE_SERVE
 from shelfline.operators.grids import for_each_value
 from shelfline.operators.joins import lookup, where_present
 from shelfline.sources.scratch import materialize
 
-OBJECT = "library_object_id"
 PACK_CLASSES = ("familiares", "personales", "mixto")
 # Sketches of 2**14 registers, whose standard error is below 1%.
 SKETCH_BITS = 14
 
 
-def _monthly(sightings: DataFrame, *required: str) -> DataFrame:
+def monthly(sightings: DataFrame, *required: str) -> DataFrame:
+    """The dated sightings that have all the required columns, with their ``month_start``."""
     dated = where_present(sightings, "visit_date", *required)
     return dated.withColumn("month_start", month_start(F.col("visit_date")))
 
@@ -23,7 +23,7 @@ def _monthly(sightings: DataFrame, *required: str) -> DataFrame:
 def shelf_shares(sightings: DataFrame) -> DataFrame:
     """The windows run over one row per object, however many facings a centre has."""
     facings = (
-        _monthly(sightings, OBJECT)
+        monthly(sightings, OBJECT)
         .groupBy("cedi", "month_start", OBJECT)
         .agg(F.count("*").alias("facings"))
     )
@@ -38,7 +38,7 @@ def shelf_shares(sightings: DataFrame) -> DataFrame:
 
 def numeric_distribution(sightings: DataFrame, products: DataFrame) -> DataFrame:
     shown = materialize(
-        _monthly(sightings, "store_id").select("month_start", "store_id", OBJECT).distinct()
+        monthly(sightings, "store_id").select("month_start", "store_id", OBJECT).distinct()
     )
     detectable = where_present(products, OBJECT).select("prod_id", OBJECT).distinct()
     audited = shown.groupBy("month_start").agg(F.count_distinct("store_id").alias("stores_audited"))
@@ -73,7 +73,7 @@ def pack_size_mix(sightings: DataFrame, products: DataFrame) -> DataFrame:
     )
     classes = products.groupBy(OBJECT).agg(pack_class.alias("pack_class"))
     return (
-        lookup(_monthly(sightings, "store_id"), classes, OBJECT)
+        lookup(monthly(sightings, "store_id"), classes, OBJECT)
         .groupBy("store_id", "month_start")
         .agg(
             *(F.count_if(F.col("pack_class") == name).alias(name) for name in PACK_CLASSES),

@@ -2,54 +2,106 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.audits import clean_tables, duplicate_stores, raw_tables, reused_photos
+from shelfline.audits import (
+    clean_tables,
+    duplicate_stores,
+    raw_tables,
+    reused_photos,
+    store_locations,
+)
 from shelfline.marts.graph import Source, open_marts
 
 
 def raw_schema_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Fail on a missing or mistyped raw column; else count each column's nulls and blanks."""
+    """Fail on a missing or mistyped raw column; else count each column's nulls and blanks.
+
+    Run it ahead of a refresh. The error names every offending table and column. A string is blank
+    if it is empty or holds only plain spaces.
+    """
     return raw_tables.validated_profile(open_marts(spark, source).raw)
 
 
 def raw_orphan_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Null and dangling ids per id column: the rows that vanish from marts or lose attributes."""
+    """Null and dangling ids per id column: the rows that vanish from marts or lose attributes.
+
+    ``orphan_rows`` point to an id that no parent row has, active or not, and ``orphan_keys`` is the
+    number of different such ids.
+    """
     return raw_tables.dangling_ids(open_marts(spark, source).raw)
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """How often the raw keys repeat that multiply mart rows or force a choice among rows."""
+    """How often the raw keys repeat that multiply mart rows or force a choice among rows.
+
+    One row per key, with its distinct values, those that repeat, the rows beyond one per value and
+    the size of the largest group. Rows with a null in the key take no part.
+    """
     marts = open_marts(spark, source)
     return raw_tables.repeated_keys(marts.raw, marts.objects)
 
 
 def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Per day, how late visits and typed answers arrived: how far back a refresh has to look."""
+    """Per day, how late visits and typed answers arrived: how far back a refresh has to look.
+
+    One row per table and UTC day of receipt, with copies counted once. A row is late if it arrived
+    more than 24 hours after it was created, and early if it arrived before that moment.
+    """
     raw = open_marts(spark, source).raw
     return raw_tables.arrival_lags(raw["app_visits"], raw["app_responses"])
 
 
 def mart_row_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """How many raw visits, images and automatic answers each rule drops, and how many stay."""
+    """How many raw visits, images and automatic answers each rule drops, and how many stay.
+
+    Each raw row is booked to the first rule that drops it, or as ``kept``, so a table's counts add
+    up to its size.
+    """
     return clean_tables.row_funnel(open_marts(spark, source))
 
 
 def mart_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """How many mart rows lack their counterpart in another mart, or are of no use to a report."""
+    """How many mart rows lack their counterpart in another mart, or are of no use to a report.
+
+    One row per rule, with the size of the mart that it checks and the rows that fail it. It tells
+    whoever joins two marts how much an inner join would lose.
+    """
     return clean_tables.consistency(open_marts(spark, source))
 
 
 def reused_photo_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Image URLs that back several visits, which the one-per-URL image mart hides."""
+    """Image URLs that back several visits, which the one-per-URL image mart hides.
+
+    One row per URL, with its distinct images, visits, stores and agents, and the local start of the
+    first and the last of those visits.
+    """
     marts = open_marts(spark, source)
     return reused_photos.reused_urls(marts.raw["app_images"], marts.visits)
 
 
 def photo_reuse_rings(spark: SparkSession, source: Source) -> DataFrame:
-    """Groups of visits that reused URLs tie together, directly or through other visits."""
+    """Groups of visits that reused URLs tie together, directly or through other visits.
+
+    One row per visit that shares a URL. A ring is named after its lowest visit; one that spans
+    several agents suggests that photos are being passed around.
+    """
     marts = open_marts(spark, source)
     return reused_photos.reuse_rings(marts.raw["app_images"], marts.visits)
 
 
 def duplicate_store_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Each active store's cluster of records with the same name, chained by 50 m or less."""
+    """Each active store's cluster of records with the same name, chained by 50 m or less.
+
+    A cluster is named after its lowest store id. Names are compared without regard to case and
+    outer spaces. A store without a name or a usable place is a cluster of one.
+    """
     return duplicate_stores.store_clusters(open_marts(spark, source).stores)
+
+
+def store_location_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Active stores whose coordinates are missing, swapped or far from their centre's area.
+
+    A store should lie within 200 km of the median place of its distribution centre's stores;
+    ``distance_km`` says how far it is. The ``fault`` is ``swapped`` if exchanging latitude and
+    longitude would bring it there, else ``unlocated`` or ``out_of_range``.
+    """
+    return store_locations.misplaced_stores(open_marts(spark, source).stores)

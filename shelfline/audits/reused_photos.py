@@ -34,12 +34,17 @@ def reused_urls(images: DataFrame, visits: DataFrame) -> DataFrame:
     ).where(F.col("visits") > 1)
 
 
-def reuse_rings(images: DataFrame, visits: DataFrame) -> DataFrame:
-    """Linking each use of a URL to the URL's first visit ties them all together, without pairs."""
+def url_uses(images: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each use of a URL that may be shared, with the lowest visit that uses it."""
     uses = materialize(_suspects(images, visits).select("original_url", "visit_id", "user_id"))
     firsts = uses.groupBy("original_url").agg(F.min("visit_id").alias("first_visit_id"))
-    links = lookup(uses, firsts, "original_url", "inner")
-    members = connected_components(links, "visit_id", "first_visit_id").toDF("visit_id", "ring_id")
+    return lookup(uses, firsts, "original_url", "inner")
+
+
+def reuse_rings(images: DataFrame, visits: DataFrame) -> DataFrame:
+    """Linking each use of a URL to the URL's first visit ties them all together, without pairs."""
+    uses = url_uses(images, visits)
+    members = connected_components(uses, "visit_id", "first_visit_id").toDF("visit_id", "ring_id")
     rings = (
         members.join(uses.select("visit_id", "user_id").distinct(), "visit_id")
         .groupBy("ring_id")

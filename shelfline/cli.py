@@ -1,4 +1,4 @@
-"""The command line: list the jobs, refresh the marts, or run any one job."""
+"""The command line: explain the jobs, refresh the marts, or run any one job."""
 
 import argparse
 import inspect
@@ -31,6 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
+    about = commands.add_parser("describe", help="explain one job and its result")
+    about.add_argument("job", choices=JOBS, metavar="job")
     full = commands.add_parser("refresh", parents=[common], help="overwrite all nine marts")
     full.add_argument("--check-schemas", action="store_true", help="first check the raw columns")
     full.add_argument("--run-id", help="a restart with the same id skips the finished marts")
@@ -68,6 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if options.command == "describe":
+        print(inspect.getdoc(JOBS[options.job]))
+        return
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.boxes import read_box, usable_score
 from shelfline.functions.clock import week_start
+from shelfline.marts.catalog import OBJECT
 from shelfline.operators.joins import lookup, where_present
 from shelfline.operators.picks import top_per_key
 from shelfline.operators.scans import cumulative_counts
 from shelfline.sources.scratch import materialize
 
-OBJECT = "library_object_id"
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 20_000
 
@@ -62,12 +62,13 @@ def score_drift(
         .orderBy(F.unix_date("week_start"))
         .rangeBetween(-7 * baseline_weeks, -1)
     )
+    baseline = F.sum("score_sum").over(before) / F.sum("detections").over(before)
     means = weekly.select(
         OBJECT,
         "week_start",
         "detections",
         (F.col("score_sum") / F.col("detections")).alias("mean_score"),
-        (F.sum("score_sum").over(before) / F.sum("detections").over(before)).alias("baseline_score"),
+        baseline.alias("baseline_score"),
     )
     return means.withColumn("score_ratio", F.try_divide("mean_score", "baseline_score"))
 

@@ -2,58 +2,114 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.detector import confidence, screening, suppression
+from shelfline.detector import confidence, confusion, repair, screening, suppression
 from shelfline.functions.boxes import BOX_FIELDS, with_box
 from shelfline.marts.graph import Source, open_marts
 
 
 def detection_boxes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each detection's JSON box as typed corners, sizes and centres; nothing is repaired."""
+    """Each detection's JSON box as typed corners, sizes and centres; nothing is repaired.
+
+    A number that is missing or in quotes is null, and text that is no JSON object makes all of them
+    null. No row is dropped.
+    """
     boxes = with_box(open_marts(spark, source).detections)
     return boxes.select("inference_id", "recognition_id", *BOX_FIELDS, "x_center", "y_center")
 
 
 def detection_quarantine(spark: SparkSession, source: Source) -> DataFrame:
-    """Store detections with a bad box, score or photo apart from the rest, and say why."""
+    """Store detections with a bad box, score or photo apart from the rest, and say why.
+
+    Overwrites ``detections_accepted`` and ``detections_quarantined``, which together hold every
+    detection, and returns the latter. The ``reason`` is the first that applies of ``no_box``,
+    ``incomplete``, ``no_area``, ``size_mismatch``, ``bad_score`` and ``no_photo``.
+    """
     marts = open_marts(spark, source)
     return screening.quarantine(marts.warehouse, marts.detections, marts.raw["rec_recognitions"])
 
 
+def repaired_detection_boxes(spark: SparkSession, source: Source) -> DataFrame:
+    """The corners that can be recovered from faulty boxes, so that their facings are not lost.
+
+    One row per detection that the quarantine turns away for its box, with that ``fault``. The
+    corners are null unless the box could be ``repaired`` into a proper rectangle.
+    """
+    return repair.repaired_boxes(open_marts(spark, source).detections)
+
+
 def unmapped_detected_objects(spark: SparkSession, source: Source) -> DataFrame:
-    """Detected objects that lead to no product, so that the catalog can be repaired."""
+    """Detected objects that lead to no product, so that the catalog can be repaired.
+
+    One row per object, with its detections and photos. The ``reason`` names the broken link:
+    ``not_in_library``, ``no_product`` or ``no_active_question``.
+    """
     marts = open_marts(spark, source)
     catalog = marts.raw["catalog_entries"]
     return screening.unmapped_objects(marts.detections, catalog, marts.products)
 
 
 def recognition_weekly_quality(spark: SparkSession, source: Source) -> DataFrame:
-    """Images labelled, approved and rejected, per week of the visit and scene category."""
+    """Images labelled, approved and rejected, per week of the visit and scene category.
+
+    Every image of the image mart is counted once, under a null week or category if need be. The
+    approval rate leaves out images without a verdict.
+    """
     marts = open_marts(spark, source)
     return screening.weekly_outcomes(marts.images, marts.visits)
 
 
 def detection_review_queue(spark: SparkSession, source: Source) -> DataFrame:
-    """Each object's twenty least confident detections in photos that await a verdict."""
+    """Each object's twenty least confident detections in photos that await a verdict.
+
+    ``queue_rank`` counts from the lowest score; the lower id goes first on a tie. Each row brings
+    the labelled picture to look at.
+    """
     marts = open_marts(spark, source)
     return confidence.least_confident(marts.detections, marts.raw["rec_recognitions"])
 
 
 def detection_score_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each score's place among all scores of its object, which makes objects comparable."""
+    """Each score's place among all scores of its object, which makes objects comparable.
+
+    ``score_percentile`` is the exact share of the object's detections that score no higher.
+    Detections without an object or a score from 0 to 1 take no part.
+    """
     return confidence.score_percentiles(open_marts(spark, source).detections)
 
 
 def detection_score_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Weekly confidence per object against the four weeks before; new packaging makes it fall."""
+    """Weekly confidence per object against the four weeks before; new packaging makes it fall.
+
+    Weeks go by the UTC day on which the recognition arrived. ``score_ratio`` is the week's mean
+    score over the mean of all the object's detections in those four calendar weeks.
+    """
     marts = open_marts(spark, source)
     return confidence.score_drift(marts.detections, marts.raw["rec_recognitions"])
 
 
 def approx_object_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated median box height and spread of confidence for each object."""
+    """Estimated median box height and spread of confidence for each object.
+
+    Each estimate is a real value whose rank is off by less than one in 10,000. ``heights`` and
+    ``scores`` are the exact numbers of values behind them.
+    """
     return confidence.object_quantiles(open_marts(spark, source).detections)
 
 
 def detection_overlap_suppression(spark: SparkSession, source: Source) -> DataFrame:
-    """Which detections repeat a facing that a more confident detection already covers."""
+    """Which detections repeat a facing that a more confident detection already covers.
+
+    Going down a photo's scores, a box is ``kept`` unless it shares more than half of the joint area
+    with a box kept before, the best of which is ``suppressed_by``. Labels do not matter. Detections
+    without a photo, a usable score or a proper box are left out.
+    """
     return suppression.suppress_overlaps(open_marts(spark, source).detections)
+
+
+def detector_label_confusion(spark: SparkSession, source: Source) -> DataFrame:
+    """Pairs of objects that the detector reports for one and the same facing, for retraining.
+
+    Counts the boxes that overlap suppression removes in favour of a box with another label.
+    ``mean_margin`` is the winner's lead in score; a small one means the detector is guessing.
+    """
+    return confusion.confused_labels(open_marts(spark, source).detections)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import BOX_FIELDS, has_area, usable_score, with_box
+from shelfline.functions.boxes import BOX_FIELDS, has_area, side, usable_score, with_box
 from shelfline.functions.clock import week_start
 from shelfline.marts.catalog import object_list, product_list
 from shelfline.operators.joins import drop_matching, lookup, where_present
@@ -15,7 +15,18 @@ SIZE_TOLERANCE = 1
 
 
 def _misstated(size: str, axis: str) -> Column:
-    return F.abs(F.col(size) - (F.col(f"{axis}_max") - F.col(f"{axis}_min"))) > SIZE_TOLERANCE
+    return F.abs(F.col(size) - side(axis)) > SIZE_TOLERANCE
+
+
+def box_fault() -> Column:
+    """The first thing that is wrong with a parsed box; null for a sound one."""
+    missing = sum(F.col(name).isNull().cast("int") for name in BOX_FIELDS)
+    return (
+        F.when(missing == len(BOX_FIELDS), "no_box")
+        .when(missing > 0, "incomplete")
+        .when(~has_area(), "no_area")
+        .when(_misstated("width", "x") | _misstated("height", "y"), "size_mismatch")
+    )
 
 
 def with_fault(detections: DataFrame, recognitions: DataFrame) -> DataFrame:
@@ -26,15 +37,8 @@ def with_fault(detections: DataFrame, recognitions: DataFrame) -> DataFrame:
     """
     named = detections.select("recognition_id").distinct()
     unknown = materialize(named.join(recognitions, "recognition_id", "left_anti"))
-    missing = sum(F.col(name).isNull().cast("int") for name in BOX_FIELDS)
-    reason = (
-        F.when(missing == len(BOX_FIELDS), "no_box")
-        .when(missing > 0, "incomplete")
-        .when(~has_area(), "no_area")
-        .when(_misstated("width", "x") | _misstated("height", "y"), "size_mismatch")
-        .when(usable_score().isNull(), "bad_score")
-        .when(F.col("orphaned"), "no_photo")
-    )
+    reason = box_fault().when(usable_score().isNull(), "bad_score")
+    reason = reason.when(F.col("orphaned"), "no_photo")
     orphans = unknown.withColumn("orphaned", F.lit(True))
     judged = with_box(lookup(detections, orphans, "recognition_id", nulls_match=True))
     return judged.select(*detections.columns, reason.alias("reason"))

@@ -12,7 +12,7 @@ contains the other's centre, and their sides differ by less than a factor of two
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import CORNERS, has_area, with_box
+from shelfline.functions.boxes import CORNERS, has_area, side, with_box
 from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.hot_keys import max_group_rows, split_hot_groups
 from shelfline.operators.joins import lookup, stack, where_present
@@ -63,9 +63,8 @@ def _in_tiles(boxes: DataFrame, tile_side: int) -> DataFrame:
     """Each box once per tile that it touches; it is ``at_home`` in the tile of its centre."""
     grid = []
     for axis in "xy":
-        side = F.col(f"{axis}_max") - F.col(f"{axis}_min")
         # The second term keeps even the largest box within a few tiles.
-        step = F.greatest(tile_side * F.avg(side), F.max(side) / 8)
+        step = F.greatest(tile_side * F.avg(side(axis)), F.max(side(axis)) / 8)
         grid += [F.min(f"{axis}_min").alias(f"{axis}_origin"), step.alias(f"{axis}_step")]
     tiled = lookup(boxes, materialize(boxes.groupBy(*PHOTO).agg(*grid)), PHOTO, "inner")
     at_home = F.lit(True)
@@ -100,7 +99,7 @@ def _suppressions(boxes: DataFrame, kept: DataFrame) -> DataFrame:
     rivals = kept.withColumn("rival", _box())
     filed = boxes.withColumn("box", _box())
     for axis in "xy":
-        size_class = F.floor(F.log2(F.col(f"{axis}_max") - F.col(f"{axis}_min")))
+        size_class = F.floor(F.log2(side(axis)))
         first, home, last = (
             F.floor(F.col(f"{axis}_{edge}") / F.pow(2.0, F.col(f"{axis}_class") + 1))
             for edge in ("min", "center", "max")

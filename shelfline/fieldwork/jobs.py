@@ -2,53 +2,95 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.fieldwork import agents, coverage
+from shelfline.fieldwork import agents, coverage, integrity
 from shelfline.marts.facts import photo_sizes
 from shelfline.marts.graph import Source, open_marts
 
 
 def agent_daily_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Each agent's day: visits, stores, working span and time spent in shops."""
+    """Each agent's day: visits, stores, working span and time spent in shops.
+
+    A visit belongs to the day on which it starts. Only positive durations enter the total and the
+    median, and time spent in two visits at once counts twice.
+    """
     return agents.daily_activity(open_marts(spark, source).visits)
 
 
 def agent_travel_legs(spark: SparkSession, source: Source) -> DataFrame:
-    """Distance, time and implied speed between an agent's consecutive visits of a day."""
+    """Distance, time and implied speed between an agent's consecutive visits of a day.
+
+    One row per visit but the day's first. The distance is a straight line and needs both stores to
+    be located; the speed also needs the earlier visit to have ended first.
+    """
     marts = open_marts(spark, source)
     return agents.travel_legs(marts.visits, marts.stores)
 
 
 def overlapping_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Pairs of visits that have the same agent in both at once."""
+    """Pairs of visits that have the same agent in both at once.
+
+    One row per pair, lower id first, with the minutes that they share. Visits that merely touch do
+    not overlap. ``same_store`` points to a visit that was opened twice.
+    """
     return agents.simultaneous_visits(open_marts(spark, source).visits)
 
 
+def agent_integrity_signals(spark: SparkSession, source: Source) -> DataFrame:
+    """Per agent and month, the visits that show signs of not having been made as recorded.
+
+    The signs are a duration under two minutes, an overlap with another visit, an arrival at more
+    than 120 km/h, and a photo already sent for a visit with a lower id. A visit with several signs
+    counts once in ``doubtful_visits``.
+    """
+    marts = open_marts(spark, source)
+    return integrity.doubtful_visit_counts(marts.visits, marts.stores, marts.raw["app_images"])
+
+
 def visit_evidence(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each visit was on the route, and the images, detections and answers behind it."""
+    """Whether each visit was on the route, and the images, detections and answers behind it.
+
+    One row per clean visit, with counts of 0 where there is nothing. A question counts as answered
+    if its final answer is not blank.
+    """
     marts = open_marts(spark, source)
     photos = photo_sizes(marts.detections, marts.photos)
     return agents.evidence(marts.visits, marts.routes, marts.images, photos, marts.responses)
 
 
 def route_weekly_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Per agent and week, the assigned stores that were visited and the visits off the route."""
+    """Per agent and week, the assigned stores that were visited and the visits off the route.
+
+    Every agent with a route or a visit gets a row for every week in which anyone worked, so an idle
+    week shows. ``coverage`` is null for an agent without a route.
+    """
     marts = open_marts(spark, source)
     return coverage.route_coverage(marts.visits, marts.routes)
 
 
 def store_visit_recency(spark: SparkSession, source: Source) -> DataFrame:
-    """When and by whom each active store was last visited, and its longest pause."""
+    """When and by whom each active store was last visited, and its longest pause.
+
+    ``days_since`` counts up to the latest day with any visit, not up to today, so reruns agree.
+    Stores that were never visited are listed too.
+    """
     marts = open_marts(spark, source)
     return coverage.visit_recency(marts.visits, marts.stores)
 
 
 def territory_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Stores, visits and agents at every level of the sales hierarchy, up to the grand total."""
+    """Stores, visits and agents at every level of the sales hierarchy, up to the grand total.
+
+    ``depth`` is 0 for the total and 3 for a distribution centre, which tells a subtotal from a unit
+    without a name. An agent counts once in every unit that they visited.
+    """
     marts = open_marts(spark, source)
     return coverage.territory_totals(marts.visits, marts.stores)
 
 
 def rolling_store_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Per day and distribution centre, the share of stores visited within the last 28 days."""
+    """Per day and distribution centre, the share of stores visited within the last 28 days.
+
+    The counts are exact, and every calendar day from the first visit to the last has a row.
+    """
     marts = open_marts(spark, source)
     return coverage.rolling_coverage(marts.visits, marts.stores)

@@ -31,6 +31,11 @@ def with_box(detections: DataFrame, fields: Sequence[str] = BOX_FIELDS) -> DataF
     return detections.select("*", F.inline(F.array(box))).withColumns(centres())
 
 
+def side(axis: str) -> Column:
+    """The distance between the corners along ``x`` or ``y``, whatever size the box states."""
+    return F.col(f"{axis}_max") - F.col(f"{axis}_min")
+
+
 def has_area() -> Column:
     """Whether the corners span a real rectangle; null if one is missing."""
     return (F.col("x_max") > F.col("x_min")) & (F.col("y_max") > F.col("y_min"))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import default_if_blank, label_by_keyword
 
+# The column that says which thing a detection shows.
+OBJECT = "library_object_id"
+
 # Pack sizes by the word that names them in a question; the first match wins.
 FAMILY_PACK = "Familiares"
 SINGLE_SERVE = "Personales"

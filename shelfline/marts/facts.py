@@ -18,9 +18,8 @@ def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame)
     first_runs = recognitions.groupBy("event_id").agg(
         F.min("recognition_id").alias("recognition_id")
     )
-    photos = lookup(
-        first_per_key(uploads, ["visit_id", "event_id"], ["img_id"]), first_runs, "event_id", "inner"
-    )
+    first_uploads = first_per_key(uploads, ["visit_id", "event_id"], ["img_id"])
+    photos = lookup(first_uploads, first_runs, "event_id", "inner")
     return lookup(photos, visits, "visit_id", "inner").select(
         "visit_id",
         "recognition_id",

@@ -44,6 +44,10 @@ class Marts:
         """The marts over the raw rows that had been received before ``time``."""
         return Marts(self.raw.as_of(time), self.settings)
 
+    def of_visits(self, visits: DataFrame) -> "Marts":
+        """The marts over the raw rows of some visits, whose ids have been saved as a table."""
+        return Marts(self.raw.of_visits(visits), self.settings)
+
     def in_sandbox(self) -> "Marts":
         """The same marts, writing to a new and empty namespace in the shared folder."""
         settings = replace(

@@ -18,70 +18,125 @@ def _publish(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def mart_users(spark: SparkSession, source: Source) -> DataFrame:
-    """Active field agents, with their names in title case."""
+    """Active field agents, with their names in title case.
+
+    Overwrites ``users``. Only a plain space starts a new word, and white space stays as typed.
+    """
     return _publish(spark, source, "users")
 
 
 def mart_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Active visits by present and former field agents, in local time and with their duration."""
+    """Active visits by present and former field agents, in local time and with their duration.
+
+    Overwrites ``visits``. The duration is taken between whole seconds and is not checked, so it can
+    be zero or negative; it is null without both times.
+    """
     return _publish(spark, source, "visits")
 
 
 def mart_stores(spark: SparkSession, source: Source) -> DataFrame:
-    """Active stores, with English column names and title-cased text."""
+    """Active stores, with English column names and title-cased text.
+
+    Overwrites ``stores``. Duplicates and impossible coordinates stay in;
+    ``duplicate_store_clusters`` and ``store_location_audit`` report them.
+    """
     return _publish(spark, source, "stores")
 
 
 def mart_routes(spark: SparkSession, source: Source) -> DataFrame:
-    """The stores that each field agent is assigned to."""
+    """The stores that each field agent is assigned to.
+
+    Overwrites ``routes`` with the active assignments of present and former agents, whether or not
+    the store exists.
+    """
     return _publish(spark, source, "routes")
 
 
 def mart_questions(spark: SparkSession, source: Source) -> DataFrame:
-    """Active questions, with their task and the pack size that they ask about."""
+    """Active questions, with their task and the pack size that they ask about.
+
+    Overwrites ``questions``. ``presentation`` is read from the words of the text, and is null if
+    they name no pack size. An unknown task leaves ``task_name`` null.
+    """
     return _publish(spark, source, "questions")
 
 
 def mart_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Products, linked to the questions that count them and the objects they are detected as."""
+    """Products, linked to the questions that count them and the objects they are detected as.
+
+    Overwrites ``products`` with one row per link to an active question and per library object of
+    exactly the product's training name; nothing is deduplicated. A question that names no pack size
+    gives ``Mixto``.
+    """
     return _publish(spark, source, "products")
 
 
 def mart_images(spark: SparkSession, source: Source) -> DataFrame:
-    """One visit image per URL, with its scene and the outcome of its recognition."""
+    """One visit image per URL, with its scene and the outcome of its recognition.
+
+    Overwrites ``images``. Among the active images of clean visits the lowest id keeps the URL, and
+    an upload that was recognised several times takes its first run, so reruns agree.
+    """
     return _publish(spark, source, "images")
 
 
 def mart_recognitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Every detection with its shelf row and its position in that row."""
+    """Every detection with its shelf row and its position in that row.
+
+    Overwrites ``recognitions``. Going down a photo, a new row begins where the next box centre lies
+    more than the photo's tolerance lower. Rows are ``r0``, ``r1`` and so on from the top, and
+    positions count from 1 at the left. Unreadable boxes come first, on a row each.
+    """
     return _publish(spark, source, "recognitions")
 
 
 def mart_responses(spark: SparkSession, source: Source) -> DataFrame:
-    """Final answers per visit and question, from the agent or from the detector."""
+    """Final answers per visit and question, from the agent or from the detector.
+
+    Overwrites ``responses``. ``ultima_respuesta`` is the agent's latest entry, except on a numeric
+    question without a timed entry, where it is the automatic answer; ``fuente`` says which. Each
+    distinct automatic answer gives a row. ``fecha_respuesta`` is the later of the entry's time, in
+    UTC, and, for an automatic answer, the local end of the visit.
+    """
     return _publish(spark, source, "responses")
 
 
 def shelf_facts(spark: SparkSession, source: Source) -> DataFrame:
-    """Overwrite the fact table for shelf reports: one row per visit and placed detection."""
+    """Overwrite the fact table for shelf reports: one row per visit and placed detection.
+
+    Each row carries its image, store, agent, day, distribution centre and object name. An upload
+    counts once per visit, however often it was sent or recognised.
+    """
     marts = open_marts(spark, source)
     return marts.warehouse.publish("shelf_facts", marts.shelf_facts)
 
 
 def responses_corrected_options(spark: SparkSession, source: Source) -> DataFrame:
-    """Final answers with all times local, and with accents ignored in the equipment keywords."""
+    """Final answers with all times local, and with accents ignored in the equipment keywords.
+
+    The response mart as ``Settings.one_clock`` and ``Settings.fold_accents`` would make it, for
+    judging the two before switching them on. Nothing is written.
+    """
     marts = open_marts(spark, source)
     return Marts(marts.raw, replace(marts.settings, one_clock=True, fold_accents=True)).responses
 
 
 def eligible_auto_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """Automatic answers from clean visits to active questions that are not about equipment."""
+    """Automatic answers from clean visits to active questions that are not about equipment.
+
+    The detector's side of the response mart, with repeated rows still in it. ``completed_at`` is
+    the local end of the visit.
+    """
     marts = open_marts(spark, source)
     auto, questions = marts.raw["app_auto_responses"], marts.raw["app_questions"]
     return admit_auto_answers(auto, questions, marts.visits, marts.settings)
 
 
 def latest_user_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """The last typed answer per visit and known question, with the question's details."""
+    """The last typed answer per visit and known question, with the question's details.
+
+    The agents' side of the response mart, before visits are checked. An entry without a time loses
+    to any other, and the highest id breaks ties.
+    """
     raw = open_marts(spark, source).raw
     return latest_typed_with_question(raw["app_responses"], raw["app_questions"])

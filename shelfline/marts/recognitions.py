@@ -33,8 +33,8 @@ def per_photo(detections: DataFrame, work: GroupWork) -> DataFrame:
     Boxes that are still JSON text are parsed first, so that only numbers cross the network.
     """
     if "bounding_box" in detections.columns:
-        return per_group(detections, PHOTO, work, prepare=parse_boxes)
-    return per_group(detections, PHOTO, work)
+        return per_group(detections, PHOTO, work, prepare=parse_boxes, order=TOP_DOWN)
+    return per_group(detections, PHOTO, work, order=TOP_DOWN)
 
 
 def row_tolerance(settings: Settings) -> Column:

@@ -1 +1 @@
-"""Predictions and segments. Each model learns from before ``Settings.cutoff`` and scores the rest."""
+"""Predictions and segments. Models learn from before ``Settings.cutoff`` and score the rest."""

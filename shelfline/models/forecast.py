@@ -47,7 +47,9 @@ def facings_forecast(sightings: DataFrame, cutoff: date, horizon: int = 4) -> Da
     level = _level(_best_decay(weekly, first_week, horizon), first_week, 0)
     actuals = F.array(*(sum_if(F.col("week") == ahead, "facings") for ahead in range(horizon)))
     series = weekly.groupBy(*SERIES).agg(
-        (F.min("week") < 0).alias("known"), level.alias("forecast_facings"), actuals.alias("actuals")
+        (F.min("week") < 0).alias("known"),
+        level.alias("forecast_facings"),
+        actuals.alias("actuals"),
     )
     weeks = series.where("known").select("*", F.posexplode("actuals").alias("ahead", "actual"))
     return weeks.select(

@@ -10,14 +10,23 @@ from shelfline.models import durations, forecast, segments, verdicts
 
 
 def photo_approval_model(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance that each new photo will be approved, so that doubtful ones are seen first."""
+    """The chance that each new photo will be approved, so that doubtful ones are seen first.
+
+    A logistic regression on the number and confidence of a photo's detections, fitted to the
+    verdicts on photos received before the cutoff. One row per later photo.
+    """
     marts = open_marts(spark, source)
     runs = marts.raw["rec_recognitions"]
     return verdicts.approval_chances(runs, marts.detections, marts.settings.cutoff)
 
 
 def answer_override_model(spark: SparkSession, source: Source) -> DataFrame:
-    """The chance that an agent would contradict each new automatic count, checked or not."""
+    """The chance that an agent would contradict each new automatic count, checked or not.
+
+    A logistic regression on the question, the count and the visit's detections, fitted to the
+    visits before the cutoff. ``overridden`` is what really happened, and null where the agent typed
+    no whole number.
+    """
     marts = open_marts(spark, source)
     return verdicts.override_chances(
         eligible_auto_answers(spark, marts),
@@ -29,24 +38,40 @@ def answer_override_model(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def visit_duration_model(spark: SparkSession, source: Source) -> DataFrame:
-    """The expected minutes of each new visit, from its store and agent, for planning routes."""
+    """The expected minutes of each new visit, from its store and agent, for planning routes.
+
+    Learns from the visits of at most two hours that start before the cutoff. One row per later
+    visit, with its real duration next to the prediction.
+    """
     marts = open_marts(spark, source)
     return durations.predicted_durations(marts.visits, marts.stores, marts.settings.cutoff)
 
 
 def store_assortment_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Six segments of stores, by the objects that their shelves have ever shown."""
+    """Six segments of stores, by the objects that their shelves have ever shown.
+
+    K-means over one vector of ones and zeros per store. ``distance`` is the squared distance from
+    the segment's mean, so a large one marks an untypical store.
+    """
     return segments.assortment_segments(assortments(open_marts(spark, source).sightings))
 
 
 def store_product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
-    """Five objects per store that similar stores show and it does not, for the next visit."""
+    """Five objects per store that similar stores show and it does not, for the next visit.
+
+    Learns from the visits before the cutoff. ``affinity`` is about the share of the store's peers
+    that show the object.
+    """
     marts = open_marts(spark, source)
     history = marts.sightings.where(F.col("visit_date") < marts.settings.cutoff.date())
     return segments.recommendations(assortments(history))
 
 
 def weekly_facings_forecast(spark: SparkSession, source: Source) -> DataFrame:
-    """Four weeks of expected and actual facings per distribution centre and object."""
+    """Four weeks of expected and actual facings per distribution centre and object.
+
+    Starts with the week that holds the cutoff, and smooths the weeks before it at the rate that
+    would have forecast their last four best.
+    """
     marts = open_marts(spark, source)
     return forecast.facings_forecast(marts.sightings_by_cedi, marts.settings.cutoff.date())

@@ -7,11 +7,11 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.marts.catalog import OBJECT
 from shelfline.operators.grids import for_each_value
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
-OBJECT = "library_object_id"
 MAX_PEER_GROUPS = 200
 SEED = 7
 
@@ -21,7 +21,8 @@ def _clustered(stores: DataFrame, count: int, *, by_direction: bool, passes: int
     if count < 2 or stores.isEmpty():
         return stores.withColumn("segment", F.lit(0))
     labelled = stores.withColumn("labels", F.col("objects").cast("array<string>"))
-    vectors = CountVectorizer(inputCol="labels", outputCol="shown").fit(labelled).transform(labelled)
+    vocabulary = CountVectorizer(inputCol="labels", outputCol="shown").fit(labelled)
+    vectors = vocabulary.transform(labelled)
     vectors = Normalizer(inputCol="shown", outputCol="direction").transform(vectors)
     kmeans = KMeans(
         featuresCol="direction" if by_direction else "shown",

@@ -56,7 +56,9 @@ def _override_cases(
     auto: DataFrame, typed: DataFrame, visits: DataFrame, sightings: DataFrame, cutoff: datetime
 ) -> DataFrame:
     counts = auto.where(is_numeric_question()).select(
-        F.col("resp_id").alias("aut_resp_id"), *ASKED, whole_number(F.col("answer")).alias("counted")
+        F.col("resp_id").alias("aut_resp_id"),
+        *ASKED,
+        whole_number(F.col("answer")).alias("counted"),
     )
     checks = latest_typed(typed).select(*ASKED, whole_number(F.col("value")).alias("checked"))
     context = (

@@ -9,13 +9,14 @@ its size.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
+RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
@@ -57,3 +58,12 @@ def drop_matching(
 ) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
     return _join(rows, other.select(on), on, "left_anti", nulls_match)
+
+
+def id_filter(ids: DataFrame, column: str) -> RowFilter:
+    """A filter that cuts any large table down to the ids in a column of the saved table ``ids``.
+
+    Ids grow with time, so their range, which reaches the file scan, skips most older files.
+    """
+    in_range = F.col(column).between(*ids.select(F.min(column), F.max(column)).first())
+    return lambda rows: keep_matching(rows.where(in_range), ids, column)

@@ -15,7 +15,7 @@ _BATCHES_PER_CONTRACTION = 100
 
 
 def contract_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each chunk of ``(high, low)`` edges by one edge per node, to the lowest it reaches."""
+    """Reduce each chunk of ``(high, low)`` edges to one per node, to the lowest it reaches."""
     for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
         edges = pa.Table.from_batches(chunk)
         ids = np.concatenate([edges["high"].to_numpy(), edges["low"].to_numpy()])

@@ -1,4 +1,4 @@
-"""Ordered window functions, each with the rule for continuing it from one slice of rows to the next.
+"""Ordered window functions, each with the rule that continues it from slice to slice.
 
 A measure is handed to a ``Scan``. For ordinary groups only ``within`` is used, which is the plain
 Spark window function. The other three parts serve groups that are spread over several tasks.

@@ -182,15 +182,18 @@ def per_group(
     *,
     sized_by: DataFrame | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda part: part,
+    order: Names = (),
 ) -> DataFrame:
     """Apply ``work``, whose scans and aggregates all group by at least ``keys``, to every group.
 
     Args:
         sized_by: Rows with the same keys that are cheaper to read, for estimating group sizes.
         prepare: A costly row-wise step that runs once per row, ahead of the shuffle.
+        order: The order of the work's first scan, so that totals ahead of it share its sort.
     """
     ordinary, hot = split_hot_groups(rows, keys, sized_by=sized_by)
-    result = work(prepare(ordinary).repartition(*keys), Scan())
+    gathered = prepare(ordinary).repartition(*keys)
+    result = work(gathered.sortWithinPartitions(*keys, *order) if order else gathered, Scan())
     if hot is None:
         return result
     spark, hot = rows.sparkSession, materialize(prepare(hot))

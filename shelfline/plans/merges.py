@@ -18,9 +18,9 @@ from shelfline.marts.graph import Marts
 from shelfline.marts.images import IMAGES_SCHEMA, active_images, unique_images, with_outcome
 from shelfline.marts.responses import ASKED, RESPONSES_SCHEMA
 from shelfline.marts.sales_force import VISITS_SCHEMA, clean_visits
-from shelfline.operators.joins import keep_matching, lookup, stack
+from shelfline.operators.joins import keep_matching, lookup, stack, where_present
 from shelfline.sources.scratch import materialize
-from shelfline.sources.updatable import Partitioning, UpdatableTable, by_hash, by_id_block
+from shelfline.sources.updatable import Partitioning, UpdatableTable, by_id_block
 
 PROGRESS_PROPERTY = "shelfline.merge_from"
 
@@ -88,12 +88,10 @@ class IncrementalMart(ABC):
         slowest = min(row.time or since for row in newest.collect())
         return max(since, slowest - timedelta(minutes=self.marts.settings.merge_overlap_min))
 
-    def _store(self, affected: DataFrame, rebuilt: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Make the stored rows that match ``affected`` equal ``rebuilt``; return what differed."""
-        changes = materialize(differences(self.table.matching(affected), rebuilt, key))
-        written = changes.where(F.col("new").isNotNull()).select("new.*")
-        self.table.replace(changes.select(*key), written)
-        return changes
+    def _apply(self, changes: DataFrame, row_id: Sequence[str]) -> None:
+        """Swap the ``old`` rows of some differences for the ``new`` ones."""
+        old, new = (where_present(changes, side).select(f"{side}.*") for side in ("old", "new"))
+        self.table.replace(stack([old, new]).select(*row_id), new)
 
 
 class IncrementalResponses(IncrementalMart):
@@ -110,13 +108,12 @@ class IncrementalResponses(IncrementalMart):
         raw = self.marts.raw
         arrivals = (raw.received_since(name, since).select("visit_id") for name in self.follows)
         visits = materialize(stack(arrivals).distinct())
-        rebuilt = self.marts.responses_from(
-            keep_matching(raw["app_auto_responses"], visits, "visit_id"),
-            keep_matching(raw["app_responses"], visits, "visit_id"),
-        )
-        return self._store(visits, rebuilt, [*ASKED, "resp_id"]).select(
-            *ASKED,
-            "resp_id",
+        rebuilt = self.marts.of_visits(visits).responses
+        key = [*ASKED, "resp_id"]
+        changes = materialize(differences(self.table.matching(visits), rebuilt, key))
+        self._apply(changes, key)
+        return changes.select(
+            *key,
             "change",
             F.col("old.ultima_respuesta").alias("old_answer"),
             F.col("new.ultima_respuesta").alias("new_answer"),
@@ -126,14 +123,18 @@ class IncrementalResponses(IncrementalMart):
 
 
 class IncrementalImages(IncrementalMart):
-    """One image per URL. A new image, visit or recognition reopens the choice for its URLs."""
+    """One image per URL. A new image, visit or recognition reopens the choice for its URLs.
+
+    Rows are looked up by URL but filed by id. New URLs would fall into every partition, whereas
+    new ids fall into the last few, and only those are rewritten.
+    """
 
     mart = "images"
     follows = ("app_visits", "app_images", "rec_recognitions")
 
     def __init__(self, marts: Marts, name: str = "images_merged"):
-        by_url = by_hash("original_url", marts.settings)
-        super().__init__(marts, UpdatableTable(marts.warehouse, name, IMAGES_SCHEMA, by_url))
+        by_image = by_id_block("img_id", marts.settings)
+        super().__init__(marts, UpdatableTable(marts.warehouse, name, IMAGES_SCHEMA, by_image))
 
     def merge(self, since: datetime) -> DataFrame:
         raw = self.marts.raw
@@ -145,9 +146,14 @@ class IncrementalImages(IncrementalMart):
             keep_matching(images, late_events, "event_id"),
         ]
         urls = materialize(stack(concerned).select("original_url").distinct())
-        rivals = keep_matching(raw["app_images"], urls, "original_url", nulls_match=True)
+        rivals, stored = (
+            keep_matching(rows, urls, "original_url", nulls_match=True)
+            for rows in (raw["app_images"], self.table.read())
+        )
         rebuilt = with_outcome(unique_images(rivals, self.marts.visits), raw["rec_recognitions"])
-        return self._store(urls, rebuilt, ["original_url"]).select(
+        changes = materialize(differences(stored, rebuilt, ["original_url"]))
+        self._apply(changes, ["img_id"])
+        return changes.select(
             "new.img_id",
             "original_url",
             "change",

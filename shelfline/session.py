@@ -13,6 +13,8 @@ SPARK_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of a loop or one micro-batch generates more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams never expire a key, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,6 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
+_MINIMUMS = {
+    "row_tolerance_factor": 0,
+    "min_row_tolerance": 0,
+    "merge_overlap_min": 0,
+    "ids_per_block": 1,
+    "table_partitions": 1,
+    "max_batch_bytes": 1,
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -51,3 +60,10 @@ class Settings:
     ids_per_block: int = 4096
     table_partitions: int = 16
     max_batch_bytes: int = 64 * 2**30
+
+    def __post_init__(self) -> None:
+        for name, least in _MINIMUMS.items():
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}, not {getattr(self, name)}")
+        if not isinstance(self.cutoff, datetime) or self.cutoff.tzinfo:
+            raise ValueError(f"cutoff must be a date and time without a zone, not {self.cutoff}")

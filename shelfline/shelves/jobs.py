@@ -3,52 +3,94 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.marts.graph import Marts, Source, open_marts
-from shelfline.shelves import planogram, rows, stitching, tolerance
+from shelfline.shelves import planogram, rows, stitching, tilt, tolerance
 
 
 def photo_row_tolerance(spark: SparkSession, source: Source) -> DataFrame:
-    """Each photo's typical box height, and the vertical distance that separates its rows."""
+    """Each photo's typical box height, and the vertical distance that separates its rows.
+
+    The height is the exact lower median of those that the boxes state. The tolerance is the one
+    that the recognition mart uses: that height times the configured factor, or the floor.
+    """
     marts = open_marts(spark, source)
     return tolerance.photo_tolerances(marts.detections, marts.settings)
 
 
 def row_tolerance_sweep(spark: SparkSession, source: Source) -> DataFrame:
-    """How the grouping into shelf rows changes with the tolerance factor, for tuning it."""
+    """How the grouping into shelf rows changes with the tolerance factor, for tuning it.
+
+    One row per factor, over the readable boxes. Many ``single_rows`` mean that a factor tears
+    shelves apart. ``changed_photos`` have another number of rows than at the configured factor.
+    """
     marts = open_marts(spark, source)
     return tolerance.sweep(marts.detections, marts.settings)
 
 
+def levelled_shelf_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Shelf rows and positions after levelling the photos that were taken askew.
+
+    One row per detection in a photo. ``tilt_deg`` is positive where shelves fall to the right.
+    Where it is 0, row and position are those of the recognition mart.
+    """
+    marts = open_marts(spark, source)
+    return tilt.levelled_placement(marts.detections, marts.settings)
+
+
 def shelf_row_layouts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each shelf row as its sequence of objects from left to right, with '?' for unknown ones."""
+    """Each shelf row as its sequence of objects from left to right, with '?' for unknown ones.
+
+    One row per photo and shelf row of readable boxes, with its facings, its distinct objects and
+    its horizontal extent.
+    """
     marts = open_marts(spark, source)
     return rows.row_layouts(marts.detections, marts.settings)
 
 
 def approx_common_row_layouts(spark: SparkSession, source: Source) -> DataFrame:
-    """The arrangements that occur on at least one shelf row in a thousand."""
+    """The arrangements that occur on at least one shelf row in a thousand.
+
+    Only rows of two or more facings count; ``total_rows`` is their number. ``estimated_rows`` is in
+    fact exact.
+    """
     return rows.common_layouts(shelf_row_layouts(spark, source))
 
 
 def shelf_product_blocks(spark: SparkSession, source: Source) -> DataFrame:
-    """Unbroken runs of one object on a row: whether a product stands together or scattered."""
+    """Unbroken runs of one object on a row: whether a product stands together or scattered.
+
+    One row per run, with its first position and its length. ``object_blocks`` is the number of runs
+    that the object has in the whole photo. An unknown object ends a run; a gap does not.
+    """
     marts = open_marts(spark, source)
     return rows.product_blocks(marts.detections, marts.settings)
 
 
 def shelf_empty_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Empty stretches between products, and how many facings would fit into each."""
+    """Empty stretches between products, and how many facings would fit into each.
+
+    A stretch counts if it is at least as wide as the row's median box. It is reported with the
+    detection to its right; the ends of a row are no gaps.
+    """
     marts = open_marts(spark, source)
     return rows.empty_gaps(marts.detections, marts.settings)
 
 
 def shelf_neighbours(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each pair of different objects stands side by side, and in which order."""
+    """How often each pair of different objects stands side by side, and in which order.
+
+    ``object_a`` is the lower id, and ``a_left`` counts the times that it stood on the left. An
+    unknown object in between separates a pair; a gap does not.
+    """
     marts = open_marts(spark, source)
     return rows.neighbour_counts(marts.detections, marts.settings)
 
 
 def shelf_level_placement(spark: SparkSession, source: Source) -> DataFrame:
-    """How each object's facings are divided over the shelves, counted from the top."""
+    """How each object's facings are divided over the shelves, counted from the top.
+
+    One row per object and level, from 1. Unreadable boxes take up no level, and an object's shares
+    add up to 1.
+    """
     marts = open_marts(spark, source)
     return rows.level_shares(marts.detections, marts.settings)
 
@@ -58,16 +100,29 @@ def _traits(marts: Marts) -> DataFrame:
 
 
 def inferred_planograms(spark: SparkSession, source: Source) -> DataFrame:
-    """The usual level and left neighbour of each object, per business type and scene."""
+    """The usual level and left neighbour of each object, per business type and scene.
+
+    The two shares say in what part of the object's photos it stood that way, that is how firm the
+    habit is.
+    """
     return planogram.planograms(_traits(open_marts(spark, source)))
 
 
 def inferred_planogram_compliance(spark: SparkSession, source: Source) -> DataFrame:
-    """How far each photo departs from the usual arrangement for its business type and scene."""
+    """How far each photo departs from the usual arrangement for its business type and scene.
+
+    One row per visit and photo, with a score from 0 to 1 for the objects shown, their levels and
+    their order. ``departure`` is 1 minus the mean score, and null where there is no norm.
+    """
     return planogram.compliance(_traits(open_marts(spark, source)))
 
 
 def visit_photo_stitching(spark: SparkSession, source: Source) -> DataFrame:
-    """A visit's overlapping photos aligned into shelves, so that each facing counts once."""
+    """A visit's overlapping photos aligned into shelves, so that each facing counts once.
+
+    One row per visit and proper box, with its ``shelf_id`` and its place on that shelf. A facing
+    that an earlier photo shows too is not ``counted``, and names that detection in
+    ``duplicate_of``.
+    """
     marts = open_marts(spark, source)
     return stitching.stitch(marts.detections, marts.photos, marts.settings)

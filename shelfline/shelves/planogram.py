@@ -9,11 +9,12 @@ and scene category.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.joins import lookup, where_present
 from shelfline.operators.scans import Scan
 from shelfline.settings import Settings
-from shelfline.shelves.rows import OBJECT, on_shelves, with_left_neighbour, with_shelf_level
+from shelfline.shelves.rows import on_shelves, with_left_neighbour, with_shelf_level
 from shelfline.sources.scratch import materialize
 
 FORMAT = ["business_type", "scene_category"]

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import has_area
+from shelfline.functions.boxes import has_area, side
+from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import (
     LEFT_TO_RIGHT,
     PHOTO,
@@ -19,7 +20,6 @@ from shelfline.operators.scans import GroupWork, Scan
 from shelfline.settings import Settings
 from shelfline.sources.scratch import materialize
 
-OBJECT = "library_object_id"
 FACINGS_PER_PIECE = 4096
 
 
@@ -101,7 +101,7 @@ def product_blocks(detections: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _gaps(facings: DataFrame, scan: Scan) -> DataFrame:
-    boxes = facings.where(has_area()).withColumn("span", F.col("x_max") - F.col("x_min"))
+    boxes = facings.where(has_area()).withColumn("span", side("x"))
     boxes = scan.lower_median(boxes, SHELF_ROW, "span", "typical_span")
     # The furthest edge so far, not the neighbour's: a wide box can reach past later ones.
     covered = {"gap_from": running_max("x_max", inclusive=False)}

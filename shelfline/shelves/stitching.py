@@ -13,14 +13,15 @@ A transform is a struct of ``zoom``, ``x`` and ``y`` that maps a point p to ``zo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.boxes import CORNERS, has_area
+from shelfline.functions.boxes import CORNERS, has_area, side
+from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.joins import keep_matching, lookup, stack
 from shelfline.operators.measures import previous
 from shelfline.operators.picks import first_per_key, last_per_key
 from shelfline.operators.scans import Scan, scan_groups
 from shelfline.settings import Settings
-from shelfline.shelves.rows import OBJECT, on_shelves, with_left_neighbour
+from shelfline.shelves.rows import on_shelves, with_left_neighbour
 from shelfline.sources.scratch import materialize
 
 MIN_LANDMARKS = 2
@@ -65,7 +66,7 @@ def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
         "row_index",
         F.col("x_center").alias("x"),
         F.col("y_center").alias("y"),
-        (F.col("x_max") - F.col("x_min")).alias("width"),
+        side("x").alias("width"),
         F.struct(*(F.col(f"photo_{edge}").alias(edge) for edge in CORNERS)).alias("extent"),
     )
 
@@ -171,7 +172,8 @@ def _accepted(proposals: DataFrame, common: DataFrame, matches: DataFrame) -> Da
     convincing = (F.col("shared") >= MIN_SHARED_FACINGS) & (
         2 * F.col("shared") >= MIN_AGREEMENT * F.col("facings")
     )
-    return proposals.select(*_PAIR, "transform").join(evidence.where(convincing), _PAIR, "left_semi")
+    confirmed = evidence.where(convincing)
+    return proposals.select(*_PAIR, "transform").join(confirmed, _PAIR, "left_semi")
 
 
 def _rebase(frames: DataFrame, moves: DataFrame) -> DataFrame:

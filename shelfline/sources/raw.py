@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfline.functions.clock import moment
+from shelfline.operators.joins import RowFilter, id_filter
 from shelfline.settings import Settings
 from shelfline.sources.schemas import RAW_SCHEMAS, expected_types
 
@@ -25,7 +26,7 @@ class RawTables(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
-        self._received_before: datetime | None = None
+        self._filters: list[tuple[str, RowFilter]] = []
 
     @abstractmethod
     def _read(self, table: str) -> DataFrame: ...
@@ -37,10 +38,17 @@ class RawTables(ABC):
         if table not in self._opened:
             self._opened[table] = self._read(table)
         rows = self._opened[table]
-        if self._received_before and "received_at" in rows.columns:
-            return rows.where(F.col("received_at") < moment(self._received_before))
+        for column, keep in self._filters:
+            if column in rows.columns:
+                rows = keep(rows)
         return rows
 
+    def _filtered(self, column: str, keep: RowFilter) -> Self:
+        """The same tables, with ``keep`` applied to each one that has the column."""
+        narrower = copy.copy(self)
+        narrower._filters = [*self._filters, (column, keep)]
+        return narrower
+
     def stream(self, table: str, max_batch_bytes: int) -> DataFrame:
         """The table's past and future rows as a stream with its declared schema."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
@@ -48,9 +56,12 @@ class RawTables(ABC):
 
     def as_of(self, time: datetime) -> Self:
         """The tables as the server held them just before ``time``; undated ones count whole."""
-        earlier = copy.copy(self)
-        earlier._received_before = time
-        return earlier
+        in_time = F.col("received_at") < moment(time)
+        return self._filtered("received_at", lambda rows: rows.where(in_time))
+
+    def of_visits(self, visits: DataFrame) -> Self:
+        """The tables with only these visits, their images and their answers."""
+        return self._filtered("visit_id", id_filter(visits, "visit_id"))
 
     def received_since(self, table: str, time: datetime) -> DataFrame:
         return self[table].where(F.col("received_at") >= moment(time))

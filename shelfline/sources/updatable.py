@@ -34,11 +34,6 @@ def by_id_block(id_column: str, settings: Settings) -> Partitioning:
     return Partitioning(f"block_{size}_of_{partitions}", "bigint", F.pmod(block, partitions))
 
 
-def by_hash(column: str, settings: Settings) -> Partitioning:
-    partitions = settings.table_partitions
-    return Partitioning(f"hash_of_{partitions}", "int", F.pmod(F.hash(column), partitions))
-
-
 def by_week(time_column: str) -> Partitioning:
     return Partitioning("week_start", "date", week_start(F.col(time_column)))
 

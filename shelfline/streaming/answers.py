@@ -38,9 +38,9 @@ def final_response_feed(marts: Marts) -> Feed:
         F.lit(False).alias("is_auto"), "resp_id", *ASKED, "created_at", "value"
     )
 
-    def merge(answers: DataFrame) -> DataFrame:
+    def merge(touched: DataFrame, answers: DataFrame) -> DataFrame:
         computed = answers.where("is_auto").withColumnRenamed("resp_id", "aut_resp_id")
-        return marts.responses_from(computed, answers.where(~F.col("is_auto")))
+        return marts.of_visits(touched).responses_from(computed, answers.where(~F.col("is_auto")))
 
     table = _by_visit(marts, "live_responses", RESPONSES_SCHEMA)
     arrivals = where_present(stack([auto, typed]), *ASKED)

@@ -74,12 +74,12 @@ def regrouping_feed(
     table: UpdatableTable,
     group: list[str],
     row_id: list[str],
-    build: Callable[[DataFrame], DataFrame],
+    build: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Feed:
     """Maintain a result in which each group depends on all of that group's input rows.
 
     Arrivals are filed once per ``row_id`` in a history table that is partitioned like the result.
-    For the groups that a batch touches, ``build`` gets the whole history, and what it returns
+    ``build`` gets the groups that a batch touches and their whole history, and what it returns
     replaces their stored rows.
     """
     history = table.sibling("history", rows.schema)
@@ -87,6 +87,6 @@ def regrouping_feed(
     def apply_batch(batch: DataFrame) -> None:
         history.add_missing(batch.distinct(), row_id)
         touched = materialize(batch.select(*group).distinct())
-        table.replace(touched, build(history.matching(touched)))
+        table.replace(touched, build(touched, history.matching(touched)))
 
     return updating_feed(rows, table, apply_batch)

@@ -11,41 +11,69 @@ from shelfline.streaming import answers, photos, sessions, visits
 
 
 def stream_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Append clean visits to a table as the raw ones arrive."""
+    """Append clean visits to a table as the raw ones arrive.
+
+    ``live_visits`` ends up equal to the visit mart.
+    """
     return visits.visit_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_hourly_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """Visits per distribution centre and local hour, corrected whenever a late one arrives."""
+    """Visits per distribution centre and local hour, corrected whenever a late one arrives.
+
+    ``live_hourly_visits`` also holds how many were completed, and the mean of the positive
+    durations.
+    """
     return visits.hourly_visit_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_unique_images(spark: SparkSession, source: Source) -> DataFrame:
-    """Pass on each image URL exactly once, however far apart its copies arrive."""
+    """Pass on each image URL exactly once, however far apart its copies arrive.
+
+    ``live_unique_images`` gets whichever active copy is processed first, and never changes a row.
+    """
     return photos.unique_image_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_image_recognition_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Images with the recognitions that came within an hour, and the images that got none."""
+    """Images with the recognitions that came within an hour, and the images that got none.
+
+    ``live_upload_matches`` has one row per match, with the recognition's delay in seconds, which is
+    negative if it arrived first. An unmatched image has a single row with nulls.
+    """
     feed = photos.upload_match_feed(open_marts(spark, source, from_scratch=True))
     return feed.catch_up().drop("match_group")
 
 
 def stream_shelf_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep shelf rows and positions current while a photo's detections trickle in."""
+    """Keep shelf rows and positions current while a photo's detections trickle in.
+
+    ``live_recognitions`` ends up equal to the recognition mart.
+    """
     return photos.shelf_row_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_latest_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the last typed answer per visit and question, whatever the order of arrival."""
+    """Keep the last typed answer per visit and question, whatever the order of arrival.
+
+    In ``live_latest_answers`` the phone's clock decides and then the id, so an old entry that
+    arrives late displaces nothing.
+    """
     return answers.latest_answer_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_final_responses(spark: SparkSession, source: Source) -> DataFrame:
-    """Keep the final answers current from the feeds of automatic and of typed answers."""
+    """Keep the final answers current from the feeds of automatic and of typed answers.
+
+    ``live_responses`` ends up equal to the response mart, whichever side comes first.
+    """
     return answers.final_response_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 
 
 def stream_answer_sessions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each agent's working sessions, split wherever more than 30 minutes pass between answers."""
+    """Each agent's working sessions, split wherever more than 30 minutes pass between answers.
+
+    ``live_answer_sessions`` has one row per session, the ongoing ones included, with its UTC start
+    and end and its answers and visits. A late answer can join two sessions into one.
+    """
     return sessions.session_feed(open_marts(spark, source, from_scratch=True)).catch_up()

@@ -7,7 +7,7 @@ from shelfline.functions.clock import second_number, seconds_between
 from shelfline.marts.graph import Marts
 from shelfline.marts.images import active_images
 from shelfline.marts.recognitions import PHOTO, RECOGNITIONS_SCHEMA, clean_recognitions, parse_boxes
-from shelfline.operators.joins import stack, where_present
+from shelfline.operators.joins import id_filter, stack, where_present
 from shelfline.sources.updatable import UpdatableTable, by_id_block
 from shelfline.streaming.feeds import Feed, appending_feed, regrouping_feed
 
@@ -41,7 +41,11 @@ def match_uploads(arrivals: DataFrame) -> DataFrame:
     """
     hour = F.floor(second_number(F.col("received_at")) / MATCH_WITHIN_S)
     images = arrivals.where("is_image").select(
-        F.col("row_id").alias("img_id"), "event_id", "received_at", "match_group", hour.alias("hour")
+        F.col("row_id").alias("img_id"),
+        "event_id",
+        "received_at",
+        "match_group",
+        hour.alias("hour"),
     )
     runs = arrivals.where(~F.col("is_image")).select(
         F.col("row_id").alias("recognition_id"),
@@ -84,8 +88,9 @@ def shelf_row_feed(marts: Marts) -> Feed:
     Boxes are parsed as they arrive, so the history holds numbers and no text is read twice.
     """
 
-    def place(boxes: DataFrame) -> DataFrame:
-        return clean_recognitions(boxes, marts.raw["rec_recognitions"], marts.settings)
+    def place(photos: DataFrame, boxes: DataFrame) -> DataFrame:
+        runs = marts.raw["rec_recognitions"].transform(id_filter(photos, "recognition_id"))
+        return clean_recognitions(boxes, runs, marts.settings)
 
     partitioning = by_id_block("recognition_id", marts.settings)
     table = UpdatableTable(marts.warehouse, "live_recognitions", RECOGNITIONS_SCHEMA, partitioning)

@@ -26,7 +26,7 @@ def _slot(time: str) -> Column:
 
 
 def sessionize(answers: DataFrame) -> DataFrame:
-    """Sessions of distinct answers. Only slots are sorted per agent, and the calendar bounds them."""
+    """Sessions of distinct answers. Only an agent's slots are sorted; the calendar bounds them."""
     slotted = answers.withColumn("slot", _slot("created_at"))
     slots = slotted.groupBy(*_SLOT).agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last")
@@ -68,7 +68,8 @@ def _answers_in(sessions: DataFrame, history: UpdatableTable) -> DataFrame:
         "user_id", F.explode(F.array_append(steps, F.col("session_end"))).alias("created_at")
     )
     slots = moments.select("user_id", _slot("created_at").alias("slot"))
-    return keep_matching(history.near(moments).withColumn("slot", _slot("created_at")), slots, _SLOT)
+    nearby = history.near(moments).withColumn("slot", _slot("created_at"))
+    return keep_matching(nearby, slots, _SLOT)
 
 
 def session_feed(marts: Marts) -> Feed:

@@ -15,6 +15,10 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of short queries never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(home / "shared"),

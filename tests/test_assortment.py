@@ -1,12 +1,13 @@
-"""Set mining and sketches against brute force."""
+"""Set mining and sketches against brute force, and store reports on known shelves."""
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations
 
 from shelfline.assortment import jobs
 from shelfline.operators.similar_sets import similar_pairs
-from tests.support import assert_same_rows, detection, frame, rows_of, spec_rows
+from tests.support import AGENT, assert_same_rows, at, detection, frame, rows_of, spec_rows
 
 
 def true_pairs(sets):
@@ -73,3 +74,52 @@ def test_store_reach_is_close_to_the_exact_counts(spark, small):
         so_far[label] |= set(weekly[label, week])
         for estimate, stores in zip(estimates, (set(weekly[label, week]), so_far[label])):
             assert abs(estimate - len(stores)) <= max(1, 0.03 * len(stores))
+
+
+def photographed_visits(shelves):
+    """Raw tables for a list of ``(store, day, objects on show)``."""
+    tables = defaultdict(list, app_users=[AGENT])
+    for n, (store, day, labels) in enumerate(shelves):
+        start = at("2025-02-01 18:00") + timedelta(days=day)
+        visit = {"visit_id": n, "user_id": 1, "store_id": store, "created_at": start}
+        image = {"img_id": n, "visit_id": n, "original_url": str(n), "recognition_id": n}
+        tables["app_visits"].append(visit)
+        tables["app_images"].append(image)
+        tables["rec_recognitions"].append({"recognition_id": n, "event_id": n})
+        for label in labels:
+            tables["rec_inferences"].append(detection(len(tables["rec_inferences"]), n, "", label))
+    return tables
+
+
+def test_open_stock_outs_count_for_as_long_as_they_were_watched(spark, raw_folder):
+    gone = [(store, day, [7] if day < 2 else [8]) for store in (1, 2, 3, 4) for day in range(3)]
+    afterwards = [(1, 5, [7]), (2, 7, [8]), (3, 9, [7]), (4, 12, [8, None])]
+    folder = raw_folder(**photographed_visits(gone + afterwards))
+    assert_same_rows(
+        jobs.stock_out_recovery(spark, folder),
+        [(7, 3, 4, 1, 0.75), (7, 5, 3, 0, 0.75), (7, 7, 2, 1, 0.375), (7, 10, 1, 0, 0.375)],
+    )
+
+
+def test_core_range_is_what_half_of_the_same_kind_of_stores_show(spark, raw_folder):
+    rival = 9
+    shelves = [(1, 0, [1, 1, 2, rival]), (2, 0, [1, 3, rival]), (3, 0, [2, None]), (4, 0, [rival])]
+    folder = raw_folder(
+        **photographed_visits(shelves),
+        app_stores=[{"store_id": n, "nomgiro": "bar" if n == 4 else None} for n in (1, 2, 3, 4)],
+        catalog_entries=[
+            *({"entry_id": n, "kind": "library_object", "name": str(n)} for n in (1, 2, 3, rival)),
+            *({"entry_id": -n, "kind": "product", "train_name": str(n)} for n in (1, 2, 3)),
+        ],
+        app_questions=[{"question_id": 1}],
+        app_product_questions=[{"prod_id": -n, "question_id": 1} for n in (1, 1, 2, 3)],
+    )
+    assert_same_rows(
+        jobs.store_scorecard(spark, folder).drop("month_start", "business_type"),
+        [
+            (1, 4, 3 / 4, 2, 2, 1.0),
+            (2, 3, 2 / 3, 1, 2, 0.5),
+            (3, 1, 1.0, 1, 2, 0.5),
+            (4, 1, 0.0, 0, 0, None),
+        ],
+    )

@@ -1,3 +1,7 @@
+"""The command line, from listing jobs to storing a report."""
+
+import pytest
+
 from shelfline.cli import main
 from shelfline.marts.graph import MART_NAMES
 from shelfline.registry import JOBS
@@ -10,6 +14,20 @@ def test_list_describes_every_job(capsys):
     assert list(described) == list(JOBS)
 
 
+def test_describe_says_more_than_the_list(capsys):
+    for name in JOBS:
+        main(["describe", name])
+        assert "\n\n" in capsys.readouterr().out, name
+
+
+@pytest.mark.parametrize("line", ["table_partitions = 0", "cutoff = 2025-04-01", "agent_rol = 2"])
+def test_unusable_settings_are_refused_by_name(tmp_path, line):
+    settings = tmp_path / "settings.toml"
+    settings.write_text(line)
+    with pytest.raises((TypeError, ValueError), match=line.split()[0]):
+        main(["refresh", "--settings", str(settings)])
+
+
 def test_refresh_then_report_from_the_stored_marts(spark, tiny, tmp_path, capsys):
     settings = tmp_path / "settings.toml"
     settings.write_text('target_namespace = "from_command_line"\n')

@@ -51,7 +51,9 @@ def test_suppression_of_chains_heaps_and_ties(spark, raw_folder, group_rows, til
     for _ in range(400):
         corner = dice.randrange(-40, 40), dice.randrange(-40, 40)
         found.append((4, box(*corner, *dice.choices(range(6, 40), k=2)), dice.randrange(11) / 10))
-    detections = [detection(n, photo, text, 1, score) for n, (photo, text, score) in enumerate(found)]
+    detections = [
+        detection(n, photo, text, 1, score) for n, (photo, text, score) in enumerate(found)
+    ]
     folder = raw_folder(rec_inferences=detections)
     with spark_settings(spark, {MAX_GROUP_ROWS_SETTING: str(group_rows)}):
         result = suppress_overlaps(open_marts(spark, folder).detections, tile_side)
@@ -78,7 +80,45 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, small):
 
 def test_quarantined_and_accepted_rows_make_up_the_input(spark, tiny):
     marts = open_marts(spark, tiny).in_sandbox()
-    faulty = {number for (number,) in rows_of(jobs.detection_quarantine(spark, marts), "inference_id")}
+    quarantined = jobs.detection_quarantine(spark, marts)
+    faulty = {number for (number,) in rows_of(quarantined, "inference_id")}
     assert marts.warehouse.read("detections_quarantined").count() == len(faulty) > 0
     rest = [row for row in rows_of(marts.detections) if row[0] not in faulty]
     assert_same_rows(marts.warehouse.read("detections_accepted"), rest)
+
+
+def test_confused_labels_are_those_of_suppressed_boxes(spark, small):
+    query = "SELECT inference_id, library_object_id, score FROM rec_inferences"
+    labels = {number: rest for number, *rest in duck(small).execute(query).fetchall()}
+    cases = defaultdict(list)
+    for number, photo, kept, rival in sequential_suppression(small):
+        if not kept:
+            (winner, high), (loser, low) = labels[rival], labels[number]
+            if winner != loser and None not in (winner, loser):
+                cases[winner, loser].append((photo, high - low))
+    expected = [
+        (*pair, len(found), len(dict(found)), sum(margin for _, margin in found) / len(found))
+        for pair, found in cases.items()
+    ]
+    assert expected
+    assert_same_rows(jobs.detector_label_confusion(spark, small), expected)
+
+
+def test_repair_recovers_the_box_from_any_spelling_but_never_guesses(spark, raw_folder):
+    # Deliberately damaged boxes, made up for this test.
+    sound = box(100, 200)
+    recoverable = [
+        sound.upper(),
+        sound.replace("110", '"110"'),
+        sound.replace("110", "null"),
+        sound.replace('"width": 10', '"width": -10'),
+        sound[: sound.index("width")],
+        '{"x_min":110,"x_max":1e2,"y_min":200.0,"y_max":220}',
+    ]
+    lost = [None, "", "[100, 200, 110, 220]", box(100, 200, 0), sound[: sound.index("220") + 2]]
+    texts = enumerate([*recoverable, *lost, sound])
+    folder = raw_folder(rec_inferences=[detection(n, 1, text) for n, text in texts])
+    outcomes = [row[3:] for row in rows_of(jobs.repaired_detection_boxes(spark, folder))]
+    assert outcomes == (
+        [(True, 100, 110, 200, 220)] * len(recoverable) + [(False, *[None] * 4)] * len(lost)
+    )

@@ -12,6 +12,7 @@ SPLITTING_HOT_GROUPS = [
     "mart_responses",
     "photo_row_tolerance",
     "row_tolerance_sweep",
+    "levelled_shelf_rows",
     "shelf_row_layouts",
     "shelf_product_blocks",
     "shelf_empty_gaps",
@@ -19,7 +20,10 @@ SPLITTING_HOT_GROUPS = [
     "shelf_level_placement",
     "detection_score_percentiles",
     "out_of_stock_events",
+    "stock_out_recovery",
     "shelf_change_between_visits",
+    "store_location_audit",
+    "agent_integrity_signals",
     "agent_daily_activity",
     "agent_travel_legs",
     "answer_revisions",

@@ -111,7 +111,7 @@ def test_steps_up_to_the_tolerance_chain_into_one_row(marts_of):
 
 
 def test_tolerance_uses_the_lower_median_and_has_a_floor(marts_of):
-    boxes = [box(0, 49, height=2), box(20, 59, height=2), box(40, 21, height=100), box(60, 21, 9, 100)]
+    boxes = [box(0, 49, 10, 2), box(20, 59, 10, 2), box(40, 21, 10, 100), box(60, 21, 9, 100)]
     assert places(marts_of, boxes) == ["r0.1", "r0.2", "r1.1", "r1.2"]
 
 
@@ -159,11 +159,19 @@ NOON, TYPED_AT = at("2025-02-01 12:00"), at("2025-02-01 17:55")
         ),
         ({"auto": [(1, "3")], "typed": [(8, "4", TYPED_AT)], "task_id": 6}, []),
         (
-            {"auto": [(1, "3")], "question_text": "GÓNDOLA", "settings": Settings(fold_accents=True)},
+            {
+                "auto": [(1, "3")],
+                "question_text": "GÓNDOLA",
+                "settings": Settings(fold_accents=True),
+            },
             [],
         ),
         (
-            {"auto": [(1, "3")], "typed": [(8, "4", TYPED_AT)], "settings": Settings(one_clock=True)},
+            {
+                "auto": [(1, "3")],
+                "typed": [(8, "4", TYPED_AT)],
+                "settings": Settings(one_clock=True),
+            },
             [(1, "4", "user", NOON)],
         ),
     ],
@@ -185,7 +193,8 @@ def test_a_facing_counts_once_per_visit(marts_of):
         ],
         rec_inferences=[detection(photo, photo, None) for photo in (10, 11, 13)],
     )
-    assert rows_of(marts.shelf_facts, "visit_id", "inference_id", "img_id") == [(1, 10, 1), (2, 10, 3)]
+    facts = rows_of(marts.shelf_facts, "visit_id", "inference_id", "img_id")
+    assert facts == [(1, 10, 1), (2, 10, 3)]
 
 
 def test_mart_job_overwrites_its_catalog_table(spark, raw_folder):

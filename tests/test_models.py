@@ -1,4 +1,4 @@
-"""Held-out quality of the models against simple baselines, and that nothing leaks from the future."""
+"""Held-out quality of the models against simple baselines, and no leaks from the future."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -44,10 +44,12 @@ def test_approval_model_ranks_as_well_as_the_mean_score(spark, small):
 
 def test_override_model_separates_contradicted_answers(spark, small):
     cases = jobs.answer_override_model(spark, small).toPandas()
-    later = {visit for (visit,) in spec_rows("mart_visits", small, "visit_id", f"created_at_ts >= '{CUTOFF}'")}
+    visits = spec_rows("mart_visits", small, "visit_id", f"created_at_ts >= '{CUTOFF}'")
+    later = {visit for (visit,) in visits}
     counts = "question_type = 'Number' AND trim(answer, ' ') SIMILAR TO '[0-9]{1,9}'"
     answers = spec_rows("eligible_auto_answers", small, "DISTINCT resp_id, visit_id", counts)
-    assert sorted(cases.aut_resp_id) == sorted(answer for answer, visit in answers if visit in later)
+    expected = [answer for answer, visit in answers if visit in later]
+    assert sorted(cases.aut_resp_id) == sorted(expected)
     assert cases.override_probability.between(0, 1).all()
     checked = cases.dropna(subset="overridden")
     assert area_under_roc(checked.overridden, checked.override_probability) >= 0.62

@@ -27,12 +27,20 @@ def plan_of(spark, capsys):
 def test_detections_are_shuffled_once_for_placement_and_join(spark, tiny, plan_of):
     plan = plan_of(open_marts(spark, tiny).recognitions)
     assert plan.count("Exchange") == plan.count("FileScan") == 2
+    assert plan.count("Sort [") == 3
+
+
+def test_answers_of_some_visits_are_read_by_their_id_range(spark, tiny, plan_of):
+    visits = spark.range(100, 200).toDF("visit_id")
+    plan = plan_of(open_marts(spark, tiny).of_visits(visits).responses)
+    assert plan.count("GreaterThanOrEqual(visit_id,100), LessThanOrEqual(visit_id,199)") == 3
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "photo_row_tolerance",
+        "levelled_shelf_rows",
         "shelf_row_layouts",
         "shelf_product_blocks",
         "shelf_empty_gaps",
@@ -57,7 +65,13 @@ def test_review_queue_is_cut_down_before_the_shuffle(spark, tiny, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["overlapping_visits", "route_weekly_coverage", "rolling_store_coverage", "product_distribution"],
+    [
+        "overlapping_visits",
+        "route_weekly_coverage",
+        "rolling_store_coverage",
+        "product_distribution",
+        "store_scorecard",
+    ],
 )
 def test_reports_on_pairs_and_grids_need_no_cross_join(spark, tiny, plan_of, name):
     plan = plan_of(JOBS[name](spark, tiny))

@@ -172,6 +172,22 @@ def test_late_visit_and_late_recognition_update_images(spark, raw_folder):
     ]
 
 
+def test_image_merge_rewrites_only_the_partitions_of_changed_ids(spark, tmp_path):
+    def image(number, url):
+        return {"img_id": number, "visit_id": 1, "original_url": str(url)}
+
+    old = [image(number, number) for number in (20, 21, 40, 41)]
+    late = [image(1, 20) | LATE, image(50, 40) | LATE, image(51, 51) | LATE]
+    tables = {"app_users": [AGENT], "app_visits": [{"visit_id": 1, "user_id": 1}]}
+    images = IncrementalImages(Inbox(spark, tmp_path, tables | {"app_images": old + late}).marts)
+    images.load(CUTOFF)
+    before = set(images.table.read().inputFiles())
+    images.catch_up()
+    [untouched] = before & set(images.table.read().inputFiles())
+    assert rows_of(spark.read.parquet(untouched), "img_id") == [(40,), (41,)]
+    assert rows_of(images.table.read(), "img_id") == [(1,), (21,), (40,), (41,), (51,)]
+
+
 def test_merge_goes_on_where_the_slowest_raw_table_stopped(spark, tmp_path, monkeypatch):
     def on(day):
         return {"visit_id": 1, "user_id": 1, "received_at": at(f"2025-04-{day} 12:00")}

@@ -128,4 +128,5 @@ def test_picks_treat_null_as_lowest(spark):
     order = ["value", "id"]
     assert rows_of(first_per_key(table, ["key"], order), "id") == [(2,), (4,)]
     assert rows_of(last_per_key(table, ["key"], order), "id") == [(3,), (4,)]
-    assert rows_of(top_per_key(table, ["key"], order, 2, "n"), "id", "n") == [(1, 2), (2, 1), (4, 1)]
+    top_two = top_per_key(table, ["key"], order, 2, "n")
+    assert rows_of(top_two, "id", "n") == [(1, 2), (2, 1), (4, 1)]

@@ -1,11 +1,14 @@
 """Shelf analyses on shelves whose true arrangement is known."""
 
+import math
 import random
+from itertools import product
 
 import pytest
 
+from shelfline.marts.graph import open_marts
 from shelfline.shelves import jobs, rows
-from tests.support import AGENT, box, detection, rows_of
+from tests.support import AGENT, assert_same_rows, box, detection, rows_of
 
 WIDTH, HEIGHT = 50, 120
 
@@ -123,3 +126,20 @@ def test_gap_starts_at_the_furthest_edge_so_far(spark, raw_folder):
     folder = raw_folder(rec_inferences=[detection(n, 1, text) for n, text in enumerate(boxes)])
     gaps = jobs.shelf_empty_gaps(spark, folder)
     assert rows_of(gaps, "inference_id", "gap_from", "missing_facings") == [(3, 60, 2), (5, 114, 1)]
+
+
+def test_levelling_separates_the_shelves_that_a_tilt_chains_together(spark, raw_folder):
+    slopes = {1: 0.0, 2: 0.3, 3: -0.5}
+    found, expected = [], []
+    for photo, slope in slopes.items():
+        for row, column in product(range(3), range(12)):
+            x = column * WIDTH
+            text = box(x, 1.2 * HEIGHT * row + slope * x, WIDTH, HEIGHT)
+            expected.append((len(found), math.degrees(math.atan(slope)), f"r{row}", column + 1))
+            found.append(detection(len(found), photo, text, 10 * row + column // 3))
+    folder = raw_folder(rec_inferences=[*found, detection(999, None, box(0, 0))])
+
+    unlevelled = open_marts(spark, folder).recognitions.where("recognition_id > 1")
+    assert set(rows_of(unlevelled, "shelf_row")) == {("r0",)}
+    levelled = jobs.levelled_shelf_rows(spark, folder).drop("recognition_id", "library_object_id")
+    assert_same_rows(levelled, expected)
