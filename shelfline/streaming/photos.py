@@ -79,7 +79,13 @@ def upload_match_feed(marts: Marts) -> Feed:
     arrivals = stack([images, runs]).withColumn("match_group", F.coalesce("event_id", "row_id"))
     partitioning = by_id_block("match_group", marts.settings)
     table = UpdatableTable(marts.warehouse, "live_upload_matches", MATCHES_SCHEMA, partitioning)
-    return regrouping_feed(arrivals, table, ["match_group"], ["is_image", "row_id"], match_uploads)
+    return regrouping_feed(
+        arrivals,
+        table,
+        ["match_group"],
+        ["is_image", "row_id"],
+        lambda groups, history: match_uploads(history),
+    )
 
 
 def shelf_row_feed(marts: Marts) -> Feed:
