@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import is_blank, whole_number
+from shelfline.marts.catalog import OBJECT
 from shelfline.marts.responses import ASKED, is_numeric_question, latest_typed
 from shelfline.operators.joins import keep_matching, lookup, where_present
 from shelfline.operators.picks import last_per_key
@@ -70,14 +71,13 @@ def _numeric_answers(responses: DataFrame) -> DataFrame:
 
 def detected_facings(sightings: DataFrame, products: DataFrame) -> DataFrame:
     """Per visit and question, the detections of the objects that the question counts."""
-    counted = products.select("question_id", "library_object_id").distinct()
-    seen = sightings.groupBy("visit_id", "library_object_id").count()
-    linked = lookup(seen, counted, "library_object_id", "inner")
-    return linked.groupBy(*ASKED).agg(F.sum("count").alias("detected"))
+    counted = products.select("question_id", OBJECT).distinct()
+    linked = lookup(sightings, counted, OBJECT, "inner")
+    return linked.groupBy(*ASKED).agg(F.sum("facings").alias("detected"))
 
 
 def reconcile_facings(responses: DataFrame, sightings: DataFrame, products: DataFrame) -> DataFrame:
-    countable = where_present(products, "library_object_id").select(*QUESTION).distinct()
+    countable = where_present(products, OBJECT).select(*QUESTION).distinct()
     numbers = where_present(_numeric_answers(responses), "number")
     claims = keep_matching(numbers, countable, QUESTION)
     detected = F.zeroifnull("detected")

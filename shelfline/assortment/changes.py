@@ -18,8 +18,9 @@ def visit_shelves(sightings: DataFrame) -> DataFrame:
     Facings are counted first, so the map is no larger than the detector's set of labels.
     """
     visit = [*STORE, *VISIT_ORDER, "visit_date"]
-    counts = where_present(sightings, *STORE, "visit_date", OBJECT).groupBy(*visit, OBJECT).count()
-    shelf = F.map_from_entries(F.collect_list(F.struct(OBJECT, "count")))
+    seen = where_present(sightings, *STORE, "visit_date", OBJECT)
+    counts = seen.groupBy(*visit, OBJECT).agg(F.sum("facings").alias("facings"))
+    shelf = F.map_from_entries(F.collect_list(F.struct(OBJECT, "facings")))
     return counts.groupBy(*visit).agg(shelf.alias("shelf"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import month_start, week_start
+from shelfline.functions.counts import sum_if
 from shelfline.marts.catalog import FAMILY_PACK, OBJECT, SINGLE_SERVE
 from shelfline.operators.grids import for_each_value
 from shelfline.operators.joins import lookup, where_present
@@ -25,7 +26,7 @@ def shelf_shares(sightings: DataFrame) -> DataFrame:
     facings = (
         monthly(sightings, OBJECT)
         .groupBy("cedi", "month_start", OBJECT)
-        .agg(F.count("*").alias("facings"))
+        .agg(F.sum("facings").alias("facings"))
     )
     market = Window.partitionBy("cedi", "month_start")
     return facings.withColumns(
@@ -76,9 +77,9 @@ def pack_size_mix(sightings: DataFrame, products: DataFrame) -> DataFrame:
         lookup(monthly(sightings, "store_id"), classes, OBJECT)
         .groupBy("store_id", "month_start")
         .agg(
-            *(F.count_if(F.col("pack_class") == name).alias(name) for name in PACK_CLASSES),
-            F.count_if(F.col("pack_class").isNull()).alias("unlisted"),
-            F.count("*").alias("facings"),
+            *(sum_if(F.col("pack_class") == name, "facings").alias(name) for name in PACK_CLASSES),
+            sum_if(F.col("pack_class").isNull(), "facings").alias("unlisted"),
+            F.sum("facings").alias("facings"),
         )
     )
 
@@ -88,7 +89,10 @@ def store_reach(sightings: DataFrame) -> DataFrame:
     weekly = (
         where_present(sightings, "store_id", "visit_date", OBJECT)
         .groupBy(OBJECT, week_start(F.col("visit_date")).alias("week_start"))
-        .agg(F.count("*").alias("facings"), F.hll_sketch_agg("store_id", SKETCH_BITS).alias("seen"))
+        .agg(
+            F.sum("facings").alias("facings"),
+            F.hll_sketch_agg("store_id", SKETCH_BITS).alias("seen"),
+        )
     )
     so_far = Window.partitionBy(OBJECT).orderBy("week_start")
     return weekly.select(

@@ -32,8 +32,12 @@ def scorecards(
     sightings: DataFrame, stores: DataFrame, products: DataFrame, core_share: float = CORE_SHARE
 ) -> DataFrame:
     """One row per active store and month in which any object was seen there."""
-    facings = monthly(sightings, "store_id", OBJECT).groupBy("store_id", "month_start", OBJECT)
-    typed = lookup(facings.count(), stores.select("store_id", "business_type"), "store_id", "inner")
+    facings = (
+        monthly(sightings, "store_id", OBJECT)
+        .groupBy("store_id", "month_start", OBJECT)
+        .agg(F.sum("facings").alias("facings"))
+    )
+    typed = lookup(facings, stores.select("store_id", "business_type"), "store_id", "inner")
     own = products.select(OBJECT, F.lit(True).alias("is_own")).distinct()
     shown = materialize(lookup(typed, own, OBJECT))
     core = materialize(_core_range(shown, core_share))
@@ -41,8 +45,8 @@ def scorecards(
         lookup(shown, core, [*_PEERS, OBJECT], nulls_match=True)
         .groupBy("store_id", *_PEERS)
         .agg(
-            F.sum("count").alias("facings"),
-            (sum_if(F.col("is_own"), "count") / F.sum("count")).alias("own_share"),
+            F.sum("facings").alias("facings"),
+            (sum_if(F.col("is_own"), "facings") / F.sum("facings")).alias("own_share"),
             F.count("is_core").alias("core_shown"),
         )
     )

@@ -34,6 +34,9 @@ def _box() -> Column:
 
 
 def _overlaps(a: Column, b: Column) -> Column:
+    def meet(axis: str) -> Column:
+        return (a[f"{axis}_min"] < b[f"{axis}_max"]) & (b[f"{axis}_min"] < a[f"{axis}_max"])
+
     def common(axis: str) -> Column:
         low, high = f"{axis}_min", f"{axis}_max"
         return F.least(a[high], b[high]) - F.greatest(a[low], b[low])
@@ -41,9 +44,8 @@ def _overlaps(a: Column, b: Column) -> Column:
     def area(box: Column) -> Column:
         return (box["x_max"] - box["x_min"]) * (box["y_max"] - box["y_min"])
 
-    width, height = common("x"), common("y")
-    shared = width * height
-    return (width > 0) & (height > 0) & (shared > MAX_OVERLAP * (area(a) + area(b) - shared))
+    shared = common("x") * common("y")
+    return meet("x") & meet("y") & (shared > MAX_OVERLAP * (area(a) + area(b) - shared))
 
 
 def _settle_by_fold(boxes: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def _settle_by_fold(boxes: DataFrame) -> DataFrame:
         return box.withField("suppressed_by", suppressor)
 
     def settle(settled: Column, box: Column) -> Column:
-        rivals = F.filter(settled, lambda it: it["suppressed_by"].isNull() & _overlaps(it, box))
+        rivals = F.filter(settled, lambda it: _overlaps(it, box) & it["suppressed_by"].isNull())
         return F.concat(settled, F.array(with_verdict(box, F.get(rivals, 0)["inference_id"])))
 
     undecided = with_verdict(_box(), F.lit(None).cast("long"))

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.marts.catalog import OBJECT
+from shelfline.marts.recognitions import PHOTO
 from shelfline.marts.sales_force import with_cedi
+from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
-from shelfline.operators.picks import first_per_key
+from shelfline.operators.picks import lowest_id_per_key
 
 
 def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame) -> DataFrame:
@@ -18,7 +21,7 @@ def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame)
     first_runs = recognitions.groupBy("event_id").agg(
         F.min("recognition_id").alias("recognition_id")
     )
-    first_uploads = first_per_key(uploads, ["visit_id", "event_id"], ["img_id"])
+    first_uploads = lowest_id_per_key(uploads, ["visit_id", "event_id"], "img_id")
     photos = lookup(first_uploads, first_runs, "event_id", "inner")
     return lookup(photos, visits, "visit_id", "inner").select(
         "visit_id",
@@ -33,23 +36,27 @@ def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame)
 
 
 def sightings(detections: DataFrame, photos: DataFrame) -> DataFrame:
-    """One row per visit and detection: the shelf facts without the cost of parsing any box."""
-    seen = detections.select("inference_id", "recognition_id", "library_object_id", "score")
-    return seen.join(photos, "recognition_id")
+    """The shelf facts as one row per visit, photo and object, with its number of ``facings``.
+
+    Most reports need no more than this. No box is read, and as a photo's detections are stored
+    together, they are counted before they are shuffled.
+    """
+    seen = detections.groupBy(*PHOTO, OBJECT).agg(F.count("*").alias("facings"))
+    return seen.join(photos, PHOTO)
 
 
 def photo_sizes(detections: DataFrame, photos: DataFrame) -> DataFrame:
     """The photos that have any detection, with the number of their ``detections``."""
-    sizes = detections.groupBy("recognition_id").agg(F.count("*").alias("detections"))
-    return lookup(photos, sizes, "recognition_id", "inner")
+    sizes = detections.groupBy(*PHOTO).agg(F.count("*").alias("detections"))
+    return lookup(photos, sizes, PHOTO, "inner")
 
 
 def fact_rows(
     placed: DataFrame, photos: DataFrame, stores: DataFrame, objects: DataFrame
 ) -> DataFrame:
     """Every placed detection with its image, visit, store and object name."""
-    facts = placed.join(with_cedi(photos, stores), "recognition_id")
-    return lookup(facts, objects, "library_object_id").select(
+    facts = join_in_place(placed, with_cedi(photos, stores), PHOTO)
+    return lookup(facts, objects, OBJECT).select(
         "visit_id",
         "inference_id",
         "img_id",

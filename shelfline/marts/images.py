@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import comma_piece
 from shelfline.operators.joins import keep_matching, lookup
-from shelfline.operators.picks import first_per_key
+from shelfline.operators.picks import lowest_id_per_key
 
 IMAGES_SCHEMA = (
     "img_id bigint, visit_id bigint, original_url string, subscene_type string, scene_level string,"
@@ -20,7 +20,8 @@ def active_images(images: DataFrame) -> DataFrame:
 
 def unique_images(images: DataFrame, visits: DataFrame) -> DataFrame:
     """One image per URL among those of clean visits; the lowest id wins, so that reruns agree."""
-    candidates = keep_matching(active_images(images), visits, "visit_id").select(
+    candidates = keep_matching(active_images(images), visits, "visit_id")
+    return lowest_id_per_key(candidates, ["original_url"], "img_id").select(
         "img_id",
         "visit_id",
         "original_url",
@@ -29,7 +30,6 @@ def unique_images(images: DataFrame, visits: DataFrame) -> DataFrame:
         comma_piece(F.col("schema"), 1).alias("scene_category"),
         "event_id",
     )
-    return first_per_key(candidates, ["original_url"], ["img_id"])
 
 
 def with_outcome(images: DataFrame, recognitions: DataFrame) -> DataFrame:
@@ -40,5 +40,5 @@ def with_outcome(images: DataFrame, recognitions: DataFrame) -> DataFrame:
         F.col("labeled_image_path").alias("labeled_url"),
         "is_approved",
     )
-    first = first_per_key(outcomes, ["event_id"], ["recognition_id"]).drop("recognition_id")
+    first = lowest_id_per_key(outcomes, ["event_id"], "recognition_id").drop("recognition_id")
     return lookup(images, first, "event_id")

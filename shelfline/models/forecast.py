@@ -41,7 +41,7 @@ def facings_forecast(sightings: DataFrame, cutoff: date, horizon: int = 4) -> Da
     weekly = materialize(
         where_present(sightings, *SERIES, "visit_date")
         .groupBy(*SERIES, week)
-        .agg(F.count("*").alias("facings"))
+        .agg(F.sum("facings").alias("facings"))
     )
     first_week = weekly.select(F.least(F.min("week"), F.lit(-1))).first()[0]
     level = _level(_best_decay(weekly, first_week, horizon), first_week, 0)

@@ -32,7 +32,7 @@ def answer_override_model(spark: SparkSession, source: Source) -> DataFrame:
         eligible_auto_answers(spark, marts),
         marts.raw["app_responses"],
         marts.visits,
-        marts.sightings,
+        verdicts.visit_confidence(marts.detections, marts.photos),
         marts.settings.cutoff,
     )
 

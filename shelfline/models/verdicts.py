@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.boxes import usable_score
 from shelfline.functions.clock import moment
 from shelfline.functions.text import whole_number
+from shelfline.marts.recognitions import PHOTO
 from shelfline.marts.responses import ASKED, is_numeric_question, latest_typed
 from shelfline.models.fitting import fit_probability, with_group_effect
 from shelfline.operators.joins import lookup, where_present
@@ -17,14 +18,26 @@ from shelfline.sources.scratch import materialize
 QUESTION_PRIOR_CASES = 30
 
 
-def _confidence(detections: DataFrame, key: str) -> DataFrame:
-    return detections.groupBy(key).agg(
+def _photo_confidence(detections: DataFrame) -> DataFrame:
+    return detections.groupBy(*PHOTO).agg(
         F.count("*").alias("detections"),
+        F.count(usable_score()).alias("scores"),
         F.avg(usable_score()).alias("mean_score"),
         F.min(usable_score()).alias("lowest_score"),
     )
 
 
+def visit_confidence(detections: DataFrame, photos: DataFrame) -> DataFrame:
+    """The number, mean score and lowest score of each visit's detections, totalled by photo."""
+    mean = F.try_divide(F.sum(F.col("mean_score") * F.col("scores")), F.sum("scores"))
+    visits = lookup(photos, _photo_confidence(detections), PHOTO, "inner").groupBy("visit_id")
+    return visits.agg(
+        F.sum("detections").alias("detections"),
+        mean.alias("mean_score"),
+        F.min("lowest_score").alias("lowest_score"),
+    )
+
+
 def _confidence_features() -> dict[str, Column]:
     return {
         "unscored": F.col("mean_score").isNull(),
@@ -39,9 +52,7 @@ def approval_chances(recognitions: DataFrame, detections: DataFrame, cutoff: dat
     runs = recognitions.select(
         "recognition_id", "is_approved", (F.col("received_at") < moment(cutoff)).alias("is_past")
     )
-    photos = materialize(
-        runs.join(_confidence(detections, "recognition_id"), "recognition_id", "left")
-    )
+    photos = materialize(runs.join(_photo_confidence(detections), PHOTO, "left"))
     verdict = F.when(F.col("is_past"), F.col("is_approved"))
     chance = fit_probability(photos, verdict, _confidence_features())
     return photos.where(~F.col("is_past")).select(
@@ -53,7 +64,7 @@ def approval_chances(recognitions: DataFrame, detections: DataFrame, cutoff: dat
 
 
 def _override_cases(
-    auto: DataFrame, typed: DataFrame, visits: DataFrame, sightings: DataFrame, cutoff: datetime
+    auto: DataFrame, typed: DataFrame, visits: DataFrame, confidence: DataFrame, cutoff: datetime
 ) -> DataFrame:
     counts = auto.where(is_numeric_question()).select(
         F.col("resp_id").alias("aut_resp_id"),
@@ -64,7 +75,7 @@ def _override_cases(
     context = (
         where_present(visits, "created_at_ts")
         .select("visit_id", (F.col("created_at_ts") < moment(cutoff)).alias("is_past"))
-        .join(_confidence(sightings, "visit_id"), "visit_id", "left")
+        .join(confidence, "visit_id", "left")
     )
     checked = lookup(where_present(counts, "counted").distinct(), checks, ASKED)
     cases = lookup(checked, context, "visit_id", "inner")
@@ -72,10 +83,10 @@ def _override_cases(
 
 
 def override_chances(
-    auto: DataFrame, typed: DataFrame, visits: DataFrame, sightings: DataFrame, cutoff: datetime
+    auto: DataFrame, typed: DataFrame, visits: DataFrame, confidence: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """Score the admitted automatic counts of the visits that start from the cutoff on."""
-    cases = materialize(_override_cases(auto, typed, visits, sightings, cutoff))
+    cases = materialize(_override_cases(auto, typed, visits, confidence, cutoff))
     outcome = F.when(F.col("is_past"), F.col("overridden").cast("double"))
     base_rate = cases.select(F.avg(outcome)).first()[0] or 0.0
     cases = with_group_effect(

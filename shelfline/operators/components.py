@@ -32,8 +32,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    stars = edges.hint("rebalance", "low").mapInArrow(contract_to_stars, "high long, low long")
-    return materialize(stars.distinct())
+    """Sorting fixes the chunks, so a task that is run again hands on exactly the same edges."""
+    in_order = edges.hint("rebalance", "low").sortWithinPartitions("low", "high")
+    return materialize(in_order.mapInArrow(contract_to_stars, "high long, low long").distinct())
 
 
 def _only_stars_left(edges: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.operators.joins import drop_matching, keep_matching
+from shelfline.operators.joins import drop_matching, keep_matching, lookup
 from shelfline.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.shelfline.maxGroupRows"
@@ -33,6 +33,13 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: float) -> int:
     return math.ceil(max(min(wanted, usual), wanted / _MAX_TASK_GROWTH, 1))
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    limit = limit or max_group_rows(rows.sparkSession)
+    fraction = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
+    probed = rows.select(*keys).sample(fraction, seed=0)
+    return probed.groupBy(*keys).count().where(F.col("count") > limit * fraction)
+
+
 def split_hot_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,10 +52,7 @@ def split_hot_groups(
     Sizes are estimated at once, from the key columns of ``sized_by`` if that is cheaper to read
     than ``rows``. The estimate only routes groups: every row is in exactly one of the two parts.
     """
-    limit = limit or max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
-    probed = (rows if sized_by is None else sized_by).select(*keys).sample(fraction, seed=0)
-    hot_keys = probed.groupBy(*keys).count().where(F.col("count") > limit * fraction)
+    hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys, limit)
     if hot_keys.isEmpty():
         return rows, None
     hot_keys = materialize(hot_keys)
@@ -56,3 +60,14 @@ def split_hot_groups(
         drop_matching(rows, hot_keys, keys, nulls_match=True),
         keep_matching(rows, hot_keys, keys, nulls_match=True),
     )
+
+
+def join_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that reuses the shuffle by ``keys`` which the rows have already been through.
+
+    Spark cannot split such a join, so if a key is hot in ``table`` the rows move once more.
+    """
+    table = materialize(table)
+    if _hot_keys(table, keys).isEmpty():
+        return rows.join(table, list(keys))
+    return lookup(rows, table, keys, "inner")

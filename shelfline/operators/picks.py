@@ -27,6 +27,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(rows, keys, order, F.max_by)
 
 
+def lowest_id_per_key(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The row with the lowest id in each group; ids are never null and repeat only in copies.
+
+    Each column is picked on its own. Spark can thus skip those that nothing reads, and does
+    without a sort if the rest are numbers.
+    """
+    picks = (F.min_by(name, row_id).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*picks).select(*rows.columns)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

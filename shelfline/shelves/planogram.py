@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
+from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup, where_present
 from shelfline.operators.scans import Scan
 from shelfline.settings import Settings
@@ -25,14 +26,12 @@ _TRAIT = ["aspect", OBJECT, "choice"]
 def _traits(facings: DataFrame, scan: Scan) -> DataFrame:
     """Each photo's distinct traits: per aspect and object, the ``choice`` that was made."""
     arranged = with_shelf_level(with_left_neighbour(facings, scan), scan)
-    choices = where_present(arranged, OBJECT).select(
-        *PHOTO,
-        OBJECT,
-        F.col(OBJECT).alias("assortment"),
-        F.col("shelf_level").cast("long").alias("level"),
-        F.nullif("left_object", OBJECT).alias("order"),
+    choices = F.array(OBJECT, "shelf_level", F.nullif("left_object", OBJECT))
+    # Unlike ``unpivot``, a generator keeps the partitioning by photo.
+    by_aspect = F.explode(F.map_from_arrays(F.lit(list(ASPECTS)), choices))
+    traits = where_present(arranged, OBJECT).select(
+        *PHOTO, OBJECT, by_aspect.alias("aspect", "choice")
     )
-    traits = choices.unpivot([*PHOTO, OBJECT], list(ASPECTS), "aspect", "choice")
     return where_present(traits, "choice").distinct()
 
 
@@ -46,7 +45,7 @@ def photo_traits(
         "store_id",
         *(F.nullif(F.initcap(F.trim(name)), F.lit("")).alias(name) for name in FORMAT),
     )
-    return lookup(on_shelves(detections, settings, _traits), formats, PHOTO, "inner")
+    return join_in_place(on_shelves(detections, settings, _traits), formats, PHOTO)
 
 
 def _trait_counts(traits: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def compliance(traits: DataFrame) -> DataFrame:
         F.try_divide(F.least(others, usual), usual).alias("score"),
     )
     photos = (
-        lookup(traits, scored, [*FORMAT, *_TRAIT], "inner", nulls_match=True)
+        lookup(traits, materialize(scored), [*FORMAT, *_TRAIT], "inner", nulls_match=True)
         .groupBy("visit_id", *PHOTO, "store_id", *FORMAT)
         .agg(
             F.count_if(F.col("aspect") == "assortment").alias("objects"),

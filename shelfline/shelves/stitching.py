@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.boxes import CORNERS, has_area, side
 from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
+from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import keep_matching, lookup, stack
 from shelfline.operators.measures import previous
 from shelfline.operators.picks import first_per_key, last_per_key
@@ -216,7 +217,7 @@ def stitch(detections: DataFrame, photos: DataFrame, settings: Settings) -> Data
     shows names that detection in ``duplicate_of`` and is not ``counted``.
     """
     boxes = on_shelves(detections, settings, _facings)
-    facings = materialize(boxes.join(photos.select(*_VISIT_PHOTO), PHOTO))
+    facings = materialize(join_in_place(boxes, photos.select(*_VISIT_PHOTO), PHOTO))
     proposals = materialize(_proposals(_landmark_matches(facings)))
     common = materialize(_in_common_area(facings, proposals))
     matches = materialize(_coinciding(common))

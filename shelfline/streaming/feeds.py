@@ -78,14 +78,14 @@ def regrouping_feed(
 ) -> Feed:
     """Maintain a result in which each group depends on all of that group's input rows.
 
-    Arrivals are filed once per ``row_id`` in a history table that is partitioned like the result.
-    ``build`` gets the groups that a batch touches and their whole history, and what it returns
-    replaces their stored rows.
+    Arrivals with a new ``row_id`` are filed in a history table that is partitioned like the result.
+    ``build`` gets the groups that a batch touches and their whole history, which holds copies if
+    they came in one batch. What it returns replaces the stored rows of those groups.
     """
     history = table.sibling("history", rows.schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        history.add_missing(batch.distinct(), row_id)
+        history.add_missing(batch, row_id)
         touched = materialize(batch.select(*group).distinct())
         table.replace(touched, build(touched, history.matching(touched)))
 

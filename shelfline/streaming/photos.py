@@ -84,7 +84,7 @@ def upload_match_feed(marts: Marts) -> Feed:
         table,
         ["match_group"],
         ["is_image", "row_id"],
-        lambda groups, history: match_uploads(history),
+        lambda groups, history: match_uploads(history.distinct()),
     )
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.marts.graph import open_marts
+from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
 from shelfline.registry import JOBS
+from shelfline.shelves.planogram import photo_traits
 from tests.support import spark_settings
 
 
@@ -53,9 +55,16 @@ def test_photo_analysis_parses_and_shuffles_once(spark, tiny, plan_of, name):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_traits_meet_their_visits_without_moving_again(spark, tiny, plan_of):
+    marts = open_marts(spark, tiny)
+    plan = plan_of(photo_traits(marts.detections, marts.photos, marts.stores, marts.settings))
+    assert plan.count("Exchange") == plan.count("FileScan") == 2
+
+
 def test_sightings_read_no_boxes_and_push_their_filters(spark, tiny, plan_of):
     plan = plan_of(JOBS["share_of_shelf"](spark, tiny))
-    assert "bounding_box" not in plan
+    assert "bounding_box" not in plan and "subscene_type" not in plan
+    assert "SortAggregate" not in plan
     assert "EqualTo(is_active,true)" in plan and "EqualTo(role,2)" in plan
 
 
@@ -91,3 +100,14 @@ def test_lookup_into_an_aggregate_is_split_at_its_hot_key(spark, plan_of):
         result = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
         result.collect()
         assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("copies, shuffles", [(3, 2), (4, 3)])
+def test_rows_stay_in_place_unless_the_table_has_a_hot_key(
+    spark, plan_of, hot_groups, copies, shuffles
+):
+    rows = spark.range(50).groupBy((F.col("id") % 10).alias("key")).count()
+    table = spark.range(5 * copies).select((F.col("id") % 5).alias("key"))
+    joined = join_in_place(rows, table, ["key"])
+    assert plan_of(joined).count("Exchange") == shuffles
+    assert joined.count() == 5 * copies
