@@ -4,7 +4,8 @@
    matched with the same landmark in the visit's previous photo that has it, so the matches grow
    with the landmarks and not with the pairs of photos.
 2. Matches that agree on how the rows of two photos line up propose a zoom and a shift.
-3. A proposal is accepted if, in the area that both photos then cover, most facings coincide.
+3. A proposal is accepted if, in the area that both photos then cover, most facings coincide. The
+   smaller photo is looked up in the larger, so a crowded one is never repeated for its partners.
 4. Accepted overlaps are chained into shelves, each with the coordinates of its first photo.
 
 A transform is a struct of ``zoom``, ``x`` and ``y`` that maps a point p to ``zoom * p + (x, y)``.
@@ -19,7 +20,7 @@ from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import keep_matching, lookup, stack
 from shelfline.operators.measures import previous
-from shelfline.operators.picks import first_per_key, last_per_key
+from shelfline.operators.picks import first_per_key, last_per_key, lowest_id_per_key
 from shelfline.operators.scans import Scan, scan_groups
 from shelfline.settings import Settings
 from shelfline.shelves.rows import on_shelves, with_left_neighbour
@@ -27,10 +28,15 @@ from shelfline.sources.scratch import materialize
 
 MIN_LANDMARKS = 2
 MIN_SHARED_FACINGS = 4
+# A shop repeats its order of products from fixture to fixture, so one row alone proves little.
+MIN_SHARED_ON_ONE_ROW = 12
 MIN_AGREEMENT = 0.7
+MAX_WIDTH_ERROR = 0.2
 
 _VISIT_PHOTO = ["visit_id", "recognition_id"]
+_SHOWN = [*_VISIT_PHOTO, OBJECT]
 _PAIR = ["visit_id", "earlier", "later"]
+_SPOTS_PER_CELL = 4
 
 
 def _transform(zoom: Column, x: Column, y: Column) -> Column:
@@ -58,17 +64,19 @@ def _inverse(transform: Column) -> Column:
 def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
     """Proper boxes with their left neighbour and the ``extent`` of all boxes in their photo."""
     boxes = with_left_neighbour(placed.where(has_area()), scan)
-    edges = {f"photo_{edge}": (F.min if "min" in edge else F.max)(edge) for edge in CORNERS}
-    return scan.totals(boxes, PHOTO, **edges).select(
+    extent = {edge: (F.min if "min" in edge else F.max)(edge) for edge in CORNERS}
+    extent |= {"facings": F.count("*"), "mean_width": F.avg(side("x"))}
+    return scan.totals(boxes, PHOTO, **{f"photo_{name}": extent[name] for name in extent}).select(
         *PHOTO,
         "inference_id",
         OBJECT,
         "left_object",
         "row_index",
+        "shelf_position",
         F.col("x_center").alias("x"),
         F.col("y_center").alias("y"),
         side("x").alias("width"),
-        F.struct(*(F.col(f"photo_{edge}").alias(edge) for edge in CORNERS)).alias("extent"),
+        F.struct(*(F.col(f"photo_{name}").alias(name) for name in extent)).alias("extent"),
     )
 
 
@@ -103,7 +111,6 @@ def _proposals(matches: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("landmarks"),
         _transform(zoom, *shifts).alias("transform"),
-        F.avg(there["width"]).alias("facing_width"),
         F.min(there["extent"]).alias("earlier_extent"),
         F.min(here["extent"]).alias("later_extent"),
     )
@@ -111,69 +118,83 @@ def _proposals(matches: DataFrame) -> DataFrame:
     return last_per_key(supported, _PAIR, ["landmarks", "row_shift"])
 
 
-def _in_common_area(facings: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The facings of each pair that fall within the other photo, in the earlier one's terms."""
-    transform = F.col("transform")
-    sides = []
-    for own, other, to_other, to_earlier, row_shift in (
-        ("earlier", "later", _inverse(transform), _identity(), F.lit(0)),
-        ("later", "earlier", transform, transform, F.col("row_shift")),
-    ):
-        paired = facings.join(proposals.withColumn("recognition_id", F.col(own)), _VISIT_PHOTO)
-        for axis in "xy":
-            bounds = (F.col(f"{other}_extent.{axis}_{edge}") for edge in ("min", "max"))
-            paired = paired.where(_apply(to_other, axis, F.col(axis)).between(*bounds))
-        sides.append(
-            paired.select(
-                *_PAIR,
-                F.lit(own).alias("side"),
-                "inference_id",
-                OBJECT,
-                (F.col("row_index") + row_shift).alias("row"),
-                (_apply(to_earlier, "x", F.col("x")) / F.col("facing_width")).alias("slot"),
-            )
-        )
-    return stack(sides)
+def _projected(facings: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Where each facing of a pair's smaller photo, the guest, should be in the larger, the host."""
 
+    def view(guest: str, host: str, to_host: Column) -> Column:
+        return F.struct(
+            F.col(guest).alias("recognition_id"),
+            F.col(host).alias("host"),
+            F.col(f"{host}_extent").alias("host_extent"),
+            to_host.alias("to_host"),
+        )
 
-def _coinciding(common: DataFrame) -> DataFrame:
-    """One-to-one matches of equal objects on the same row, less than half a facing apart."""
-    place = [*_PAIR, OBJECT, "row"]
-    originals = common.where(F.col("side") == "earlier").select(
-        *place,
-        F.floor("slot").alias("cell"),
-        F.col("slot").alias("original_slot"),
-        F.col("inference_id").alias("duplicate_of"),
+    transform, host = F.col("transform"), F.col("host_extent")
+    from_the_smaller = F.when(
+        F.col("later_extent.facings") <= F.col("earlier_extent.facings"),
+        view("later", "earlier", transform),
+    ).otherwise(view("earlier", "later", _inverse(transform)))
+    views = proposals.select(*_PAIR, F.inline_outer(F.array(from_the_smaller)))
+    x, y = (_apply(F.col("to_host"), axis, F.col(axis)) for axis in "xy")
+    in_sight = x.between(host["x_min"], host["x_max"]) & y.between(host["y_min"], host["y_max"])
+    guests = facings.join(views, _VISIT_PHOTO).where(in_sight)
+    return guests.select(
+        *_PAIR,
+        F.col("host").alias("recognition_id"),
+        OBJECT,
+        F.floor(x / host["mean_width"]).alias("x_cell"),
+        F.floor(y / host["mean_width"]).alias("y_cell"),
+        F.col("inference_id").alias("guest_id"),
+        x.alias("guest_x"),
+        y.alias("guest_y"),
+        (F.col("to_host.zoom") * F.col("width")).alias("guest_width"),
     )
-    cells = F.sequence(F.floor(F.col("slot") - 0.5), F.floor(F.col("slot") + 0.5))
+
+
+def _host_cells(facings: DataFrame, projected: DataFrame) -> DataFrame:
+    """The hosts' facings, once for each cell in which a match could lie: four on average."""
+    unit = F.col("extent.mean_width")
+    hosts = keep_matching(facings, projected.select(*_VISIT_PHOTO).distinct(), _VISIT_PHOTO)
+    # Boxes that crowd into one facing's place are one facing, so the first stands for them.
+    spots = {f"{axis}_spot": F.floor(_SPOTS_PER_CELL * F.col(axis) / unit) for axis in "xy"}
+    hosts = lowest_id_per_key(hosts.withColumns(spots), [*_SHOWN, *spots], "inference_id")
+    for axis, reach in (("x", F.col("width") / 2), ("y", unit / 2)):
+        first, last = (F.floor((F.col(axis) + step) / unit) for step in (-reach, reach))
+        hosts = hosts.withColumn(f"{axis}_cell", F.explode(F.sequence(first, last)))
+    return hosts
+
+
+def _coinciding(facings: DataFrame, projected: DataFrame) -> DataFrame:
+    """One-to-one matches of equal objects of like width, less than half a facing apart."""
     near = (
-        common.where(F.col("side") == "later")
-        .withColumn("cell", F.explode(cells))
-        # Boxes that crowd into one facing's place are one facing, so the first stands for them.
-        .join(_one_per_half_slot(originals, place), [*place, "cell"])
-        .withColumn("offset", F.abs(F.col("slot") - F.col("original_slot")))
+        projected.join(_host_cells(facings, projected), [*_SHOWN, "x_cell", "y_cell"])
+        .withColumn("offset", F.abs(F.col("guest_x") - F.col("x")) / F.col("width"))
         .where(F.col("offset") < 0.5)
-        .select(*_PAIR, "inference_id", "duplicate_of", "offset")
+        .where(F.abs(F.col("guest_y") - F.col("y")) < F.col("extent.mean_width") / 2)
+        .where(F.abs(F.col("guest_width") / F.col("width") - 1) <= MAX_WIDTH_ERROR)
+        .select(*_PAIR, *PHOTO, "row_index", "shelf_position", "inference_id", "guest_id", "offset")
     )
-    nearest = first_per_key(near, [*_PAIR, "inference_id"], ["offset", "duplicate_of"])
-    return first_per_key(nearest, [*_PAIR, "duplicate_of"], ["offset", "inference_id"])
+    nearest = first_per_key(near, [*_PAIR, "guest_id"], ["offset", "inference_id"])
+    mutual = first_per_key(nearest, [*_PAIR, "inference_id"], ["offset", "guest_id"])
 
+    def id_in(photo: str) -> Column:
+        is_host = F.col("recognition_id") == F.col(photo)
+        return F.when(is_host, F.col("inference_id")).otherwise(F.col("guest_id"))
 
-def _one_per_half_slot(originals: DataFrame, place: list[str]) -> DataFrame:
-    halves = originals.withColumn("half", F.floor(2 * F.col("original_slot")))
-    return first_per_key(halves, [*place, "half"], ["duplicate_of"])
+    return mutual.withColumns({"inference_id": id_in("later"), "duplicate_of": id_in("earlier")})
 
 
-def _accepted(proposals: DataFrame, common: DataFrame, matches: DataFrame) -> DataFrame:
-    evidence = (
-        stack([common, matches])
-        .groupBy(*_PAIR)
-        .agg(F.count("side").alias("facings"), F.count("duplicate_of").alias("shared"))
-    )
-    convincing = (F.col("shared") >= MIN_SHARED_FACINGS) & (
-        2 * F.col("shared") >= MIN_AGREEMENT * F.col("facings")
+def _accepted(proposals: DataFrame, projected: DataFrame, matches: DataFrame) -> DataFrame:
+    """The pairs in which most guests were found, with few other facings of the host among them."""
+    stretches = matches.groupBy(*_PAIR, "row_index").agg(
+        F.count("*").alias("shared"),
+        (F.max("shelf_position") - F.min("shelf_position") + 1).alias("spanned"),
     )
-    confirmed = evidence.where(convincing)
+    shared, expected = F.sum("shared"), F.greatest(F.count("guest_id"), F.sum("spanned"))
+    needed = F.when(F.count("shared") > 1, MIN_SHARED_FACINGS).otherwise(MIN_SHARED_ON_ONE_ROW)
+    convincing = (shared >= needed) & (shared >= MIN_AGREEMENT * expected)
+    verdicts = stack([projected, stretches]).groupBy(*_PAIR).agg(convincing.alias("convincing"))
+    confirmed = verdicts.where("convincing")
     return proposals.select(*_PAIR, "transform").join(confirmed, _PAIR, "left_semi")
 
 
@@ -219,9 +240,9 @@ def stitch(detections: DataFrame, photos: DataFrame, settings: Settings) -> Data
     boxes = on_shelves(detections, settings, _facings)
     facings = materialize(join_in_place(boxes, photos.select(*_VISIT_PHOTO), PHOTO))
     proposals = materialize(_proposals(_landmark_matches(facings)))
-    common = materialize(_in_common_area(facings, proposals))
-    matches = materialize(_coinciding(common))
-    overlaps = materialize(_accepted(proposals, common, matches))
+    projected = materialize(_projected(facings, proposals))
+    matches = materialize(_coinciding(facings, projected))
+    overlaps = materialize(_accepted(proposals, projected, matches))
 
     seen = ["visit_id", "inference_id"]
     duplicates = first_per_key(keep_matching(matches, overlaps, _PAIR), seen, ["earlier"])

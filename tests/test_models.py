@@ -8,17 +8,19 @@ import pandas as pd
 import pytest
 
 from shelfline.models import jobs
-from tests.support import CUTOFF, assert_same_rows, duck, read_raw_tables, rows_of, spec_rows
+from tests.support import (
+    CUTOFF,
+    area_under_roc,
+    assert_same_rows,
+    duck,
+    read_raw_tables,
+    rows_of,
+    spec_rows,
+)
 
 LOCAL_CUTOFF_IN_UTC = CUTOFF + timedelta(hours=6)
 
 
-def area_under_roc(labels, scores):
-    positive = labels.to_numpy(bool)
-    ranks = scores.rank().to_numpy()
-    return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
-
-
 def shown_objects(folder, period="true"):
     shown = defaultdict(set)
     for store, label in spec_rows("visit_sightings", folder, "store_id, library_object_id", period):

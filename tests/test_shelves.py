@@ -2,13 +2,24 @@
 
 import math
 import random
+from collections import defaultdict
 from itertools import product
 
 import pytest
 
 from shelfline.marts.graph import open_marts
 from shelfline.shelves import jobs, rows
-from tests.support import AGENT, assert_same_rows, box, detection, rows_of
+from tests.support import (
+    AGENT,
+    area_under_roc,
+    assert_same_rows,
+    box,
+    detection,
+    in_order,
+    read_raw_tables,
+    rows_of,
+    spec_rows,
+)
 
 WIDTH, HEIGHT = 50, 120
 
@@ -81,6 +92,48 @@ def test_look_alikes_and_other_visits_are_not_stitched(spark, photographed):
     assert all(row.counted and row.shelf_id == row.recognition_id for row in stitched.collect())
 
 
+def test_photo_is_not_stitched_to_a_heap_that_has_something_of_everything(spark, photographed):
+    shelf = [list(range(12))]
+    clutter = [
+        found | {"recognition_id": 1}
+        for layer in range(3, 8)
+        for found in photograph(layer, [[100 * layer] * 12], range(4, 12), zoom=1.1)
+    ]
+    detections = [*photograph(1, shelf), *clutter, *photograph(2, shelf)]
+    stitched = jobs.visit_photo_stitching(spark, photographed({1: 1, 2: 1}, detections))
+    assert all(row.counted for row in stitched.collect())
+
+
+def test_real_photos_cut_into_overlapping_halves_are_put_together(spark, small, photographed):
+    columns = "recognition_id, inference_id, library_object_id, x_min, x_max, y_min, y_max"
+    proper = "recognition_id IS NOT NULL AND x_max > x_min + 1 AND y_max > y_min + 1"
+    photos = defaultdict(list)
+    for photo, *found in in_order(spec_rows("placed_boxes", small, columns, proper)):
+        photos[photo].append(found)
+    large = {photo: found for photo, found in photos.items() if len(found) >= 30}
+
+    dice, detections = random.Random(5), []
+    for photo, found in large.items():
+        lefts = sorted(left for _, _, left, *_ in found)
+        start, end = lefts[len(lefts) // 4], lefts[3 * len(lefts) // 4]
+        for number, label, left, right, top, bottom in found:
+            width, height = right - left, bottom - top
+            if left <= end:
+                detections.append(detection(-number, -photo, box(left, top, width, height), label))
+            if left >= start:
+                moved = left - start + dice.uniform(-0.05, 0.05) * width
+                closer = box(*(1.3 * value for value in (moved, top, width, height)))
+                detections.append(detection(number, photo, closer, label))
+    visits = {half: photo for photo in large for half in (photo, -photo)}
+    stitched = jobs.visit_photo_stitching(spark, photographed(visits, detections))
+
+    found = rows_of(stitched.where("NOT counted"), "inference_id", "duplicate_of")
+    right = sum(number == -original for number, original in found)
+    twice = len(detections) - len({abs(row["inference_id"]) for row in detections})
+    assert right >= 0.99 * len(found)
+    assert right >= 0.85 * twice
+
+
 @pytest.fixture
 def chain_of_stores(photographed):
     usual = [[1, 1, 2, 3], [4, 5, 5, 6]]
@@ -113,6 +166,23 @@ def test_each_departure_lowers_its_own_score(spark, chain_of_stores):
     assert scores[23] == (0, None, None, 1)
 
 
+def test_real_photos_with_shuffled_shelves_depart_further(spark, small, raw_folder):
+    tables = read_raw_tables(small)
+    photos = defaultdict(list)
+    for found in tables["rec_inferences"]:
+        photos[found["recognition_id"]].append(found)
+    dice = random.Random(6)
+    shuffled = dice.sample(sorted(photos.keys() - {None}), len(photos) // 10)
+    for photo in shuffled:
+        labels = [found["library_object_id"] for found in photos[photo]]
+        for found, label in zip(photos[photo], dice.sample(labels, len(labels))):
+            found["library_object_id"] = label
+
+    scored = jobs.inferred_planogram_compliance(spark, raw_folder(**tables))
+    varied = scored.where("objects >= 5 AND departure IS NOT NULL").toPandas()
+    assert area_under_roc(varied.recognition_id.isin(shuffled), varied.departure) >= 0.7
+
+
 def test_long_row_is_spelled_out_in_order(spark, raw_folder):
     labels = [n % 7 or None for n in range(2 * rows.FACINGS_PER_PIECE + 5)]
     detections = [detection(-n, 1, box(10 * n, 0), label) for n, label in enumerate(labels)]
