@@ -28,7 +28,11 @@ MART_NAMES = (
 
 
 class Marts:
-    """The marts over one set of raw tables. Each is planned on first use; none is written."""
+    """The marts over one set of raw tables. Each is planned on first use; none is written.
+
+    Those that may read intermediate results are planned anew on every use, so that one ``Marts``
+    can serve job after job while their scratch folders come and go.
+    """
 
     def __init__(self, raw: RawTables, settings: Settings | None = None):
         self.raw = raw
@@ -115,7 +119,7 @@ class Marts:
     def detections(self) -> DataFrame:
         return self.raw["rec_inferences"]
 
-    @cached_property
+    @property
     def recognitions(self) -> DataFrame:
         runs = self.raw["rec_recognitions"]
         return recognitions.clean_recognitions(self.detections, runs, self.settings)
@@ -127,7 +131,7 @@ class Marts:
             auto, typed, questions, self.tasks, self.visits, self.settings
         )
 
-    @cached_property
+    @property
     def responses(self) -> DataFrame:
         return self.responses_from(self.raw["app_auto_responses"], self.raw["app_responses"])
 
@@ -144,7 +148,7 @@ class Marts:
         """Sightings with their distribution centre, which is looked up per photo."""
         return facts.sightings(self.detections, sales_force.with_cedi(self.photos, self.stores))
 
-    @cached_property
+    @property
     def shelf_facts(self) -> DataFrame:
         return facts.fact_rows(self.recognitions, self.photos, self.stores, self.objects)
 

@@ -37,7 +37,7 @@ class Settings:
             that were received earlier but became visible later.
         ids_per_block: Consecutive ids that share a partition of an updatable table. About one
             day's worth of ids keeps each update within a few partitions.
-        table_partitions: Partitions of an updatable table.
+        table_partitions: The most partitions that an updatable table grows to.
         max_batch_bytes: Input that a stream takes on per micro-batch.
     """
 
@@ -58,7 +58,7 @@ class Settings:
 
     merge_overlap_min: int = 60
     ids_per_block: int = 4096
-    table_partitions: int = 16
+    table_partitions: int = 256
     max_batch_bytes: int = 64 * 2**30
 
     def __post_init__(self) -> None:

@@ -52,7 +52,8 @@ def approx_common_row_layouts(spark: SparkSession, source: Source) -> DataFrame:
     Only rows of two or more facings count; ``total_rows`` is their number. ``estimated_rows`` is in
     fact exact.
     """
-    return rows.common_layouts(shelf_row_layouts(spark, source))
+    marts = open_marts(spark, source)
+    return rows.common_layouts(marts.detections, marts.settings)
 
 
 def shelf_product_blocks(spark: SparkSession, source: Source) -> DataFrame:

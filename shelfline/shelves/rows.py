@@ -13,7 +13,7 @@ from shelfline.marts.recognitions import (
     place,
     shelf_row_label,
 )
-from shelfline.operators.joins import where_present
+from shelfline.operators.joins import keep_matching, stack, where_present
 from shelfline.operators.measures import previous, running_max
 from shelfline.operators.runs import runs
 from shelfline.operators.scans import GroupWork, Scan
@@ -43,19 +43,22 @@ def with_left_neighbour(facings: DataFrame, scan: Scan) -> DataFrame:
     return scan(facings, SHELF_ROW, LEFT_TO_RIGHT, {"left_object": previous(OBJECT)})
 
 
-def _layouts(facings: DataFrame, scan: Scan) -> DataFrame:
+def _pieces(facings: DataFrame) -> DataFrame:
     """A long row is first spelled out in pieces, so that only finished text is gathered."""
     entry = F.struct(
         "shelf_position", F.coalesce(F.col(OBJECT).cast("string"), F.lit("?")).alias("text")
     )
     piece = F.floor(F.col("shelf_position") / FACINGS_PER_PIECE).alias("piece")
-    pieces = facings.groupBy(*SHELF_ROW, piece).agg(
+    return facings.groupBy(*SHELF_ROW, piece).agg(
         F.count("*").alias("facings"),
         F.collect_set(OBJECT).alias("objects"),
         F.min("x_min").alias("x_from"),
         F.max("x_max").alias("x_to"),
         F.array_join(F.sort_array(F.collect_list(entry))["text"], ",").alias("text"),
     )
+
+
+def _layouts(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))
     objects = F.array_distinct(F.flatten(F.collect_list("objects")))
     rows = pieces.groupBy(*SHELF_ROW).agg(
@@ -69,19 +72,33 @@ def _layouts(facings: DataFrame, scan: Scan) -> DataFrame:
 
 
 def row_layouts(detections: DataFrame, settings: Settings) -> DataFrame:
-    return on_shelves(detections, settings, _layouts)
+    return on_shelves(detections, settings, lambda facings, scan: _layouts(_pieces(facings)))
+
+
+def _pieces_with_row_length(facings: DataFrame, scan: Scan) -> DataFrame:
+    return scan.totals(_pieces(facings), SHELF_ROW, length=F.sum("facings"))
 
 
-def common_layouts(layouts: DataFrame, one_in: int = 1000) -> DataFrame:
+def common_layouts(detections: DataFrame, settings: Settings, one_in: int = 1000) -> DataFrame:
     """The layouts found on at least one in ``one_in`` rows of two or more facings.
 
-    Counting is pre-aggregated and costs little next to the placement, so it is done exactly.
+    Counting is pre-aggregated and costs little next to the placement, so it is done exactly. A
+    layout can be common only if its length is, so an outsized row is never put together.
     """
-    rows = layouts.where(F.col("facings") >= 2)
-    counts = materialize(rows.groupBy("layout").agg(F.count("*").alias("estimated_rows")))
-    total = counts.select(F.sum("estimated_rows")).first()[0] or 0
-    common = counts.where(F.col("estimated_rows") * one_in >= total)
-    return common.withColumn("total_rows", F.lit(total).cast("long"))
+    length = F.col("length")
+    pieces = on_shelves(detections, settings, _pieces_with_row_length)
+    pieces = materialize(pieces.where(length >= 2))
+    rows = pieces.where(F.col("piece") == 0)
+    total = rows.count()
+
+    def common(candidates: DataFrame, column: str) -> DataFrame:
+        return candidates.groupBy(column).count().where(F.col("count") * one_in >= total)
+
+    short = rows.where(length < FACINGS_PER_PIECE).select(F.col("text").alias("layout"))
+    long = pieces.where(length >= FACINGS_PER_PIECE)
+    layouts = stack([short, _layouts(keep_matching(long, common(rows, "length"), "length"))])
+    counted = common(layouts, "layout").withColumnRenamed("count", "estimated_rows")
+    return counted.withColumn("total_rows", F.lit(total).cast("long"))
 
 
 def _blocks(facings: DataFrame, scan: Scan) -> DataFrame:

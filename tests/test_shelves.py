@@ -191,6 +191,19 @@ def test_long_row_is_spelled_out_in_order(spark, raw_folder):
     assert rows_of(layouts, "facings", "objects", "layout") == [(len(labels), 6, layout)]
 
 
+def test_layouts_of_several_pieces_can_be_common(spark, raw_folder, monkeypatch):
+    monkeypatch.setattr(rows, "FACINGS_PER_PIECE", 3)
+    shelves = ["12", "12", "123", "123", "12345", "12345", "12354", "1234567", "1", "1"]
+    found = [
+        detection(10 * photo + column, photo, box(10 * column, 0), int(label))
+        for photo, labels in enumerate(shelves)
+        for column, label in enumerate(labels)
+    ]
+    marts = open_marts(spark, raw_folder(rec_inferences=found))
+    common = rows.common_layouts(marts.detections, marts.settings, one_in=4)
+    assert rows_of(common) == [("1,2", 2, 8), ("1,2,3", 2, 8), ("1,2,3,4,5", 2, 8)]
+
+
 def test_gap_starts_at_the_furthest_edge_so_far(spark, raw_folder):
     boxes = [box(0, 0, 60), box(5, 0), box(40, 0), box(85, 0), box(104, 0), box(124, 0)]
     folder = raw_folder(rec_inferences=[detection(n, 1, text) for n, text in enumerate(boxes)])

@@ -72,6 +72,13 @@ def test_scope_removes_only_what_it_wrote(spark):
     assert outside.count() == 3
 
 
+def test_marts_outlive_the_scratch_folder_of_a_job(spark, tiny):
+    marts = open_marts(spark, tiny)
+    with scratch_scope(spark):
+        size = marts.shelf_facts.count()
+    assert marts.shelf_facts.count() == size
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
