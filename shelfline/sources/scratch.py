@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.sources.files import hadoop_path
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -31,6 +33,12 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/shelfline-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path, which the enclosing ``scratch_scope`` removes if there is one."""
+    scope = _scope_folder.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and read them back, through ``spark`` if that is given.
 
@@ -38,27 +46,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     result, on which it then decides whether to broadcast it.
     """
     spark = spark or rows.sparkSession
-    scope = _scope_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark)
+    path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _on_file_system(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def folder_exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _on_file_system(spark, location)
-    return file_system.exists(path)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put whatever the block materializes into a new folder, and remove that folder afterwards."""
     folder = new_folder(spark)
-    file_system, path = _on_file_system(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     token = _scope_folder.set(folder)
     try:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from shelfline.functions.clock import week_start
 from shelfline.operators.joins import drop_matching, keep_matching
 from shelfline.settings import Settings
-from shelfline.sources.scratch import folder_exists
+from shelfline.sources.files import exists
 from shelfline.sources.warehouse import Warehouse, sql_string
 
 
@@ -114,7 +114,7 @@ class UpdatableTable:
             f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({column.name})"
             f" LOCATION {sql_string(location)}"
         )
-        if folder_exists(self._spark, location):
+        if exists(self._spark, location):
             self._spark.catalog.recoverPartitions(self.name)
 
     def _partitions_of(self, rows: DataFrame) -> set:
