@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are designed for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,19 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; master, memory and parallelism come from ``spark-submit`` or overrides."""
     options = {**SPARK_DEFAULTS, **(overrides or {})}
     return SparkSession.builder.appName("shelfline").config(map=options).getOrCreate()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
