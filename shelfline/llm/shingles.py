@@ -16,6 +16,8 @@ from shelfline.llm.texts import Words, distinct, opens_run
 
 # Shingles that one step holds in memory, on either side of the shuffle that counts them.
 _SHINGLES_AT_ONCE = 1_500_000
+_MAX_SETS_PER_LOT = 2**15
+_NO_HOLDER = -1
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -68,66 +70,74 @@ def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict[int, np
         for shingles in shingle_sets(chunk["text"], size):
             lot[int(_digest(shingles)[0])] = shingles
             held += len(shingles)
-        if held >= _SHINGLES_AT_ONCE:
-            yield lot
-            lot, held = {}, 0
+            if held >= _SHINGLES_AT_ONCE or len(lot) == _MAX_SETS_PER_LOT:
+                yield lot
+                lot, held = {}, 0
     if held:
         yield lot
 
 
 def _deal_out(lot: dict[int, np.ndarray], shards: int) -> pa.RecordBatch:
-    """One row per shard: the 32-bit marks of the shingles that one set holds, and of the rest.
+    """One row per shard, with a 32-bit mark for each of its shingles and that one's holder.
 
-    A shingle that several sets of the lot hold is sent once, however hot it is.
+    A holder is a place in the lot's ``roster``, which travels on one of the rows. A shingle that
+    several sets of the lot hold is sent once, however hot it is, and without a holder.
     """
-    shingles = np.concatenate(list(lot.values()))
-    holders = np.repeat(np.array(list(lot), np.int64), [len(own) for own in lot.values()])
+    roster, shingles = np.array(list(lot), np.int64), np.concatenate(list(lot.values()))
+    holders = np.repeat(np.arange(len(lot), dtype=np.int16), [len(own) for own in lot.values()])
     order = shingles.argsort()
     first = opens_run(shingles[order])
-    only = first & np.roll(first, -1)
-
-    def by_shard(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shard = ((shingles[chosen] >> 32) % shards).astype(np.min_scalar_type(shards))
-        offsets = np.concatenate([[0], np.bincount(shard, minlength=shards).cumsum()])
-        return offsets.astype(np.int32), chosen[shard.argsort(kind="stable")]
-
-    single_at, single = by_shard(np.sort(order[only]))
-    common_at, common = by_shard(order[first & ~only])
-    rows = pa.record_batch(
+    holders[order[~np.roll(first, -1)]] = _NO_HOLDER
+    sent = np.sort(order[first])
+    shard = ((shingles[sent] >> 32) % shards).astype(np.min_scalar_type(shards))
+    by_shard = shard.argsort(kind="stable")
+    sent, shard = sent[by_shard], shard[by_shard]
+    starts = np.flatnonzero(opens_run(shard))
+    offsets = np.append(starts, len(sent)).astype(np.int32)
+    name, rosters = _digest(roster)[0], [None] * len(starts)
+    rosters[name % len(starts)] = roster
+    return pa.record_batch(
         {
-            "shard": np.arange(shards, dtype=np.int32),
-            "marks": pa.ListArray.from_arrays(single_at, shingles[single].astype(np.int32)),
-            "holders": pa.ListArray.from_arrays(single_at, holders[single]),
-            "common": pa.ListArray.from_arrays(common_at, shingles[common].astype(np.int32)),
+            "shard": shard[starts].astype(np.int64),
+            "lot": np.full(len(starts), name),
+            "roster": pa.array(rosters, pa.list_(pa.int64())),
+            "holders": pa.ListArray.from_arrays(offsets, holders[sent]),
+            "marks": pa.ListArray.from_arrays(offsets, shingles[sent].astype(np.int32)),
         }
     )
-    return rows.filter(np.diff(single_at) + np.diff(common_at) > 0)
 
 
-def _count_private(shard: pa.Table) -> pa.Table:
-    marks, holders, common = (
-        pc.list_flatten(shard[name]).to_numpy() for name in ("marks", "holders", "common")
-    )
+def _keep_private(shard: pa.Table) -> pa.Table:
+    """Answer each lot with the holders of the marks that no other lot has sent."""
+    marks, holders = (pc.list_flatten(shard[name]).to_numpy() for name in ("marks", "holders"))
     order = marks.argsort()
-    marks, holders = marks[order], holders[order]
-    starts = np.flatnonzero(opens_run(marks))
-    one_holder = np.minimum.reduceat(holders, starts) == np.maximum.reduceat(holders, starts)
-    also_common = pc.is_in(marks[starts], pa.array(common)).to_numpy(zero_copy_only=False)
-    keys, counts = np.unique(holders[starts[one_holder & ~also_common]], return_counts=True)
-    return pa.table({"set_key": keys, "private": counts})
+    first = opens_run(marks[order])
+    private = np.sort(order[first & np.roll(first, -1)])
+    private = private[holders[private] != _NO_HOLDER]
+    ends = pc.list_value_length(shard["marks"]).to_numpy().cumsum()
+    offsets = np.append(0, private.searchsorted(ends)).astype(np.int32)
+    answers = pa.ListArray.from_arrays(offsets, holders[private])
+    return shard.select(["lot", "roster"]).append_column("holders", answers)
+
+
+def _count_answers(lot: pa.Table) -> pa.Table:
+    roster = pc.list_flatten(lot["roster"].drop_null()[:1]).to_numpy()
+    counts = np.bincount(pc.list_flatten(lot["holders"]).to_numpy(), minlength=len(roster))
+    return pa.table({"set_key": roster, "private": counts[: len(roster)]})
 
 
 def private_shingle_counts(texts: DataFrame, size: int, total_shingles: int) -> DataFrame:
     """For each ``set_key``, a number of its shingles that surely no different set holds.
 
-    This is the only step that shuffles every shingle, so it sends them packed and shortened.
-    Shortened shingles can collide, which only ever lowers a count.
+    This is the only step that shuffles every shingle, so it sends them packed and shortened to six
+    bytes. Marks that collide, or copies of a set in other lots, only ever lower a count.
     """
     shards = max(math.ceil(total_shingles / _SHINGLES_AT_ONCE), 1)
+    answer = "lot long, roster array<long>, holders array<short>"
     dealt = texts.select("text").mapInArrow(
         lambda batches: (_deal_out(lot, shards) for lot in _lots(batches, size)),
-        "shard int, marks array<int>, holders array<long>, common array<int>",
+        f"shard long, {answer}, marks array<int>",
     )
-    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
-    counts = by_shard.applyInArrow(_count_private, "set_key long, private long")
-    return counts.groupBy("set_key").agg(F.sum("private").alias("private"))
+    answers = dealt.groupBy("shard").applyInArrow(_keep_private, answer)
+    counts = answers.groupBy("lot").applyInArrow(_count_answers, "set_key long, private long")
+    return counts.groupBy("set_key").agg(F.max("private").alias("private"))
