@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.prefix_tree import similar_sets
 from shelfline.llm.shingles import describe_sets, private_shingle_counts, shingles_of
-from shelfline.llm.tasks import settle, text_rows
+from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.operators.components import connected_components
 from shelfline.operators.joins import lookup
 
@@ -88,7 +88,8 @@ def _with_possible_partners(docs: DataFrame, sets: DataFrame, rule: JaccardRule)
 
 def _ordered_sets(docs: DataFrame, hopeful: DataFrame, rule: JaccardRule) -> DataFrame:
     """Each set's shared shingles as ascending ``tokens``, whose top bits grow with frequency."""
-    texts = lookup(_texts(docs), hopeful.select("node", *_ROW), _ROW, "inner", nulls_match=True)
+    wanted = broadcast_if_few(hopeful.select("node", *_ROW))
+    texts = lookup(_texts(docs), wanted, _ROW, "inner", nulls_match=True)
     texts = settle(texts.select("node", "text").dropDuplicates(["node"]))
     hashes = shingles_of("text", rule.shingle_words)
     shingles = texts.select("node", F.explode(hashes).alias("hash"))

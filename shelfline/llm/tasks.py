@@ -11,9 +11,11 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.session import spark_settings
 from shelfline.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_KEYS = 1_000_000
 
 # NumPy needs some dozens of bytes per byte of text; a chunk of this size stays in the CPU's cache.
 _CHUNK_BYTES = 2**20
@@ -72,10 +74,10 @@ def settle(rows: DataFrame) -> DataFrame:
 
     The written table outlives any executor, so Spark may free the shuffles behind it at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with spark_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Let saved keys go to the texts that they are joined with, unless there are too many."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -1,7 +1,7 @@
 import pytest
 
 from shelfline.llm.hash_arrays import MAX_BROADCAST_ENTRIES_SETTING
-from tests.support import spark_settings
+from shelfline.session import spark_settings
 
 
 @pytest.fixture(scope="session")
