@@ -1,4 +1,4 @@
-"""The command line: explain the jobs, refresh the marts, or run any one job."""
+"""The command line: explain the jobs, refresh or update the marts, or run any one job."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfline.marts.graph import Marts, StoredMarts
+from shelfline.plans.merges import IncrementalRefresh
 from shelfline.plans.refresh import refresh
 from shelfline.registry import JOBS
 from shelfline.session import start_session
@@ -36,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     full = commands.add_parser("refresh", parents=[common], help="overwrite all nine marts")
     full.add_argument("--check-schemas", action="store_true", help="first check the raw columns")
     full.add_argument("--run-id", help="a restart with the same id skips the finished marts")
+    commands.add_parser("update", parents=[common], help="merge new raw files into all nine marts")
     one = commands.add_parser("run", parents=[common], help="run one job")
     one.add_argument("job", choices=JOBS, metavar="job")
     one.add_argument("--stored", action="store_true", help="start from the last refresh's marts")
@@ -83,6 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options.check_schemas:
             raw.check_schemas()
         refresh(spark, settings, raw, run_id=options.run_id, on_written=print)
+    elif options.command == "update":
+        with scratch_scope(spark):
+            IncrementalRefresh(Marts(raw, settings)).catch_up().show()
     else:
         marts = (StoredMarts if options.stored else Marts)(raw, settings)
         _run_job(marts, options.job, options.save_as)

@@ -8,7 +8,9 @@ from shelfline.functions.clock import week_start
 from shelfline.marts.catalog import object_list, product_list
 from shelfline.operators.joins import drop_matching, lookup, where_present
 from shelfline.sources.scratch import materialize
-from shelfline.sources.warehouse import Warehouse
+from shelfline.sources.warehouse import TABLE_NAME, Warehouse
+
+ACCEPTED, QUARANTINED = "detections_accepted", "detections_quarantined"
 
 # How far a stated width or height may differ from the one that the corners give.
 SIZE_TOLERANCE = 1
@@ -47,15 +49,16 @@ def with_fault(detections: DataFrame, recognitions: DataFrame) -> DataFrame:
 def quarantine(warehouse: Warehouse, detections: DataFrame, recognitions: DataFrame) -> DataFrame:
     """Divide the detections between two tables, and return the quarantined ones.
 
-    Both tables are cut from one saved verdict, so no box is parsed twice and no row can get lost.
+    One write fills both, so each box is parsed once, each row is stored once, and none gets lost.
     """
-    judged = materialize(with_fault(detections, recognitions))
-    accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    warehouse.overwrite("detections_accepted", accepted)
-    faulty = where_present(judged, "reason").select(
-        "inference_id", "recognition_id", "score", "bounding_box", "reason"
-    )
-    return warehouse.publish("detections_quarantined", faulty)
+    columns = {
+        ACCEPTED: detections.columns,
+        QUARANTINED: ["inference_id", "recognition_id", "score", "bounding_box", "reason"],
+    }
+    table = F.when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
+    judged = with_fault(detections, recognitions).withColumn(TABLE_NAME, table)
+    warehouse.overwrite_together(list(columns), judged, columns)
+    return warehouse.read(QUARANTINED)
 
 
 def unmapped_objects(detections: DataFrame, catalog: DataFrame, products: DataFrame) -> DataFrame:

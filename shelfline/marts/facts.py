@@ -10,6 +10,8 @@ from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
 from shelfline.operators.picks import lowest_id_per_key
 
+UPLOAD_COLUMNS = ("visit_id", "event_id", "img_id", "scene_category", "subscene_type")
+
 
 def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame) -> DataFrame:
     """One row per visit and photo.
@@ -17,7 +19,7 @@ def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame)
     So that no facing counts twice, only an event's first recognition is a photo of the visit,
     and the lowest image id stands for all of the visit's images of that event.
     """
-    uploads = images.select("visit_id", "event_id", "img_id", "scene_category")
+    uploads = images.select(*UPLOAD_COLUMNS)
     first_runs = recognitions.groupBy("event_id").agg(
         F.min("recognition_id").alias("recognition_id")
     )
@@ -28,6 +30,7 @@ def visit_photos(images: DataFrame, visits: DataFrame, recognitions: DataFrame)
         "recognition_id",
         "img_id",
         "scene_category",
+        "subscene_type",
         "store_id",
         "user_id",
         "created_at_ts",
@@ -55,7 +58,7 @@ def fact_rows(
     placed: DataFrame, photos: DataFrame, stores: DataFrame, objects: DataFrame
 ) -> DataFrame:
     """Every placed detection with its image, visit, store and object name."""
-    facts = join_in_place(placed, with_cedi(photos, stores), PHOTO)
+    facts = join_in_place(placed, with_cedi(photos.drop("subscene_type"), stores), PHOTO)
     return lookup(facts, objects, OBJECT).select(
         "visit_id",
         "inference_id",

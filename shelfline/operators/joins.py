@@ -11,6 +11,7 @@ its size.
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 Keys = str | Sequence[str]
 RowFilter = Callable[[DataFrame], DataFrame]
 
+_ID_BLOCK_BITS = 10
+_MAX_ID_BLOCKS = 100_000
+_MAX_ID_RANGES = 32
+
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows without a null in the columns; unlike ``dropna`` this filter reaches the file scan."""
@@ -60,10 +65,26 @@ def drop_matching(
     return _join(rows, other.select(on), on, "left_anti", nulls_match)
 
 
+def _id_blocks(ids: DataFrame, column: str) -> list[tuple[int | None, int | None]]:
+    """The lowest and highest id of each block, with blocks widened until they are few enough."""
+    for bits in range(_ID_BLOCK_BITS, 64, _ID_BLOCK_BITS):
+        blocks = ids.groupBy(F.shiftright(column, bits)).agg(F.min(column), F.max(column))
+        found = blocks.take(_MAX_ID_BLOCKS + 1)
+        if len(found) <= _MAX_ID_BLOCKS:
+            break
+    return [(low, high) for _, low, high in found]
+
+
 def id_filter(ids: DataFrame, column: str) -> RowFilter:
-    """A filter that cuts any large table down to the ids in a column of the saved table ``ids``.
+    """A filter that cuts any large table down to the ids, null included, of the saved ``ids``.
 
-    Ids grow with time, so their range, which reaches the file scan, skips most older files.
+    Ids grow with time, so a few ranges around them, which reach the file scan, skip most files.
+    The ranges part at the widest gaps, so a stray old id does not bring in everything since.
     """
-    in_range = F.col(column).between(*ids.select(F.min(column), F.max(column)).first())
-    return lambda rows: keep_matching(rows.where(in_range), ids, column)
+    blocks = _id_blocks(ids, column)
+    known = sorted(block for block in blocks if block[0] is not None)
+    by_gap = sorted(range(1, len(known)), key=lambda at: known[at - 1][1] - known[at][0])
+    cuts = sorted({0, *by_gap[: _MAX_ID_RANGES - 1], len(known)})
+    ranges = [F.col(column).between(known[a][0], known[b - 1][1]) for a, b in pairwise(cuts)]
+    wanted = reduce(operator.or_, ranges, F.isnull(column) & F.lit(len(known) < len(blocks)))
+    return lambda rows: keep_matching(rows.where(wanted), ids, column, nulls_match=True)

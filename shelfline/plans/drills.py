@@ -1,16 +1,22 @@
-"""Rehearsals of two events that a refresh has to survive: a stop, and a change of columns."""
+"""Rehearsals of what a refresh has to survive: a stop, a failed write, and a change of columns."""
 
 import uuid
 from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.audits.raw_tables import profile_columns
 from shelfline.marts.graph import Marts
+from shelfline.marts.recognitions import PHOTO, clean_recognitions
+from shelfline.operators.joins import keep_matching, stack
 from shelfline.plans.refresh import describe_stored_marts, refresh
 from shelfline.sources.scratch import materialize
 
+_PLANNED_FAULT = "planned fault in the middle of a write"
+
 
 class PlannedStop(Exception):
     """Interrupts a refresh between two writes."""
@@ -51,3 +57,42 @@ def rehearse_schema_change(marts: Marts) -> DataFrame:
         "row_count",
         (F.col("row_count") - F.col("null_count")).alias("filled_count"),
     )
+
+
+def _failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, except that one task raises an error once it has written all of its own."""
+    first = rows.columns[0]
+    fault = rows.sparkSession.range(1).select(F.lit(True).alias("is_fault"))
+    in_order = stack([rows, fault]).hint("rebalance").sortWithinPartitions("is_fault")
+    failing = F.when(F.col("is_fault"), F.raise_error(_PLANNED_FAULT)).otherwise(F.col(first))
+    return in_order.withColumn(first, failing).drop("is_fault")
+
+
+def rehearse_failed_write(marts: Marts) -> DataFrame:
+    """Overwrite the recognition mart as of the cutoff, first with a fault and then without."""
+    warehouse, table = marts.warehouse, "recognitions"
+
+    def state(stage: str) -> DataFrame:
+        summary = warehouse.read(table).select(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(*PHOTO).alias("photos"),
+            F.count_distinct(*PHOTO, "shelf_row").alias("shelf_rows"),
+            F.max("inference_id").alias("last_inference_id"),
+        )
+        return materialize(summary)
+
+    runs = marts.raw.as_of(marts.settings.cutoff)["rec_recognitions"]
+    detections = keep_matching(marts.detections, runs, PHOTO)
+    warehouse.overwrite(table, clean_recognitions(detections, runs, marts.settings))
+    before = state("before")
+    try:
+        warehouse.overwrite(table, _failing_midway(marts.recognitions))
+    except (PySparkException, Py4JJavaError) as error:
+        if _PLANNED_FAULT not in str(error):
+            raise
+    else:
+        raise RuntimeError("the overwrite hid its failure from the caller")
+    after_failure = state("after_failure")
+    warehouse.overwrite(table, marts.recognitions)
+    return stack([before, after_failure, state("after_retry")])

@@ -1,7 +1,7 @@
 """Jobs that keep the stored marts current.
 
-Each incremental job notes in its table how far it has merged, and goes on from there the next
-time. On its first run it loads the table as of ``Settings.cutoff`` and merges in the rest.
+Each incremental job notes beside its table which raw files it has merged, and takes on the others
+the next time. Its first run loads the table as of ``Settings.cutoff`` and merges in the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +40,15 @@ def mart_schema_replacement(spark: SparkSession, source: Source) -> DataFrame:
     return drills.rehearse_schema_change(open_marts(spark, source).in_sandbox())
 
 
+def mart_atomic_overwrite(spark: SparkSession, source: Source) -> DataFrame:
+    """Drill: let an overwrite fail in mid-write, retry it, and measure the table at each stage.
+
+    It runs in a namespace of its own, on the recognition mart. The rows ``before`` and
+    ``after_failure`` must agree, and ``after_retry`` describes the whole new mart.
+    """
+    return drills.rehearse_failed_write(open_marts(spark, source).in_sandbox())
+
+
 def responses_incremental_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Apply newly arrived visits and answers to the stored final answers, and log each change.
 

@@ -1,118 +1,77 @@
-"""Merging newly arrived raw rows into stored marts.
+"""What a delivery of raw rows touches in each mart, and keeping all nine marts current that way."""
 
-Raw rows are only ever added. A merge finds the keys that the new rows can affect, rebuilds the
-mart for those keys alone, and stores what differs. It can be repeated with the same outcome, so
-the table notes how far it has got only afterwards, and a merge that died is simply run again.
-
-A change to users, questions or tasks can affect any row and calls for a new ``load``.
-"""
-
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.marts.graph import Marts
-from shelfline.marts.images import IMAGES_SCHEMA, active_images, unique_images, with_outcome
+from shelfline.functions.counts import sum_or_zero
+from shelfline.marts.graph import MART_NAMES, Marts
+from shelfline.marts.images import IMAGES_SCHEMA, unique_images, with_outcome
+from shelfline.marts.recognitions import RECOGNITIONS_SCHEMA
 from shelfline.marts.responses import ASKED, RESPONSES_SCHEMA
 from shelfline.marts.sales_force import VISITS_SCHEMA, clean_visits
-from shelfline.operators.joins import keep_matching, lookup, stack, where_present
+from shelfline.operators.joins import (
+    drop_matching,
+    id_filter,
+    keep_matching,
+    lookup,
+    stack,
+    where_present,
+)
+from shelfline.operators.picks import lowest_id_per_key
+from shelfline.plans.incremental import IncrementalMart
+from shelfline.sources.deliveries import Delivery
+from shelfline.sources.schemas import RAW_SCHEMAS
 from shelfline.sources.scratch import materialize
 from shelfline.sources.updatable import Partitioning, UpdatableTable, by_id_block
 
-PROGRESS_PROPERTY = "shelfline.merge_from"
-
-
-def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key, ``change``, and the ``old`` and ``new`` row wherever two keyed tables differ."""
-    sides = [
-        rows.select(*key, F.struct(*old.columns).alias(name))
-        for name, rows in (("old", old), ("new", new))
-    ]
-    paired = stack(sides).groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    change = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("new").isNull(), "delete")
-        .otherwise("update")
+# The marts that are built from lists alone, with the id that files their rows and those lists.
+_LIST_MARTS = {
+    "users": ("user_id", ("app_users",)),
+    "stores": ("store_id", ("app_stores",)),
+    "routes": ("route_id", ("app_routes", "app_users")),
+    "questions": ("question_id", ("app_questions", "catalog_entries")),
+    "products": ("prod_id", ("app_product_questions", "app_questions", "catalog_entries")),
+}
+_GAIN = "copies_after - copies_before"
+
+
+def changes_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The log of a keyed table as ``change`` and the ``old`` and ``new`` row, per run and key."""
+    old, new = (
+        F.max(F.when(F.col(copies) > 0, F.struct("*"))).alias(side)
+        for side, copies in (("old", "copies_before"), ("new", "copies_after"))
     )
-    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("change", change)
-
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return log.groupBy("run", *key).agg(old, new).withColumn("change", change)
 
-class IncrementalMart(ABC):
-    """A stored copy of the mart ``mart`` that follows the raw tables named in ``follows``."""
 
-    mart: str
-    follows: tuple[str, ...]
-
-    def __init__(self, marts: Marts, table: UpdatableTable):
-        self.marts = marts
-        self.table = table
-
-    @abstractmethod
-    def merge(self, since: datetime) -> DataFrame:
-        """Merge in the rows received from ``since`` on, and report what changed."""
-
-    def load(self, until: datetime) -> None:
-        """Make the table the mart of the rows received before ``until``."""
-        self.table.overwrite(self.marts.as_of(until)[self.mart])
-        self._note_progress(until)
-
-    def catch_up(self) -> DataFrame:
-        """Merge in what has arrived since the last run; the first run starts at the cutoff."""
-        if self.progress() is None:
-            self.load(self.marts.settings.cutoff)
-        since = self.progress()
-        resume_at = self._safely_received_until(since)
-        changes = self.merge(since)
-        self._note_progress(resume_at)
-        return changes
-
-    def progress(self) -> datetime | None:
-        """The time of receipt at which the next merge starts; None before the first load."""
-        noted = self.table.warehouse.get_property(self.table.short_name, PROGRESS_PROPERTY)
-        return noted and datetime.fromisoformat(noted)
-
-    def _note_progress(self, time: datetime) -> None:
-        self.table.warehouse.set_property(
-            self.table.short_name, PROGRESS_PROPERTY, time.isoformat()
-        )
-
-    def _safely_received_until(self, since: datetime) -> datetime:
-        """The raw tables are delivered separately, so the one that lags most sets the pace."""
-        newest = stack(
-            self.marts.raw.received_since(name, since).select(F.max("received_at").alias("time"))
-            for name in self.follows
-        )
-        slowest = min(row.time or since for row in newest.collect())
-        return max(since, slowest - timedelta(minutes=self.marts.settings.merge_overlap_min))
-
-    def _apply(self, changes: DataFrame, row_id: Sequence[str]) -> None:
-        """Swap the ``old`` rows of some differences for the ``new`` ones."""
-        old, new = (where_present(changes, side).select(f"{side}.*") for side in ("old", "new"))
-        self.table.replace(stack([old, new]).select(*row_id), new)
+def _arrived_ids(delivery: Delivery, tables: Sequence[str], column: str) -> DataFrame:
+    return materialize(stack(delivery[table].select(column) for table in tables).distinct())
 
 
 class IncrementalResponses(IncrementalMart):
     """Final answers. Every visit that arrives or gains an answer is worked out afresh."""
 
-    mart = "responses"
-    follows = ("app_visits", "app_auto_responses", "app_responses")
+    def __init__(self, marts: Marts):
+        super().__init__(
+            marts,
+            "responses",
+            "responses_merged",
+            by_id_block("visit_id", marts.settings),
+            follows=("app_visits", "app_auto_responses", "app_responses"),
+            rests_on=("app_users", "app_questions", "catalog_entries"),
+            schema=RESPONSES_SCHEMA,
+        )
 
-    def __init__(self, marts: Marts, name: str = "responses_merged"):
-        by_visit = by_id_block("visit_id", marts.settings)
-        super().__init__(marts, UpdatableTable(marts.warehouse, name, RESPONSES_SCHEMA, by_visit))
+    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        visits = where_present(_arrived_ids(delivery, self._follows, "visit_id"), "visit_id")
+        return self.table.matching(visits), marts.of_visits(visits).responses
 
-    def merge(self, since: datetime) -> DataFrame:
-        raw = self.marts.raw
-        arrivals = (raw.received_since(name, since).select("visit_id") for name in self.follows)
-        visits = materialize(stack(arrivals).distinct())
-        rebuilt = self.marts.of_visits(visits).responses
+    def catch_up(self) -> DataFrame:
         key = [*ASKED, "resp_id"]
-        changes = materialize(differences(self.table.matching(visits), rebuilt, key))
-        self._apply(changes, key)
-        return changes.select(
+        return changes_by_key(self.merge_after_first_load(), key).select(
             *key,
             "change",
             F.col("old.ultima_respuesta").alias("old_answer"),
@@ -122,38 +81,78 @@ class IncrementalResponses(IncrementalMart):
         )
 
 
+class IncrementalRecognitions(IncrementalMart):
+    """Placed detections. Every photo that arrives or gains a detection is placed afresh."""
+
+    def __init__(self, marts: Marts):
+        super().__init__(
+            marts,
+            "recognitions",
+            "recognitions_merged",
+            by_id_block("recognition_id", marts.settings),
+            follows=("rec_recognitions", "rec_inferences"),
+            schema=RECOGNITIONS_SCHEMA,
+        )
+
+    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        photos = _arrived_ids(delivery, self._follows, "recognition_id")
+        return self.table.matching(photos), marts.of_photos(photos).recognitions
+
+
 class IncrementalImages(IncrementalMart):
-    """One image per URL. A new image, visit or recognition reopens the choice for its URLs.
+    """One image per URL: the lower of the stored one and those that a delivery admits.
 
-    Rows are looked up by URL but filed by id. New URLs would fall into every partition, whereas
-    new ids fall into the last few, and only those are rewritten.
+    Raw images are read only when they arrive; those whose visit is still unknown wait in a table of
+    their own. A repeated URL can be of any age, so the stored URLs and events are searched in full,
+    but other columns are read, and files rewritten, only in the partitions concerned.
     """
 
-    mart = "images"
-    follows = ("app_visits", "app_images", "rec_recognitions")
-
-    def __init__(self, marts: Marts, name: str = "images_merged"):
-        by_image = by_id_block("img_id", marts.settings)
-        super().__init__(marts, UpdatableTable(marts.warehouse, name, IMAGES_SCHEMA, by_image))
-
-    def merge(self, since: datetime) -> DataFrame:
-        raw = self.marts.raw
-        images = active_images(raw["app_images"])
-        late_events = raw.received_since("rec_recognitions", since).select("event_id").distinct()
-        concerned = [
-            active_images(raw.received_since("app_images", since)),
-            keep_matching(images, raw.received_since("app_visits", since), "visit_id"),
-            keep_matching(images, late_events, "event_id"),
-        ]
-        urls = materialize(stack(concerned).select("original_url").distinct())
-        rivals, stored = (
-            keep_matching(rows, urls, "original_url", nulls_match=True)
-            for rows in (raw["app_images"], self.table.read())
+    def __init__(self, marts: Marts):
+        super().__init__(
+            marts,
+            "images",
+            "images_merged",
+            by_id_block("img_id", marts.settings),
+            follows=("app_visits", "app_images", "rec_recognitions"),
+            rests_on=("app_users",),
+            schema=IMAGES_SCHEMA,
         )
-        rebuilt = with_outcome(unique_images(rivals, self.marts.visits), raw["rec_recognitions"])
-        changes = materialize(differences(stored, rebuilt, ["original_url"]))
-        self._apply(changes, ["img_id"])
-        return changes.select(
+        by_visit = by_id_block("visit_id", marts.settings)
+        undated = RAW_SCHEMAS["app_images"].removesuffix(", received_at timestamp_ntz")
+        self._waiting = UpdatableTable(marts.warehouse, "images_waiting", undated, by_visit)
+
+    def _leave_waiting(self, images: DataFrame, marts: Marts) -> None:
+        with_visit = where_present(images.where("is_active"), "visit_id")
+        early = materialize(drop_matching(with_visit, marts.raw["app_visits"], "visit_id"))
+        self._waiting.add_missing(early, ["img_id"])
+
+    def _whole(self, marts: Marts) -> DataFrame:
+        self._waiting.overwrite(self._waiting.read().limit(0))
+        self._leave_waiting(marts.raw["app_images"], marts)
+        return marts.images
+
+    def _admitted(self, marts: Marts, delivery: Delivery) -> DataFrame:
+        visits = _arrived_ids(delivery, ("app_visits", "app_images"), "visit_id")
+        near = marts.of_visits(visits)
+        self._leave_waiting(delivery["app_images"], near)
+        images = stack([delivery["app_images"], self._waiting.matching(visits)])
+        return materialize(unique_images(images, near.visits))
+
+    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        admitted, stored = self._admitted(marts, delivery), self.table.read()
+        reopened = [
+            keep_matching(stored, admitted, "original_url", nulls_match=True),
+            keep_matching(stored, delivery["rec_recognitions"], "event_id"),
+        ]
+        old = self.table.matching(materialize(stack(reopened).select("img_id")))
+        rivals = stack([admitted, old.select(*admitted.columns)])
+        survivors = materialize(lowest_id_per_key(rivals, ["original_url"], "img_id"))
+        runs = marts.raw["rec_recognitions"]
+        of_events = id_filter(where_present(survivors, "event_id"), "event_id")
+        return old, with_outcome(survivors, of_events(runs))
+
+    def catch_up(self) -> DataFrame:
+        return changes_by_key(self.merge_after_first_load(), ["original_url"]).select(
             "new.img_id",
             "original_url",
             "change",
@@ -166,23 +165,62 @@ class IncrementalImages(IncrementalMart):
 class IncrementalVisits(IncrementalMart):
     """Clean visits in one folder per local day. Only the days that gain a visit are written to."""
 
-    mart = "visits"
-    follows = ("app_visits",)
-
-    def __init__(self, marts: Marts, name: str = "visits_by_day"):
-        by_day = Partitioning("visit_date", "date", F.to_date("created_at_ts"))
-        super().__init__(marts, UpdatableTable(marts.warehouse, name, VISITS_SCHEMA, by_day))
-
-    def merge(self, since: datetime) -> DataFrame:
-        marts = self.marts
-        before = materialize(self.table.partition_sizes("rows_before"))
-        arrivals = marts.raw.received_since("app_visits", since)
-        self.table.add_missing(clean_visits(arrivals, marts.agents, marts.settings), ["visit_id"])
-        after = materialize(self.table.partition_sizes("rows_after"))
-        status = (
-            F.when(F.col("rows_before") == 0, "new")
-            .when(F.col("rows_after") > F.col("rows_before"), "backfilled")
-            .otherwise("untouched")
+    def __init__(self, marts: Marts):
+        super().__init__(
+            marts,
+            "visits",
+            "visits_by_day",
+            Partitioning("visit_date", "date", F.to_date("created_at_ts")),
+            follows=("app_visits",),
+            rests_on=("app_users",),
+            schema=VISITS_SCHEMA,
         )
-        growth = lookup(after, before, "visit_date", nulls_match=True).fillna(0)
-        return growth.select("visit_date", "rows_before", "rows_after", status.alias("status"))
+
+    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        visits = clean_visits(delivery["app_visits"], marts.agents, marts.settings)
+        visits = materialize(visits.distinct())
+        return keep_matching(self.table.near(visits), visits, "visit_id"), visits
+
+    def catch_up(self) -> DataFrame:
+        days = self.merge_after_first_load().groupBy(F.to_date("created_at_ts").alias("visit_date"))
+        gains = days.agg(F.sum(F.expr(_GAIN)).alias("gained"))
+        sizes = materialize(self.table.partition_sizes("rows_after"))
+        before = F.col("rows_after") - F.zeroifnull("gained")
+        status = F.when(before == 0, "new").when(F.col("gained") > 0, "backfilled")
+        return lookup(sizes, gains, "visit_date", nulls_match=True).select(
+            "visit_date",
+            before.alias("rows_before"),
+            "rows_after",
+            status.otherwise("untouched").alias("status"),
+        )
+
+
+class IncrementalRefresh:
+    """Keeps all nine marts equal to a full rebuild, under the names that a refresh gives them.
+
+    Set it up once and call ``catch_up`` whenever raw files may have arrived. ``tables`` has each
+    mart's ``IncrementalMart``, whose ``log`` holds every row that it ever gained or lost.
+    """
+
+    def __init__(self, marts: Marts):
+        kinds = IncrementalVisits, IncrementalImages, IncrementalRecognitions, IncrementalResponses
+        tables = [kind(marts) for kind in kinds]
+        for name, (row_id, lists) in _LIST_MARTS.items():
+            blocks = by_id_block(row_id, marts.settings)
+            tables.append(IncrementalMart(marts, name, f"{name}_merged", blocks, rests_on=lists))
+        tables.sort(key=lambda merged: MART_NAMES.index(merged.mart))
+        self.tables = {merged.mart: merged for merged in tables}
+
+    def catch_up(self) -> DataFrame:
+        """Merge in whatever is new, and return each mart's size and the rows it gained and lost."""
+        reports = []
+        for name, merged in self.tables.items():
+            log, stored = merged.merge(), merged.table.read()
+            merged.table.warehouse.show_as(name, merged.table.short_name, stored.columns)
+            report = log.select(
+                sum_or_zero(F.greatest(F.expr(_GAIN), F.lit(0))).alias("rows_added"),
+                sum_or_zero(F.greatest(-F.expr(_GAIN), F.lit(0))).alias("rows_removed"),
+            )
+            size = stored.select(F.count("*")).scalar().alias("row_count")
+            reports.append(report.select(F.lit(name).alias("table_name"), size, "*"))
+        return materialize(stack(reports))

@@ -12,8 +12,6 @@ from shelfline.sources.raw import CatalogTables, RawTables
 from shelfline.sources.scratch import scratch_scope
 from shelfline.sources.warehouse import Warehouse
 
-RUN_ID_PROPERTY = "shelfline.run_id"
-
 
 def refresh(
     spark: SparkSession,
@@ -35,15 +33,13 @@ def refresh(
         on_written: Hears each table's full name as soon as that table is complete.
     """
     settings = settings or Settings()
-    marts = Marts(raw or CatalogTables(spark, settings), settings)
+    marts = Marts(raw or CatalogTables(spark, settings), settings).snapshot()
     warehouse, written = marts.warehouse, []
     with scratch_scope(spark):
         for name in MART_NAMES:
-            if run_id and warehouse.get_property(name, RUN_ID_PROPERTY) == run_id:
+            if run_id and warehouse.written_by(name) == run_id:
                 continue
-            written.append(warehouse.overwrite(name, marts[name]))
-            if run_id:
-                warehouse.set_property(name, RUN_ID_PROPERTY, run_id)
+            written.append(warehouse.overwrite(name, marts[name], run_id=run_id))
             if on_written:
                 on_written(written[-1])
     return written

@@ -1,15 +1,14 @@
 """Every name and business parameter that differs between deployments."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 _MINIMUMS = {
     "row_tolerance_factor": 0,
     "min_row_tolerance": 0,
-    "merge_overlap_min": 0,
+    "peer_groups": 1,
     "ids_per_block": 1,
-    "table_partitions": 1,
     "max_batch_bytes": 1,
 }
 
@@ -33,11 +32,10 @@ class Settings:
         fold_accents: Ignore accents when looking for equipment keywords in a question.
         cutoff: Divides history from news. Models learn from what lies before it, and an
             incremental job that has never run starts from the state at this time.
-        merge_overlap_min: How far a merge looks back beyond the end of the last one, for rows
-            that were received earlier but became visible later.
+        placeholder_images: File names that the app sends in place of a photo.
+        peer_groups: The number of groups of like stores from which suggestions are drawn.
         ids_per_block: Consecutive ids that share a partition of an updatable table. About one
             day's worth of ids keeps each update within a few partitions.
-        table_partitions: The most partitions that an updatable table grows to.
         max_batch_bytes: Input that a stream takes on per micro-batch.
     """
 
@@ -55,10 +53,10 @@ class Settings:
     one_clock: bool = False
     fold_accents: bool = False
     cutoff: datetime = datetime(2025, 4, 1)
+    placeholder_images: Sequence[str] = ("pendiente.jpg",)
+    peer_groups: int = 24
 
-    merge_overlap_min: int = 60
     ids_per_block: int = 4096
-    table_partitions: int = 256
     max_batch_bytes: int = 64 * 2**30
 
     def __post_init__(self) -> None:

@@ -34,11 +34,11 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
-    file_system, path = hadoop_path(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return sorted(entry.getPath().getName() for entry in entries)
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names of a folder's entries that match; none if the folder does not exist."""
+    file_system, path = hadoop_path(spark, f"{literal_pattern(folder)}/{pattern}")
+    entries = file_system.globStatus(path) or []
+    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
 def read_note(spark: SparkSession, location: str) -> Any:

@@ -1,7 +1,6 @@
 """The raw tables, wherever they are kept, under one set of names."""
 
 import copy
-import re
 from abc import ABC, abstractmethod
 from datetime import datetime
 from typing import Self
@@ -13,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfline.functions.clock import moment
 from shelfline.operators.joins import RowFilter, id_filter
 from shelfline.settings import Settings
+from shelfline.sources.files import literal_pattern
 from shelfline.sources.schemas import RAW_SCHEMAS, expected_types
 
 
@@ -21,11 +21,11 @@ class SchemaError(ValueError):
 
 
 class RawTables(ABC):
-    """``raw["app_visits"]`` is that table with its stored schema, opened on first use."""
+    """``raw["app_visits"]`` is that table with its stored schema, as it is at that moment."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] | None = None
         self._filters: list[tuple[str, RowFilter]] = []
 
     @abstractmethod
@@ -35,14 +35,25 @@ class RawTables(ABC):
     def _follow(self, reader: DataStreamReader, table: str) -> DataFrame: ...
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = self._read(table)
-        rows = self._opened[table]
+        opened = self._opened if self.is_snapshot else {}
+        if table not in opened:
+            opened[table] = self._read(table)
+        rows = opened[table]
         for column, keep in self._filters:
             if column in rows.columns:
                 rows = keep(rows)
         return rows
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self._opened is not None
+
+    def snapshot(self) -> Self:
+        """The tables for one job: each is opened anew on first use, and then gains no more rows."""
+        fixed = copy.copy(self)
+        fixed._opened = {}
+        return fixed
+
     def _filtered(self, column: str, keep: RowFilter) -> Self:
         """The same tables, with ``keep`` applied to each one that has the column."""
         narrower = copy.copy(self)
@@ -59,12 +70,9 @@ class RawTables(ABC):
         in_time = F.col("received_at") < moment(time)
         return self._filtered("received_at", lambda rows: rows.where(in_time))
 
-    def of_visits(self, visits: DataFrame) -> Self:
-        """The tables with only these visits, their images and their answers."""
-        return self._filtered("visit_id", id_filter(visits, "visit_id"))
-
-    def received_since(self, table: str, time: datetime) -> DataFrame:
-        return self[table].where(F.col("received_at") >= moment(time))
+    def of_ids(self, ids: DataFrame, column: str) -> Self:
+        """The tables with only those rows whose ``column``, if they have it, is among saved ids."""
+        return self._filtered(column, id_filter(ids, column))
 
     def check_schemas(self) -> None:
         """Raise a ``SchemaError`` that names every missing or mistyped column."""
@@ -85,8 +93,7 @@ class FolderTables(RawTables):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
-        # Spark reads paths as glob patterns.
-        self._pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder).rstrip("/"))
+        self._pattern = literal_pattern(str(folder).rstrip("/"))
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self._pattern}/{table}.parquet")
@@ -115,6 +122,8 @@ class CatalogTables(RawTables):
         return table
 
     def _read(self, table: str) -> DataFrame:
+        # A session remembers a table's files, and would miss those that others have added.
+        self.spark.catalog.refreshTable(self._name(table))
         return self.spark.table(self._name(table))
 
     def _follow(self, reader: DataStreamReader, table: str) -> DataFrame:

@@ -43,8 +43,17 @@ RAW_SCHEMAS = {
         " value string, received_at timestamp_ntz"
     ),
 }
+# Tables that single reports read, and that no mart depends on.
+REPORT_SCHEMAS = {
+    "app_must_stock": "prod_id bigint, business_type string",
+    "rec_display_photos": (
+        "recognition_id bigint, visit_id bigint, subscene_type string, received_at timestamp_ntz"
+    ),
+    "rec_display_inferences": RAW_SCHEMAS["rec_inferences"],
+}
+ALL_SCHEMAS = RAW_SCHEMAS | REPORT_SCHEMAS
 
 
 def expected_types(table: str) -> dict[str, str]:
     """Column name to type name, in the table's column order."""
-    return dict(column.split() for column in RAW_SCHEMAS[table].split(","))
+    return dict(column.split() for column in ALL_SCHEMAS[table].split(","))

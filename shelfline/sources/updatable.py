@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from shelfline.functions.clock import week_start
 from shelfline.operators.joins import drop_matching, keep_matching
 from shelfline.settings import Settings
 from shelfline.sources.files import exists
+from shelfline.sources.partitions import finish_swaps, partition_folder, passed_over
 from shelfline.sources.warehouse import Warehouse, sql_string
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column derived from a table's key; the settings or the calendar bound its values.
+    """A partition column derived from a table's key.
 
     The column's name spells out its parameters, so that opening a table with other parameters
     fails instead of filing rows in the wrong place.
@@ -28,10 +30,9 @@ class Partitioning:
 
 
 def by_id_block(id_column: str, settings: Settings) -> Partitioning:
-    """Blocks of consecutive ids, dealt out in turn: recent ids meet in a few partitions."""
-    size, partitions = settings.ids_per_block, settings.table_partitions
-    block = F.floor(F.coalesce(id_column, F.lit(0)) / size)
-    return Partitioning(f"block_{size}_of_{partitions}", "bigint", F.pmod(block, partitions))
+    """Blocks of consecutive ids. Recent ids meet in a few partitions, which then stop growing."""
+    size = settings.ids_per_block
+    return Partitioning(f"block_of_{size}", "bigint", F.expr(f"{id_column} div {size}"))
 
 
 def by_week(time_column: str) -> Partitioning:
@@ -41,9 +42,8 @@ def by_week(time_column: str) -> Partitioning:
 class UpdatableTable:
     """A catalog table with one writer, changed by touching only the partitions concerned.
 
-    Every change can be repeated with the same outcome. New partition contents are first saved as
-    a staging table, which the catalog lists only once it is complete; if the job dies while
-    copying them into place, opening the table again finishes the copy.
+    Each partition changes all or nothing, and every change can be repeated with the same outcome,
+    so a job that died half-way just makes its change again.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, schema: str, partitioning: Partitioning):
@@ -52,10 +52,10 @@ class UpdatableTable:
         self.name = warehouse.full_name(table)
         self._spark = warehouse.spark
         self._partitioning = partitioning
-        self._staging = f"{table}_staged"
-        if not warehouse.exists(table):
-            self._register(schema, warehouse.location(table))
+        self._location = warehouse.location(table)
         self.recover()
+        if not warehouse.exists(table):
+            self._register(schema, self._location)
 
     def sibling(self, suffix: str, schema: StructType) -> "UpdatableTable":
         """A helper table next to this one, with the same partitioning."""
@@ -64,10 +64,10 @@ class UpdatableTable:
         return UpdatableTable(self.warehouse, name, columns, self._partitioning)
 
     def recover(self) -> None:
-        """Finish the change that was being copied into place when a job died, if there is one."""
-        if self.warehouse.exists(self._staging):
-            self._insert(self.warehouse.read(self._staging), overwrite=True)
-            self._forget_staging()
+        """Restore the partition that was being swapped when a job died, if there is one."""
+        finish_swaps(self._spark, self._location)
+        if self.warehouse.exists(self.short_name):
+            self._spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         return self._spark.table(self.name).drop(self._partitioning.name)
@@ -88,13 +88,14 @@ class UpdatableTable:
     def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet; no existing file changes."""
         stored = self.near(rows)
-        missing = rows if stored.isEmpty() else drop_matching(rows, stored, key)
-        self._insert(missing, overwrite=False)
+        if stored.inputFiles():
+            rows = drop_matching(rows, stored, key, nulls_match=True)
+        self._insert(rows, overwrite=False)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete what matches ``keys`` and insert ``rows``, each of which must match a key."""
         partitions = self._partitions_of(keys)
-        if self._in(partitions).isEmpty():
+        if not self._in(partitions).inputFiles():
             self._insert(rows, overwrite=True)
         else:
             kept = drop_matching(self._in(partitions), keys, keys.columns, nulls_match=True)
@@ -134,18 +135,9 @@ class UpdatableTable:
         filed.hint("rebalance", partition.name).write.insertInto(self.name, overwrite)
 
     def _rewrite(self, partitions: set, rows: DataFrame) -> None:
-        staged = self.warehouse.publish(self._staging, rows)
-        self._insert(staged, overwrite=True)
-        # A dynamic overwrite passes over the partitions that have lost their last row.
-        for emptied in partitions - self._partitions_of(staged):
-            value = "NULL" if emptied is None else sql_string(str(emptied))
-            self._spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self._partitioning.name} = {value})"
-                " SELECT * FROM {nothing}",
-                nothing=staged.select(*self.read().columns).limit(0),
-            )
-        self._forget_staging()
-
-    def _forget_staging(self) -> None:
-        """Drop the catalog entry only; the files stay until the next change overwrites them."""
-        self._spark.sql(f"DROP TABLE {self.warehouse.full_name(self._staging)}")
+        column = self._partitioning.name
+        insert = partial(self._insert, rows, overwrite=True)
+        for emptied in passed_over(self._spark, self._location, column, partitions, insert):
+            folder = partition_folder(self._location, column, emptied)
+            self._spark.createDataFrame([], rows.schema).limit(0).write.parquet(folder, "overwrite")
+            self._spark.catalog.refreshTable(self.name)

@@ -1,17 +1,25 @@
 """The catalog namespace that receives finished tables."""
 
+import json
 import logging
 from functools import cached_property
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.settings import Settings
+from shelfline.sources import files
+from shelfline.sources.partitions import finish_swaps, overwrite_partitions, partition_folder
 from shelfline.sources.raw import SchemaError
 
 log = logging.getLogger(__name__)
 
 PLAIN_FILE_FORMATS = ("parquet", "orc")
+# The column that tells which table a row is for, where one write fills several.
+TABLE_NAME = "of_table"
 
 
 def sql_string(text: str) -> str:
@@ -47,38 +55,95 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
+        """A stored table. One that an earlier session wrote is entered in the catalog again."""
+        if not self.exists(table):
+            finish_swaps(self.spark, self._root(table))
+            folder = partition_folder(self._root(table), TABLE_NAME, table)
+            if files.exists(self.spark, folder):
+                self.spark.catalog.createTable(
+                    self.full_name(table), folder, self.settings.table_format
+                )
         return self.spark.table(self.full_name(table))
 
-    def get_property(self, table: str, key: str) -> str | None:
-        """A property of the table; None if it lacks that property or does not exist."""
-        if not self.exists(table):
-            return None
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect()
-        return dict(properties).get(key)
+    def read_note(self, table: str, subject: str) -> Any:
+        """What was noted about a table, or None. Notes are files, so they outlive the catalog."""
+        return files.read_note(self.spark, self.location(f"{table}.{subject}.json"))
+
+    def write_note(self, table: str, subject: str, value: Any) -> None:
+        files.write_note(self.spark, self.location(f"{table}.{subject}.json"), value)
 
-    def set_property(self, table: str, key: str, value: str) -> None:
-        setting = f"{sql_string(key)} = {sql_string(value)}"
-        self.spark.sql(f"ALTER TABLE {self.full_name(table)} SET TBLPROPERTIES ({setting})")
+    def written_by(self, table: str) -> str | None:
+        """The ``run_id`` of the table's last overwrite."""
+        return self.read_note(table, "run")
 
-    def overwrite(self, table: str, rows: DataFrame, *, replace_schema: bool = True) -> str:
-        """Replace a table's content and return the table's full name.
+    def overwrite(
+        self, table: str, rows: DataFrame, *, replace_schema: bool = True, run_id: str | None = None
+    ) -> str:
+        """Replace a table's content, all or nothing, and return the table's full name.
 
-        With ``replace_schema`` off, rows whose columns differ from the stored ones are refused
-        and the table stays as it is.
+        The old rows stay readable until the new ones are complete, and are gone afterwards. With
+        ``replace_schema`` off, rows whose columns differ from the stored ones are refused.
         """
         name = self.full_name(table)
         if not replace_schema and self.exists(table) and self.read(table).dtypes != rows.dtypes:
             raise SchemaError(f"{name} holds {self.read(table).dtypes}, not {rows.dtypes}")
-        if self.settings.table_format in PLAIN_FILE_FORMATS:
-            # Spark refuses to create a managed table over the leftovers of a killed write, but
-            # overwrites them when it is given the path.
-            options = {"path": self.location(table)}
-        else:
-            options = {"overwriteSchema": replace_schema}
-        rows.write.saveAsTable(name, self.settings.table_format, "overwrite", **options)
-        log.info("wrote %s", name)
+        self.overwrite_together([table], rows.withColumn(TABLE_NAME, F.lit(table)))
+        if run_id != self.written_by(table):
+            self.write_note(table, "run", run_id)
         return name
 
+    def overwrite_together(
+        self, tables: list[str], rows: DataFrame, columns: dict[str, list[str]] | None = None
+    ) -> None:
+        """Overwrite several tables in one pass over rows that name theirs in ``TABLE_NAME``.
+
+        ``columns`` lists those of each table that does not show them all.
+        """
+        table_format, root = self.settings.table_format, self._root(tables[0])
+        if table_format in PLAIN_FILE_FORMATS:
+            overwrite_partitions(rows, root, TABLE_NAME, tables, table_format)
+        for table in tables:
+            own = rows.where(F.col(TABLE_NAME) == table).drop(TABLE_NAME)
+            own = own.select((columns or {}).get(table, "*"))
+            if table_format in PLAIN_FILE_FORMATS:
+                self._register(table, partition_folder(root, TABLE_NAME, table), own.schema)
+            else:
+                name = self.full_name(table)
+                own.write.saveAsTable(name, table_format, "overwrite", overwriteSchema=True)
+            log.info("wrote %s", self.full_name(table))
+
+    def show_as(self, view: str, table: str, columns: list[str]) -> None:
+        """Let the name ``view`` stand for some columns of a stored table."""
+        self._forget(view, keep_view=True)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.full_name(view)}"
+            f" AS SELECT {', '.join(columns)} FROM {self.full_name(table)}"
+        )
+
+    def _root(self, table: str) -> str:
+        return self.location(f"{table}.{self.settings.table_format}")
+
+    def _description(self, table: str) -> dict:
+        if not self.exists(table):
+            return {}
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
+        return json.loads(described.first()[0])
+
+    def _forget(self, table: str, *, keep_view: bool = False) -> None:
+        kind = "VIEW" if self._description(table).get("type") == "VIEW" else "TABLE"
+        if kind == "TABLE" or not keep_view:
+            self.spark.sql(f"DROP {kind} IF EXISTS {self.full_name(table)}")
+
+    def _register(self, table: str, folder: str, schema: StructType) -> None:
+        """The catalog entry is replaced only if its place or columns have changed."""
+        name, place = self.full_name(table), self._description(table).get("location")
+        same_place = place and files.qualified(self.spark, folder) in (place, unquote(place))
+        if same_place and self.read(table).schema.simpleString() == schema.simpleString():
+            self.spark.catalog.refreshTable(name)
+        else:
+            self._forget(table)
+            self.spark.catalog.createTable(name, folder, self.settings.table_format, schema)
+
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table and return it as stored."""
         return self.spark.table(self.overwrite(table, rows))

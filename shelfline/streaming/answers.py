@@ -30,7 +30,7 @@ def latest_answer_feed(marts: Marts) -> Feed:
 
 
 def final_response_feed(marts: Marts) -> Feed:
-    """Both sides go into one history, so either may come first, by any length of time."""
+    """Both sides go into one history, so they and their visit may come in any order."""
     auto = marts.stream("app_auto_responses").select(
         F.lit(True).alias("is_auto"), F.col("aut_resp_id").alias("resp_id"), *ASKED, "answer"
     )
@@ -40,8 +40,10 @@ def final_response_feed(marts: Marts) -> Feed:
 
     def merge(touched: DataFrame, answers: DataFrame) -> DataFrame:
         computed = answers.where("is_auto").withColumnRenamed("resp_id", "aut_resp_id")
-        return marts.of_visits(touched).responses_from(computed, answers.where(~F.col("is_auto")))
+        current = marts.snapshot().of_visits(touched)
+        return current.responses_from(computed, answers.where(~F.col("is_auto")))
 
     table = _by_visit(marts, "live_responses", RESPONSES_SCHEMA)
     arrivals = where_present(stack([auto, typed]), *ASKED)
-    return regrouping_feed(arrivals, table, ASKED, ["is_auto", "resp_id"], merge)
+    visits = marts.stream("app_visits").select("visit_id")
+    return regrouping_feed(arrivals, table, visits, ["is_auto", "resp_id"], merge)

@@ -3,7 +3,7 @@
 Rows reach the server up to weeks late and none may be dropped, so no feed has a watermark. What a
 feed must remember is either small or kept in a table, of which a batch reads and rewrites only the
 partitions that it touches. Checkpoints lie next to the tables, and a batch that is delivered a
-second time after a crash changes nothing.
+second time after a crash changes nothing. Each batch opens the raw tables that it looks into anew.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfline.operators.joins import stack, where_present
 from shelfline.sources.scratch import materialize, scratch_scope
 from shelfline.sources.updatable import UpdatableTable
 from shelfline.sources.warehouse import Warehouse
@@ -72,12 +73,15 @@ def updating_feed(
 def regrouping_feed(
     rows: DataFrame,
     table: UpdatableTable,
-    group: list[str],
+    wake_ups: DataFrame,
     row_id: list[str],
     build: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> Feed:
     """Maintain a result in which each group depends on all of that group's input rows.
 
+    The columns of the stream ``wake_ups`` define the groups. It names those that must be built
+    again because something that they look up has arrived, possibly long after their own rows.
+
     Arrivals with a new ``row_id`` are filed in a history table that is partitioned like the result.
     ``build`` gets the groups that a batch touches and their whole history, which holds copies if
     they came in one batch. What it returns replaces the stored rows of those groups.
@@ -85,8 +89,9 @@ def regrouping_feed(
     history = table.sibling("history", rows.schema)
 
     def apply_batch(batch: DataFrame) -> None:
-        history.add_missing(batch, row_id)
-        touched = materialize(batch.select(*group).distinct())
+        history.recover()
+        history.add_missing(where_present(batch, *row_id), row_id)
+        touched = materialize(batch.select(*wake_ups.columns).distinct())
         table.replace(touched, build(touched, history.matching(touched)))
 
-    return updating_feed(rows, table, apply_batch)
+    return updating_feed(stack([rows, wake_ups]), table, apply_batch)

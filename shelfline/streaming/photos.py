@@ -1,15 +1,16 @@
 """Feeds of images, recognitions and detections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import second_number, seconds_between
 from shelfline.marts.graph import Marts
 from shelfline.marts.images import active_images
 from shelfline.marts.recognitions import PHOTO, RECOGNITIONS_SCHEMA, clean_recognitions, parse_boxes
-from shelfline.operators.joins import id_filter, stack, where_present
+from shelfline.operators.joins import keep_matching, stack, where_present
+from shelfline.sources.scratch import materialize
 from shelfline.sources.updatable import UpdatableTable, by_id_block
-from shelfline.streaming.feeds import Feed, appending_feed, regrouping_feed
+from shelfline.streaming.feeds import Feed, appending_feed, regrouping_feed, updating_feed
 
 URL_LANES = 256
 MATCH_WITHIN_S = 3600
@@ -34,12 +35,23 @@ def unique_image_feed(marts: Marts) -> Feed:
     return appending_feed(unique, marts.warehouse, "live_unique_images")
 
 
+def _hour() -> Column:
+    return F.floor(second_number(F.col("received_at")) / MATCH_WITHIN_S)
+
+
+def _within_hours(history: DataFrame, batch: DataFrame, hours: int) -> DataFrame:
+    """The stored rows that came at most so many clock hours from an arrival of their group."""
+    near = F.explode(F.sequence(_hour() - hours, _hour() + hours)).alias("hour")
+    slots = batch.select("match_group", near).distinct()
+    return keep_matching(history.withColumn("hour", _hour()), slots, slots.columns).drop("hour")
+
+
 def match_uploads(arrivals: DataFrame) -> DataFrame:
     """Each image with every recognition of its event that came within the hour, or else alone.
 
     The join is on event and hour, so even a much-used event is never paired up as a whole.
     """
-    hour = F.floor(second_number(F.col("received_at")) / MATCH_WITHIN_S)
+    hour = _hour()
     images = arrivals.where("is_image").select(
         F.col("row_id").alias("img_id"),
         "event_id",
@@ -79,13 +91,20 @@ def upload_match_feed(marts: Marts) -> Feed:
     arrivals = stack([images, runs]).withColumn("match_group", F.coalesce("event_id", "row_id"))
     partitioning = by_id_block("match_group", marts.settings)
     table = UpdatableTable(marts.warehouse, "live_upload_matches", MATCHES_SCHEMA, partitioning)
-    return regrouping_feed(
-        arrivals,
-        table,
-        ["match_group"],
-        ["is_image", "row_id"],
-        lambda groups, history: match_uploads(history.distinct()),
-    )
+    history = table.sibling("history", arrivals.schema)
+
+    def apply_batch(batch: DataFrame) -> None:
+        history.recover()
+        history.add_missing(batch, ["is_image", "row_id"])
+        stored = history.near(batch)
+        images = materialize(_within_hours(stored.where("is_image"), batch, 1).distinct())
+        runs = _within_hours(stored.where(~F.col("is_image")), images, 1)
+        table.replace(
+            images.select("match_group", F.col("row_id").alias("img_id")),
+            match_uploads(stack([images, runs])),
+        )
+
+    return updating_feed(arrivals, table, apply_batch)
 
 
 def shelf_row_feed(marts: Marts) -> Feed:
@@ -95,10 +114,11 @@ def shelf_row_feed(marts: Marts) -> Feed:
     """
 
     def place(photos: DataFrame, boxes: DataFrame) -> DataFrame:
-        runs = marts.raw["rec_recognitions"].transform(id_filter(photos, "recognition_id"))
+        runs = marts.snapshot().of_photos(photos).raw["rec_recognitions"]
         return clean_recognitions(boxes, runs, marts.settings)
 
     partitioning = by_id_block("recognition_id", marts.settings)
     table = UpdatableTable(marts.warehouse, "live_recognitions", RECOGNITIONS_SCHEMA, partitioning)
     arrivals = parse_boxes(marts.stream("rec_inferences"))
-    return regrouping_feed(arrivals, table, PHOTO, ["inference_id"], place)
+    late_runs = marts.stream("rec_recognitions").select(*PHOTO)
+    return regrouping_feed(arrivals, table, late_runs, ["inference_id"], place)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.clock import minutes, second_number
 from shelfline.marts.graph import Marts
-from shelfline.operators.joins import keep_matching, lookup, stack, where_present
+from shelfline.operators.joins import drop_matching, keep_matching, lookup, stack, where_present
 from shelfline.sources.scratch import materialize
-from shelfline.sources.updatable import UpdatableTable, by_week
+from shelfline.sources.updatable import UpdatableTable, by_id_block, by_week
 from shelfline.streaming.feeds import Feed, updating_feed
 
 MAX_PAUSE_MIN = 30
@@ -16,6 +16,8 @@ SESSIONS_SCHEMA = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, answers bigint,"
     " visits bigint"
 )
+_TYPED_SCHEMA = "resp_id bigint, visit_id bigint, created_at timestamp_ntz"
+_ANSWER = ["resp_id", "visit_id", "created_at", "user_id"]
 _SESSION = ["user_id", "session_start"]
 _SLOT = ["user_id", "slot"]
 
@@ -46,19 +48,30 @@ def sessionize(answers: DataFrame) -> DataFrame:
     )
 
 
-def _reopened(table: UpdatableTable, answers: DataFrame) -> DataFrame:
-    """The stored sessions that reach into a new answer's slot or into one next to it."""
-    margin = minutes(2 * MAX_PAUSE_MIN)
-    earliest = answers.select(F.min("created_at") - margin).scalar()
-    covered = (
-        table.read()
-        .where(F.col("session_end") >= earliest)
-        .withColumn(
-            "slot", F.explode(F.sequence(_slot("session_start") - 1, _slot("session_end") + 1))
-        )
-    )
+def _longest_session_days(table: UpdatableTable) -> int:
+    return table.warehouse.read_note(table.short_name, "longest") or 0
+
+
+def _note_lengths(table: UpdatableTable, sessions: DataFrame) -> None:
+    days = sessions.select(F.max(F.datediff("session_end", "session_start"))).first()[0] or 0
+    if days > _longest_session_days(table):
+        table.warehouse.write_note(table.short_name, "longest", days)
+
+
+def reopened_sessions(table: UpdatableTable, answers: DataFrame) -> DataFrame:
+    """The stored sessions that reach into a new answer's slot or into one next to it.
+
+    Only the weeks in which such a session can have started are read, given the longest one so far.
+    """
+    day = F.col("day")
+    days = answers.select(F.to_date("created_at").alias("day")).distinct()
+    starts = F.sequence(day - (_longest_session_days(table) + 1), day + 1)
+    nearby = table.near(days.select(F.explode(starts).alias("session_start")))
+    slots = F.explode(F.sequence(_slot("session_start") - 1, _slot("session_end") + 1))
     new_slots = answers.select("user_id", _slot("created_at").alias("slot")).distinct()
-    return keep_matching(covered, new_slots, _SLOT).select(*_SESSION, "session_end").distinct()
+    of_agents = keep_matching(nearby, answers.select("user_id").distinct(), "user_id")
+    covered = keep_matching(of_agents.withColumn("slot", slots), new_slots, _SLOT)
+    return covered.select(*_SESSION, "session_end").distinct()
 
 
 def _answers_in(sessions: DataFrame, history: UpdatableTable) -> DataFrame:
@@ -72,28 +85,43 @@ def _answers_in(sessions: DataFrame, history: UpdatableTable) -> DataFrame:
     return keep_matching(nearby, slots, _SLOT)
 
 
+def _with_agents(marts: Marts, batch: DataFrame, waiting: UpdatableTable) -> DataFrame:
+    """The batch's answers, and those that waited for its visits, if an agent gave them.
+
+    An answer whose visit is still unknown is left waiting.
+    """
+    current = marts.snapshot().of_visits(batch)
+    fresh = where_present(batch, "resp_id")
+    released = waiting.matching(batch.where(F.isnull("resp_id")).select("visit_id"))
+    answers = lookup(stack([fresh, released]), current.visits, "visit_id", "inner")
+    answers = materialize(answers.select(*_ANSWER).distinct())
+    waiting.add_missing(drop_matching(fresh, current.raw["app_visits"], "visit_id"), ["resp_id"])
+    return answers
+
+
 def session_feed(marts: Marts) -> Feed:
     """A late answer can extend or merge sessions, so those around it are derived again."""
-    table = UpdatableTable(
-        marts.warehouse, "live_answer_sessions", SESSIONS_SCHEMA, by_week("session_start")
-    )
-    timed = where_present(marts.stream("app_responses"), "created_at")
-    columns = ["resp_id", "user_id", "visit_id", "created_at"]
+    warehouse, name = marts.warehouse, "live_answer_sessions"
+    table = UpdatableTable(warehouse, name, SESSIONS_SCHEMA, by_week("session_start"))
     history = UpdatableTable(
-        marts.warehouse,
-        "live_answer_sessions_history",
-        "resp_id bigint, user_id bigint, visit_id bigint, created_at timestamp_ntz",
-        by_week("created_at"),
+        warehouse, f"{name}_history", f"{_TYPED_SCHEMA}, user_id bigint", by_week("created_at")
+    )
+    waiting = UpdatableTable(
+        warehouse, f"{name}_waiting", _TYPED_SCHEMA, by_id_block("visit_id", marts.settings)
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        by_agent = lookup(batch, marts.visits, "visit_id", "inner").select(*columns)
-        answers = materialize(by_agent.distinct())
+        history.recover()
+        waiting.recover()
+        answers = _with_agents(marts, batch, waiting)
         history.add_missing(answers, ["resp_id"])
-        reopened = materialize(_reopened(table, answers))
+        reopened = materialize(reopened_sessions(table, answers))
         if not reopened.isEmpty():
-            answers = answers.union(_answers_in(reopened, history).select(*columns)).distinct()
+            answers = answers.union(_answers_in(reopened, history).select(*_ANSWER)).distinct()
         sessions = materialize(sessionize(answers))
+        _note_lengths(table, sessions)
         table.replace(stack([reopened, sessions]).select(*_SESSION), sessions)
 
-    return updating_feed(timed.select("resp_id", "visit_id", "created_at"), table, apply_batch)
+    typed = where_present(marts.stream("app_responses"), "visit_id", "created_at")
+    arrivals = [typed.select(*_ANSWER[:-1]), marts.stream("app_visits").select("visit_id")]
+    return updating_feed(stack(arrivals), table, apply_batch)

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from shelfline.operators.hot_keys import MAX_GROUP_ROWS_SETTING
-from shelfline.session import start_session
-from tests.support import spark_settings, write_raw_tables
+from shelfline.session import spark_settings, start_session
+from tests.support import write_raw_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +12,7 @@ import pyarrow.parquet as pq
 from shelfline import Marts
 from shelfline.marts.graph import open_marts
 from shelfline.sources.raw import FolderTables
-from shelfline.sources.schemas import RAW_SCHEMAS, expected_types
+from shelfline.sources.schemas import ALL_SCHEMAS, expected_types
 from shelfline.specs import spec_sql
 
 ARROW_TYPES = {
@@ -39,13 +38,13 @@ def raw_table(table, rows):
 
 
 def write_raw_tables(folder, tables):
-    for table in RAW_SCHEMAS:
+    for table in ALL_SCHEMAS:
         pq.write_table(raw_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
 
 def read_raw_tables(folder):
-    return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in RAW_SCHEMAS}
+    return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in ALL_SCHEMAS}
 
 
 class Inbox:
@@ -55,9 +54,9 @@ class Inbox:
         self.spark = spark
         self.folder = folder
         self.deliveries = 0
-        self.deliver(**{table: tables.get(table, []) for table in RAW_SCHEMAS})
+        self.deliver(**{table: tables.get(table, []) for table in ALL_SCHEMAS})
         settings = open_marts(spark, str(folder)).in_sandbox().settings
-        self.settings = replace(settings, ids_per_block=16, table_partitions=4)
+        self.settings = replace(settings, ids_per_block=16)
 
     @property
     def marts(self):
@@ -133,7 +132,7 @@ def assert_same_rows(result, expected):
 def duck(folder, received_before=None):
     """A DuckDB connection with the folder's raw tables as views."""
     connection = duckdb.connect()
-    for table in RAW_SCHEMAS:
+    for table in ALL_SCHEMAS:
         path = Path(folder, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         dated = received_before and "received_at" in expected_types(table)
@@ -169,18 +168,3 @@ def lowest_reachable(links):
                 component[node] = start
                 waiting.extend(neighbours[node])
     return component
-
-
-@contextmanager
-def spark_settings(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -38,3 +38,12 @@ def test_refresh_then_report_from_the_stored_marts(spark, tiny, tmp_path, capsys
 
     main(["run", "visit_evidence", "--stored", "--save-as", "evidence", *common])
     assert_same_rows(spark.table("from_command_line.evidence"), spec_rows("visit_evidence", tiny))
+
+
+def test_update_takes_over_from_a_refresh_and_hands_back(spark, tiny, tmp_path):
+    settings = tmp_path / "settings.toml"
+    settings.write_text('target_namespace = "updated_from_command_line"\n')
+    for command in ("refresh", "update", "refresh"):
+        main([command, "--folder", tiny, "--settings", str(settings)])
+        stored = spark.table("updated_from_command_line.images")
+        assert_same_rows(stored, spec_rows("mart_images", tiny))

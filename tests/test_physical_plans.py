@@ -7,8 +7,8 @@ from shelfline.marts.graph import open_marts
 from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
 from shelfline.registry import JOBS
+from shelfline.session import spark_settings
 from shelfline.shelves.planogram import photo_traits
-from tests.support import spark_settings
 
 
 @pytest.fixture
@@ -32,10 +32,16 @@ def test_detections_are_shuffled_once_for_placement_and_join(spark, tiny, plan_o
     assert plan.count("Sort [") == 3
 
 
-def test_answers_of_some_visits_are_read_by_their_id_range(spark, tiny, plan_of):
-    visits = spark.range(100, 200).toDF("visit_id")
+def test_answers_of_some_visits_are_read_by_their_id_ranges(spark, tiny, plan_of):
+    visits = spark.range(100, 200).union(spark.range(10**9, 10**9 + 1)).toDF("visit_id")
     plan = plan_of(open_marts(spark, tiny).of_visits(visits).responses)
-    assert plan.count("GreaterThanOrEqual(visit_id,100), LessThanOrEqual(visit_id,199)") == 3
+    for low, high in [(100, 199), (10**9, 10**9)]:
+        assert plan.count(f"OrEqual(visit_id,{low}),LessThanOrEqual(visit_id,{high})") == 3
+
+
+def test_evidence_cleans_visits_and_deduplicates_urls_beforehand(spark, tiny, plan_of):
+    plan = plan_of(JOBS["visit_evidence"](spark, tiny))
+    assert "app_visits" not in plan and "original_url" not in plan
 
 
 @pytest.mark.parametrize(

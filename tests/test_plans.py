@@ -12,7 +12,6 @@ from shelfline.plans import jobs
 from shelfline.plans.merges import IncrementalImages, IncrementalResponses, IncrementalVisits
 from shelfline.sources.raw import CatalogTables, ReplicaTables
 from shelfline.sources.schemas import RAW_SCHEMAS
-from shelfline.sources.updatable import UpdatableTable
 from shelfline.streaming.jobs import stream_visits
 from tests.support import AGENT, CUTOFF, Inbox, assert_same_rows, at, rows_of, spec_rows
 
@@ -118,6 +117,17 @@ def test_schema_change_drill(spark, small):
     assert_same_rows(jobs.mart_schema_replacement(spark, small), expected)
 
 
+def test_failed_write_drill(spark, small):
+    measures = "count(DISTINCT recognition_id), count(DISTINCT recognition_id || shelf_row)"
+    early = f"SELECT recognition_id FROM rec_recognitions WHERE received_at < '{CUTOFF}'"
+    [old], [new] = (
+        spec_rows("mart_recognitions", small, f"count(*), {measures}, max(inference_id)", where)
+        for where in (f"recognition_id IN ({early})", "true")
+    )
+    expected = [("before", *old), ("after_failure", *old), ("after_retry", *new)]
+    assert_same_rows(jobs.mart_atomic_overwrite(spark, small), expected)
+
+
 def test_response_merge_logs_every_difference_once(spark, small):
     def state(**period):
         return {(r[0], r[6], r[3]): r for r in spec_rows("mart_responses", small, **period)}
@@ -134,7 +144,6 @@ def test_response_merge_logs_every_difference_once(spark, small):
     marts = sandbox(spark, small)
     assert_same_rows(jobs.responses_incremental_merge(spark, marts), expected)
     assert jobs.responses_incremental_merge(spark, marts).isEmpty()
-    assert IncrementalResponses(marts).merge(CUTOFF).isEmpty()
     assert_same_rows(IncrementalResponses(marts).table.read(), new.values())
 
 
@@ -149,7 +158,6 @@ def test_image_merge_logs_every_difference_once(spark, small):
     marts = sandbox(spark, small)
     assert_same_rows(jobs.images_incremental_merge(spark, marts), expected)
     assert jobs.images_incremental_merge(spark, marts).isEmpty()
-    assert IncrementalImages(marts).merge(CUTOFF).isEmpty()
     assert_same_rows(IncrementalImages(marts).table.read(), new)
 
 
@@ -188,35 +196,6 @@ def test_image_merge_rewrites_only_the_partitions_of_changed_ids(spark, tmp_path
     assert rows_of(images.table.read(), "img_id") == [(1,), (21,), (40,), (41,), (51,)]
 
 
-def test_merge_goes_on_where_the_slowest_raw_table_stopped(spark, tmp_path, monkeypatch):
-    def on(day):
-        return {"visit_id": 1, "user_id": 1, "received_at": at(f"2025-04-{day} 12:00")}
-
-    def image(number, day):
-        return on(day) | {"img_id": number, "original_url": str(number), "recognition_id": number}
-
-    def run(number, day):
-        return on(day) | {"recognition_id": number, "event_id": number, "is_approved": True}
-
-    def merged():
-        return rows_of(jobs.images_incremental_merge(spark, inbox.marts), "img_id", "change")
-
-    def die(*arguments):
-        raise ConnectionError("made-up failure")
-
-    first = {"app_visits": [on(20)], "app_images": [image(1, 20)], "rec_recognitions": [run(9, 10)]}
-    inbox = Inbox(spark, tmp_path, {"app_users": [AGENT]} | first)
-    assert merged() == [(1, "insert")]
-    assert IncrementalImages(inbox.marts).progress() == at("2025-04-10 11:00")
-
-    inbox.deliver(rec_recognitions=[run(1, 11), run(8, 25)], app_images=[image(2, 25)])
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(UpdatableTable, "replace", die)
-        merged()
-    assert merged() == [(1, "update"), (2, "insert")]
-    assert IncrementalImages(inbox.marts).progress() == at("2025-04-20 11:00")
-
-
 def test_backfill_writes_only_the_days_that_gain_rows(spark, small):
     marts = sandbox(spark, small)
     visits = IncrementalVisits(marts)
@@ -231,6 +210,6 @@ def test_backfill_writes_only_the_days_that_gain_rows(spark, small):
     assert {path.split("/")[-2] for path in after - before} == gaining
 
     assert jobs.visits_late_backfill(spark, marts).where("status != 'untouched'").isEmpty()
-    assert visits.merge(CUTOFF).where("status != 'untouched'").isEmpty()
+    assert visits.merge().isEmpty()
     assert set(table.read().inputFiles()) == after
     assert_same_rows(table.read(), spec_rows("mart_visits", small))

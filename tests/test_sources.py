@@ -4,18 +4,20 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from shelfline import Settings
+from shelfline import Marts, Settings
 from shelfline.audits.jobs import raw_schema_validation
 from shelfline.marts.graph import open_marts
-from shelfline.sources.raw import FolderTables, SchemaError
+from shelfline.marts.jobs import mart_visits
+from shelfline.sources.raw import CatalogTables, FolderTables, SchemaError
 from shelfline.sources.scratch import materialize, scratch_scope, shared_folder
 from shelfline.sources.updatable import UpdatableTable, by_id_block
 from shelfline.sources.warehouse import Warehouse
-from tests.support import AGENT, frame, raw_table, rows_of, write_raw_tables
+from tests.support import AGENT, Inbox, frame, raw_table, rows_of, write_raw_tables
 
 SCHEMA = "id bigint, note string"
-TENS = Settings(ids_per_block=10, table_partitions=4)
+TENS = Settings(ids_per_block=10)
 
 
 @pytest.fixture
@@ -73,7 +75,7 @@ def test_scope_removes_only_what_it_wrote(spark):
 
 
 def test_marts_outlive_the_scratch_folder_of_a_job(spark, tiny):
-    marts = open_marts(spark, tiny)
+    marts = Marts(FolderTables(spark, tiny))
     with scratch_scope(spark):
         size = marts.shelf_facts.count()
     assert marts.shelf_facts.count() == size
@@ -120,20 +122,75 @@ def test_add_missing_keeps_stored_rows_and_files(spark, notes):
     assert before < files(notes)
 
 
-def test_change_that_died_while_being_copied_is_finished(spark, warehouse, notes, monkeypatch):
-    def die_half_way(rows, overwrite):
-        UpdatableTable._insert(notes, rows.where("id = 1"), overwrite=overwrite)
-        raise ConnectionError
+def local(location):
+    return Path(location.removeprefix("file:"))
 
-    monkeypatch.setattr(notes, "_insert", die_half_way)
-    change = frame(spark, SCHEMA, [(1, "A"), (11, "C")])
-    with pytest.raises(ConnectionError):
-        notes.replace(change.select("id"), change)
-    reopened = rows_of(notes_table(warehouse).read())
-    assert reopened == [(1, "A"), (2, "b"), (11, "C"), (21, "d"), (None, "n")]
+
+def failing(rows):
+    return rows.withColumn(
+        "id", F.when(F.col("id") != 11, F.col("id")).otherwise(F.raise_error("boom"))
+    )
+
+
+def test_failed_change_leaves_every_partition_as_it_was(spark, notes):
+    before, change = rows_of(notes.read()), spark.range(1, 12, 10).withColumn("note", F.lit("new"))
+    with pytest.raises(Exception, match="boom"):
+        notes.replace(change.select("id"), failing(change))
+    assert rows_of(notes.read()) == before
+
+
+def test_partition_whose_writer_died_in_mid_swap_is_moved_in(warehouse, notes):
+    # The state that such a death leaves, made up for the test.
+    before, folder = rows_of(notes.read()), local(warehouse.location("notes"))
+    staging = folder / ".spark-staging-1"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (folder / "block_of_10=1").rename(staging / "block_of_10=1")
+    assert rows_of(notes_table(warehouse).read()) == before
+
+
+def test_blocks_of_ids_never_wrap_around(spark, notes):
+    far = frame(spark, SCHEMA, [(10 * 2**20 + 1, "far"), (2**63 - 1, "last")])
+    notes.add_missing(far, ["id"])
+    assert rows_of(notes.near(far)) == rows_of(far)
+
+
+def test_failed_overwrite_keeps_the_old_table_and_a_retry_leaves_nothing_else(spark, warehouse):
+    warehouse.overwrite("t", spark.range(3))
+    with pytest.raises(Exception, match="boom"):
+        warehouse.overwrite("t", failing(spark.range(0, 20, 1, 1)))
+    assert rows_of(warehouse.read("t")) == [(0,), (1,), (2,)]
+    for size in (5, 0, 2):
+        stored = warehouse.publish("t", spark.range(size))
+        assert stored.count() == size
+        on_disk = set(local(warehouse.settings.target_location).rglob("part-*"))
+        assert on_disk == set(map(local, stored.inputFiles()))
+
+
+def test_runs_on_a_bare_folder_share_one_place_outside_the_scratch_folder(spark, tiny):
+    first, second = (local(mart_visits(spark, tiny).inputFiles()[0]) for _ in range(2))
+    assert first.parent == second.parent and not first.exists()
+    assert not second.is_relative_to(shared_folder(spark))
+
+
+@pytest.mark.parametrize("through_catalog", [False, True])
+def test_reused_marts_see_new_files(spark, tmp_path, through_catalog):
+    visits = [{"visit_id": number, "user_id": 1} for number in (1, 2)]
+    inbox = Inbox(spark, tmp_path, {"app_users": [AGENT], "app_visits": visits[:1]})
+    marts = inbox.marts
+    if through_catalog:
+        names = {name: marts.warehouse.full_name(name) for name in ("app_users", "app_visits")}
+        for table, name in names.items():
+            spark.catalog.createTable(name, str(tmp_path / f"{table}.parquet"))
+        marts = Marts(CatalogTables(spark, Settings(raw_names=names)), marts.settings)
+    assert mart_visits(spark, marts).count() == marts.visits.count() == 1
+    inbox.deliver(app_visits=visits[1:])
+    assert mart_visits(spark, marts).count() == marts.visits.count() == 2
 
 
 def test_table_is_found_again_by_a_catalog_that_never_saw_it(spark, warehouse, notes):
     namespace = f"{warehouse.settings.target_namespace}_later"
     later = Warehouse(spark, replace(warehouse.settings, target_namespace=namespace))
     assert rows_of(notes_table(later).read()) == rows_of(notes.read())
+    warehouse.overwrite("t", spark.range(3), run_id="monday")
+    assert (later.read("t").count(), later.written_by("t")) == (3, "monday")

@@ -6,18 +6,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfline.registry import JOBS
-from shelfline.sources.updatable import UpdatableTable
-from shelfline.streaming import answers, jobs
-from tests.support import AGENT, Inbox, assert_same_rows, at, read_raw_tables, rows_of, spec_rows
+from shelfline.sources.updatable import UpdatableTable, by_week
+from shelfline.streaming import answers, jobs, sessions
+from tests.support import (
+    AGENT,
+    Inbox,
+    assert_same_rows,
+    at,
+    frame,
+    read_raw_tables,
+    rows_of,
+    spec_rows,
+)
 
 STREAMED_TABLES = {
     "stream_visits": ["app_visits"],
     "stream_hourly_visits": ["app_visits"],
     "stream_image_recognition_match": ["app_images", "rec_recognitions"],
-    "stream_shelf_rows": ["rec_inferences"],
+    "stream_shelf_rows": ["rec_inferences", "rec_recognitions"],
     "stream_latest_answers": ["app_responses"],
-    "stream_final_responses": ["app_auto_responses", "app_responses"],
-    "stream_answer_sessions": ["app_responses"],
+    "stream_final_responses": ["app_auto_responses", "app_responses", "app_visits"],
+    "stream_answer_sessions": ["app_responses", "app_visits"],
 }
 
 
@@ -121,3 +130,44 @@ def test_running_feed_picks_up_new_files(spark, tmp_path):
             assert rows_of(feed.read(), "resp_id") == [(winner,)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("make_feed", [answers.final_response_feed, sessions.session_feed])
+def test_running_feed_keeps_answers_whose_visit_comes_after_its_start(spark, tmp_path, make_feed):
+    lists = {
+        "app_users": [AGENT],
+        "app_questions": [{"question_id": 1, "task_id": 1}],
+        "catalog_entries": [{"entry_id": 1, "kind": "task"}],
+    }
+    inbox = Inbox(spark, tmp_path, lists)
+    feed = make_feed(inbox.marts.snapshot())
+    query = feed.follow("100 milliseconds")
+    try:
+        for delivery, stored in [
+            ({"app_visits": [{"visit_id": 1, "user_id": 1}]}, 0),
+            ({"app_responses": [typed(n, f"2025-02-0{n} 10:00", visit=n) for n in (1, 2)]}, 1),
+            ({"app_visits": [{"visit_id": 2, "user_id": 1}]}, 2),
+        ]:
+            inbox.deliver(**delivery)
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert feed.read().count() == stored
+    finally:
+        query.stop()
+
+
+def test_an_old_answer_reads_only_the_sessions_of_its_own_weeks(spark, tmp_path):
+    wednesdays = [typed(day, f"2025-01-{day:02} 12:00") for day in range(1, 30, 7)]
+    tables = {"app_users": [AGENT], "app_visits": [{"visit_id": 1, "user_id": 1}]}
+    marts = Inbox(spark, tmp_path, tables | {"app_responses": wednesdays}).marts
+    assert len(jobs.stream_answer_sessions(spark, marts).inputFiles()) == 5
+    table = UpdatableTable(
+        marts.warehouse, "live_answer_sessions", sessions.SESSIONS_SCHEMA, by_week("session_start")
+    )
+    batch = [(1, at("2025-01-08 12:10")), (1, at("2025-01-29 18:00"))]
+    reopened = sessions.reopened_sessions(
+        table, frame(spark, "user_id bigint, created_at timestamp_ntz", batch)
+    )
+    assert rows_of(reopened, "session_start") == [(at("2025-01-08 12:00"),)]
+    weeks = {path.split("/")[-2] for path in reopened.inputFiles()}
+    assert weeks == {"week_start=2025-01-06", "week_start=2025-01-27"}
