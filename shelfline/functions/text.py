@@ -18,6 +18,11 @@ def default_if_blank(text: Column, default: str) -> Column:
     return F.when(is_blank(text), default).otherwise(text)
 
 
+def tidy_label(text: Column) -> Column:
+    """One spelling for a hand-typed label: title case, single plain spaces, and null if blank."""
+    return F.nullif(F.initcap(F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))), F.lit(""))
+
+
 def mentions_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether a lower-case keyword occurs anywhere in the text, in any case; null for null."""
     lowered = F.lower(text)

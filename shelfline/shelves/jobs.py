@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.marts.graph import Marts, Source, open_marts
+from shelfline.operators.joins import keep_matching
 from shelfline.shelves import planogram, rows, stitching, tilt, tolerance
 
 
@@ -113,7 +114,8 @@ def inferred_planogram_compliance(spark: SparkSession, source: Source) -> DataFr
     """How far each photo departs from the usual arrangement for its business type and scene.
 
     One row per visit and photo, with a score from 0 to 1 for the objects shown, their levels and
-    their order. ``departure`` is 1 minus the mean score, and null where there is no norm.
+    their order, and one for the ``completeness`` of the usual objects. ``departure`` is 1 minus
+    completeness times the mean of the other three, and null where there is no norm.
     """
     return planogram.compliance(_traits(open_marts(spark, source)))
 
@@ -127,3 +129,14 @@ def visit_photo_stitching(spark: SparkSession, source: Source) -> DataFrame:
     """
     marts = open_marts(spark, source)
     return stitching.stitch(marts.detections, marts.photos, marts.settings)
+
+
+def display_photo_stitching(spark: SparkSession, source: Source) -> DataFrame:
+    """The photos of the company's own coolers and racks put together, each facing counting once.
+
+    These displays are photographed in overlapping parts, in any order and often twice. The rows are
+    those of ``visit_photo_stitching``, with one ``shelf_id`` per display.
+    """
+    marts = open_marts(spark, source)
+    photos = keep_matching(marts.raw["rec_display_photos"], marts.visits, "visit_id")
+    return stitching.stitch(marts.raw["rec_display_inferences"], photos, marts.settings)

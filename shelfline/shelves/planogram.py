@@ -9,10 +9,12 @@ and scene category.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.boxes import side
+from shelfline.functions.text import tidy_label
 from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.hot_keys import join_in_place
-from shelfline.operators.joins import lookup, where_present
+from shelfline.operators.joins import lookup, stack, where_present
 from shelfline.operators.scans import Scan
 from shelfline.settings import Settings
 from shelfline.shelves.rows import on_shelves, with_left_neighbour, with_shelf_level
@@ -20,17 +22,25 @@ from shelfline.sources.scratch import materialize
 
 FORMAT = ["business_type", "scene_category"]
 ASPECTS = ("assortment", "level", "order")
+# Shelves count as full from this share of the usual fill.
+FULL_ENOUGH = 0.9
 _TRAIT = ["aspect", OBJECT, "choice"]
 
 
 def _traits(facings: DataFrame, scan: Scan) -> DataFrame:
-    """Each photo's distinct traits: per aspect and object, the ``choice`` that was made."""
+    """Each photo's distinct traits: per aspect and object, the ``choice`` that was made.
+
+    All of them carry the share of the photo's shelf length that is ``filled``.
+    """
     arranged = with_shelf_level(with_left_neighbour(facings, scan), scan)
+    totals = {"taken": F.sum(F.abs(side("x"))), "levels": F.max("shelf_level")}
+    arranged = scan.totals(arranged, PHOTO, x_from=F.min("x_min"), x_to=F.max("x_max"), **totals)
+    filled = F.expr("least(try_divide(taken, levels * abs(x_to - x_from)), 1)").alias("filled")
     choices = F.array(OBJECT, "shelf_level", F.nullif("left_object", OBJECT))
     # Unlike ``unpivot``, a generator keeps the partitioning by photo.
     by_aspect = F.explode(F.map_from_arrays(F.lit(list(ASPECTS)), choices))
     traits = where_present(arranged, OBJECT).select(
-        *PHOTO, OBJECT, by_aspect.alias("aspect", "choice")
+        *PHOTO, filled, OBJECT, by_aspect.alias("aspect", "choice")
     )
     return where_present(traits, "choice").distinct()
 
@@ -43,7 +53,7 @@ def photo_traits(
         "visit_id",
         *PHOTO,
         "store_id",
-        *(F.nullif(F.initcap(F.trim(name)), F.lit("")).alias(name) for name in FORMAT),
+        *(tidy_label(F.col(name)).alias(name) for name in FORMAT),
     )
     return join_in_place(on_shelves(detections, settings, _traits), formats, PHOTO)
 
@@ -76,29 +86,47 @@ def planograms(traits: DataFrame) -> DataFrame:
     )
 
 
+def _usual_stock(traits: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per format, how full the average photo is, and how often other photos show its objects."""
+    photos = traits.select(*FORMAT, "visit_id", *PHOTO, "filled").distinct()
+    found = _of("assortment", F.col("photos") * (F.col("photos") - 1.0))
+    totals = stack([photos, counts]).groupBy(*FORMAT)
+    stock = F.sum(found) / F.count("filled")
+    return totals.agg(stock.alias("usual_stock"), F.avg("filled").alias("usual_fill"))
+
+
 def compliance(traits: DataFrame) -> DataFrame:
-    """Score each photo of a visit from 0 to 1 per aspect; ``departure`` is 1 minus their mean.
+    """Score each photo of a visit from 0 to 1, for what it lacks and per aspect of what it shows.
 
     A trait scores the number of other photos that share it, relative to what the average trait of
     its kind achieves, and at most 1. So a photo never vouches for itself, and a trait found nowhere
-    else scores 0. Where no two photos agree there is no norm, and nothing is scored.
+    else scores 0. ``completeness`` is the geometric mean of two shares of what is usual: of the
+    objects, each weighted by the other photos that show it, and of the filled shelf length.
+    ``departure`` is 1 minus completeness times the mean score. Where no two photos agree there is
+    no norm, and nothing is scored.
     """
     traits = materialize(traits)
+    counts = materialize(_trait_counts(traits))
     # Levels and neighbours compete per object; for the assortment the objects themselves compete.
     contest = F.when(F.col("aspect") != "assortment", F.col(OBJECT))
     alternatives = Window.partitionBy(*FORMAT, "aspect", contest)
     others = F.col("photos") - 1.0
     usual = F.sum(F.col("photos") * others).over(alternatives) / F.sum("photos").over(alternatives)
-    scored = _trait_counts(traits).select(
+    scored = lookup(counts, _usual_stock(traits, counts), FORMAT, nulls_match=True).select(
         *FORMAT,
         *_TRAIT,
         F.try_divide(F.least(others, usual), usual).alias("score"),
+        _of("assortment", F.try_divide(others, "usual_stock")).alias("stock"),
+        "usual_fill",
     )
+    stock, fill = F.sum("stock"), F.max(F.try_divide("filled", "usual_fill")) / FULL_ENOUGH
+    completeness = F.sqrt(F.when(stock > 1, 1.0).otherwise(stock) * F.least(fill, F.lit(1.0)))
     photos = (
         lookup(traits, materialize(scored), [*FORMAT, *_TRAIT], "inner", nulls_match=True)
         .groupBy("visit_id", *PHOTO, "store_id", *FORMAT)
         .agg(
             F.count_if(F.col("aspect") == "assortment").alias("objects"),
+            completeness.alias("completeness"),
             *(F.avg(_of(aspect, F.col("score"))).alias(f"{aspect}_score") for aspect in ASPECTS),
         )
     )
@@ -107,4 +135,4 @@ def compliance(traits: DataFrame) -> DataFrame:
         sum(F.zeroifnull(score) for score in scores),
         sum(score.isNotNull().cast("int") for score in scores),
     )
-    return photos.withColumn("departure", 1 - mean)
+    return photos.withColumn("departure", 1 - F.col("completeness") * mean)

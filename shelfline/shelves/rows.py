@@ -1,6 +1,6 @@
 """What stands where on a shelf row. Each analysis shares one shuffle with the placement."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.boxes import has_area, side
@@ -16,7 +16,7 @@ from shelfline.marts.recognitions import (
 from shelfline.operators.joins import keep_matching, stack, where_present
 from shelfline.operators.measures import previous, running_max
 from shelfline.operators.runs import runs
-from shelfline.operators.scans import GroupWork, Scan
+from shelfline.operators.scans import GroupWork, Scan, SlicedScan
 from shelfline.settings import Settings
 from shelfline.sources.scratch import materialize
 
@@ -43,13 +43,11 @@ def with_left_neighbour(facings: DataFrame, scan: Scan) -> DataFrame:
     return scan(facings, SHELF_ROW, LEFT_TO_RIGHT, {"left_object": previous(OBJECT)})
 
 
-def _pieces(facings: DataFrame) -> DataFrame:
-    """A long row is first spelled out in pieces, so that only finished text is gathered."""
+def _spelt_out(facings: DataFrame, *parts: Column) -> DataFrame:
     entry = F.struct(
         "shelf_position", F.coalesce(F.col(OBJECT).cast("string"), F.lit("?")).alias("text")
     )
-    piece = F.floor(F.col("shelf_position") / FACINGS_PER_PIECE).alias("piece")
-    return facings.groupBy(*SHELF_ROW, piece).agg(
+    return facings.groupBy(*SHELF_ROW, *parts).agg(
         F.count("*").alias("facings"),
         F.collect_set(OBJECT).alias("objects"),
         F.min("x_min").alias("x_from"),
@@ -58,21 +56,34 @@ def _pieces(facings: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(facings: DataFrame) -> DataFrame:
+    """A long row is first spelled out in pieces, so that only finished text is gathered."""
+    return _spelt_out(facings, F.floor(F.col("shelf_position") / FACINGS_PER_PIECE).alias("piece"))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    objects, layout = F.size("objects").cast("long").alias("objects"), F.col("text").alias("layout")
+    return rows.select(*PHOTO, shelf_row_label(), "facings", objects, "x_from", "x_to", layout)
+
+
 def _layouts(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("piece", "text")))
-    objects = F.array_distinct(F.flatten(F.collect_list("objects")))
     rows = pieces.groupBy(*SHELF_ROW).agg(
         F.sum("facings").alias("facings"),
-        F.size(objects).cast("long").alias("objects"),
+        F.array_distinct(F.flatten(F.collect_list("objects"))).alias("objects"),
         F.min("x_from").alias("x_from"),
         F.max("x_to").alias("x_to"),
-        F.array_join(in_order["text"], ",").alias("layout"),
+        F.array_join(in_order["text"], ",").alias("text"),
     )
-    return rows.select(*PHOTO, shelf_row_label(), "facings", "objects", "x_from", "x_to", "layout")
+    return _described(rows)
 
 
 def row_layouts(detections: DataFrame, settings: Settings) -> DataFrame:
-    return on_shelves(detections, settings, lambda facings, scan: _layouts(_pieces(facings)))
+    def spell(facings: DataFrame, scan: Scan) -> DataFrame:
+        hot = isinstance(scan, SlicedScan)
+        return _layouts(_pieces(facings)) if hot else _described(_spelt_out(facings))
+
+    return on_shelves(detections, settings, spell)
 
 
 def _pieces_with_row_length(facings: DataFrame, scan: Scan) -> DataFrame:

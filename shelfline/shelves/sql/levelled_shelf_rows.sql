@@ -7,13 +7,20 @@ WITH stepped AS (
     WINDOW alike AS (
         PARTITION BY box.recognition_id, library_object_id
         ORDER BY x_center NULLS FIRST, inference_id)
-), askew AS (
+), measured AS (
     SELECT recognition_id, quantile_disc(down / across, 0.5) AS tilt
     FROM stepped
     WHERE library_object_id IS NOT NULL AND x_max > x_min AND abs(down) < (y_max - y_min) / 2
       AND across BETWEEN (x_max - x_min) / 2 AND (x_max - x_min) * 1.5
     GROUP BY recognition_id
-    HAVING count(*) >= 5 AND abs(tilt) >= 0.1
+    HAVING abs(tilt) * sqrt(count(*)) > 3 * (1 + 4 / (count(*) - 1)) * stddev(down / across)
+), askew AS (
+    SELECT recognition_id, tilt
+    FROM stepped
+    JOIN measured USING (recognition_id)
+    JOIN photo_row_tolerance USING (recognition_id)
+    GROUP BY recognition_id, tilt, row_tolerance
+    HAVING abs(tilt) * (max(x_center) - min(x_center)) >= row_tolerance / 2
 ), levelled AS (
     SELECT *, if(tilt IS NULL, y_center, y_center - tilt * x_center) AS y
     FROM stepped

@@ -1,17 +1,19 @@
 """Joining the overlapping photos of a visit into shelves, from their detections alone.
 
-1. A landmark is a place where one object follows another, if it occurs once in its photo. Each is
-   matched with the same landmark in the visit's previous photo that has it, so the matches grow
-   with the landmarks and not with the pairs of photos.
-2. Matches that agree on how the rows of two photos line up propose a zoom and a shift.
-3. A proposal is accepted if, in the area that both photos then cover, most facings coincide. The
-   smaller photo is looked up in the larger, so a crowded one is never repeated for its partners.
-4. Accepted overlaps are chained into shelves, each with the coordinates of its first photo.
-
-A transform is a struct of ``zoom``, ``x`` and ``y`` that maps a point p to ``zoom * p + (x, y)``.
+1. A landmark is a place where one object follows another, if it occurs once in its photo. Photos
+   of one visit and one kind of furniture are compared if they share a landmark.
+2. The landmarks that agree on how two photos line up propose a transform between them.
+3. In the area that both photos then cover, boxes are matched by place. The transform is fitted to
+   the matches, and the boxes are matched again.
+4. The overlap is accepted if it is far likelier to be one shelf than two that look alike. Rare
+   sequences of objects and precise positions speak for it; any box of either photo that the other
+   lacks speaks against it.
+5. Accepted overlaps are chained into shelves, each with the coordinates of its first photo.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.boxes import CORNERS, has_area, side
@@ -19,46 +21,32 @@ from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
 from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import keep_matching, lookup, stack
-from shelfline.operators.measures import previous
+from shelfline.operators.measures import position
 from shelfline.operators.picks import first_per_key, last_per_key, lowest_id_per_key
 from shelfline.operators.scans import Scan, scan_groups
 from shelfline.settings import Settings
+from shelfline.shelves.frames import VISIT_PHOTO, fitted, identity, inverse, moved, shelf_frames
 from shelfline.shelves.rows import on_shelves, with_left_neighbour
 from shelfline.sources.scratch import materialize
 
-MIN_LANDMARKS = 2
-MIN_SHARED_FACINGS = 4
-# A shop repeats its order of products from fixture to fixture, so one row alone proves little.
-MIN_SHARED_ON_ONE_ROW = 12
-MIN_AGREEMENT = 0.7
-MAX_WIDTH_ERROR = 0.2
+# The logarithm of the odds that an overlap must reach, and what a box without a partner costs.
+MIN_LOG_ODDS = 15.0
+UNMATCHED_LOG_ODDS = -2.0
+# A shop repeats its own order from fixture to fixture, so no sequence is rarer than this.
+MIN_CHANCE = 0.15
+MIN_AGREEMENT = 0.75
+MAX_WIDTH_ERROR = 0.25
+# How far matched boxes typically lie apart, in box widths, on one shelf and on look-alike shelves.
+SAME_SHELF_OFFSET, LOOK_ALIKE_OFFSET = 0.05, 0.15
+# A landmark ties a photo to this many earlier ones. If still more share it, they are tied through
+# the photos in between, so that the pairs never grow with the square of a visit's photos.
+PARTNERS_PER_LANDMARK = 24
 
-_VISIT_PHOTO = ["visit_id", "recognition_id"]
-_SHOWN = [*_VISIT_PHOTO, OBJECT]
 _PAIR = ["visit_id", "earlier", "later"]
-_SPOTS_PER_CELL = 4
-
-
-def _transform(zoom: Column, x: Column, y: Column) -> Column:
-    return F.struct(zoom.alias("zoom"), x.alias("x"), y.alias("y"))
-
-
-def _identity() -> Column:
-    return _transform(F.lit(1.0), F.lit(0.0), F.lit(0.0))
-
-
-def _apply(transform: Column, axis: str, value: Column) -> Column:
-    return transform["zoom"] * value + transform[axis]
-
-
-def _after(outer: Column, inner: Column) -> Column:
-    shifts = (_apply(outer, axis, inner[axis]) for axis in "xy")
-    return _transform(outer["zoom"] * inner["zoom"], *shifts)
-
-
-def _inverse(transform: Column) -> Column:
-    zoom = 1 / transform["zoom"]
-    return _transform(zoom, -transform["x"] * zoom, -transform["y"] * zoom)
+_CELL = ["x_cell", "y_cell"]
+_VOTE_WIDTHS = 1.5
+_FACINGS_PER_TILE = 256
+_SPOTS_PER_CELL = 10
 
 
 def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
@@ -71,8 +59,6 @@ def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
         "inference_id",
         OBJECT,
         "left_object",
-        "row_index",
-        "shelf_position",
         F.col("x_center").alias("x"),
         F.col("y_center").alias("y"),
         side("x").alias("width"),
@@ -80,180 +66,179 @@ def _facings(placed: DataFrame, scan: Scan) -> DataFrame:
     )
 
 
+def _surprises(facings: DataFrame) -> DataFrame:
+    """How unlikely it is, in nats, to find each object after its left neighbour by chance."""
+    pairs = facings.groupBy("left_object", OBJECT).count()
+    # The added count keeps a sequence that was seen only in the photos at hand from looking usual.
+    chance = F.col("count") / (F.sum("count").over(Window.partitionBy("left_object")) + 20)
+    surprise = -F.log(F.greatest(chance, F.lit(MIN_CHANCE)))
+    return materialize(pairs.select("left_object", OBJECT, surprise.alias("surprise")))
+
+
 def _landmark_matches(facings: DataFrame) -> DataFrame:
     """Each landmark ``here``, together with the same one ``there`` in an earlier photo."""
     landmark = ["visit_id", "left_object", OBJECT]
-    spot = F.struct("recognition_id", "row_index", "x", "y", "width", "extent")
+    spot = F.struct("recognition_id", "subscene_type", "x", "y", "width", "extent")
     boundaries = facings.where(F.col("left_object") != F.col(OBJECT))
     unique = (
         boundaries.groupBy(*landmark, *PHOTO)
         .agg(F.count("*").alias("occurrences"), F.min(spot).alias("here"))
         .where(F.col("occurrences") == 1)
     )
-    matched = scan_groups(unique, landmark, PHOTO, {"there": previous("here")}, sized_by=boundaries)
-    return matched.where(F.col("there").isNotNull())
+    turn = F.col("turn")
+    numbered = materialize(
+        scan_groups(unique, landmark, PHOTO, {"turn": position()}, sized_by=boundaries)
+    )
+    partners = F.explode(F.sequence(F.greatest(turn - PARTNERS_PER_LANDMARK, F.lit(1)), turn - 1))
+    earlier = numbered.select(*landmark, "turn", F.col("here").alias("there"))
+    later = numbered.where(turn > 1).withColumn("turn", partners)
+    matched = later.join(earlier, [*landmark, "turn"])
+    return matched.where("(here.subscene_type = there.subscene_type) IS NOT FALSE").selectExpr(
+        "visit_id",
+        "there.recognition_id AS earlier",
+        "here.recognition_id AS later",
+        "there.width / here.width AS zoom",
+        "here",
+        "there",
+    )
 
 
 def _proposals(matches: DataFrame) -> DataFrame:
-    """Per pair of photos, the best-supported transform from the later one to the earlier."""
-    here, there = F.col("here"), F.col("there")
-
-    def size(spot: Column) -> Column:
-        return F.avg(spot["width"]) + F.sqrt(F.var_pop(spot["x"]) + F.var_pop(spot["y"]))
-
-    zoom = size(there) / size(here)
-    shifts = (F.avg(there[axis]) - zoom * F.avg(here[axis]) for axis in "xy")
-    voted = matches.groupBy(
-        "visit_id",
-        there["recognition_id"].alias("earlier"),
-        here["recognition_id"].alias("later"),
-        (there["row_index"] - here["row_index"]).alias("row_shift"),
-    ).agg(
+    """Per pair of photos, the transform from the later to the earlier that most landmarks want."""
+    here, there, pair = F.col("here"), F.col("there"), Window.partitionBy(*_PAIR)
+    votes = matches.withColumn("zoom", F.avg("zoom").over(pair))
+    for axis in "xy":
+        shift = there[axis] - F.col("zoom") * here[axis]
+        cell = F.floor(shift / (_VOTE_WIDTHS * there["extent"]["mean_width"])).cast("double")
+        votes = votes.withColumn(f"{axis}_cell", F.explode(F.array(cell, cell + 1)))
+    voted = votes.groupBy(*_PAIR, *_CELL).agg(
         F.count("*").alias("landmarks"),
-        _transform(zoom, *shifts).alias("transform"),
+        fitted(here, there).alias("transform"),
         F.min(there["extent"]).alias("earlier_extent"),
         F.min(here["extent"]).alias("later_extent"),
     )
-    supported = voted.where(F.col("landmarks") >= MIN_LANDMARKS)
-    return last_per_key(supported, _PAIR, ["landmarks", "row_shift"])
-
-
-def _projected(facings: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Where each facing of a pair's smaller photo, the guest, should be in the larger, the host."""
-
-    def view(guest: str, host: str, to_host: Column) -> Column:
-        return F.struct(
-            F.col(guest).alias("recognition_id"),
-            F.col(host).alias("host"),
-            F.col(f"{host}_extent").alias("host_extent"),
-            to_host.alias("to_host"),
-        )
-
-    transform, host = F.col("transform"), F.col("host_extent")
-    from_the_smaller = F.when(
-        F.col("later_extent.facings") <= F.col("earlier_extent.facings"),
-        view("later", "earlier", transform),
-    ).otherwise(view("earlier", "later", _inverse(transform)))
-    views = proposals.select(*_PAIR, F.inline_outer(F.array(from_the_smaller)))
-    x, y = (_apply(F.col("to_host"), axis, F.col(axis)) for axis in "xy")
-    in_sight = x.between(host["x_min"], host["x_max"]) & y.between(host["y_min"], host["y_max"])
-    guests = facings.join(views, _VISIT_PHOTO).where(in_sight)
-    return guests.select(
-        *_PAIR,
-        F.col("host").alias("recognition_id"),
-        OBJECT,
-        F.floor(x / host["mean_width"]).alias("x_cell"),
-        F.floor(y / host["mean_width"]).alias("y_cell"),
-        F.col("inference_id").alias("guest_id"),
-        x.alias("guest_x"),
-        y.alias("guest_y"),
-        (F.col("to_host.zoom") * F.col("width")).alias("guest_width"),
-    )
-
-
-def _host_cells(facings: DataFrame, projected: DataFrame) -> DataFrame:
-    """The hosts' facings, once for each cell in which a match could lie: four on average."""
-    unit = F.col("extent.mean_width")
-    hosts = keep_matching(facings, projected.select(*_VISIT_PHOTO).distinct(), _VISIT_PHOTO)
-    # Boxes that crowd into one facing's place are one facing, so the first stands for them.
-    spots = {f"{axis}_spot": F.floor(_SPOTS_PER_CELL * F.col(axis) / unit) for axis in "xy"}
-    hosts = lowest_id_per_key(hosts.withColumns(spots), [*_SHOWN, *spots], "inference_id")
-    for axis, reach in (("x", F.col("width") / 2), ("y", unit / 2)):
-        first, last = (F.floor((F.col(axis) + step) / unit) for step in (-reach, reach))
-        hosts = hosts.withColumn(f"{axis}_cell", F.explode(F.sequence(first, last)))
-    return hosts
-
-
-def _coinciding(facings: DataFrame, projected: DataFrame) -> DataFrame:
-    """One-to-one matches of equal objects of like width, less than half a facing apart."""
-    near = (
-        projected.join(_host_cells(facings, projected), [*_SHOWN, "x_cell", "y_cell"])
-        .withColumn("offset", F.abs(F.col("guest_x") - F.col("x")) / F.col("width"))
-        .where(F.col("offset") < 0.5)
-        .where(F.abs(F.col("guest_y") - F.col("y")) < F.col("extent.mean_width") / 2)
-        .where(F.abs(F.col("guest_width") / F.col("width") - 1) <= MAX_WIDTH_ERROR)
-        .select(*_PAIR, *PHOTO, "row_index", "shelf_position", "inference_id", "guest_id", "offset")
-    )
-    nearest = first_per_key(near, [*_PAIR, "guest_id"], ["offset", "inference_id"])
-    mutual = first_per_key(nearest, [*_PAIR, "inference_id"], ["offset", "guest_id"])
+    return last_per_key(voted, _PAIR, ["landmarks", *_CELL]).drop("landmarks", *_CELL)
 
-    def id_in(photo: str) -> Column:
-        is_host = F.col("recognition_id") == F.col(photo)
-        return F.when(is_host, F.col("inference_id")).otherwise(F.col("guest_id"))
 
-    return mutual.withColumns({"inference_id": id_in("later"), "duplicate_of": id_in("earlier")})
+def _tile(axis: str, value: Column) -> Column:
+    """A crowded photo is cut into tiles, so that each partner meets only the part it overlaps."""
+    low, high = F.col(f"extent.{axis}_min"), F.col(f"extent.{axis}_max")
+    tiles = F.ceil(F.sqrt(F.col("extent.facings") / _FACINGS_PER_TILE))
+    return F.greatest(F.least(F.floor(tiles * (value - low) / (high - low)), tiles - 1), F.lit(0))
 
 
-def _accepted(proposals: DataFrame, projected: DataFrame, matches: DataFrame) -> DataFrame:
-    """The pairs in which most guests were found, with few other facings of the host among them."""
-    stretches = matches.groupBy(*_PAIR, "row_index").agg(
-        F.count("*").alias("shared"),
-        (F.max("shelf_position") - F.min("shelf_position") + 1).alias("spanned"),
+def _in_shared_area(facings: DataFrame, proposals: DataFrame, own: str) -> DataFrame:
+    """The boxes of each pair's ``earlier`` or ``later`` photo that the other should show too."""
+    other, transform = ("later" if own == "earlier" else "earlier"), F.col("transform")
+    views = proposals.select(
+        *_PAIR,
+        F.col(own).alias("recognition_id"),
+        F.col(f"{own}_extent").alias("extent"),
+        F.col(f"{other}_extent").alias("sight"),
+        F.col("earlier_extent.mean_width").alias("unit"),
+        (transform if own == "later" else inverse(transform)).alias("to_other"),
+        (inverse(transform) if own == "later" else transform).alias("to_own"),
     )
-    shared, expected = F.sum("shared"), F.greatest(F.count("guest_id"), F.sum("spanned"))
-    needed = F.when(F.count("shared") > 1, MIN_SHARED_FACINGS).otherwise(MIN_SHARED_ON_ONE_ROW)
-    convincing = (shared >= needed) & (shared >= MIN_AGREEMENT * expected)
-    verdicts = stack([projected, stretches]).groupBy(*_PAIR).agg(convincing.alias("convincing"))
-    confirmed = verdicts.where("convincing")
-    return proposals.select(*_PAIR, "transform").join(confirmed, _PAIR, "left_semi")
-
-
-def _rebase(frames: DataFrame, moves: DataFrame) -> DataFrame:
-    """Carry photos along when their shelf is placed on a ``target`` shelf by a ``move``."""
-    return lookup(frames, moves, ["visit_id", "shelf_id"]).select(
-        *_VISIT_PHOTO,
-        F.coalesce("target", "shelf_id").alias("shelf_id"),
-        _after(F.coalesce("move", _identity()), F.col("frame")).alias("frame"),
+    sight = F.col("sight")
+    corners = [moved(F.col("to_own"), sight[x], sight[y]) for x in CORNERS[:2] for y in CORNERS[2:]]
+    for axis, ends in zip("xy", zip(*corners)):
+        covered = F.sequence(_tile(axis, F.least(*ends)), _tile(axis, F.greatest(*ends)))
+        views = views.withColumn(f"{axis}_tile", F.explode_outer(covered))
+        facings = facings.withColumn(f"{axis}_tile", _tile(axis, F.col(axis)))
+    x, y = moved(F.col("to_other"), F.col("x"), F.col("y"))
+    boxes = facings.drop("extent").join(views, [*VISIT_PHOTO, "x_tile", "y_tile"])
+    seen = x.between(sight["x_min"], sight["x_max"]) & y.between(sight["y_min"], sight["y_max"])
+    columns = "inference_id", OBJECT, "left_object", "x", "y", "width", "unit", "to_other"
+    return boxes.where(seen).select(*_PAIR, *columns)
+
+
+def _places(boxes: DataFrame) -> DataFrame:
+    """Boxes of one object that crowd into one facing's place are matched as that one facing."""
+    spots = {
+        f"{axis}_spot": F.floor(_SPOTS_PER_CELL * F.col(axis) / F.col("unit")) for axis in "xy"
+    }
+    crowded = boxes.drop("to_other").withColumns(spots)
+    return lowest_id_per_key(crowded, [*_PAIR, OBJECT, *spots], "inference_id")
+
+
+def _matches(places: DataFrame, later: DataFrame) -> DataFrame:
+    """Each later box ``here``, with the earlier one ``there`` within half a facing, if any."""
+    box = F.struct("inference_id", OBJECT, "left_object", "x", "y", "width")
+    here, there, unit = F.col("here"), F.col("there"), F.col("unit")
+    for axis in "xy":
+        first = F.floor(F.col(axis) / unit - 0.5)
+        places = places.withColumn(f"{axis}_cell", F.explode(F.array(first, first + 1)))
+    x, y = moved(F.col("to_other"), here["x"], here["y"])
+    later = later.withColumn("here", box).withColumns(
+        {"x_cell": F.floor(x / unit), "y_cell": F.floor(y / unit)}
+    )
+    offset = F.abs(x - there["x"]) / there["width"]
+    width_error = F.abs(F.col("to_other.zoom") * here["width"] / there["width"] - 1)
+    close = (offset < 0.5) & (F.abs(y - there["y"]) < unit / 2) & (width_error <= MAX_WIDTH_ERROR)
+    relabelled = (~here[OBJECT].eqNullSafe(there[OBJECT])).alias("relabelled")
+    best = F.min(F.when(close, F.struct(relabelled, offset.alias("offset"), "there")))
+    near = later.join(places.select(*_PAIR, *_CELL, box.alias("there")), [*_PAIR, *_CELL], "left")
+    return near.groupBy(*_PAIR, "here").agg(best.alias("best")).select(*_PAIR, "here", "best.*")
+
+
+def _compare(facings: DataFrame, proposals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    places = materialize(_places(_in_shared_area(facings, proposals, "earlier")))
+    return places, _matches(places, _in_shared_area(facings, proposals, "later"))
+
+
+def _refitted(proposals: DataFrame, matches: DataFrame) -> DataFrame:
+    transform = fitted(F.col("here"), F.col("there")).alias("transform")
+    fits = matches.where(~F.col("relabelled")).groupBy(*_PAIR).agg(transform)
+    return proposals.drop("transform").join(fits, _PAIR)
+
+
+def _weighed(places: DataFrame, matches: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Per pair, the ``log_odds`` of a true overlap and the ``agreement`` of both photos' boxes."""
+    spread = (1 / SAME_SHELF_OFFSET**2 - 1 / LOOK_ALIKE_OFFSET**2) / 2
+    precision = math.log(LOOK_ALIKE_OFFSET / SAME_SHELF_OFFSET) - spread * F.min("offset") ** 2
+    alike = matches.where(~F.col("relabelled")).select(*_PAIR, "offset", "there.*")
+    alike = lookup(alike, surprises, ["left_object", OBJECT], nulls_match=True)
+    shared = alike.groupBy(*_PAIR, "inference_id").agg(
+        F.greatest(F.max("surprise") + precision, F.lit(UNMATCHED_LOG_ODDS)).alias("evidence")
+    )
+    matched, boxes = 2 * F.count("evidence"), F.count("*") - F.count("evidence")
+    pairs = stack([places.select(*_PAIR), matches.select(*_PAIR), shared]).groupBy(*_PAIR)
+    return pairs.agg(
+        (F.sum("evidence") + UNMATCHED_LOG_ODDS * (boxes - matched)).alias("log_odds"),
+        (matched / boxes).alias("agreement"),
     )
-
-
-def _shelf_frames(overlaps: DataFrame) -> DataFrame:
-    """Each overlapping photo's ``shelf_id`` and the ``frame`` that maps it onto that shelf.
-
-    In every pass each shelf moves onto the lowest shelf it overlaps, and then skips ahead to where
-    that one went, so a chain of photos needs only a logarithmic number of passes.
-    """
-    backwards = overlaps.select("visit_id", "later", "earlier", "transform")
-    forwards = overlaps.select("visit_id", "earlier", "later", _inverse(F.col("transform")))
-    links = backwards.union(forwards).toDF(*_VISIT_PHOTO, "neighbour", "transform")
-    frames = links.select(*_VISIT_PHOTO).distinct()
-    frames = frames.withColumns({"shelf_id": F.col("recognition_id"), "frame": _identity()})
-    move = _after(F.col("target_frame"), _after(F.col("transform"), _inverse(F.col("frame"))))
-    while True:
-        targets = frames.toDF("visit_id", "neighbour", "target", "target_frame")
-        bridges = lookup(lookup(links, frames, _VISIT_PHOTO), targets, ["visit_id", "neighbour"])
-        bridges = bridges.where(F.col("target") < F.col("shelf_id"))
-        if bridges.isEmpty():
-            return frames
-        moves = bridges.select("visit_id", "shelf_id", "target", move.alias("move"))
-        moves = first_per_key(moves, ["visit_id", "shelf_id"], ["target", "move"])
-        frames = materialize(_rebase(frames, moves))
-        frames = materialize(_rebase(frames, frames.toDF("visit_id", "shelf_id", "target", "move")))
 
 
 def stitch(detections: DataFrame, photos: DataFrame, settings: Settings) -> DataFrame:
     """One row per visit and proper box, with its place on the stitched shelf.
 
     ``shelf_id`` is the shelf's lowest ``recognition_id``. A facing that an earlier photo already
-    shows names that detection in ``duplicate_of`` and is not ``counted``.
+    shows, under whatever label, names that detection in ``duplicate_of`` and is not ``counted``.
     """
     boxes = on_shelves(detections, settings, _facings)
-    facings = materialize(join_in_place(boxes, photos.select(*_VISIT_PHOTO), PHOTO))
+    facings = materialize(join_in_place(boxes, photos.select(*VISIT_PHOTO, "subscene_type"), PHOTO))
     proposals = materialize(_proposals(_landmark_matches(facings)))
-    projected = materialize(_projected(facings, proposals))
-    matches = materialize(_coinciding(facings, projected))
-    overlaps = materialize(_accepted(proposals, projected, matches))
+    proposals = materialize(_refitted(proposals, _compare(facings, proposals)[1]))
+    places, matches = _compare(facings, proposals)
+    matches = materialize(matches)
+    convincing = (F.col("log_odds") >= MIN_LOG_ODDS) & (F.col("agreement") >= MIN_AGREEMENT)
+    accepted = _weighed(places, matches, _surprises(facings)).where(convincing)
+    overlaps = materialize(proposals.select(*_PAIR, "transform").join(accepted, _PAIR, "left_semi"))
 
     seen = ["visit_id", "inference_id"]
-    duplicates = first_per_key(keep_matching(matches, overlaps, _PAIR), seen, ["earlier"])
-    framed = lookup(facings, _shelf_frames(overlaps), _VISIT_PHOTO)
-    frame = F.coalesce("frame", _identity())
-    return framed.join(duplicates.select(*seen, "duplicate_of"), seen, "left").select(
+    repeats = keep_matching(matches.where(F.col("there").isNotNull()), overlaps, _PAIR).select(
+        *_PAIR, "here.inference_id", F.col("there.inference_id").alias("duplicate_of")
+    )
+    duplicates = first_per_key(repeats, seen, ["earlier"]).select(*seen, "duplicate_of")
+    x, y = moved(F.coalesce("frame", identity()), F.col("x"), F.col("y"))
+    framed = lookup(facings, shelf_frames(overlaps), VISIT_PHOTO)
+    return framed.join(duplicates, seen, "left").select(
         *seen,
         *PHOTO,
         OBJECT,
         F.coalesce("shelf_id", "recognition_id").alias("shelf_id"),
-        *(_apply(frame, axis, F.col(axis)).alias(f"shelf_{axis}") for axis in "xy"),
+        x.alias("shelf_x"),
+        y.alias("shelf_y"),
         "duplicate_of",
         F.col("duplicate_of").isNull().alias("counted"),
     )

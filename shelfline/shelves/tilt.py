@@ -2,7 +2,9 @@
 
 In a tilted photo the end of one shelf lies level with the start of the next, so the recognition
 mart chains both into one row. Two facings of the same object that stand side by side show the
-slope of their shelf. A photo is levelled by the median of those slopes and then placed again.
+slope of their shelf. A photo is levelled by the median of those slopes and then placed again,
+provided that the slope stands out from its own scatter and, across the photo's width, amounts to at
+least half the distance that separates two rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,15 +12,21 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.boxes import has_area, side
 from shelfline.marts.catalog import OBJECT
-from shelfline.marts.recognitions import PHOTO, parse_boxes, place, shelf_row_label
+from shelfline.marts.recognitions import (
+    PHOTO,
+    parse_boxes,
+    place,
+    row_tolerance,
+    shelf_row_label,
+    with_median_height,
+)
 from shelfline.operators.joins import where_present
 from shelfline.operators.measures import previous
 from shelfline.operators.scans import Scan, per_group
 from shelfline.settings import Settings
 
-# Fewer pairs, or a gentler slope, cannot be told from the jitter of the boxes.
-MIN_PAIRS = 5
-MIN_SLOPE = 0.1
+# A slope is told from the jitter of the boxes if it is this many standard errors away from 0.
+MIN_STANDARD_ERRORS = 3
 
 
 def _slope_from_the_left() -> Column:
@@ -28,15 +36,26 @@ def _slope_from_the_left() -> Column:
     return F.when(F.col(OBJECT).isNotNull() & has_area() & adjacent, down / across)
 
 
-def _with_tilt(boxes: DataFrame, scan: Scan) -> DataFrame:
+def _with_tilt(boxes: DataFrame, scan: Scan, settings: Settings) -> DataFrame:
     """Add the photo's slope as ``tilt``, which is null for a photo that passes as level."""
     left = {"left_x": previous("x_center"), "left_base": previous("y_max")}
     paired = scan(boxes, [*PHOTO, OBJECT], ["x_center", "inference_id"], left)
     sloped = paired.select(*boxes.columns, _slope_from_the_left().alias("slope"))
-    counted = scan.totals(sloped, PHOTO, pairs=F.count("slope"))
-    measured = scan.lower_median(counted, PHOTO, "slope", "tilt")
-    askew = (F.col("pairs") >= MIN_PAIRS) & (F.abs("tilt") >= MIN_SLOPE)
-    return measured.select(*boxes.columns, F.when(askew, F.col("tilt")).alias("tilt"))
+    counted = scan.totals(
+        sloped,
+        PHOTO,
+        pairs=F.count("slope"),
+        scatter=F.stddev("slope"),
+        leftmost=F.min("x_center"),
+        rightmost=F.max("x_center"),
+    )
+    measured = with_median_height(scan.lower_median(counted, PHOTO, "slope", "tilt"), scan)
+    pairs, tilt = F.col("pairs"), F.col("tilt")
+    # As in a t-test, the scatter of few pairs is itself uncertain.
+    doubt = MIN_STANDARD_ERRORS * (1 + F.try_divide(F.lit(4), pairs - 1))
+    certain = F.abs(tilt) * F.sqrt(pairs) > doubt * F.col("scatter")
+    matters = F.abs(tilt) * (F.col("rightmost") - F.col("leftmost")) >= row_tolerance(settings) / 2
+    return measured.select(*boxes.columns, F.when(certain & matters, tilt).alias("tilt"))
 
 
 def levelled_placement(detections: DataFrame, settings: Settings) -> DataFrame:
@@ -44,8 +63,8 @@ def levelled_placement(detections: DataFrame, settings: Settings) -> DataFrame:
 
     def level_and_place(boxes: DataFrame, scan: Scan) -> DataFrame:
         drop = F.nvl2("tilt", F.col("tilt") * F.col("x_center"), F.lit(0.0))
-        levelled = _with_tilt(boxes, scan).withColumn("y_center", F.col("y_center") - drop)
-        return place(levelled, scan, settings)
+        tilted = _with_tilt(boxes, scan, settings)
+        return place(tilted.withColumn("y_center", F.col("y_center") - drop), scan, settings)
 
     in_photos = where_present(detections, *PHOTO)
     return per_group(in_photos, PHOTO, level_and_place, prepare=parse_boxes).select(

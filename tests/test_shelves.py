@@ -28,12 +28,13 @@ WIDTH, HEIGHT = 50, 120
 def photographed(raw_folder):
     """Builds raw tables from detections and a map from each photo to its visit."""
 
-    def build(visit_of, detections):
+    def build(visit_of, detections, furniture=None):
         return raw_folder(
             app_users=[AGENT],
             app_visits=[{"visit_id": visit, "user_id": 1} for visit in set(visit_of.values())],
             app_images=[
                 {"img_id": n, "visit_id": visit, "original_url": str(n), "recognition_id": -n}
+                | {"subscene_type": (furniture or {}).get(n)}
                 for n, visit in visit_of.items()
             ],
             rec_recognitions=[{"recognition_id": n, "event_id": -n} for n in visit_of],
@@ -84,6 +85,57 @@ def test_overlapping_photos_count_each_facing_once(spark, photographed):
         assert row.shelf_y == pytest.approx(level * (HEIGHT + 40) + HEIGHT / 2, abs=WIDTH / 2)
 
 
+@pytest.mark.parametrize(
+    ("first", "second", "furniture", "facings"),
+    [
+        (range(11), range(11), {}, 11),
+        (range(15), range(5, 20), {1: "anaquel"}, 20),
+        (range(20), range(20), {1: "anaquel", 2: "enfriador"}, 40),
+        (range(11), range(8, 20), {}, 23),
+    ],
+    ids=["retake", "half overlap", "other furniture", "too little to tell"],
+)
+def test_one_row_is_stitched_on_its_evidence(
+    spark, photographed, first, second, furniture, facings
+):
+    row = [[column // 3 for column in range(20)]]
+    detections = [*photograph(1, row, first), *photograph(2, row, second)]
+    stitched = jobs.visit_photo_stitching(spark, photographed({1: 1, 2: 1}, detections, furniture))
+    assert stitched.where("counted").count() == facings
+
+
+def test_look_alike_between_two_takes_does_not_keep_them_apart(spark, photographed):
+    shelf = random_shelf(1, levels=3, blocks=6)
+    same_order = [level[::2] for level in shelf]
+    detections = [*photograph(1, shelf), *photograph(2, same_order), *photograph(3, shelf)]
+    stitched = jobs.visit_photo_stitching(spark, photographed({1: 1, 2: 1, 3: 1}, detections))
+    assert set(rows_of(stitched, "recognition_id", "shelf_id", "counted")) == {
+        (1, 1, True),
+        (2, 2, True),
+        (3, 1, False),
+    }
+
+
+def test_displays_are_put_together_but_not_with_those_of_other_shops(spark, small, raw_folder):
+    tables = read_raw_tables(small)
+    shop = {photo["recognition_id"]: photo["visit_id"] for photo in tables["rec_display_photos"]}
+    folder = raw_folder(
+        app_users=[AGENT],
+        app_visits=[{"visit_id": visit, "user_id": 1} for visit in range(20)],
+        rec_display_photos=[
+            photo | {"visit_id": photo["visit_id"] % 20}
+            for photo in tables["rec_display_photos"]
+            if photo["visit_id"]
+        ],
+        rec_display_inferences=tables["rec_display_inferences"],
+    )
+    shelves = set(
+        rows_of(jobs.display_photo_stitching(spark, folder), "recognition_id", "shelf_id")
+    )
+    joined = [shop[photo] == shop[shelf] for photo, shelf in shelves if photo != shelf]
+    assert len(joined) > 0.3 * len(shelves) and sum(joined) >= 0.97 * len(joined)
+
+
 def test_look_alikes_and_other_visits_are_not_stitched(spark, photographed):
     shelf = random_shelf(1)
     same_top_level = [shelf[0], *random_shelf(2)[1:]]
@@ -183,6 +235,35 @@ def test_real_photos_with_shuffled_shelves_depart_further(spark, small, raw_fold
     assert area_under_roc(varied.recognition_id.isin(shuffled), varied.departure) >= 0.7
 
 
+def test_missing_products_are_a_departure(spark, photographed):
+    usual = [[1, 2, 3], [4, 5, 6]]
+    shelves = dict.fromkeys(range(1, 21), usual) | {21: usual[:1], 22: [[1]]}
+    detections = [row for photo, shelf in shelves.items() for row in photograph(photo, shelf)]
+    scored = jobs.inferred_planogram_compliance(
+        spark, photographed({n: n for n in shelves}, detections)
+    )
+    departure = dict(rows_of(scored, "recognition_id", "departure"))
+    assert [departure[n] for n in (1, 21, 22)] == pytest.approx([0, 0.28, 0.58], abs=0.05)
+
+
+def test_real_photos_without_half_their_objects_depart_further(spark, small, raw_folder):
+    tables = read_raw_tables(small)
+    tables["rec_inferences"] = [
+        found
+        for found in tables["rec_inferences"]
+        if (photo := found["recognition_id"] or 1) % 10
+        or ((found["library_object_id"] or 0) + photo // 10) % 2
+    ]
+    whole, thinned = (
+        dict(rows_of(
+            jobs.inferred_planogram_compliance(spark, folder), "recognition_id", "departure"
+        ))
+        for folder in (small, raw_folder(**tables))
+    )
+    worse = [thinned[n] > whole[n] for n in thinned if n % 10 == 0 and thinned[n] and whole[n]]
+    assert len(worse) > 50 and sum(worse) >= 0.7 * len(worse)
+
+
 def test_long_row_is_spelled_out_in_order(spark, raw_folder):
     labels = [n % 7 or None for n in range(2 * rows.FACINGS_PER_PIECE + 5)]
     detections = [detection(-n, 1, box(10 * n, 0), label) for n, label in enumerate(labels)]
@@ -226,3 +307,15 @@ def test_levelling_separates_the_shelves_that_a_tilt_chains_together(spark, raw_
     assert set(rows_of(unlevelled, "shelf_row")) == {("r0",)}
     levelled = jobs.levelled_shelf_rows(spark, folder).drop("recognition_id", "library_object_id")
     assert_same_rows(levelled, expected)
+
+
+def test_gentle_slopes_are_levelled_and_jitter_is_not(spark, raw_folder):
+    slopes = {1: 0.06, 2: -0.09} | dict.fromkeys(range(3, 40), 0.0)
+    dice, found, expected = random.Random(7), [], []
+    for (photo, slope), row, column in product(slopes.items(), range(3), range(30)):
+        x, y = column * WIDTH, 1.2 * HEIGHT * row + dice.uniform(-2, 2)
+        expected.append((len(found), f"r{row}", slope != 0))
+        text = box(x, y + slope * x, WIDTH, HEIGHT)
+        found.append(detection(len(found), photo, text, 10 * row + column // 3))
+    levelled = jobs.levelled_shelf_rows(spark, raw_folder(rec_inferences=found))
+    assert_same_rows(levelled.selectExpr("inference_id", "shelf_row", "tilt_deg != 0"), expected)
