@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfline.marts.catalog import OBJECT
 from shelfline.operators.joins import where_present
 from shelfline.operators.measures import following, position, previous
-from shelfline.operators.scans import Scan, per_group, scan_groups
+from shelfline.operators.scans import GroupWork, Scan, per_group, scan_groups
+from shelfline.sources.scratch import materialize
 
 STORE = ["store_id"]
 VISIT_ORDER = ["created_at_ts", "visit_id"]
@@ -61,9 +62,14 @@ def _stock_outs(shelves: DataFrame, scan: Scan, *carried: str) -> DataFrame:
     )
 
 
-def stock_outs(sightings: DataFrame, visits: DataFrame) -> DataFrame:
-    """``visits`` serves only to tell which stores have too many visits for one task."""
-    return per_group(visit_shelves(sightings), STORE, _stock_outs, sized_by=visits)
+def _per_store(sightings: DataFrame, work: GroupWork) -> DataFrame:
+    """The work unpacks each shelf, so a store is sized by the objects of all its visits."""
+    shelves = materialize(visit_shelves(sightings))
+    return per_group(shelves, STORE, work, sized_by=shelves.select(*STORE, F.explode("shelf")))
+
+
+def stock_outs(sightings: DataFrame) -> DataFrame:
+    return _per_store(sightings, _stock_outs)
 
 
 def _watched_stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
@@ -71,13 +77,13 @@ def _watched_stock_outs(shelves: DataFrame, scan: Scan) -> DataFrame:
     return _stock_outs(watched, scan, "watched_until")
 
 
-def recovery_curves(sightings: DataFrame, visits: DataFrame) -> DataFrame:
+def recovery_curves(sightings: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate of how long each object stays out of stock.
 
     A spell that is still open counts up to the store's last photos. Leaving it out would make
     recovery look faster than it is. The windows run over one row per number of days.
     """
-    spells = per_group(visit_shelves(sightings), STORE, _watched_stock_outs, sized_by=visits)
+    spells = _per_store(sightings, _watched_stock_outs)
     days = F.datediff(F.coalesce("back_date", "watched_until"), "visit_date")
     steps = spells.groupBy(OBJECT, days.alias("days")).agg(
         F.count("*").alias("ended"), F.count("back_date").alias("restocked")

@@ -37,12 +37,13 @@ def store_presentation_mix(spark: SparkSession, source: Source) -> DataFrame:
 def store_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Per store and month, the own products' share and how much of the core range is on show.
 
-    Own objects are those in the product mart. The core range is those of them that at least half of
-    the photographed stores of the same business type show in that month; ``core_coverage`` is null
-    where there are none.
+    Own objects are those in the product mart. The core range is the products that
+    ``app_must_stock`` lists for the store's business type, however that is spelt, and that the
+    detector can recognise; ``core_coverage`` is null where there are none.
     """
     marts = open_marts(spark, source)
-    return scorecard.scorecards(marts.sightings, marts.stores, marts.products)
+    core = scorecard.core_range(marts.raw["app_must_stock"], marts.raw["catalog_entries"])
+    return scorecard.scorecards(marts.sightings, marts.stores, marts.products, core)
 
 
 def approx_store_reach(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,8 +60,7 @@ def out_of_stock_events(spark: SparkSession, source: Source) -> DataFrame:
     One row per absence, at the first photographed visit that misses the object, with the facings
     that it had the time before. ``back_date`` is null while the absence lasts.
     """
-    marts = open_marts(spark, source)
-    return changes.stock_outs(marts.sightings, marts.raw["app_visits"])
+    return changes.stock_outs(open_marts(spark, source).sightings)
 
 
 def stock_out_recovery(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,8 +69,7 @@ def stock_out_recovery(spark: SparkSession, source: Source) -> DataFrame:
     One row per object and number of ``days`` at which a stock-out ended or was last observed, with
     the spells that had lasted so long and those ``restocked`` just then.
     """
-    marts = open_marts(spark, source)
-    return changes.recovery_curves(marts.sightings, marts.raw["app_visits"])
+    return changes.recovery_curves(open_marts(spark, source).sightings)
 
 
 def shelf_change_between_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,8 +94,7 @@ def frequent_object_sets(spark: SparkSession, source: Source) -> DataFrame:
 def similar_store_assortments(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of stores whose displayed objects are at least 60% the same, as peers.
 
-    ``similarity`` is the exact share of their joint objects that both have ever shown. Candidates
-    are found by hashing, which misses up to one true pair in 200. Stores with fewer than ten
-    objects take no part.
+    ``similarity`` is the exact share of their joint objects that both have ever shown. No pair is
+    missed. Stores with fewer than ten objects take no part.
     """
     return affinities.peer_stores(open_marts(spark, source).sightings)

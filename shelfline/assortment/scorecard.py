@@ -1,35 +1,27 @@
-"""How well each store is worked: the own products' share, and the core range that it carries.
-
-No list says what a store should carry, so the core range is learned. It is the own objects that at
-least half of the month's photographed stores of the same business type show.
-"""
+"""How well each store is worked: the own products' share, and the core range that it carries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.assortment.presence import monthly
 from shelfline.functions.counts import sum_if
-from shelfline.marts.catalog import OBJECT
-from shelfline.operators.joins import lookup
+from shelfline.functions.text import tidy_label
+from shelfline.marts.catalog import OBJECT, object_list, product_list
+from shelfline.operators.joins import lookup, where_present
 from shelfline.sources.scratch import materialize
 
-CORE_SHARE = 0.5
-
-_PEERS = ["month_start", "business_type"]
+_TYPE = "business_type"
 
 
-def _core_range(shown: DataFrame, core_share: float) -> DataFrame:
-    peers = shown.groupBy(*_PEERS).agg(F.count_distinct("store_id").alias("stores"))
-    carried = shown.where("is_own").groupBy(*_PEERS, OBJECT).count()
-    return (
-        lookup(carried, peers, _PEERS, "inner", nulls_match=True)
-        .where(F.col("count") >= core_share * F.col("stores"))
-        .select(*_PEERS, OBJECT, F.lit(True).alias("is_core"))
-    )
+def core_range(must_stock: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each business type's listed products, with the objects as which the detector knows them."""
+    listed = where_present(must_stock.withColumn(_TYPE, tidy_label(F.col(_TYPE))), _TYPE)
+    known = listed.join(product_list(catalog), "prod_id").join(object_list(catalog), "object_name")
+    return known.select(_TYPE, "prod_id", OBJECT).distinct()
 
 
 def scorecards(
-    sightings: DataFrame, stores: DataFrame, products: DataFrame, core_share: float = CORE_SHARE
+    sightings: DataFrame, stores: DataFrame, products: DataFrame, core: DataFrame
 ) -> DataFrame:
     """One row per active store and month in which any object was seen there."""
     facings = (
@@ -37,19 +29,21 @@ def scorecards(
         .groupBy("store_id", "month_start", OBJECT)
         .agg(F.sum("facings").alias("facings"))
     )
-    typed = lookup(facings, stores.select("store_id", "business_type"), "store_id", "inner")
+    types = stores.select("store_id", tidy_label(F.col(_TYPE)).alias(_TYPE))
     own = products.select(OBJECT, F.lit(True).alias("is_own")).distinct()
-    shown = materialize(lookup(typed, own, OBJECT))
-    core = materialize(_core_range(shown, core_share))
+    core = materialize(core)
+    stands_for = core.groupBy(_TYPE, OBJECT).agg(F.collect_set("prod_id").alias("listed"))
+    shown = F.size(F.array_distinct(F.flatten(F.collect_list("listed"))))
     cards = (
-        lookup(shown, core, [*_PEERS, OBJECT], nulls_match=True)
-        .groupBy("store_id", *_PEERS)
+        lookup(lookup(facings, types, "store_id", "inner"), own, OBJECT)
+        .transform(lookup, stands_for, [_TYPE, OBJECT])
+        .groupBy("store_id", "month_start", _TYPE)
         .agg(
             F.sum("facings").alias("facings"),
             (sum_if(F.col("is_own"), "facings") / F.sum("facings")).alias("own_share"),
-            F.count("is_core").alias("core_shown"),
+            shown.cast("long").alias("core_shown"),
         )
     )
-    ranges = core.groupBy(*_PEERS).agg(F.count("*").alias("core_objects"))
-    rated = lookup(cards, ranges, _PEERS, nulls_match=True).fillna({"core_objects": 0})
-    return rated.withColumn("core_coverage", F.try_divide("core_shown", "core_objects"))
+    ranges = core.groupBy(_TYPE).agg(F.count_distinct("prod_id").alias("core_products"))
+    rated = lookup(cards, ranges, _TYPE).fillna({"core_products": 0})
+    return rated.withColumn("core_coverage", F.try_divide("core_shown", "core_products"))

@@ -60,11 +60,11 @@ def store_product_recommendations(spark: SparkSession, source: Source) -> DataFr
     """Five objects per store that similar stores show and it does not, for the next visit.
 
     Learns from the visits before the cutoff. ``affinity`` is about the share of the store's peers
-    that show the object.
+    that show the object; ``Settings.peer_groups`` says into how many groups stores are divided.
     """
     marts = open_marts(spark, source)
     history = marts.sightings.where(F.col("visit_date") < marts.settings.cutoff.date())
-    return segments.recommendations(assortments(history))
+    return segments.recommendations(assortments(history), marts.settings.peer_groups)
 
 
 def weekly_facings_forecast(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,7 +1,5 @@
 """Groups of stores with similar assortments, and what a store could learn from its group."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
@@ -12,7 +10,6 @@ from shelfline.operators.grids import for_each_value
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
-MAX_PEER_GROUPS = 200
 SEED = 7
 
 
@@ -21,8 +18,9 @@ def _clustered(stores: DataFrame, count: int, *, by_direction: bool, passes: int
     if count < 2 or stores.isEmpty():
         return stores.withColumn("segment", F.lit(0))
     labelled = stores.withColumn("labels", F.col("objects").cast("array<string>"))
-    vocabulary = CountVectorizer(inputCol="labels", outputCol="shown").fit(labelled)
-    vectors = vocabulary.transform(labelled)
+    labels = stores.select(F.explode("objects")).distinct().count()
+    vectorizer = CountVectorizer(inputCol="labels", outputCol="shown", vocabSize=labels)
+    vectors = vectorizer.fit(labelled).transform(labelled)
     vectors = Normalizer(inputCol="shown", outputCol="direction").transform(vectors)
     kmeans = KMeans(
         featuresCol="direction" if by_direction else "shown",
@@ -69,7 +67,7 @@ def assortment_segments(assortments: DataFrame, count: int = 6) -> DataFrame:
     )
 
 
-def recommendations(assortments: DataFrame, count: int = 5) -> DataFrame:
+def recommendations(assortments: DataFrame, peer_groups: int, count: int = 5) -> DataFrame:
     """For each store, the objects that it lacks and that most of its peers show.
 
     ``affinity`` is the share of peers that show the object. The average store counts as one more
@@ -77,8 +75,7 @@ def recommendations(assortments: DataFrame, count: int = 5) -> DataFrame:
     """
     assortments = materialize(assortments)
     store_count = assortments.count()
-    groups = min(math.isqrt(store_count), MAX_PEER_GROUPS)
-    stores = _clustered(assortments, groups, by_direction=True, passes=10)
+    stores = _clustered(assortments, peer_groups, by_direction=True, passes=10)
 
     showings = _showings(stores)
     overall = showings.groupBy(OBJECT).agg((F.sum("showing") / store_count).alias("everywhere"))

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_VALUES = 1_000_000
+
 
 def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     """One row per name."""
@@ -15,8 +17,10 @@ def for_each_value(rows: DataFrame, values: DataFrame, column: str) -> DataFrame
     """Repeat each row for every distinct value in a column of ``values``.
 
     The values travel to the tasks as a single array, so they must be of a kind that does not grow
-    with the data, such as calendar dates or the detector's labels.
+    with the data, such as calendar dates or the detector's labels. More than ``MAX_VALUES`` fail.
     """
-    distinct = values.select(F.collect_set(column)).scalar()
+    found = F.collect_set(column)
+    too_many = F.raise_error(f"{column} has more than {MAX_VALUES} values to repeat each row for")
+    distinct = values.select(F.when(F.size(found) > MAX_VALUES, too_many).otherwise(found)).scalar()
     repeated = rows.withColumn(column, distinct).withColumn(column, F.explode_outer(column))
     return repeated.where(F.col(column).isNotNull())

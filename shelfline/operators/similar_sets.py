@@ -1,80 +1,68 @@
-"""Pairs of similar sets, proposed by MinHash bands and confirmed exactly.
+"""All pairs of similar sets, found through their rarest items.
 
-Equal sets are compared once for all their owners. A crowded bucket is cut into tiles that go to
+With items ordered from rare to common, two similar sets must share one of the first few of each.
+Equal sets are compared once for all their owners. A crowded item is cut into tiles that go to
 different tasks, and candidates are checked inside the join, so only true pairs are ever shuffled.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
 
 SETS_PER_TILE = 500
-# The chance of missing a pair right at the threshold; more similar pairs are missed less often.
-MISS_CHANCE = 0.005
-
-_BANDS_PER_TASK = 5000
-
 
-def _banding(set_count: int, threshold: float) -> tuple[int, int]:
-    """Bands and hashes per band. More sets call for longer bands, to keep chance meetings rare."""
-    hashes = min(max(round(math.log(max(set_count, 1), 5)), 3), 8)
-    return math.ceil(-math.log(MISS_CHANCE) / threshold**hashes), hashes
 
-
-def _bucket(band: Column, hashes: int) -> Column:
-    def min_hash(number: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64(item, band, F.lit(number))))
-
-    return F.xxhash64(band, *(min_hash(number) for number in range(hashes)))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set with its items replaced by ascending numbers, the rarest item having the lowest."""
+    members = sets.select("set_id", F.explode("items").alias("item"))
+    in_order = members.groupBy("item").count().orderBy("count", "item")
+    numbers = materialize(in_order.select("item", F.monotonically_increasing_id().alias("number")))
+    numbered = lookup(members, numbers, "item", "inner").groupBy("set_id")
+    return materialize(numbered.agg(F.sort_array(F.collect_list("number")).alias("items")))
 
 
 def _tiled_buckets(sets: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
-    """Each set once per bucket that it shares with another, with its tile in that bucket."""
-    set_count = sets.count()
-    bands, hashes = _banding(set_count, threshold)
-    tasks = task_count(sets.sparkSession, set_count * bands, _BANDS_PER_TASK)
-    banded = sets.repartition(tasks, "set_id").withColumn(
-        "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
-    )
-    filed = materialize(banded.select("set_id", _bucket(F.col("band"), hashes).alias("bucket")))
-    shared = filed.groupBy("bucket").count().where(F.col("count") > 1)
+    """Each set once per item that can be the first it shares, with its ``items`` from there on."""
+    size = F.size("items")
+    leading = F.slice("items", 1, (size - F.ceil(threshold * size - 1e-9) + 1).cast("int"))
+    filed = _rarest_first(sets).select("*", F.posexplode(leading).alias("skipped", "bucket"))
+    shared = materialize(filed.groupBy("bucket").count().where(F.col("count") > 1))
     tiles = F.ceil(F.col("count") / sets_per_tile)
-    tiled = lookup(filed, shared, "bucket", "inner").select(
+    return lookup(filed, shared, "bucket", "inner").select(
         "set_id",
         "bucket",
+        size.alias("size"),
+        F.slice("items", F.col("skipped") + 1, size).alias("items"),
         F.pmod(F.xxhash64("set_id"), tiles).alias("tile"),
         F.sequence(F.lit(0), tiles - 1).alias("tiles"),
     )
-    return tiled.join(sets.select("set_id", "items"), "set_id")
 
 
 def _similar_distinct_sets(sets: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
+    """At their first common item a pair's overlap is complete; at later ones it is only smaller."""
     tiled = _tiled_buckets(sets, threshold, sets_per_tile)
     a, b = (
         tiled.select(
             "bucket",
-            F.col("tile").alias(f"tile_{own}"),
             F.explode("tiles").alias(f"tile_{other}"),
             F.col("set_id").alias(f"set_{own}"),
-            F.col("items").alias(f"items_{own}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in ("tile", "size", "items")),
         )
         for own, other in ("ab", "ba")
     )
-    sizes = F.size("items_a"), F.size("items_b")
+    together = F.col("size_a") + F.col("size_b")
+    at_most = F.least(F.size("items_a"), F.size("items_b"))
     shared = F.size(F.array_intersect("items_a", "items_b"))
-    similarity = shared / (sum(sizes) - shared)
+    similarity = shared / (together - shared)
     return (
         a.join(b, ["bucket", "tile_a", "tile_b"])
         .where(F.col("set_a") < F.col("set_b"))
-        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        .where(at_most / (together - at_most) >= threshold)
         .where(similarity >= threshold)
-        .select("set_a", "set_b", shared.alias("shared"), similarity.alias("similarity"))
-        .distinct()
+        .groupBy("set_a", "set_b")
+        .agg(F.max(shared).alias("shared"), F.max(similarity).alias("similarity"))
     )
 
 

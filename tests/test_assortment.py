@@ -6,6 +6,7 @@ from datetime import timedelta
 from itertools import combinations
 
 from shelfline.assortment import jobs
+from shelfline.operators import scans
 from shelfline.operators.similar_sets import similar_pairs
 from tests.support import AGENT, assert_same_rows, at, detection, frame, rows_of, spec_rows
 
@@ -18,11 +19,8 @@ def true_pairs(sets):
     }
 
 
-def assert_nearly_all(found, expected):
-    assert expected
-    assert len(found) == len(set(found))
-    assert set(found) <= expected
-    assert len(found) >= 0.97 * len(expected)
+def assert_all(found, expected):
+    assert expected and found == sorted(expected)
 
 
 def test_similar_stores(spark, small):
@@ -31,7 +29,7 @@ def test_similar_stores(spark, small):
     for store, label in spec_rows("visit_sightings", small, "store_id, library_object_id", known):
         shown[store].add(label)
     stocked = {store: labels for store, labels in shown.items() if len(labels) >= 10}
-    assert_nearly_all(rows_of(jobs.similar_store_assortments(spark, small)), true_pairs(stocked))
+    assert_all(rows_of(jobs.similar_store_assortments(spark, small)), true_pairs(stocked))
 
 
 def test_similar_sets_with_copies_and_crowded_buckets(spark):
@@ -39,7 +37,7 @@ def test_similar_sets_with_copies_and_crowded_buckets(spark):
     sets = {owner: set(dice.sample(range(20), 12)) for owner in range(150)}
     sets |= {owner: sets[owner % 2] for owner in range(-40, 0)}
     owned = frame(spark, "owner bigint, items array<bigint>", [(k, sorted(sets[k])) for k in sets])
-    assert_nearly_all(rows_of(similar_pairs(owned, 0.6, sets_per_tile=4)), true_pairs(sets))
+    assert_all(rows_of(similar_pairs(owned, 0.6, sets_per_tile=4)), true_pairs(sets))
 
 
 def test_frequent_sets_when_many_photos_share_a_long_set(spark, raw_folder):
@@ -101,25 +99,38 @@ def test_open_stock_outs_count_for_as_long_as_they_were_watched(spark, raw_folde
     )
 
 
-def test_core_range_is_what_half_of_the_same_kind_of_stores_show(spark, raw_folder):
-    rival = 9
-    shelves = [(1, 0, [1, 1, 2, rival]), (2, 0, [1, 3, rival]), (3, 0, [2, None]), (4, 0, [rival])]
+def test_store_with_few_visits_but_many_objects_counts_as_hot(
+    spark, raw_folder, hot_groups, monkeypatch
+):
+    sliced, scan = [], scans.SlicedScan
+    monkeypatch.setattr(scans, "SlicedScan", lambda tasks: sliced.append(tasks) or scan(tasks))
+    folder = raw_folder(**photographed_visits([(1, 0, [7, 8]), (1, 1, [7, 8]), (1, 2, [8])]))
+    assert rows_of(jobs.out_of_stock_events(spark, folder), "library_object_id") == [(7,)]
+    assert sliced
+
+
+def test_core_range_is_the_list_of_the_business_type_however_spelt(spark, raw_folder):
+    rival, types = 9, {1: "Depósito", 2: " DEPÓSITO", 3: "depósito\xa0\t", 4: "bar", 5: ""}
+    shelves = {1: [1, 1, 2, rival], 2: [1, 3, rival], 3: [2, None], 4: [rival], 5: [1]}
+    listed = [(-1, "DEPÓSITO"), (-1, "depósito "), (-2, "depósito"), (-4, "depósito"), (-1, "")]
     folder = raw_folder(
-        **photographed_visits(shelves),
-        app_stores=[{"store_id": n, "nomgiro": "bar" if n == 4 else None} for n in (1, 2, 3, 4)],
+        **photographed_visits([(store, 0, labels) for store, labels in shelves.items()]),
+        app_stores=[{"store_id": store, "nomgiro": name} for store, name in types.items()],
+        app_must_stock=[{"prod_id": product, "business_type": name} for product, name in listed],
         catalog_entries=[
             *({"entry_id": n, "kind": "library_object", "name": str(n)} for n in (1, 2, 3, rival)),
-            *({"entry_id": -n, "kind": "product", "train_name": str(n)} for n in (1, 2, 3)),
+            *({"entry_id": -n, "kind": "product", "train_name": str(n)} for n in (1, 2, 3, 4)),
         ],
         app_questions=[{"question_id": 1}],
         app_product_questions=[{"prod_id": -n, "question_id": 1} for n in (1, 1, 2, 3)],
     )
     assert_same_rows(
-        jobs.store_scorecard(spark, folder).drop("month_start", "business_type"),
+        jobs.store_scorecard(spark, folder).drop("month_start"),
         [
-            (1, 4, 3 / 4, 2, 2, 1.0),
-            (2, 3, 2 / 3, 1, 2, 0.5),
-            (3, 1, 1.0, 1, 2, 0.5),
-            (4, 1, 0.0, 0, 0, None),
+            (1, "Depósito", 4, 3 / 4, 2, 2, 1.0),
+            (2, "Depósito", 3, 2 / 3, 1, 2, 0.5),
+            (3, "Depósito", 1, 1.0, 1, 2, 0.5),
+            (4, "Bar", 1, 0.0, 0, 0, None),
+            (5, None, 1, 1.0, 0, 0, None),
         ],
     )
