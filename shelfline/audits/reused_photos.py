@@ -9,7 +9,7 @@ from shelfline.operators.joins import keep_matching, lookup
 from shelfline.sources.scratch import materialize
 
 
-def _suspects(images: DataFrame, visits: DataFrame) -> DataFrame:
+def possibly_reused(images: DataFrame, visits: DataFrame) -> DataFrame:
     """Images, with their clean visit, whose URL may occur in another visit too.
 
     Nearly every URL is used once. Weeding those out by a hash keeps the long texts out of the
@@ -23,7 +23,7 @@ def _suspects(images: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def reused_urls(images: DataFrame, visits: DataFrame) -> DataFrame:
-    urls = _suspects(images, visits).groupBy("original_url")
+    urls = possibly_reused(images, visits).groupBy("original_url")
     return urls.agg(
         F.count_distinct("img_id").alias("images"),
         F.count_distinct("visit_id").alias("visits"),
@@ -34,16 +34,17 @@ def reused_urls(images: DataFrame, visits: DataFrame) -> DataFrame:
     ).where(F.col("visits") > 1)
 
 
-def url_uses(images: DataFrame, visits: DataFrame) -> DataFrame:
+def _url_uses(images: DataFrame, visits: DataFrame) -> DataFrame:
     """Each use of a URL that may be shared, with the lowest visit that uses it."""
-    uses = materialize(_suspects(images, visits).select("original_url", "visit_id", "user_id"))
+    suspects = possibly_reused(images, visits)
+    uses = materialize(suspects.select("original_url", "visit_id", "user_id"))
     firsts = uses.groupBy("original_url").agg(F.min("visit_id").alias("first_visit_id"))
     return lookup(uses, firsts, "original_url", "inner")
 
 
 def reuse_rings(images: DataFrame, visits: DataFrame) -> DataFrame:
     """Linking each use of a URL to the URL's first visit ties them all together, without pairs."""
-    uses = url_uses(images, visits)
+    uses = _url_uses(images, visits)
     members = connected_components(uses, "visit_id", "first_visit_id").toDF("visit_id", "ring_id")
     rings = (
         members.join(uses.select("visit_id", "user_id").distinct(), "visit_id")

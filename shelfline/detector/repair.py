@@ -29,7 +29,7 @@ def _edges(axis: str, size: str) -> dict[str, Column]:
 def repaired_boxes(detections: DataFrame) -> DataFrame:
     """Each faulty box with its ``fault`` and its corners, which are null unless ``repaired``."""
     faulty = where_present(with_box(detections).withColumn("fault", box_fault()), "fault")
-    reread = faulty.withColumns({name: _salvaged(name) for name in BOX_FIELDS})
+    reread = faulty.withColumns({name: F.coalesce(name, _salvaged(name)) for name in BOX_FIELDS})
     return reread.withColumns(_edges("x", "width") | _edges("y", "height")).select(
         "inference_id",
         "recognition_id",

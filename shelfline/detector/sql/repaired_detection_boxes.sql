@@ -1,11 +1,17 @@
--- uses: detection_quarantine
-WITH reread AS (
+-- uses: detection_boxes, detection_quarantine
+WITH salvaged AS (
     SELECT inference_id, recognition_id, reason AS fault,
            [TRY_CAST(regexp_extract(
                 lower(bounding_box), '"' || name || '"\s*:\s*"?([-+.0-9e]+)"?\s*[,}]', 1) AS DOUBLE)
-            FOR name IN ['x_min', 'x_max', 'width', 'y_min', 'y_max', 'height']] AS box
+            FOR name IN ['x_min', 'x_max', 'width', 'y_min', 'y_max', 'height']] AS found
     FROM detection_quarantine
     WHERE reason NOT IN ('bad_score', 'no_photo')
+), reread AS (
+    SELECT inference_id, salvaged.recognition_id, fault,
+           [coalesce([x_min, x_max, width, y_min, y_max, height][n], found[n])
+            FOR n IN range(1, 7)] AS box
+    FROM salvaged
+    JOIN detection_boxes USING (inference_id)
 ), edges AS (
     SELECT *, coalesce(box[1], box[2] - abs(box[3])) AS x1,
            coalesce(box[2], box[1] + abs(box[3])) AS x2,

@@ -71,17 +71,19 @@ def territory_totals(visits: DataFrame, stores: DataFrame) -> DataFrame:
         F.sum(positive_duration()).alias("minutes"),
         F.count(positive_duration()).alias("timed_visits"),
     )
-    # Rows without a user stand for the stores themselves.
-    rows = stack([territories, lookup(served, territories, "store_id", "inner")])
+    # Rows without a user stand for the stores themselves, and a blank one ensures a grand total.
+    blank = stores.sparkSession.range(1).select()
+    rows = stack([territories, lookup(served, territories, "store_id", "inner"), blank])
     visited = F.col("user_id").isNotNull()
     totals = rows.rollup(*HIERARCHY).agg(
         (len(HIERARCHY) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count_if(~visited).alias("stores"),
+        F.count(F.when(~visited, F.col("store_id"))).alias("stores"),
         F.count_distinct(F.when(visited, F.col("store_id"))).alias("visited_stores"),
         sum_or_zero("visits").alias("visits"),
         F.count_distinct("user_id").alias("agents"),
         F.try_divide(F.sum("minutes"), F.sum("timed_visits")).alias("mean_duration_min"),
     )
+    totals = totals.where((F.col("stores") > 0) | (F.col("depth") == 0))
     return totals.select("depth", *(name for name in totals.columns if name != "depth"))
 
 

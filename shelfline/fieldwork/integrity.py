@@ -7,13 +7,15 @@ closer look is an agent whose share of doubtful visits stands out.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.audits.reused_photos import url_uses
+from shelfline.audits.reused_photos import possibly_reused
 from shelfline.fieldwork.agents import travel_legs
 from shelfline.functions.clock import month_start
 from shelfline.marts.sales_force import dated_visits
-from shelfline.operators.joins import stack
+from shelfline.operators.joins import lookup, stack
 from shelfline.operators.measures import following, running_max
 from shelfline.operators.scans import scan_groups
+from shelfline.settings import Settings
+from shelfline.sources.scratch import materialize
 
 MIN_VISIT_MIN = 2
 MAX_SPEED_KMH = 120
@@ -29,13 +31,25 @@ def _overlapping(visits: DataFrame) -> DataFrame:
     return swept.where((F.col("busy_until") > start) | (F.col("next_start") < end))
 
 
-def doubtful_visit_counts(visits: DataFrame, stores: DataFrame, images: DataFrame) -> DataFrame:
+def _reusing_a_photo(visits: DataFrame, images: DataFrame, settings: Settings) -> DataFrame:
+    """The visits that send a photo which a visit with an earlier start has sent too."""
+    placeholder = F.substring_index("original_url", "/", -1).isin(*settings.placeholder_images)
+    turn = F.struct("created_at_ts", "visit_id")
+    uses = possibly_reused(images.where(~placeholder), dated_visits(visits))
+    uses = materialize(uses.select("original_url", "created_at_ts", "visit_id"))
+    firsts = uses.groupBy("original_url").agg(F.min(turn).alias("first"))
+    return lookup(uses, firsts, "original_url", "inner").where(turn > F.col("first"))
+
+
+def doubtful_visit_counts(
+    visits: DataFrame, stores: DataFrame, images: DataFrame, settings: Settings
+) -> DataFrame:
     """One row per agent and month. ``images`` is the raw table, where URLs still repeat."""
     signs = {
         "too_short": visits.where(F.col("duration_min") < MIN_VISIT_MIN),
         "overlapping": _overlapping(visits),
         "too_fast": travel_legs(visits, stores).where(F.col("speed_kmh") > MAX_SPEED_KMH),
-        "reused_photo": url_uses(images, visits).where(F.col("visit_id") > F.col("first_visit_id")),
+        "reused_photo": _reusing_a_photo(visits, images, settings),
     }
     doubts = (
         stack(rows.select("visit_id", F.lit(sign).alias("sign")) for sign, rows in signs.items())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.fieldwork import agents, coverage, integrity
-from shelfline.marts.facts import photo_sizes
+from shelfline.marts.facts import UPLOAD_COLUMNS, photo_sizes
 from shelfline.marts.graph import Source, open_marts
 
 
@@ -39,11 +39,12 @@ def agent_integrity_signals(spark: SparkSession, source: Source) -> DataFrame:
     """Per agent and month, the visits that show signs of not having been made as recorded.
 
     The signs are a duration under two minutes, an overlap with another visit, an arrival at more
-    than 120 km/h, and a photo already sent for a visit with a lower id. A visit with several signs
-    counts once in ``doubtful_visits``.
+    than 120 km/h, and a photo, other than a placeholder, already sent for an earlier visit. A visit
+    with several signs counts once in ``doubtful_visits``.
     """
     marts = open_marts(spark, source)
-    return integrity.doubtful_visit_counts(marts.visits, marts.stores, marts.raw["app_images"])
+    images = marts.raw["app_images"]
+    return integrity.doubtful_visit_counts(marts.visits, marts.stores, images, marts.settings)
 
 
 def visit_evidence(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,6 +54,8 @@ def visit_evidence(spark: SparkSession, source: Source) -> DataFrame:
     if its final answer is not blank.
     """
     marts = open_marts(spark, source)
+    marts.compute_once("visits")
+    marts.compute_once("unique_images", *UPLOAD_COLUMNS)
     photos = photo_sizes(marts.detections, marts.photos)
     return agents.evidence(marts.visits, marts.routes, marts.images, photos, marts.responses)
 

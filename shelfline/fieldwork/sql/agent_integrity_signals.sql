@@ -2,9 +2,9 @@
 WITH repeats AS (
     SELECT visit_id
     FROM app_images
-    JOIN mart_visits USING (visit_id)
-    WHERE is_active AND original_url <> ''
-    QUALIFY visit_id > min(visit_id) OVER (PARTITION BY original_url)
+    JOIN dated_visits USING (visit_id)
+    WHERE is_active AND original_url <> '' AND split_part(original_url, '/', -1) <> 'pendiente.jpg'
+    QUALIFY rank() OVER (PARTITION BY original_url ORDER BY created_at_ts, visit_id) > 1
 ), signs AS (
     SELECT user_id, date_trunc('month', visit_date)::DATE AS month_start,
            duration_min < 2 AS is_short,

@@ -2,6 +2,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfline.detector import jobs
@@ -9,7 +10,8 @@ from shelfline.detector.suppression import suppress_overlaps
 from shelfline.marts.graph import open_marts
 from shelfline.operators.hot_keys import MAX_GROUP_ROWS_SETTING
 from shelfline.specs import spec_sql
-from tests.support import assert_same_rows, box, detection, duck, rows_of, spark_settings
+from shelfline.session import spark_settings
+from tests.support import assert_same_rows, box, detection, duck, rows_of
 
 BOXES = f"({spec_sql('detection_boxes')}) box JOIN rec_inferences USING (inference_id)"
 
@@ -87,6 +89,23 @@ def test_quarantined_and_accepted_rows_make_up_the_input(spark, tiny):
     assert_same_rows(marts.warehouse.read("detections_accepted"), rest)
 
 
+def test_quarantine_writes_each_detection_once(spark, tiny, tmp_path):
+    with spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with spark_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            marts = open_marts(spark, tiny).in_sandbox()
+            jobs.detection_quarantine(spark, marts)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("part-*.parquet")]
+    written = sum(file.num_rows for file in files if "bounding_box" in file.schema.names)
+    assert written == marts.detections.count()
+
+
+def test_text_after_a_complete_box_is_ignored(spark, raw_folder):
+    found = [detection(1, 1, box(100, 200) + " junk")]
+    folder = raw_folder(rec_inferences=found, rec_recognitions=[{"recognition_id": 1}])
+    assert rows_of(jobs.detection_boxes(spark, folder), "x_min", "y_max") == [(100, 220)]
+    assert jobs.detection_quarantine(spark, folder).isEmpty()
+
+
 def test_confused_labels_are_those_of_suppressed_boxes(spark, small):
     query = "SELECT inference_id, library_object_id, score FROM rec_inferences"
     labels = {number: rest for number, *rest in duck(small).execute(query).fetchall()}
@@ -113,6 +132,7 @@ def test_repair_recovers_the_box_from_any_spelling_but_never_guesses(spark, raw_
         sound.replace("110", "null"),
         sound.replace('"width": 10', '"width": -10'),
         sound[: sound.index("width")],
+        '{"crop":{"x_min":0,"y_min":0},"x_min":100,"x_max":110,"y_min":200,"y_max":220}',
         '{"x_min":110,"x_max":1e2,"y_min":200.0,"y_max":220}',
     ]
     lost = [None, "", "[100, 200, 110, 220]", box(100, 200, 0), sound[: sound.index("220") + 2]]

@@ -50,3 +50,20 @@ def test_visit_with_several_signs_is_doubted_once(spark, raw_folder):
         "doubtful_visits": 5,
         "doubtful_share": 5 / 6,
     }
+
+
+def test_reuse_is_charged_to_the_later_visit_and_placeholders_are_no_photos(spark, raw_folder):
+    starts = {1: "2025-03-03 15:00", 2: "2025-02-03 15:00", 3: "2025-04-03 15:00"}
+    urls = [
+        (1, "same"), (2, "same"), (2, "https://x/pendiente.jpg"), (3, "https://x/pendiente.jpg")
+    ]
+    folder = raw_folder(
+        app_users=[AGENT],
+        app_visits=[{"visit_id": n, "user_id": 1, "created_at": at(starts[n])} for n in starts],
+        app_images=[
+            {"img_id": n, "visit_id": visit, "original_url": url}
+            for n, (visit, url) in enumerate(urls)
+        ],
+    )
+    signals = rows_of(agent_integrity_signals(spark, folder), "month_start", "reused_photo")
+    assert [(month.month, count) for month, count in signals] == [(2, 0), (3, 1), (4, 0)]
