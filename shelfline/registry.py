@@ -13,6 +13,7 @@ Job = Callable[[SparkSession, Source], DataFrame]
 PACKAGES = (
     "marts",
     "plans",
+    "exports",
     "audits",
     "detector",
     "shelves",

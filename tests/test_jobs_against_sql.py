@@ -4,12 +4,14 @@ import pytest
 
 from shelfline.registry import JOBS
 from shelfline.specs import has_spec, spec_sql
-from tests.support import assert_same_rows, duck, spec_rows, write_raw_tables
+from tests.support import assert_same_rows, duck, rows_of, spec_rows, write_raw_tables
 
 SPECIFIED = [name for name in JOBS if has_spec(name)]
 SPLITTING_HOT_GROUPS = [
     "mart_recognitions",
     "mart_responses",
+    "shelf_facts",
+    "approx_common_row_layouts",
     "photo_row_tolerance",
     "row_tolerance_sweep",
     "levelled_shelf_rows",
@@ -39,6 +41,9 @@ ROWS_WITHOUT_DATA = {
     "repeated_key_audit": 6,
     "mart_consistency_audit": 8,
     "row_tolerance_sweep": 5,
+    "territory_rollup": 1,
+    "mart_atomic_overwrite": 3,
+    "report_star_schema": 4,
 }
 
 
@@ -60,6 +65,15 @@ def test_splitting_hot_groups_changes_nothing(spark, tiny, hot_groups, name):
     assert_same_rows(JOBS[name](spark, tiny), spec_rows(name, tiny))
 
 
+@pytest.mark.parametrize(
+    "name", ["inferred_planograms", "inferred_planogram_compliance", "display_photo_stitching"]
+)
+def test_splitting_hot_groups_changes_nothing_that_sql_cannot_state(spark, tiny, request, name):
+    expected = rows_of(JOBS[name](spark, tiny))
+    request.getfixturevalue("hot_groups")
+    assert_same_rows(JOBS[name](spark, tiny), expected)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty, name):
     assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
