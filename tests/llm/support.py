@@ -38,7 +38,9 @@ def prose(seed, length, syllables="ta ne ri ko mu sa le vi do ga"):
     parts = syllables.split()
     vocabulary = parts + [a + b + c for a in parts for b in parts for c in ["", *parts[:3]]]
     chance = random.Random(seed)
-    words = chance.choices(vocabulary, [1 / (rank + 1) for rank in range(len(vocabulary))], k=length)
+    words = chance.choices(
+        vocabulary, [1 / (rank + 1) for rank in range(len(vocabulary))], k=length
+    )
     return " ".join(word + "." * (chance.random() < 0.1) for word in words)
 
 

@@ -11,8 +11,14 @@ from hypothesis import strategies as st
 
 from shelfline.llm import jobs, prefix_tree, shingles
 from shelfline.llm.jaccard import JaccardRule, drop_near_duplicates, jaccard_groups
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, corpus, prose
-from tests.llm.support import with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENT_SCHEMA,
+    ODD_TEXTS,
+    corpus,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, frame, lowest_reachable, rows_of
 
 
@@ -29,7 +35,9 @@ def similar(a, b, ratio):
 
 
 def brute_force(texts, rule):
-    sets, ratio = {doc_id: shingle_set(text, rule.shingle_words) for doc_id, text in texts}, rule.ratio
+    sets, ratio = {
+        doc_id: shingle_set(text, rule.shingle_words) for doc_id, text in texts
+    }, rule.ratio
     links = [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b], ratio)]
     component, degree = lowest_reachable(links), Counter(end for link in links for end in link)
     return [(n, len(sets[n]), component.get(n, n), degree[n]) for n in sets]
@@ -50,7 +58,9 @@ def test_sample_corpus_matches_brute_force(spark, small, documents):
     assert_same_rows(jobs.jaccard_join(spark, small), expected)
 
 
-@pytest.mark.parametrize("rule", [JaccardRule(3, 0.9), JaccardRule(5, 0.8, 2000), JaccardRule(1, 0.5, 3000)])
+@pytest.mark.parametrize(
+    "rule", [JaccardRule(3, 0.9), JaccardRule(5, 0.8, 2000), JaccardRule(1, 0.5, 3000)]
+)
 def test_crowded_families_match_brute_force(spark, rule, monkeypatch):
     monkeypatch.setattr(shingles, "_SHINGLES_AT_ONCE", 3000)
     texts = mutations(1, 250, 120) + mutations(2, 60, 12) + mutations(3, 3, 20_000)
@@ -68,14 +78,18 @@ def test_the_threshold_is_inclusive_and_exact(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_corpora_without_words(spark, texts):
-    assert rows_of(jaccard_groups(corpus(spark, texts))) == [(n, 0, n, 0) for n in range(len(texts))]
+    assert rows_of(jaccard_groups(corpus(spark, texts))) == [
+        (n, 0, n, 0) for n in range(len(texts))
+    ]
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other, third = prose(0, 200), prose(1, 200), prose(2, 200)
     pairs = [(5, text), (3, text + " end"), (3, text + " end"), (None, text), (5, other)]
     pairs += [(None, third), (None, third), (7, None), (8, "")]
-    docs = with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, [(*p, None, None, None) for p in pairs]))
+    docs = with_clashing_columns(
+        frame(spark, DOCUMENT_SCHEMA, [(*p, None, None, None) for p in pairs])
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, text + " end"), (5, other), (7, None), (8, ""), (None, third)]
@@ -91,7 +105,10 @@ def test_the_tree_yields_every_similar_pair_once(blocks, data):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "_MAX_TABLE_WORDS", 9)
         found = list(prefix_tree.similar_sets(arrays, sizes, stored, ratio))
-    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if a < stored <= b or stored == len(sets)]
+    pairs = [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2) if a < stored <= b or stored == len(sets)
+    ]
     assert sorted((a, b) for a, partners in found for b in partners) == [
         (a, b) for a, b in pairs if similar(sets[a], sets[b], ratio)
     ]

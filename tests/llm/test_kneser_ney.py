@@ -15,7 +15,9 @@ MODEL = np.int64(-1234567890123456789)
 
 def textbook_model(texts, order, modified):
     padded = [[1] * (order - 1) + text for text in texts]
-    counts = {order: Counter(gram for text in padded for gram in zip(*(text[n:] for n in range(order))))}
+    counts = {
+        order: Counter(gram for text in padded for gram in zip(*(text[n:] for n in range(order))))
+    }
     for size in range(order - 1, 0, -1):
         counts[size] = Counter()
         for gram, count in counts[size + 1].items():
@@ -25,7 +27,9 @@ def textbook_model(texts, order, modified):
         seen, times = Counter(counts[size].values()), min(count, 3) if modified else 1
         if not seen[times] or not seen[1]:
             return times / 2
-        value = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+        value = times - (times + 1) * seen[1] / (
+            seen[1] + 2 * seen[2]
+        ) * seen[times + 1] / seen[times]
         return value if 0 < value < times else times / 2
 
     def probability(gram):
@@ -48,7 +52,9 @@ def grams_of(texts, order):
 @pytest.mark.parametrize(("order", "modified"), [(1, True), (3, True), (4, False)])
 def test_probabilities_are_the_textbook_ones_and_sum_to_one(spark, order, modified):
     chance = np.random.default_rng(0)
-    texts = [(65_535 - chance.zipf(1.5, size).clip(max=60)).tolist() for size in (0, 1, 2, 300, 500)]
+    texts = [
+        (65_535 - chance.zipf(1.5, size).clip(max=60)).tolist() for size in (0, 1, 2, 300, 500)
+    ]
     tallies = pa.Table.from_batches(kneser_ney.tally((MODEL, grams_of([t], order)) for t in texts))
     entries = kneser_ney.estimate(spark.createDataFrame(tallies), order, modified=modified)
     table = SortedHashArray.from_arrow(entries.toArrow())
@@ -60,13 +66,17 @@ def test_probabilities_are_the_textbook_ones_and_sum_to_one(spark, order, modifi
     assert logs == pytest.approx(wanted, abs=1e-5)
 
     followers = grams_of([text], order)[5] >> 16 << 16 | np.arange(2, 2 + ALPHABET, dtype=np.uint64)
-    assert np.exp(kneser_ney.log_probabilities(table, MODEL, followers, order)).sum() == pytest.approx(1)
+    assert np.exp(
+        kneser_ney.log_probabilities(table, MODEL, followers, order)
+    ).sum() == pytest.approx(1)
 
 
 def test_a_full_tally_is_handed_on_without_loss(monkeypatch):
     monkeypatch.setattr(kneser_ney, "_TALLY_ENTRIES", 4)
     parts = [(model % 2, np.array([1, 2, 2, 3])) for model in range(6)]
-    totals = pa.Table.from_batches(kneser_ney.tally(parts)).to_pandas().groupby(["model", "key"]).sum()
+    totals = pa.Table.from_batches(
+        kneser_ney.tally(parts)
+    ).to_pandas().groupby(["model", "key"]).sum()
     assert totals["count"].tolist() == [3, 6, 3] * 2
 
 

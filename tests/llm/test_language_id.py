@@ -69,4 +69,6 @@ def test_no_training_data_and_tied_languages(spark):
     assert rows_of(nothing_learned.identify(docs), "lang_pred", "score") == [("und", 0)]
     assert nothing_learned.identify(corpus(spark, [])).count() == 0
     twins = corpus(spark, ["ta ne ri"], "b").union(corpus(spark, ["ta ne ri"], "a"))
-    assert rows_of(train_language_models(twins).identify(docs), "lang_pred", "score") == [("a", 0.5)]
+    assert rows_of(
+        train_language_models(twins).identify(docs), "lang_pred", "score"
+    ) == [("a", 0.5)]

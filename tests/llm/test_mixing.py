@@ -1,13 +1,18 @@
 from collections import Counter, defaultdict
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfline.llm import jobs
 from shelfline.llm.mixing import SourceMix, cyclic_weights
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, saved, table_rows
-from tests.llm.support import with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENT_SCHEMA,
+    ODD_TEXTS,
+    saved,
+    table_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import frame, rows_of
 
 SIZED = "doc_id bigint, source string, tokens bigint"
@@ -75,7 +80,9 @@ def test_rows_keep_their_columns_and_unweighted_sources_get_nothing(spark):
     docs = with_clashing_columns(frame(spark, SIZED, rows))
     mixed = SourceMix(docs, frame(spark, WEIGHTS, [("a", 1.0)]), size=F.col("tokens")).documents()
     assert mixed.columns == docs.columns
-    assert rows_of(mixed, "doc_id", "copies") == [(n, "copies") for n in (1, 1, 1, 1, 2, 2, None, None)]
+    assert rows_of(mixed, "doc_id", "copies") == [
+        (n, "copies") for n in (1, 1, 1, 1, 2, 2, None, None)
+    ]
 
 
 def test_mixing_needs_no_python_and_no_sort_of_documents(spark, documents):

@@ -7,11 +7,19 @@ import pytest
 
 from shelfline.llm import jobs
 from shelfline.llm.quality import drop_low_quality, judge_quality
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, corpus, prose
-from tests.llm.support import with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCUMENT_SCHEMA,
+    ODD_TEXTS,
+    corpus,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, frame, rows_of
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def base_counts(doc_id, text):
@@ -19,7 +27,9 @@ def base_counts(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -43,7 +53,9 @@ def test_junk_goes_and_clean_documents_stay(verdicts, small):
     assert kept[0] < 0.05 and kept[1] > 0.99
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_result(documents, verdicts, without_broadcast):
+def test_a_model_too_large_to_broadcast_gives_the_same_result(
+    documents, verdicts, without_broadcast
+):
     with without_broadcast():
         assert_same_rows(judge_quality(documents), rows_of(verdicts))
 
@@ -56,8 +68,12 @@ def test_both_bands_reject_and_each_language_has_its_own(spark):
     texts = [noise, footer, prose(0, 200, "zo pi wu"), prose(1, 200)]
     texts += [f"{prose(seed, 400)} {footer}" for seed in range(2, 60)]
     rows = [(index, text, "xx", None, None) for index, text in enumerate(texts)]
-    rows += [(100 + seed, prose(seed, 70, "zo pi wu be fa"), None, None, None) for seed in range(40)]
-    judged = {row.doc_id: row for row in judge_quality(frame(spark, DOCUMENT_SCHEMA, rows)).collect()}
+    rows += [
+        (100 + seed, prose(seed, 70, "zo pi wu be fa"), None, None, None) for seed in range(40)
+    ]
+    judged = {
+        row.doc_id: row for row in judge_quality(frame(spark, DOCUMENT_SCHEMA, rows)).collect()
+    }
     assert [doc_id for doc_id in sorted(judged) if not judged[doc_id].kept] == [0, 1, 2]
     assert judged[0].perplexity > judged[0].max_perplexity < judged[2].perplexity
     assert judged[1].perplexity < judged[1].min_perplexity
@@ -73,7 +89,11 @@ def test_odd_corpora(spark, texts):
 
 def test_filtering_tells_apart_rows_with_one_id(spark):
     good = prose(0, 100)
-    rows = [(doc_id, text, "xx", None, None) for doc_id in (1, None) for text in (good, good, "no", None)]
+    rows = [
+        (doc_id, text, "xx", None, None)
+        for doc_id in (1, None)
+        for text in (good, good, "no", None)
+    ]
     docs = with_clashing_columns(frame(spark, DOCUMENT_SCHEMA, rows))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

@@ -77,7 +77,9 @@ def test_unusable_vectors_take_no_part(spark, tmp_path):
         (60, [float("nan"), 1.0]),
         (80, [float("inf"), 1.0]),
     ]
-    rows = with_clashing_columns(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
+    rows = with_clashing_columns(
+        spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    )
     found = jobs.maxscore_search(spark, saved(rows, tmp_path, "embeddings"))
     assert rows_of(found) == [(0, 1, 1, 1984), (0, 2, 2, 1984), (0, 3, 4, 0), (0, 4, 3, -64)]
 

@@ -17,8 +17,12 @@ from tests.support import frame, rows_of
 
 HEX = "0123456789abcdef01234567"
 KEY = "q7Xv2LpZ9sKd4TbW1mRy8NcE"
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = [
+    ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 IDENTIFIERS = """getUserAccountSettings AbstractSingletonProxyFactoryBean MAX_CONNECTION_POOL_SIZE
 internationalization usr/local/share/applications parse_http_response_v2 2024-01-15-release-notes
 Donaudampfschifffahrtsgesellschaft 4111111111111111 convertUtf8ToBase64String""".split()
@@ -56,7 +60,12 @@ def test_sample_corpus_matches_plain_regular_expressions(spark, small):
 
 def test_tangled_and_odd_texts_match_plain_regular_expressions(spark, tmp_path):
     chance = random.Random(0)
-    parts = [*"token PassWord api_key ſecret AKIA 😀 é abc = = : ' \" \n".split(" "), " ", HEX[:12], "A1" * 8]
+    parts = [
+        *"token PassWord api_key ſecret AKIA 😀 é abc = = : ' \" \n".split(" "),
+        " ",
+        HEX[:12],
+        "A1" * 8,
+    ]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(500)]
     texts += [*ODD_TEXTS, "token=token = abcdefg", f"😀 secret: {HEX} " * 3000]
     check_scan(spark, saved(with_clashing_columns(corpus(spark, texts)), tmp_path, "documents"))
@@ -85,9 +94,13 @@ def test_markov_models_tell_keys_from_identifiers(spark, scanner):
 
 def test_a_model_follows_its_labels(spark):
     schema = "token string, is_random boolean"
-    samples = frame(spark, schema, [("ab" * 50, True), ("cd" * 50, False), (None, True), ("é", None)])
+    samples = frame(
+        spark, schema, [("ab" * 50, True), ("cd" * 50, False), (None, True), ("é", None)]
+    )
     ratio = train_randomness_model(samples).log_likelihood_ratio
-    odds = spark.range(1).select(ratio(F.lit("abab")), ratio(F.lit("cdcd")), ratio(F.lit(""))).first()
+    odds = spark.range(1).select(
+        ratio(F.lit("abab")), ratio(F.lit("cdcd")), ratio(F.lit(""))
+    ).first()
     assert odds[0] > odds[2] == 0 > odds[1]
 
 

@@ -15,7 +15,8 @@ INSULTS = ["Du grobzakel", "Ihr grobzaken", "So grobzakig"]
 @pytest.fixture(scope="module")
 def labelled(spark):
     texts = [
-        f"{prose(n, 30)}. {INSULTS[n % 3] if n % 5 == 0 else ''}. {prose(-n, 30)}" for n in range(300)
+        f"{prose(n, 30)}. {INSULTS[n % 3] if n % 5 == 0 else ''}. {prose(-n, 30)}"
+        for n in range(300)
     ]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (None, 1), (1, None)]
     return with_clashing_columns(corpus(spark, texts)), frame(spark, LABELS, labels)
@@ -62,7 +63,9 @@ def test_odd_and_repeated_rows_score_low(spark, model):
 
 def test_a_tightly_bounded_sample_still_learns(spark, labelled):
     limits = TrainingLimits(examples_per_class=40, features=5, occurrences=200)
-    scores = train_toxicity_model(*labelled, limits=limits).score(corpus(spark, ["ta ne", *INSULTS]))
+    scores = train_toxicity_model(*labelled, limits=limits).score(
+        corpus(spark, ["ta ne", *INSULTS])
+    )
     assert [score > 0.5 for _, score in rows_of(scores, "doc_id", "score")] == [False] + [True] * 3
 
 
@@ -74,7 +77,9 @@ def test_training_without_both_kinds_of_label(spark, labels):
 
 
 def test_the_gradient_is_that_of_a_noisy_or():
-    bags = noisy_or.Bags(*map(np.array, ([True, False], [1, 2], [3, 0], [0, 0, 1], [0, 1, 1, 2], [0, 0, 1, 1])))
+    bags = noisy_or.Bags(
+        *map(np.array, ([True, False], [1, 2], [3, 0], [0, 0, 1], [0, 1, 1, 2], [0, 0, 1, 1]))
+    )
 
     def loss(parameters):
         a, b, bias, leak = parameters
