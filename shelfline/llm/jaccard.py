@@ -8,6 +8,8 @@
    where a set with one of its prefix tokens lives. So a pair meets once, in one place.
 5. A crowded anchor is cut into pieces of bounded size, and each task joins two pieces by
    ``prefix_tree``. It hands on link counts and a spanning forest, never the pairs themselves.
+6. Where only the groups are wanted, a crowd is first joined with one of its pieces. The sets that
+   this ties together are not compared with each other, so near copies cost linear time.
 
 No step can lose a link. Shingles and sets are represented by hashes of 58 and 128 bits.
 """
@@ -24,7 +26,8 @@ from shelfline.llm.prefix_tree import similar_sets
 from shelfline.llm.shingles import describe_sets, private_shingle_counts, shingles_of
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.operators.components import connected_components
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import keep_matching, lookup, where_present
+from shelfline.operators.picks import last_per_key
 
 _DIGEST = ["set_key", "set_check"]
 _ROW = ["doc_id", "text_key"]
@@ -130,7 +133,7 @@ def _cells(stays: DataFrame, rule: JaccardRule) -> DataFrame:
 
     lives, piece, homes, guests = map(F.col, ("lives", "piece", "homes", "guests"))
     sizes = pieces(lives).alias("homes"), pieces(~lives).alias("guests")
-    anchors = stays.groupBy("anchor").agg(*sizes)
+    anchors = stays.groupBy("anchor").agg(*sizes).where(homes > 0)
     draw = F.xxhash64("node")
     own_piece = F.when(lives, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
     last_partner = F.when(lives, homes + guests).otherwise(homes) - 1
@@ -162,20 +165,41 @@ def _join_cell(cell: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"node": nodes, "reaches": group, "linked": linked}).filter(linked > 0)
 
 
-def _links(docs: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    ordered = _ordered_sets(docs, _with_possible_partners(docs, sets, rule), rule)
-    cells = _cells(_stays(ordered, rule), rule).join(ordered, "node")
+def _join_cells(cells: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataFrame:
     threshold = rule.ratio
-    found = cells.groupBy("anchor", "first_piece", "second_piece").applyInArrow(
-        lambda cell: _join_cell(cell, threshold), "node long, reaches long, linked long"
-    )
-    return settle(found)
+    filled = cells.join(ordered, "node").groupBy("anchor", "first_piece", "second_piece")
+    schema = "node long, reaches long, linked long"
+    return settle(filled.applyInArrow(lambda cell: _join_cell(cell, threshold), schema))
+
 
+def _connecting_links(stays: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Enough links to form the groups.
 
-def _grouped_rows(docs: DataFrame, rule: JaccardRule) -> DataFrame:
+    Once all sets have met their anchor's first piece, the largest group of a crowded anchor is
+    treated as visitors, who are never compared with each other, and all the rest as residents.
+    """
+    cells = settle(_cells(stays, rule))
+    links = _join_cells(cells.where("first_piece = 0"), ordered, rule)
+    crowded = cells.where("first_piece > 0").select("anchor").distinct()
+    if crowded.isEmpty():
+        return links
+    groups = connected_components(links, "node", "reaches")
+    crowds = settle(lookup(keep_matching(stays, crowded, "anchor"), groups, "node"))
+    sizes = where_present(crowds, "component").groupBy("anchor", "component").count()
+    largest = last_per_key(sizes, ["anchor"], ["count", "component"])
+    recast = lookup(crowds, largest, ["anchor", "component"]).withColumn("lives", F.isnull("count"))
+    return links.unionByName(_join_cells(_cells(settle(recast), rule), ordered, rule))
+
+
+def _grouped_rows(docs: DataFrame, rule: JaccardRule, count_links: bool) -> DataFrame:
+    """Unless links are counted, ``n_links`` tells only whether there are any."""
     described = settle(describe_sets(_texts(docs), rule.shingle_words))
     sets = _distinct_sets(described)
-    links = _links(docs, sets, rule)
+    ordered = _ordered_sets(docs, _with_possible_partners(docs, sets, rule), rule)
+    if count_links:
+        links = _join_cells(_cells(_stays(ordered, rule), rule), ordered, rule)
+    else:
+        links = _connecting_links(_stays(ordered, rule), ordered, rule)
     sets = lookup(sets, connected_components(links, "node", "reaches"), "node")
     sets = lookup(sets, links.groupBy("node").agg(F.sum("linked").alias("linked")), "node")
     sets = settle(sets.withColumn("component", F.coalesce("component", "node")))
@@ -185,11 +209,14 @@ def _grouped_rows(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     return lookup(described, sets, _DIGEST).fillna({"n_links": 0})
 
 
-def jaccard_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, rule: JaccardRule = JaccardRule(), *, count_links: bool = True
+) -> DataFrame:
     """For each ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and
-    ``n_links`` counts the other rows that it is linked with directly.
+    ``n_links`` counts the other rows that it is linked with directly. Counting takes every
+    comparison within a group of near copies; without ``count_links`` that column is left out.
 
     A text that is null or has no words has an empty set and no links. Repeated rows are linked to
     each other and each get a result. An id is only a label: sharing one links nothing, and a null
@@ -197,17 +224,18 @@ def jaccard_groups(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFr
     gives an empty result.
     """
     component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
-    return _grouped_rows(docs, rule).select("doc_id", "n_shingles", component, "n_links")
+    counts = ["n_links"] if count_links else []
+    return _grouped_rows(docs, rule, count_links).select("doc_id", "n_shingles", component, *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """One row of each component of ``jaccard_groups``, that with the smallest id, as it was."""
     is_first = F.struct(*_ROW).eqNullSafe(F.struct("first.doc_id", "first.text_key"))
-    linked = _grouped_rows(docs, rule).where("n_links > 0")
+    linked = _grouped_rows(docs, rule, count_links=False).where("n_links > 0")
     verdicts = linked.groupBy(*_ROW, is_first.alias("stays")).count()
     verdicts = settle(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
-    judged = lookup(keyed, verdicts, _ROW, nulls_match=True)
+    judged = lookup(keyed, broadcast_if_few(verdicts), _ROW, nulls_match=True)
     kept = judged.where(F.isnull("stays"))
     if not verdicts.where("stays").isEmpty():
         kept = kept.unionByName(judged.where("stays").dropDuplicates(_ROW))

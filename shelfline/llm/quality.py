@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.hash_arrays import SortedHashArray, score_texts
-from shelfline.llm.tasks import settle, text_rows
+from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
 from shelfline.llm.texts import Words
 from shelfline.llm.word_model import train_word_model
@@ -112,4 +112,5 @@ def drop_low_quality(docs: DataFrame, rule: PerplexityRule = PerplexityRule()) -
     """The rows that ``judge_quality`` keeps, with all their columns."""
     rejected = settle(_judge(docs, rule).where(~F.col("kept")).select("doc_id", "row_key"))
     keyed = docs.select("doc_id", _row_key(), F.struct("*").alias("row"))
-    return drop_matching(keyed, rejected, ["doc_id", "row_key"], nulls_match=True).select("row.*")
+    kept = drop_matching(keyed, broadcast_if_few(rejected), rejected.columns, nulls_match=True)
+    return kept.select("row.*")

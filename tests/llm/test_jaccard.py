@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfline.llm import jobs, prefix_tree, shingles
+from shelfline.llm import jaccard, jobs, prefix_tree, shingles
 from shelfline.llm.jaccard import JaccardRule, drop_near_duplicates, jaccard_groups
 from tests.llm.support import (
     DOCUMENT_SCHEMA,
@@ -66,8 +66,22 @@ def test_crowded_families_match_brute_force(spark, rule, monkeypatch):
     texts = mutations(1, 250, 120) + mutations(2, 60, 12) + mutations(3, 3, 20_000)
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Ab C", "aB\tc", "É", "é", *(prose(n, 50) for n in range(30))]
     random.Random(0).shuffle(texts)
-    found = jaccard_groups(with_clashing_columns(corpus(spark, texts)).repartition(5), rule)
-    assert_same_rows(found, brute_force(enumerate(texts), rule))
+    docs = with_clashing_columns(corpus(spark, texts)).repartition(5)
+    expected = brute_force(enumerate(texts), rule)
+    assert_same_rows(jaccard_groups(docs, rule), expected)
+    assert_same_rows(jaccard_groups(docs, rule, count_links=False), [row[:3] for row in expected])
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, monkeypatch):
+    sent, join = [], jaccard._join_cells
+    monkeypatch.setattr(
+        jaccard, "_join_cells", lambda cells, *rest: sent.append(cells) or join(cells, *rest)
+    )
+    docs = corpus(spark, [f"{prose(0, 100)} number{n}" for n in range(2000)])
+    kept = drop_near_duplicates(docs, JaccardRule(piece_shingles=3000))
+    assert rows_of(kept, "doc_id") == [(0,)]
+    assert sum(cells.count() for cells in sent) < 3 * 2000
+    assert sent[0].groupBy("first_piece", "second_piece").count().where("count > 80").isEmpty()
 
 
 def test_the_threshold_is_inclusive_and_exact(spark):
