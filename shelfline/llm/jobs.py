@@ -130,8 +130,10 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document by byte-level BPE and decode it again; return digests of both."""
     tokenizer = BytePairTokenizer.from_file(spark)
-    docs = _table(spark, folder, "documents")
-    return docs.select("doc_id", tokenizer.encode("text", packed=True).alias("ids")).select(
+    # Behind a generator the ids are reused; otherwise Spark would encode once more for decoding.
+    ids = F.explode_outer(F.array(tokenizer.encode("text", packed=True))).alias("ids")
+    encoded = _table(spark, folder, "documents").select("doc_id", ids)
+    return encoded.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
