@@ -22,20 +22,22 @@ class PerplexityRule:
     """How the language models are built, and how far a document may stray from them.
 
     A language's band lies around the median log-perplexity of its prose. Above the band lie noise,
-    markup and word lists; below it lies boilerplate.
+    markup and word lists; below it lies boilerplate. A text so often copied that the model knows it
+    by heart makes up over 2% of its language, so the band always reaches below that percentile:
+    such a text is left for deduplication, which keeps one copy.
 
     Attributes:
         order: Words per n-gram.
         min_word_share: The share of a language's words that gives a word n-grams of its own.
         spreads: How many times as far from the median as the quartile each limit lies.
-        min_margin: The least such distance as a share of the median, so that a language whose
-            documents are few, or mostly copies of one, still admits ordinary prose.
+        min_margins: The least such distances below and above, as shares of the median, so that a
+            language whose documents are few or much alike still admits ordinary prose.
     """
 
     order: int = 3
     min_word_share: float = 5e-4
     spreads: float = 8.0
-    min_margin: float = 0.5
+    min_margins: tuple[float, float] = (0.5, 0.75)
 
 
 def _row_key() -> Column:
@@ -69,12 +71,14 @@ def _bands(scored: DataFrame, rule: PerplexityRule) -> DataFrame:
     """Quartiles over all prose, from a histogram in steps of 0.01 nats."""
     prose = scored.where("is_prose")
     histogram = prose.groupBy("model", F.round("entropy", 2).alias("entropy")).count()
-    low, median, high = (F.percentile("entropy", part / 4, F.col("count")) for part in (1, 2, 3))
+    bottom, low, median, high = (
+        F.percentile("entropy", share, F.col("count")) for share in (0.02, 0.25, 0.5, 0.75)
+    )
     below, above = (
-        F.greatest(rule.spreads * spread, rule.min_margin * median)
-        for spread in (median - low, high - median)
+        F.greatest(rule.spreads * spread, margin * median)
+        for spread, margin in zip((median - low, high - median), rule.min_margins)
     )
-    limits = (median - below).alias("lowest"), (median + above).alias("highest")
+    limits = F.least(median - below, bottom - 1).alias("lowest"), (median + above).alias("highest")
     return settle(histogram.groupBy("model").agg(*limits))
 
 

@@ -66,7 +66,7 @@ def test_both_bands_reject_and_each_language_has_its_own(spark):
     # Made-up boilerplate that ends every document and is also a document of its own.
     footer = " ".join(f"notice{number}" for number in range(50))
     texts = [noise, footer, prose(0, 200, "zo pi wu"), prose(1, 200)]
-    texts += [f"{prose(seed, 400)} {footer}" for seed in range(2, 60)]
+    texts += [f"{prose(seed, 400)} {footer}" for seed in range(2, 90)]
     rows = [(index, text, "xx", None, None) for index, text in enumerate(texts)]
     rows += [
         (100 + seed, prose(seed, 70, "zo pi wu be fa"), None, None, None) for seed in range(40)
@@ -80,6 +80,13 @@ def test_both_bands_reject_and_each_language_has_its_own(spark):
     assert judged[100].max_perplexity != judged[0].max_perplexity
 
 
+@pytest.mark.parametrize("copies", [25, 100])
+def test_a_much_copied_text_is_kept_and_so_are_the_others(spark, copies):
+    copied = " ".join(f"saying{number}" for number in range(80))
+    docs = corpus(spark, [copied] * copies + [prose(seed, 80) for seed in range(200)])
+    assert judge_quality(docs).where("NOT kept").isEmpty()
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS, [*ODD_TEXTS, "a b c d a b c", prose(0, 300_000)]])
 def test_odd_corpora(spark, texts):
     judged = judge_quality(with_clashing_columns(corpus(spark, texts)))
