@@ -6,6 +6,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,51 +57,69 @@ class SortedHashArray(NamedTuple):
         return np.where(self.hashes[at] == wanted, self.values[at], np.float32(default))
 
 
-class _KeyRecorder:
-    """Stands in for an empty table, and notes the keys that are asked for."""
+class _TwoTiers:
+    """A table in two parts. It notes the keys that are asked for and not in the ``common`` part."""
 
-    def __init__(self):
-        self.asked: list[np.ndarray] = [np.empty(0, np.int64)]
+    def __init__(self, common: SortedHashArray, rare: SortedHashArray | None = None):
+        self._common, self._rare = common, rare
+        self.missed: list[np.ndarray] = [np.empty(0, np.int64)]
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
-        self.asked.append(distinct(keys.view(np.int64)))
-        return np.full(len(keys), default, np.float32)
+        values = self._common.get(keys, np.nan)
+        missing = np.isnan(values)
+        self.missed.append(distinct(keys[missing].view(np.int64)))
+        values[missing] = self._rare.get(keys[missing], default) if self._rare else default
+        return values
 
 
 Scorer = Callable[[pa.RecordBatch, SortedHashArray], pa.RecordBatch]
 
 
+def _least_uses_to_broadcast(entries: DataFrame) -> int:
+    """The number of ``uses`` from which on all entries fit a broadcast; 0 if the table does."""
+    usual = MAX_BROADCAST_BYTES // _BYTES_PER_ENTRY
+    room = int(entries.sparkSession.conf.get(MAX_BROADCAST_ENTRIES_SETTING, str(usual)))
+    magnitudes = entries.groupBy(F.length(F.bin("uses"))).count().collect()
+    for bits, count in sorted(magnitudes, reverse=True):
+        if (room := room - count) < 0:
+            return 2**bits
+    return 0
+
+
 def score_texts(texts: DataFrame, entries: DataFrame, score: Scorer, schema: str) -> DataFrame:
-    """Apply ``score`` to every chunk of texts, with the saved ``(key, value)`` entries at hand.
+    """Apply ``score`` to every chunk of texts, with the saved ``key, value, uses`` at hand.
 
-    A table of up to ``spark.shelfline.llm.maxBroadcastEntries`` entries (8 million, 128 MB) is
-    broadcast and the texts stay where they are. A larger one stays distributed, and each block of
-    texts is sent just the entries it needs. Both ways give the same result, provided that the keys
-    which ``score`` asks for do not depend on the answers.
+    The most used entries, up to ``spark.shelfline.llm.maxBroadcastEntries`` (8 million, 128 MB),
+    are broadcast. If that is all of them, the texts stay where they are. Otherwise the rest stays
+    distributed, and each block of texts is sent just the entries it needs of that. Both ways give
+    the same result, provided that the keys which ``score`` asks for do not depend on the answers.
     """
-    spark = texts.sparkSession
-    usual = MAX_BROADCAST_BYTES // _BYTES_PER_ENTRY
-    if entries.count() > int(spark.conf.get(MAX_BROADCAST_ENTRIES_SETTING, str(usual))):
-        return _score_in_blocks(texts, entries, score, schema)
-    arrays = spark.sparkContext.broadcast(tuple(SortedHashArray.from_arrow(entries.toArrow())))
+    least = _least_uses_to_broadcast(entries)
+    often = F.col("uses") >= least
+    table = SortedHashArray.from_arrow(entries.where(often).drop("uses").toArrow())
+    common = texts.sparkSession.sparkContext.broadcast(tuple(table))
+    if least:
+        return _score_in_blocks(texts, common, entries.where(~often).drop("uses"), score, schema)
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            yield score(chunk, SortedHashArray(*arrays.value))
+            yield score(chunk, SortedHashArray(*common.value))
 
     return texts.mapInArrow(score_all, schema)
 
 
-def _score_in_blocks(texts: DataFrame, entries: DataFrame, score: Scorer, schema: str) -> DataFrame:
+def _score_in_blocks(
+    texts: DataFrame, common: Broadcast, rare: DataFrame, score: Scorer, schema: str
+) -> DataFrame:
     def keys_needed(key: tuple, rows: pa.Table) -> pa.Table:
-        recorder = _KeyRecorder()
+        table = _TwoTiers(SortedHashArray(*common.value))
         for chunk in in_chunks(rows.to_batches()):
-            score(chunk, recorder)
-        keys = distinct(np.concatenate(recorder.asked))
+            score(chunk, table)
+        keys = distinct(np.concatenate(table.missed))
         return pa.table({"block": pa.repeat(key[0], len(keys)), "key": keys})
 
     def score_block(rows: pa.Table, found: pa.Table) -> pa.Table:
-        table = SortedHashArray.from_arrow(found)
+        table = _TwoTiers(SortedHashArray(*common.value), SortedHashArray.from_arrow(found))
         chunks = in_chunks(rows.drop_columns("block").to_batches())
         return pa.Table.from_batches(score(chunk, table) for chunk in chunks)
 
@@ -108,5 +127,5 @@ def _score_in_blocks(texts: DataFrame, entries: DataFrame, score: Scorer, schema
     block = F.pmod(F.xxhash64(*texts.columns), F.lit(math.ceil(size / _BLOCK_BYTES)))
     blocks = texts.withColumn("block", block).groupBy("block")
     needed = blocks.applyInArrow(keys_needed, "block long, key long")
-    found = lookup(needed, entries, "key", "inner")
+    found = lookup(needed, rare, "key", "inner")
     return blocks.cogroup(found.groupBy("block")).applyInArrow(score_block, schema)

@@ -104,7 +104,7 @@ def _discounts(modified: bool) -> Column:
 
 
 def estimate(counts: DataFrame, order: int, *, modified: bool) -> DataFrame:
-    """The ``(key, value)`` entries of interpolated models, given saved counts of longest grams.
+    """The ``key, value, uses`` of interpolated models, given saved counts of longest grams.
 
     A ``modified`` model has three discounts per order, a plain one has one. Where there are too few
     grams to estimate a discount, it is half the count.
@@ -125,18 +125,16 @@ def estimate(counts: DataFrame, order: int, *, modified: bool) -> DataFrame:
     # A context has at most one row per symbol, which bounds this window.
     siblings = Window.partitionBy("model", "context")
     total = F.sum("count").over(siblings)
-    share = entry(F.col("key").bitwiseXOR(F.col("model")), F.expr("count - discount") / total)
-    backoff = entry(
-        F.bitwise_not(F.col("context").bitwiseXOR(F.col("model"))),
-        F.sum("discount").over(siblings) / total,
-    )
+    own_key, context_key = F.expr("key ^ model"), F.expr("~(context ^ model)")
+    share = _entry(own_key, F.expr("count - discount") / total, F.col("count"))
+    backoff = _entry(context_key, F.sum("discount").over(siblings) / total, total)
     speaks_for_context = F.col("key") == F.min("key").over(siblings)
     entries = F.when(speaks_for_context, F.array(share, backoff)).otherwise(F.array(share))
     return discounted.select(entries.alias("entries")).select(F.inline("entries"))
 
 
-def entry(key: Column, value: Column) -> Column:
-    return F.struct(key.alias("key"), value.cast("float").alias("value"))
+def _entry(key: Column, value: Column, uses: Column) -> Column:
+    return F.struct(key.alias("key"), value.cast("float").alias("value"), uses.alias("uses"))
 
 
 def log_probabilities(

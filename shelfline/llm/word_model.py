@@ -1,8 +1,8 @@
 """A word n-gram model of each language, learned from all the prose in a corpus.
 
-The model is class-based (Brown et al., 1992), so that it has an open vocabulary and cannot learn a
-much-copied text by heart. A frequent word is a symbol of its own. Any other word is represented by
-its shape, such as "capital first, comma last":
+The model is class-based (Brown et al., 1992), so that it has an open vocabulary and is slow to
+learn a copied text by heart. A frequent word is a symbol of its own. Any other word is represented
+by its shape, such as "capital first, comma last":
 
     P(word | history) = P(symbol | earlier symbols) * P(word | symbol)
 
@@ -103,8 +103,8 @@ def _frequent_words(counts: DataFrame, min_share: float) -> DataFrame:
     return settle(frequent.select("model", "key", (rank + _FIRST_WORD_SYMBOL - 1).alias("symbol")))
 
 
-def _entries(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.selectExpr(f"({key}) ^ model AS key", f"float({value}) AS value")
+def _entries(rows: DataFrame, key: str, value: str, *more: str) -> DataFrame:
+    return rows.selectExpr(f"({key}) ^ model AS key", f"float({value}) AS value", *more)
 
 
 def _spelling_entries(counts: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ def _spelling_entries(counts: DataFrame, frequent: DataFrame) -> DataFrame:
     sizes = F.sum("count").alias("total"), F.count("*").alias("kinds")
     shapes = settle(rare.groupBy("model", "shape").agg(*sizes))
     known = lookup(rare.where(F.col("count") > 1), shapes, ["model", "shape"], "inner")
-    unknown = _entries(shapes, f"shape | {_SHAPE_KEY}", "kinds / total")
-    return _entries(known, "key", "(count - 1) / total").unionByName(unknown)
+    unknown = _entries(shapes, f"shape | {_SHAPE_KEY}", "kinds / total", "total AS uses")
+    return _entries(known, "key", "(count - 1) / total", "count AS uses").unionByName(unknown)
 
 
 def train_word_model(

@@ -11,5 +11,5 @@ def documents(spark, small):
 
 @pytest.fixture
 def without_broadcast(spark):
-    """A context in which no model table is small enough to broadcast."""
-    return lambda: spark_settings(spark, {MAX_BROADCAST_ENTRIES_SETTING: "0"})
+    """A context in which only a small part of a model may be broadcast."""
+    return lambda: spark_settings(spark, {MAX_BROADCAST_ENTRIES_SETTING: "1500"})
