@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.maxscore import ShardIndex
 from shelfline.llm.texts import sums_between
+from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import where_present
 
 
@@ -76,7 +77,7 @@ def _parts(rows: DataFrame, postings_each: int) -> tuple[int, Column]:
     """Into how many parts the rows must go, and the part of each."""
     postings = rows.select(F.sum(F.size("terms") + 1)).first()[0] or 1
     count = math.ceil(postings / postings_each)
-    return count, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    return count, F.pmod(F.xxhash64("id"), F.lit(count))
 
 
 def top_k(
@@ -116,8 +117,9 @@ def top_k(
 
     cells = dealt(rows, False, shard * blocks, blocks, 1)
     cells = cells.unionByName(dealt(queries, True, block, shards, blocks))
+    tasks = task_count(rows.sparkSession, shards * blocks, 1)
     winners = (
-        cells.repartitionById(shards * blocks, "cell")
+        cells.repartition(tasks, "cell")
         .groupBy("cell")
         .applyInArrow(
             lambda cell: _search_cell(cell, k, exclude_self),

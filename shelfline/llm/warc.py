@@ -79,8 +79,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     large = F.octet_length("payload") >= min_revisit_bytes
     marked = pages.withColumn("fingerprint", F.when(large, F.unhex(F.sha2("payload", 256))))
     prints = settle(where_present(marked.where(large), "page_id").select("page_id", "fingerprint"))
-    groups = prints.groupBy("fingerprint").agg(F.max("page_id").alias("original"), F.count("*"))
-    originals = groups.where(F.col("count(1)") > 1).select("fingerprint", "original")
+    ends = F.min("page_id").alias("lowest"), F.max("page_id").alias("original")
+    originals = prints.groupBy("fingerprint").agg(*ends).where("lowest < original").drop("lowest")
     revisits = lookup(prints, originals, "fingerprint", "inner").where("page_id < original")
     return lookup(marked, settle(revisits.distinct()), ["page_id", "fingerprint"])
 
