@@ -47,7 +47,8 @@ class Marts:
     """The marts over one set of raw tables; none is written.
 
     Each use of a mart sees the raw tables as they are then, so one ``Marts`` can serve job after
-    job. A job, or a batch of a stream, works on a ``snapshot``, within which all marts agree.
+    job. A job, or a batch of a stream, works on a ``snapshot``, within which all marts agree. Those
+    that may read intermediate results are planned anew even there, as scratch folders come and go.
     """
 
     def __init__(self, raw: RawTables, settings: Settings | None = None):
@@ -150,7 +151,7 @@ class Marts:
     def detections(self) -> DataFrame:
         return self.raw["rec_inferences"]
 
-    @_planned
+    @property
     def recognitions(self) -> DataFrame:
         runs = self.raw["rec_recognitions"]
         return recognitions.clean_recognitions(self.detections, runs, self.settings)
@@ -162,7 +163,7 @@ class Marts:
             auto, typed, questions, self.tasks, self.visits, self.settings
         )
 
-    @_planned
+    @property
     def responses(self) -> DataFrame:
         return self.responses_from(self.raw["app_auto_responses"], self.raw["app_responses"])
 
@@ -179,7 +180,7 @@ class Marts:
         """Sightings with their distribution centre, which is looked up per photo."""
         return facts.sightings(self.detections, sales_force.with_cedi(self.photos, self.stores))
 
-    @_planned
+    @property
     def shelf_facts(self) -> DataFrame:
         return facts.fact_rows(self.recognitions, self.photos, self.stores, self.objects)
 

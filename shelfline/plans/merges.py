@@ -1,6 +1,7 @@
 """What a delivery of raw rows touches in each mart, and keeping all nine marts current that way."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ _LIST_MARTS = {
     "questions": ("question_id", ("app_questions", "catalog_entries")),
     "products": ("prod_id", ("app_product_questions", "app_questions", "catalog_entries")),
 }
+_CONCURRENT_MERGES = 5
 _GAIN = "copies_after - copies_before"
 
 
@@ -212,15 +214,20 @@ class IncrementalRefresh:
         self.tables = {merged.mart: merged for merged in tables}
 
     def catch_up(self) -> DataFrame:
-        """Merge in whatever is new, and return each mart's size and the rows it gained and lost."""
-        reports = []
-        for name, merged in self.tables.items():
-            log, stored = merged.merge(), merged.table.read()
-            merged.table.warehouse.show_as(name, merged.table.short_name, stored.columns)
-            report = log.select(
-                sum_or_zero(F.greatest(F.expr(_GAIN), F.lit(0))).alias("rows_added"),
-                sum_or_zero(F.greatest(-F.expr(_GAIN), F.lit(0))).alias("rows_removed"),
-            )
-            size = stored.select(F.count("*")).scalar().alias("row_count")
-            reports.append(report.select(F.lit(name).alias("table_name"), size, "*"))
-        return materialize(stack(reports))
+        """Merge in whatever is new, and return each mart's size and the rows it gained and lost.
+
+        No mart is built from a stored one, so the merges run side by side.
+        """
+        with ThreadPoolExecutor(_CONCURRENT_MERGES) as pool:
+            return materialize(stack(pool.map(_merge_and_report, self.tables.values())))
+
+
+def _merge_and_report(merged: IncrementalMart) -> DataFrame:
+    log, stored = merged.merge(), merged.table.read()
+    merged.table.warehouse.show_as(merged.mart, merged.table.short_name, stored.columns)
+    report = log.select(
+        sum_or_zero(F.greatest(F.expr(_GAIN), F.lit(0))).alias("rows_added"),
+        sum_or_zero(F.greatest(-F.expr(_GAIN), F.lit(0))).alias("rows_removed"),
+    )
+    size = stored.select(F.count("*")).scalar().alias("row_count")
+    return report.select(F.lit(merged.mart).alias("table_name"), size, "*")
