@@ -45,7 +45,8 @@ class IncrementalMart:
 
     The tables in ``follows`` are expected only to gain files, and ``_affected`` says what such a
     delivery touches. Any other change to them, or to a table in ``rests_on``, can affect every
-    row; the whole mart is then compared, and still only the differences are written.
+    row; the whole mart is then compared, and still only the differences are written. A unique
+    ``key`` that includes what the table is partitioned by spares comparing whole rows when writing.
     """
 
     def __init__(
@@ -58,11 +59,13 @@ class IncrementalMart:
         follows: tuple[str, ...] = (),
         rests_on: tuple[str, ...] = (),
         schema: str | None = None,
+        key: tuple[str, ...] = (),
     ):
         self.marts = marts
         self.mart = mart
         self._follows = follows
         self._rests_on = rests_on
+        self._key = key
         self._schema = schema or ", ".join(map(" ".join, marts[mart].dtypes))
         self.table = UpdatableTable(marts.warehouse, table, self._schema, partitioning)
 
@@ -138,12 +141,12 @@ class IncrementalMart:
 
     def _apply(self, logged: Progress) -> int:
         log, columns = self.log([logged.run]), self.table.read().columns
-        rows = log.select(*columns)
+        key = list(self._key) or columns
         most_before, most_after = log.select(*map(F.max, COPIES)).first()
         if (most_before, most_after) == (0, 1):
-            self.table.add_missing(rows, columns)
+            self.table.add_missing(log, key)
         elif most_after is not None:
             copy = F.explode(F.array_repeat(F.lit(0), F.col(COPIES[1]).cast("int")))
-            self.table.replace(rows, log.select(*columns, copy).select(*columns))
+            self.table.replace(log.select(*key), log.select(*columns, copy).select(*columns))
         self._note(replace(logged, applied=True))
         return logged.run

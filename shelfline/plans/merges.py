@@ -22,7 +22,7 @@ from shelfline.operators.joins import (
 )
 from shelfline.operators.picks import lowest_id_per_key
 from shelfline.plans.incremental import IncrementalMart
-from shelfline.sources.deliveries import Delivery
+from shelfline.sources.deliveries import Delivery, FileIndex
 from shelfline.sources.schemas import RAW_SCHEMAS
 from shelfline.sources.scratch import materialize
 from shelfline.sources.updatable import Partitioning, UpdatableTable, by_id_block
@@ -53,28 +53,49 @@ def _arrived_ids(delivery: Delivery, tables: Sequence[str], column: str) -> Data
     return materialize(stack(delivery[table].select(column) for table in tables).distinct())
 
 
-class IncrementalResponses(IncrementalMart):
+class _Regrouped(IncrementalMart):
+    """A mart whose rows depend only on raw rows with the same id, the first column of ``key``."""
+
+    def __init__(self, marts: Marts, mart: str, key: tuple[str, ...], **layout):
+        blocks = by_id_block(key[0], marts.settings)
+        super().__init__(marts, mart, f"{mart}_merged", blocks, key=key, **layout)
+        folder = marts.warehouse.location(f"{mart}_merged_sources")
+        self._index = FileIndex(marts.spark, folder, blocks.value)
+
+    def _whole(self, marts: Marts) -> DataFrame:
+        self._index.add(marts.raw, self._follows)
+        return marts[self.mart]
+
+    def _files_of(self, ids: DataFrame) -> set[str]:
+        return self._index.files_near(ids)
+
+    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+        group = self._key[0]
+        self._index.add(delivery, self._follows)
+        ids = _arrived_ids(delivery, self._follows, group)
+        raw = marts.raw.in_files(self._files_of(ids), group).of_ids(ids, group)
+        return self.table.matching(ids), Marts(raw, marts.settings)[self.mart]
+
+
+class IncrementalResponses(_Regrouped):
     """Final answers. Every visit that arrives or gains an answer is worked out afresh."""
 
     def __init__(self, marts: Marts):
         super().__init__(
             marts,
             "responses",
-            "responses_merged",
-            by_id_block("visit_id", marts.settings),
+            (*ASKED, "resp_id"),
             follows=("app_visits", "app_auto_responses", "app_responses"),
             rests_on=("app_users", "app_questions", "catalog_entries"),
             schema=RESPONSES_SCHEMA,
         )
 
-    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
-        visits = where_present(_arrived_ids(delivery, self._follows, "visit_id"), "visit_id")
-        return self.table.matching(visits), marts.of_visits(visits).responses
+    def _files_of(self, ids: DataFrame) -> set[str]:
+        return self._index.files_near(ids, parent="app_visits")
 
     def catch_up(self) -> DataFrame:
-        key = [*ASKED, "resp_id"]
-        return changes_by_key(self.merge_after_first_load(), key).select(
-            *key,
+        return changes_by_key(self.merge_after_first_load(), self._key).select(
+            *self._key,
             "change",
             F.col("old.ultima_respuesta").alias("old_answer"),
             F.col("new.ultima_respuesta").alias("new_answer"),
@@ -83,23 +104,18 @@ class IncrementalResponses(IncrementalMart):
         )
 
 
-class IncrementalRecognitions(IncrementalMart):
+class IncrementalRecognitions(_Regrouped):
     """Placed detections. Every photo that arrives or gains a detection is placed afresh."""
 
     def __init__(self, marts: Marts):
         super().__init__(
             marts,
             "recognitions",
-            "recognitions_merged",
-            by_id_block("recognition_id", marts.settings),
+            ("recognition_id", "inference_id"),
             follows=("rec_recognitions", "rec_inferences"),
             schema=RECOGNITIONS_SCHEMA,
         )
 
-    def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
-        photos = _arrived_ids(delivery, self._follows, "recognition_id")
-        return self.table.matching(photos), marts.of_photos(photos).recognitions
-
 
 class IncrementalImages(IncrementalMart):
     """One image per URL: the lower of the stored one and those that a delivery admits.
@@ -118,6 +134,7 @@ class IncrementalImages(IncrementalMart):
             follows=("app_visits", "app_images", "rec_recognitions"),
             rests_on=("app_users",),
             schema=IMAGES_SCHEMA,
+            key=("img_id",),
         )
         by_visit = by_id_block("visit_id", marts.settings)
         undated = RAW_SCHEMAS["app_images"].removesuffix(", received_at timestamp_ntz")
@@ -176,6 +193,7 @@ class IncrementalVisits(IncrementalMart):
             follows=("app_visits",),
             rests_on=("app_users",),
             schema=VISITS_SCHEMA,
+            key=("visit_id", "created_at_ts"),
         )
 
     def _affected(self, marts: Marts, delivery: Delivery) -> tuple[DataFrame, DataFrame]:

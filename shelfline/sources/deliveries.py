@@ -5,17 +5,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import moment
-from shelfline.operators.joins import stack
+from shelfline.operators.joins import keep_matching, stack
 from shelfline.sources.files import literal_pattern
 from shelfline.sources.raw import RawTables
 
 # For each table, the size and time of change of each of its files.
 Listing = dict[str, dict[str, str]]
 
+_ENTRY = ("table", "file", "block")
+
 
 def list_files(raw: RawTables, tables: Sequence[str]) -> Listing:
     """The files behind some tables of a snapshot. None of them is opened."""
@@ -62,3 +64,33 @@ class Delivery:
         if self.held_back_from:
             is_new |= F.col("received_at") >= moment(self.held_back_from)
         return self.raw[table].where(is_new)
+
+
+@dataclass(frozen=True)
+class FileIndex:
+    """Which blocks of ids each raw file holds, so that a merge opens only the files it needs.
+
+    Parquet's own ranges do not serve for this: one stray id widens a file's range to all others.
+    Entries are only ever added, and a repeated or outdated one does no harm.
+    """
+
+    spark: SparkSession
+    folder: str
+    block: Column
+
+    def add(self, source: RawTables | Delivery, tables: Sequence[str]) -> None:
+        entries = stack(
+            source[table].select(F.lit(table), "_metadata.file_path", self.block).toDF(*_ENTRY)
+            for table in tables
+        )
+        entries.distinct().write.parquet(self.folder, "append")
+
+    def files_near(self, ids: DataFrame, parent: str | None = None) -> set[str]:
+        """The files that share a block with the ids; with a ``parent``, one that it has too."""
+        reader = self.spark.read.schema("table string, file string, block bigint")
+        entries = reader.parquet(literal_pattern(self.folder))
+        blocks = ids.select(self.block.alias("block")).distinct()
+        if parent:
+            blocks = keep_matching(blocks, entries.where(F.col("table") == parent), "block")
+        near = keep_matching(entries, blocks, "block", nulls_match=True)
+        return {file for (file,) in near.select("file").distinct().collect()}

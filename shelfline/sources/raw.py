@@ -74,6 +74,11 @@ class RawTables(ABC):
         """The tables with only those rows whose ``column``, if they have it, is among saved ids."""
         return self._filtered(column, id_filter(ids, column))
 
+    def in_files(self, files: set[str], column: str) -> Self:
+        """The tables, with those that have ``column`` cut down to some of their files."""
+        chosen = F.col("_metadata.file_path").isin(files)
+        return self._filtered(column, lambda rows: rows.where(chosen))
+
     def check_schemas(self) -> None:
         """Raise a ``SchemaError`` that names every missing or mistyped column."""
         problems = []

@@ -161,13 +161,31 @@ def test_a_late_row_adds_only_its_own_block_to_a_merge(history_and_a_late_row, m
     assert before <= set(merged.table.read().inputFiles())
 
 
-def test_an_image_merge_opens_no_raw_image_file_twice(history_and_a_late_row, tmp_path):
-    merged, known = history_and_a_late_row(
-        IncrementalImages
-    ), tmp_path / "app_images.parquet/1.parquet"
-    # The file is corrupted on purpose, keeping its size and time, so that reading it would fail.
-    state = known.stat()
-    known.write_bytes(bytes(state.st_size))
-    os.utime(known, ns=(state.st_atime_ns, state.st_mtime_ns))
-    pq.write_table(raw_table("app_images", []), known.with_stem("0"))
-    assert rows_of(merged.merge(), "img_id", "is_approved") == [(17, True), (161, True)]
+def make_unreadable(folder, table, delivery):
+    """Corrupt a raw file on purpose, keeping its size and time, so that opening it would fail."""
+    file = folder / f"{table}.parquet" / f"{delivery}.parquet"
+    state = file.stat()
+    file.write_bytes(bytes(state.st_size))
+    os.utime(file, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "unread"),
+    [(IncrementalImages, "app_images", [2, 3, 4]), (IncrementalResponses, "app_responses", [3, 4])],
+)
+def test_a_late_row_and_a_dangling_one_open_no_other_raw_files(
+    spark, tmp_path, kind, table, unread
+):
+    def deliver(*numbers):
+        tables = visited(*numbers)
+        inbox.deliver(**tables | {table: tables[table] + visited(10**9 + numbers[0] % 7)[table]})
+
+    inbox = Inbox(spark, tmp_path, LISTS)
+    merged = kind(inbox.marts)
+    for number in (1, 101, 201):
+        deliver(number)
+    merged.merge()
+    for delivery in unread:
+        make_unreadable(tmp_path, table, delivery)
+    deliver(2, 301)
+    assert rows_of(merged.merge(), "visit_id") == [(2,), (301,)]
