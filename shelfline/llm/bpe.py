@@ -12,6 +12,7 @@ import base64
 import os
 import struct
 from collections.abc import Mapping
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -41,42 +42,37 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-class BacktrackingEncoder:
-    """Encodes texts one at a time. A token's id is its rank."""
+def _stay_apart(ranks: Mapping[str, int], pair: tuple[str, str]) -> bool:
+    """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
+    rank_of, parts = ranks.get, list("".join(pair))
+    while len(parts) > 2:
+        merges = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
+        if (lowest := min(merges)) == _NO_MERGE:
+            return False
+        at = merges.index(lowest)
+        parts[at] += parts.pop(at + 1)
+    return parts[0] == pair[0] and "".join(pair) not in ranks
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+
+class _PieceEncoder:
+    """Encodes one match of the split pattern. A token's id is its rank."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._split = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
         self._matcher = ahocorasick.Automaton()
         for token in self._ranks:
             self._matcher.add_word(token, (len(token) - 1, token))
         self._matcher.make_automaton()
-        self._compatible = Memo(self._stay_apart)
-        self._pieces = Memo(self._encode_piece)
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
+        self._compatible = Memo(partial(_stay_apart, self._ranks))
 
     def _longest_prefix(self, token: str) -> str | None:
         prefixes = (token[:size] for size in range(len(token) - 1, 0, -1))
         return next(filter(self._ranks.__contains__, prefixes), None)
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
-        rank_of, parts = self._ranks.get, list("".join(pair))
-        while len(parts) > 2:
-            ranks = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-            if (lowest := min(ranks)) == _NO_MERGE:
-                return False
-            at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-        return parts[0] == pair[0] and "".join(pair) not in self._ranks
-
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._backtrack(data)
         return struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
@@ -102,6 +98,18 @@ class BacktrackingEncoder:
         return tokens
 
 
+class BacktrackingEncoder:
+    """Encodes whole texts, one at a time, and remembers the frequent pieces."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        self._split = regex.compile(pattern)
+        self._pieces = Memo(_PieceEncoder(ranks).encode)
+
+    def encode(self, text: str) -> bytes:
+        """The text's token ids as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
+
+
 def _unpack(packed: pa.Array) -> pa.ListArray:
     packed = packed.fill_null(b"")
     ends = np.cumsum(pc.binary_length(packed).to_numpy()) // _ID_BYTES

@@ -10,6 +10,7 @@ class Memo(dict):
     """``memo[key]`` is ``function(key)``. A hit costs one dictionary lookup and no Python call.
 
     A full memo is simply emptied: the frequent keys, which are the ones that matter, soon return.
+    The function should not refer back to the memo, or a worker keeps both long after their job.
     """
 
     def __init__(self, function: Callable):

@@ -61,7 +61,6 @@ class LongestMatchAutomaton:
         self._failure = [_DEAD_END] * len(self._edges)
         self._popped = [0] * len(self._edges)
         self._link_failures(complete)
-        self._stretches = Memo(self._count_stretch)
 
     def _insert(self, piece: str) -> int:
         continues = piece.startswith(CONTINUATION) and piece != CONTINUATION
@@ -107,11 +106,8 @@ class LongestMatchAutomaton:
             node = self._failure[node]
         return count if node == _CONTINUING else 1
 
-    def _count_stretch(self, stretch: bytes) -> int:
-        return sum(map(self.count_word, _WORD.findall(stretch.decode())))
-
     def count(self, text: str) -> int:
-        return sum(map(self._stretches.__getitem__, text.encode().split()))
+        return sum(map(self.count_word, _WORD.findall(text)))
 
 
 def word_piece_count(spark: SparkSession, text: Column | str, pieces: Iterable[str]) -> Column:
@@ -121,10 +117,12 @@ def word_piece_count(spark: SparkSession, text: Column | str, pieces: Iterable[s
     blank text has 0 pieces. Each row is handled on its own, whatever other columns there are.
     """
     limit_arrow_batches(spark)
-    automaton = share(spark, LongestMatchAutomaton(pieces))
+    automaton = LongestMatchAutomaton(pieces)
+    between_spaces = share(spark, Memo(lambda stretch: automaton.count(stretch.decode())))
 
     @F.arrow_udf("long")
     def count_word_pieces(texts: pa.Array) -> pa.Array:
-        return pa.array(map(automaton.value.count, texts.to_pylist()), pa.int64())
+        count = between_spaces.value.__getitem__
+        return pa.array((sum(map(count, text.split())) for text in texts.to_pylist()), pa.int64())
 
-    return count_word_pieces(whole_text(text))
+    return count_word_pieces(whole_text(text).cast("binary"))
