@@ -76,16 +76,16 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel((random - ordinary).ravel().round(3))
 
 
-def labelled_samples(docs: DataFrame) -> DataFrame:
+def labelled_samples(docs: DataFrame, passage_chars: int = 100) -> DataFrame:
     """One random and one ordinary sample from each ``text``, for corpora that come without labels.
 
     The random one is the text's digest in one of the encodings that keys use. The ordinary one is
-    built from words at a pseudo-random place in the text, in one of the styles that programmers
-    use, so that the corpus's own long words count as ordinary.
+    built, in one of the styles that programmers use, from the words in ``passage_chars`` characters
+    at a pseudo-random place in the text, so that the corpus's own long words count as ordinary.
     """
     texts = where_present(docs.select("text"), "text").withColumn("seed", F.xxhash64("text"))
-    place = F.pmod("seed", F.greatest(F.length("text") - 100, F.lit(1))).cast("int") + 1
-    passage = F.lower(F.substring("text", place, F.lit(100)))
+    place = F.pmod("seed", F.greatest(F.length("text") - passage_chars, F.lit(1))).cast("int") + 1
+    passage = F.lower(F.substring("text", place, F.lit(passage_chars)))
     parts = texts.select(
         F.slice(F.regexp_extract_all(passage, F.lit("[a-z]{3,}"), 0), 1, 4).alias("words"),
         F.sha2(F.col("seed").cast("string"), 256).alias("digest"),
