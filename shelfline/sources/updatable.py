@@ -55,7 +55,10 @@ class UpdatableTable:
         self._location = warehouse.location(table)
         self.recover()
         if not warehouse.exists(table):
-            self._register(schema, self._location)
+            self._register(schema)
+        # The catalog may be new, or its last writer may have died before entering a partition.
+        if exists(self._spark, self._location):
+            self._spark.catalog.recoverPartitions(self.name)
 
     def sibling(self, suffix: str, schema: StructType) -> "UpdatableTable":
         """A helper table next to this one, with the same partitioning."""
@@ -108,15 +111,13 @@ class UpdatableTable:
         else:
             self._rewrite(self._partitions_of(self.read()), rows)
 
-    def _register(self, schema: str, location: str) -> None:
+    def _register(self, schema: str) -> None:
         column = self._partitioning
         self._spark.sql(
             f"CREATE TABLE {self.name} ({schema}, {column.name} {column.data_type}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({column.name})"
-            f" LOCATION {sql_string(location)}"
+            f" LOCATION {sql_string(self._location)}"
         )
-        if exists(self._spark, location):
-            self._spark.catalog.recoverPartitions(self.name)
 
     def _partitions_of(self, rows: DataFrame) -> set:
         return {row[0] for row in rows.select(self._partitioning.value).distinct().collect()}

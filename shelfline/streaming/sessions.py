@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.clock import minutes, second_number
+from shelfline.functions.clock import minutes, second_number, week_start
 from shelfline.marts.graph import Marts
 from shelfline.operators.joins import drop_matching, keep_matching, lookup, stack, where_present
 from shelfline.sources.scratch import materialize
@@ -120,6 +120,10 @@ def session_feed(marts: Marts) -> Feed:
             answers = answers.union(_answers_in(reopened, history).select(*_ANSWER)).distinct()
         sessions = materialize(sessionize(answers))
         _note_lengths(table, sessions)
+        # Weeks change one by one, so a session must be stored before later weeks lose its parts.
+        spanning = sessions.where(week_start(F.col("session_end")) > F.to_date("session_start"))
+        if not spanning.isEmpty() and not reopened.isEmpty():
+            table.replace(spanning.select(*_SESSION), spanning)
         table.replace(stack([reopened, sessions]).select(*_SESSION), sessions)
 
     typed = where_present(marts.stream("app_responses"), "visit_id", "created_at")

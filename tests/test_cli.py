@@ -20,7 +20,7 @@ def test_describe_says_more_than_the_list(capsys):
         assert "\n\n" in capsys.readouterr().out, name
 
 
-@pytest.mark.parametrize("line", ["table_partitions = 0", "cutoff = 2025-04-01", "agent_rol = 2"])
+@pytest.mark.parametrize("line", ["ids_per_block = 0", "cutoff = 2025-04-01", "agent_rol = 2"])
 def test_unusable_settings_are_refused_by_name(tmp_path, line):
     settings = tmp_path / "settings.toml"
     settings.write_text(line)

@@ -97,6 +97,26 @@ def test_late_answer_merges_sessions_across_the_start_of_a_week(spark, tmp_path)
     ]
 
 
+def test_death_between_two_weeks_loses_no_part_of_a_merged_session(spark, tmp_path, monkeypatch):
+    tables = {"app_users": [AGENT], "app_visits": [{"visit_id": 1, "user_id": 1}]}
+    apart = [typed(1, "2025-03-09 23:20"), typed(2, "2025-03-10 00:20")]
+    inbox = Inbox(spark, tmp_path, tables | {"app_responses": apart})
+    jobs.stream_answer_sessions(spark, inbox.marts)
+    inbox.deliver(app_responses=[typed(3, "2025-03-09 23:50")])
+    store, monday = UpdatableTable.replace, "day(session_start) = 10"
+
+    def change_the_later_week_and_die(table, keys, rows):
+        if keys.where(monday).isEmpty():
+            return store(table, keys, rows)
+        store(table, keys.where(monday), rows.where(monday))
+        raise ConnectionError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(UpdatableTable, "replace", change_the_later_week_and_die)
+        jobs.stream_answer_sessions(spark, inbox.marts)
+    assert rows_of(jobs.stream_answer_sessions(spark, inbox.marts), "answers") == [(3,)]
+
+
 def test_recognition_within_the_hour_withdraws_the_unmatched_row(spark, tmp_path):
     images = [
         {"img_id": number, "recognition_id": event, "received_at": at("2025-02-01 12:00")}
