@@ -21,7 +21,8 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 _ID_BLOCK_BITS = 10
 _MAX_ID_BLOCKS = 100_000
-_MAX_ID_RANGES = 32
+# Every row that is read is tested against each range, so more of them cost more than they save.
+_MAX_ID_RANGES = 4
 
 
 def where_present(rows: DataFrame, *columns: str) -> DataFrame:
