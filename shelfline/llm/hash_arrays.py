@@ -17,6 +17,7 @@ from shelfline.operators.joins import lookup
 MAX_BROADCAST_ENTRIES_SETTING = "spark.shelfline.llm.maxBroadcastEntries"
 
 _BYTES_PER_ENTRY = 16
+_ENTRIES_PER_COPY = 100_000
 _BLOCK_BYTES = 8 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 
@@ -35,18 +36,25 @@ class SortedHashArray(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray) -> Self:
+        return cls.from_arrow(pa.table({"key": keys, "value": values}))
+
+    @classmethod
+    def from_arrow(cls, entries: pa.Table) -> Self:
+        """Build it from ``key`` and ``value``, holding at most two copies of them at a time."""
         # The largest hash closes the array, so that every search ends inside it.
-        hashes = np.append(mix(keys), np.uint64(2**64 - 1))
-        values = np.append(values.astype(np.float32, copy=False), np.float32(0))[hashes.argsort()]
+        hashes = np.full(len(entries) + 1, 2**64 - 1, np.uint64)
+        values = np.zeros(len(hashes), np.float32)
+        for start in range(0, len(entries), _ENTRIES_PER_COPY):
+            part = slice(start, min(start + _ENTRIES_PER_COPY, len(entries)))
+            hashes[part] = mix(entries["key"][part].to_numpy())
+            values[part] = entries["value"][part].to_numpy()
+        del entries
+        values = values[hashes.argsort()]
         hashes.sort()
         bits = max(len(hashes).bit_length() - 1, 1)
         directory = hashes.searchsorted(np.arange(2**bits, dtype=np.uint64) << (64 - bits))
         return cls(hashes, values, directory.astype(np.int32), 64 - bits)
 
-    @classmethod
-    def from_arrow(cls, entries: pa.Table) -> Self:
-        return cls.of(entries["key"].to_numpy(), entries["value"].to_numpy())
-
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
         wanted = mix(keys)
         at = self.directory[(wanted >> self.shift).view(np.int64)].astype(np.intp)
