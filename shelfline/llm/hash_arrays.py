@@ -6,8 +6,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.tasks import MAX_BROADCAST_BYTES, in_chunks
@@ -65,6 +64,16 @@ class SortedHashArray(NamedTuple):
         return np.where(self.hashes[at] == wanted, self.values[at], np.float32(default))
 
 
+class _CommonTier:
+    """The broadcast part of a split table. It cannot tell a rare key from an absent one."""
+
+    def __init__(self, common: SortedHashArray):
+        self._common = common
+
+    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        return self._common.get(keys, np.nan)
+
+
 class _TwoTiers:
     """A table in two parts. It notes the keys that are asked for and not in the ``common`` part."""
 
@@ -80,7 +89,8 @@ class _TwoTiers:
         return values
 
 
-Scorer = Callable[[pa.RecordBatch, SortedHashArray], pa.RecordBatch]
+ChunkScorer = Callable[[pa.RecordBatch, SortedHashArray], pa.RecordBatch]
+BlockScorer = Callable[[pa.Table, SortedHashArray], pa.Table]
 
 
 def _least_uses_to_broadcast(entries: DataFrame) -> int:
@@ -94,46 +104,66 @@ def _least_uses_to_broadcast(entries: DataFrame) -> int:
     return 0
 
 
-def score_texts(texts: DataFrame, entries: DataFrame, score: Scorer, schema: str) -> DataFrame:
-    """Apply ``score`` to every chunk of texts, with the saved ``key, value, uses`` at hand.
+class ModelTable:
+    """The saved ``key, value, uses`` of a model of any size, ready to score rows with.
 
     The most used entries, up to ``spark.shelfline.llm.maxBroadcastEntries`` (8 million, 128 MB),
-    are broadcast. If that is all of them, the texts stay where they are. Otherwise the rest stays
-    distributed, and each block of texts is sent just the entries it needs of that. Both ways give
-    the same result, provided that the keys which ``score`` asks for do not depend on the answers.
+    are broadcast. If there are more, the table ``is_split`` and the rest stays distributed.
     """
-    least = _least_uses_to_broadcast(entries)
-    often = F.col("uses") >= least
-    table = SortedHashArray.from_arrow(entries.where(often).drop("uses").toArrow())
-    common = texts.sparkSession.sparkContext.broadcast(tuple(table))
-    if least:
-        return _score_in_blocks(texts, common, entries.where(~often).drop("uses"), score, schema)
-
-    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            yield score(chunk, SortedHashArray(*common.value))
-
-    return texts.mapInArrow(score_all, schema)
-
-
-def _score_in_blocks(
-    texts: DataFrame, common: Broadcast, rare: DataFrame, score: Scorer, schema: str
-) -> DataFrame:
-    def keys_needed(key: tuple, rows: pa.Table) -> pa.Table:
-        table = _TwoTiers(SortedHashArray(*common.value))
-        for chunk in in_chunks(rows.to_batches()):
-            score(chunk, table)
-        keys = distinct(np.concatenate(table.missed))
-        return pa.table({"block": pa.repeat(key[0], len(keys)), "key": keys})
-
-    def score_block(rows: pa.Table, found: pa.Table) -> pa.Table:
-        table = _TwoTiers(SortedHashArray(*common.value), SortedHashArray.from_arrow(found))
-        chunks = in_chunks(rows.drop_columns("block").to_batches())
-        return pa.Table.from_batches(score(chunk, table) for chunk in chunks)
-
-    size = texts.select(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    block = F.pmod(F.xxhash64(*texts.columns), F.lit(math.ceil(size / _BLOCK_BYTES)))
-    blocks = texts.withColumn("block", block).groupBy("block")
-    needed = blocks.applyInArrow(keys_needed, "block long, key long")
-    found = lookup(needed, rare, "key", "inner")
-    return blocks.cogroup(found.groupBy("block")).applyInArrow(score_block, schema)
+
+    def __init__(self, entries: DataFrame):
+        least = _least_uses_to_broadcast(entries)
+        often = F.col("uses") >= least
+        common = SortedHashArray.from_arrow(entries.where(often).drop("uses").toArrow())
+        self._common = entries.sparkSession.sparkContext.broadcast(tuple(common))
+        self._rare = entries.where(~often).drop("uses")
+        self.is_split = least > 0
+
+    def score_in_place(self, texts: DataFrame, score: ChunkScorer, schema: str) -> DataFrame:
+        """Score each chunk of texts where it lies. A split table gives NaN for keys not at hand."""
+        common, is_split = self._common, self.is_split
+
+        def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = SortedHashArray(*common.value)
+            for chunk in in_chunks(batches):
+                yield score(chunk, _CommonTier(table) if is_split else table)
+
+        return texts.mapInArrow(score_all, schema)
+
+    def score_in_blocks(
+        self, rows: DataFrame, row_bytes: Column, score: BlockScorer, schema: str
+    ) -> DataFrame:
+        """Shuffle the rows into blocks of bounded size, and send each the rare entries it needs.
+
+        The keys that ``score`` asks for must not depend on the answers.
+        """
+        common = self._common
+
+        def keys_needed(key: tuple, block: pa.Table) -> pa.Table:
+            table = _TwoTiers(SortedHashArray(*common.value))
+            score(block.drop_columns("block"), table)
+            keys = distinct(np.concatenate(table.missed))
+            return pa.table({"block": pa.repeat(key[0], len(keys)), "key": keys})
+
+        def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
+            table = _TwoTiers(SortedHashArray(*common.value), SortedHashArray.from_arrow(found))
+            return score(block.drop_columns("block"), table)
+
+        size = rows.select(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+        block = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(size / _BLOCK_BYTES)))
+        blocks = rows.withColumn("block", block).groupBy("block")
+        needed = blocks.applyInArrow(keys_needed, "block long, key long")
+        found = lookup(needed, self._rare, "key", "inner")
+        return blocks.cogroup(found.groupBy("block")).applyInArrow(score_block, schema)
+
+
+def score_texts(texts: DataFrame, entries: DataFrame, score: ChunkScorer, schema: str) -> DataFrame:
+    """Score every chunk of texts with all the entries; the texts move only if those are split."""
+
+    def score_block(block: pa.Table, table: SortedHashArray) -> pa.Table:
+        return pa.Table.from_batches(score(chunk, table) for chunk in in_chunks(block.to_batches()))
+
+    model = ModelTable(entries)
+    if model.is_split:
+        return model.score_in_blocks(texts, F.octet_length("text"), score_block, schema)
+    return model.score_in_place(texts, score, schema)

@@ -6,15 +6,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.hash_arrays import SortedHashArray, score_texts
+from shelfline.llm.hash_arrays import ModelTable, SortedHashArray
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
 from shelfline.llm.texts import Words
-from shelfline.llm.word_model import train_word_model
+from shelfline.llm.word_model import TERMS_SCHEMA, train_word_model
 from shelfline.operators.joins import drop_matching, lookup
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FLAGS = ("base_failed", "is_prose")
+_TERM_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ def _row_key() -> Column:
 
 
 def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
+    """Texts are scored where they lie; only terms beyond the model's broadcast part ever travel."""
     model = F.xxhash64("lang").alias("model")
     scorer, entries = train_word_model(text_rows(docs, model), rule.order, rule.min_word_share)
     texts = text_rows(docs, "doc_id", _row_key(), model)
@@ -55,16 +57,24 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
         counts, scored = TextCounts(words), chunk.drop_columns("text")
         for name in (*_COUNTS, *_FLAGS):
             scored = scored.append_column(name, pa.array(getattr(counts, name)))
-        entropy = scorer.cross_entropy(words, chunk["model"].to_numpy(), table)
-        return scored.append_column("entropy", pa.array(entropy, from_pandas=True))
+        for name, terms in scorer.open_terms(words, chunk["model"].to_numpy()).items():
+            scored = scored.append_column(name, terms)
+        return scorer.resolve(scored, table)
 
     columns = [
         texts.drop("text").schema.toDDL(),
         *(f"{name} long" for name in _COUNTS),
         *(f"{name} boolean" for name in _FLAGS),
-        "entropy double",
+        TERMS_SCHEMA,
     ]
-    return settle(score_texts(texts, entries, score, ", ".join(columns)))
+    schema, table = ", ".join(columns), ModelTable(entries)
+    scored = settle(table.score_in_place(texts, score, schema))
+    if table.is_split:
+        open_terms = F.size("grams").cast("long") + F.size("spellings")
+        unfinished = scored.where(open_terms > 0)
+        rest = table.score_in_blocks(unfinished, _TERM_BYTES * open_terms, scorer.resolve, schema)
+        scored = settle(scored.where(open_terms == 0).unionByName(rest))
+    return scored.withColumn("entropy", -F.try_divide("log_probability", "n_words"))
 
 
 def _bands(scored: DataFrame, rule: PerplexityRule) -> DataFrame:

@@ -45,6 +45,18 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of some lists end to end, and the bounds of each list."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return pc.list_flatten(lists).to_numpy(), np.append(0, sizes.cumsum(dtype=np.int64))
+
+
+def chosen_lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each stretch ``bounds[i]:bounds[i + 1]``, the list of its values that are flagged."""
+    places = np.flatnonzero(chosen)
+    return pa.ListArray.from_arrays(places.searchsorted(bounds).astype(np.int32), values[places])
+
+
 def runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each unbroken run of true flags starts and ends."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

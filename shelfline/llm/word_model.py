@@ -9,9 +9,13 @@ by its shape, such as "capital first, comma last":
 The first factor is a modified Kneser-Ney model. The second is 1 for a frequent word and otherwise
 comes from the counts of all words of that shape, each less one: a word that occurs once is no
 evidence for the text that it occurs in, and the mass so freed goes to unknown words.
+
+A text's log-probability is thus a sum with one term per gram and one per spelling of a rare word.
+Terms can be looked up in any order, so those that a task cannot answer are left open for later.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +28,12 @@ from shelfline.llm.hash_arrays import SortedHashArray
 from shelfline.llm.kneser_ney import FIRST_SYMBOL, log_probabilities, pack_grams, tally
 from shelfline.llm.tasks import in_chunks, settle, share
 from shelfline.llm.text_rules import TextCounts
-from shelfline.llm.texts import Words, byte_table, sums_between
+from shelfline.llm.texts import Words, byte_table, chosen_lists, flat_lists, sums_between
 from shelfline.operators.joins import drop_matching, lookup, stack
 
+TERMS_SCHEMA = "log_probability double, grams array<long>, spellings array<long>"
+ArrowRows = pa.RecordBatch | pa.Table
+
 # The number of spellings that share the probability of an unknown word.
 _UNKNOWN_SPELLINGS = 1e9
 _SHAPE_BITS = 0b11111
@@ -64,6 +71,21 @@ def _prose_by_model(
         yield model, keys[(prose & (models == model))[words.text]]
 
 
+def _gram_logs(
+    table: SortedHashArray, models: np.ndarray, grams: np.ndarray, order: int
+) -> np.ndarray:
+    return log_probabilities(table, models, grams.view(np.uint64), order)
+
+
+def _spelling_logs(table: SortedHashArray, models: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    unknown = table.get((_SHAPE_KEY | keys & _SHAPE_BITS) ^ models, 1.0) / _UNKNOWN_SPELLINGS
+    return np.log(table.get(keys ^ models, 0.0) + unknown)
+
+
+def _with_column(rows: ArrowRows, name: str, values: pa.Array) -> ArrowRows:
+    return rows.set_column(rows.schema.get_field_index(name), name, values)
+
+
 class WordScorer:
     """The small part of a model, which every task holds: its order and its frequent words."""
 
@@ -79,19 +101,29 @@ class WordScorer:
         symbols = self._symbols(_word_keys(words), models[words.text])
         return pack_grams(symbols, words.bounds, self._order)
 
-    def cross_entropy(self, words: Words, models: np.ndarray, table: SortedHashArray) -> np.ndarray:
-        """Nats per word of each text under its model; NaN for a text without words."""
-        keys, models = _word_keys(words), models[words.text]
-        symbols = self._symbols(keys, models)
-        grams = pack_grams(symbols, words.bounds, self._order)
-        logs = log_probabilities(table, models, grams, self._order)
-
-        rare = np.flatnonzero(symbols < _FIRST_WORD_SYMBOL)
-        keys, models = keys[rare], models[rare]
-        unknown = table.get((_SHAPE_KEY | keys & _SHAPE_BITS) ^ models, 1.0) / _UNKNOWN_SPELLINGS
-        logs[rare] += np.log(table.get(keys ^ models, 0.0) + unknown)
-        with np.errstate(invalid="ignore"):
-            return -sums_between(logs, words.bounds) / np.diff(words.bounds)
+    def open_terms(self, words: Words, models: np.ndarray) -> dict[str, pa.Array]:
+        """The ``TERMS_SCHEMA`` of each text before any of its terms has been looked up."""
+        keys = _word_keys(words)
+        symbols = self._symbols(keys, models[words.text])
+        grams = pack_grams(symbols, words.bounds, self._order).view(np.int64)
+        return {
+            "log_probability": pa.array(np.zeros(len(models))),
+            "grams": pa.ListArray.from_arrays(words.bounds.astype(np.int32), grams),
+            "spellings": chosen_lists(keys, symbols < _FIRST_WORD_SYMBOL, words.bounds),
+        }
+
+    def resolve(self, rows: ArrowRows, table: SortedHashArray) -> ArrowRows:
+        """Add the terms that the table knows to ``log_probability``, and leave the others open."""
+        models, total = rows["model"].to_numpy(), rows["log_probability"].to_numpy()
+        kinds = {"grams": partial(_gram_logs, order=self._order), "spellings": _spelling_logs}
+        for kind, logs_of in kinds.items():
+            terms, bounds = flat_lists(rows[kind])
+            logs = logs_of(table, np.repeat(models, np.diff(bounds)), terms)
+            unanswered = np.isnan(logs)
+            logs[unanswered] = 0
+            total = total + sums_between(logs, bounds)
+            rows = _with_column(rows, kind, chosen_lists(terms, unanswered, bounds))
+        return _with_column(rows, "log_probability", pa.array(total))
 
 
 def _frequent_words(counts: DataFrame, min_share: float) -> DataFrame:

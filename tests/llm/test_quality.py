@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from shelfline.llm import jobs
+from shelfline.llm.hash_arrays import ModelTable
 from shelfline.llm.quality import drop_low_quality, judge_quality
 from tests.llm.support import (
     DOCUMENT_SCHEMA,
@@ -60,6 +61,22 @@ def test_a_model_too_large_to_broadcast_gives_the_same_result(
         assert_same_rows(judge_quality(documents), rows_of(verdicts))
 
 
+def test_a_split_model_moves_only_open_terms_and_no_text(spark, without_broadcast, monkeypatch):
+    docs = corpus(spark, [*ODD_TEXTS, *(prose(seed, 200) for seed in range(60))])
+    expected = rows_of(judge_quality(docs))
+    moved, score_in_blocks = [], ModelTable.score_in_blocks
+    monkeypatch.setattr(
+        ModelTable,
+        "score_in_blocks",
+        lambda self, rows, *rest: moved.append(rows) or score_in_blocks(self, rows, *rest),
+    )
+    with without_broadcast():
+        assert_same_rows(judge_quality(docs), expected)
+    (rows,) = moved
+    terms, words = rows.selectExpr("sum(size(grams) + size(spellings))", "sum(n_words)").first()
+    assert "text" not in rows.columns and 0 < terms < words
+
+
 def test_both_bands_reject_and_each_language_has_its_own(spark):
     chance = random.Random(0)
     noise = " ".join("".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(80))
