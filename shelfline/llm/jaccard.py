@@ -10,6 +10,8 @@
    ``prefix_tree``. It hands on link counts and a spanning forest, never the pairs themselves.
 6. Where only the groups are wanted, a crowd is first joined with one of its pieces. The sets that
    this ties together are not compared with each other, so near copies cost linear time.
+7. Where links are counted too, a crowd's core is found: the sets so close to what most of the crowd
+   holds that any two of them must be linked. Those links are counted without comparing.
 
 No step can lose a link. Shingles and sets are represented by hashes of 58 and 128 bits.
 """
@@ -118,27 +120,36 @@ def _stays(ordered: DataFrame, rule: JaccardRule) -> DataFrame:
     hosts = postings.select("token", F.col("home").alias("anchor")).distinct()
     stays = lookup(postings, hosts, "token", "inner").where(F.col("anchor") <= F.col("home"))
     lives = (F.col("anchor") == F.col("home")).alias("lives")
-    return settle(stays.select("node", "load", "anchor", lives).distinct())
+    stays = settle(stays.select("node", "load", "anchor", lives).distinct())
+    return stays.withColumn("in_core", F.lit(False))
 
 
 def _cells(stays: DataFrame, rule: JaccardRule) -> DataFrame:
     """The pairs of pieces that each set takes part in, and whether it is ``stored`` in the trie.
 
-    An anchor's residents fill its first pieces and its visitors the rest. Each piece of residents
-    is joined with itself and with every later piece.
+    An anchor's pieces hold its core, then its other residents, then its visitors. Each piece of
+    residents is joined with itself and with every later piece, unless both belong to the core.
     """
 
-    def pieces(kind: Column) -> Column:
-        return F.ceil(F.sum(F.when(kind, F.col("load")).otherwise(0)) / rule.piece_shingles)
+    def pieces(kind: Column, name: str) -> Column:
+        load = F.sum(F.when(kind, F.col("load")).otherwise(0))
+        return F.ceil(load / rule.piece_shingles).alias(name)
 
-    lives, piece, homes, guests = map(F.col, ("lives", "piece", "homes", "guests"))
-    sizes = pieces(lives).alias("homes"), pieces(~lives).alias("guests")
-    anchors = stays.groupBy("anchor").agg(*sizes).where(homes > 0)
+    lives, in_core, piece = map(F.col, ("lives", "in_core", "piece"))
+    cores, homes, guests = map(F.col, ("cores", "homes", "guests"))
+    sizes = pieces(in_core, "cores"), pieces(lives & ~in_core, "homes"), pieces(~lives, "guests")
+    anchors = stays.groupBy("anchor").agg(*sizes).where(cores + homes > 0)
     draw = F.xxhash64("node")
-    own_piece = F.when(lives, F.pmod(draw, homes)).otherwise(homes + F.pmod(draw, guests))
-    last_partner = F.when(lives, homes + guests).otherwise(homes) - 1
-    placed = lookup(stays, anchors, "anchor", "inner").withColumns(
-        {"piece": own_piece, "partner": F.explode(F.sequence(F.lit(0), last_partner))}
+    own_piece = (
+        F.when(in_core, F.pmod(draw, cores))
+        .when(lives, cores + F.pmod(draw, homes))
+        .otherwise(cores + homes + F.pmod(draw, guests))
+    )
+    first_partner = F.when(in_core, cores).otherwise(0)
+    last_partner = cores + homes + F.when(lives, guests).otherwise(0) - 1
+    placed = lookup(stays, anchors, "anchor", "inner").where(first_partner <= last_partner)
+    placed = placed.withColumns(
+        {"piece": own_piece, "partner": F.explode(F.sequence(first_partner, last_partner))}
     )
     return placed.select(
         "node",
@@ -172,6 +183,37 @@ def _join_cells(cells: DataFrame, ordered: DataFrame, rule: JaccardRule) -> Data
     return settle(filled.applyInArrow(lambda cell: _join_cell(cell, threshold), schema))
 
 
+def _cores(residents: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Those residents of each anchor that are certainly all linked with each other.
+
+    Of the ``c`` tokens that most of the ``crowd`` hold, two sets that hold ``a`` and ``b`` share at
+    least ``a + b - c``. So they are linked if each would be linked, by this bound, with its like.
+    """
+    held = residents.select("anchor", "crowd", F.explode("tokens").alias("token"))
+    usual = held.groupBy("anchor", "crowd", "token").count().where("2 * count > crowd")
+    usual = settle(usual.groupBy("anchor").agg(F.collect_list("token").alias("usual")))
+    sure_overlap = 2 * F.size(F.array_intersect("tokens", "usual")).cast("long") - F.size("usual")
+    above, below = rule.ratio.as_integer_ratio()
+    is_close = (above + below) * sure_overlap >= 2 * above * F.col("n_shingles")
+    close = lookup(residents, usual, "anchor", "inner").where(is_close)
+    return settle(close.select("node", "anchor", "copies"))
+
+
+def _counted_links(stays: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataFrame:
+    """All links: those within a core follow from its size, and the others are searched for."""
+    residents = stays.where("lives")
+    sizes = residents.groupBy("anchor").agg(F.count("*").alias("crowd"), F.sum("load").alias("all"))
+    crowded = settle(sizes.where(F.col("all") > rule.piece_shingles))
+    if crowded.isEmpty():
+        return _join_cells(_cells(stays, rule), ordered, rule)
+    cores = _cores(lookup(residents, crowded, "anchor", "inner").join(ordered, "node"), rule)
+    marked = lookup(stays, cores, ["node", "anchor"]).withColumn("in_core", F.isnotnull("copies"))
+    compared = _join_cells(_cells(settle(marked.drop("copies")), rule), ordered, rule)
+    whole = F.min("node").alias("reaches"), F.sum("copies").alias("members")
+    within = lookup(cores, cores.groupBy("anchor").agg(*whole), "anchor", "inner")
+    return compared.unionByName(within.selectExpr("node", "reaches", "members - copies AS linked"))
+
+
 def _connecting_links(stays: DataFrame, ordered: DataFrame, rule: JaccardRule) -> DataFrame:
     """Enough links to form the groups.
 
@@ -196,10 +238,8 @@ def _grouped_rows(docs: DataFrame, rule: JaccardRule, count_links: bool) -> Data
     described = settle(describe_sets(_texts(docs), rule.shingle_words))
     sets = _distinct_sets(described)
     ordered = _ordered_sets(docs, _with_possible_partners(docs, sets, rule), rule)
-    if count_links:
-        links = _join_cells(_cells(_stays(ordered, rule), rule), ordered, rule)
-    else:
-        links = _connecting_links(_stays(ordered, rule), ordered, rule)
+    find_links = _counted_links if count_links else _connecting_links
+    links = find_links(_stays(ordered, rule), ordered, rule)
     sets = lookup(sets, connected_components(links, "node", "reaches"), "node")
     sets = lookup(sets, links.groupBy("node").agg(F.sum("linked").alias("linked")), "node")
     sets = settle(sets.withColumn("component", F.coalesce("component", "node")))
@@ -215,8 +255,9 @@ def jaccard_groups(
     """For each ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and
-    ``n_links`` counts the other rows that it is linked with directly. Counting takes every
-    comparison within a group of near copies; without ``count_links`` that column is left out.
+    ``n_links`` counts the other rows that it is linked with directly. Counting compares the
+    outer members of a group of near copies with all the others; without ``count_links`` that work
+    and that column are left out.
 
     A text that is null or has no words has an empty set and no links. Repeated rows are linked to
     each other and each get a result. An id is only a label: sharing one links nothing, and a null

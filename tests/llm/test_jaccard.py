@@ -72,11 +72,40 @@ def test_crowded_families_match_brute_force(spark, rule, monkeypatch):
     assert_same_rows(jaccard_groups(docs, rule, count_links=False), [row[:3] for row in expected])
 
 
-def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, monkeypatch):
-    sent, join = [], jaccard._join_cells
+@pytest.fixture
+def sent(monkeypatch):
+    """The tables of sets that are sent to tasks to be compared."""
+    tables, join = [], jaccard._join_cells
     monkeypatch.setattr(
-        jaccard, "_join_cells", lambda cells, *rest: sent.append(cells) or join(cells, *rest)
+        jaccard, "_join_cells", lambda cells, *rest: tables.append(cells) or join(cells, *rest)
     )
+    return tables
+
+
+def edited(text, seed, edits):
+    """The text with some of its words replaced by words that no other text has."""
+    words = text.split()
+    for at in random.Random(seed).sample(range(len(words)), edits):
+        words[at] = f"edit{seed}x{at}"
+    return " ".join(words)
+
+
+def test_links_within_a_crowd_are_counted_in_linear_work(spark, sent):
+    text = prose(0, 300)
+    docs = corpus(spark, [text, text, *(edited(text, seed, 1) for seed in range(1998))])
+    found = jaccard_groups(docs, JaccardRule(piece_shingles=7000))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 1999, 2000)]
+    assert sum(cells.count() for cells in sent) < 10 * 2000
+
+
+def test_a_crowd_with_a_core_and_a_fringe_matches_brute_force(spark):
+    text, rule = prose(0, 120), JaccardRule(3, 0.8, 3000)
+    texts = [edited(text, seed % 350, (1, 1, 2, 2, 3, 4, 6)[seed % 7]) for seed in range(400)]
+    expected = brute_force(enumerate(texts), rule)
+    assert_same_rows(jaccard_groups(corpus(spark, texts), rule), expected)
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_linear_work(spark, sent):
     docs = corpus(spark, [f"{prose(0, 100)} number{n}" for n in range(2000)])
     kept = drop_near_duplicates(docs, JaccardRule(piece_shingles=3000))
     assert rows_of(kept, "doc_id") == [(0,)]
