@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.maxscore import ShardIndex
-from shelfline.llm.texts import sums_between
+from shelfline.llm.texts import flat_lists, sums_between
 from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import where_present
 
@@ -33,11 +33,10 @@ def quantised(vectors: DataFrame, id_column: str, vector_column: str, scale: int
 
 
 def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(rows["terms"]).to_numpy())])
-    terms, weights = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "weights"))
-    if len(terms) != len(weights):
+    (terms, bounds), (weights, same_bounds) = flat_lists(rows["terms"]), flat_lists(rows["weights"])
+    if not np.array_equal(bounds, same_bounds):
         raise ValueError("every row needs as many weights as terms")
-    return rows["id"].to_numpy(), bounds.astype(np.int64), terms, weights
+    return rows["id"].to_numpy(), bounds, terms, weights
 
 
 def _score_type(weights: np.ndarray, query_weights: np.ndarray, query_bounds: np.ndarray) -> type:
@@ -70,7 +69,8 @@ def _search_cell(cell: pa.Table, k: int, exclude_self: bool) -> pa.Table:
 
 def _usable(rows: DataFrame) -> DataFrame:
     lists = (F.col(name).cast("array<long>") for name in ("terms", "weights"))
-    return where_present(rows, "id", "terms", "weights").select(F.col("id").cast("long"), *lists)
+    rows = where_present(rows, "id", "terms", "weights").select(F.col("id").cast("long"), *lists)
+    return rows.where(~F.exists("terms", F.isnull) & ~F.exists("weights", F.isnull))
 
 
 def _parts(rows: DataFrame, postings_each: int) -> tuple[int, Column]:
@@ -95,9 +95,10 @@ def top_k(
     ``weights``. A term that one side lacks adds nothing, so a row without shared terms scores 0 and
     still competes. Ties go to the smaller id. ``exclude_self`` passes over the query's own id.
 
-    Rows with a null in these columns take no part. Repeated rows compete separately, and a repeated
-    query id is asked once, with the greatest of its vectors. Other columns are ignored, and an
-    empty table gives an empty result. Scores that might not fit 64 bits raise an error.
+    Rows with a null in these columns, or inside their arrays, take no part. Repeated rows compete
+    separately, and a repeated query id is asked once, with the greatest of its vectors. Other
+    columns are ignored, and an empty table gives an empty result. A row whose arrays differ in
+    length, and scores that might not fit 64 bits, raise an error.
 
     Args:
         shard_postings: Terms per shard, which bounds a task's memory.

@@ -84,6 +84,17 @@ def test_unusable_vectors_take_no_part(spark, tmp_path):
     assert rows_of(found) == [(0, 1, 1, 1984), (0, 2, 2, 1984), (0, 3, 4, 0), (0, 4, 3, -64)]
 
 
+def test_nulls_inside_the_arrays_leave_a_row_out(spark):
+    rows = frame(spark, ROWS, [(1, [0], [2]), (2, [0, None], [9, 9]), (3, [0, 1], [9, None])])
+    assert rows_of(top_k(rows, rows, 3)) == [(1, 1, 1, 4)]
+
+
+def test_weights_are_never_taken_from_a_neighbouring_row(spark):
+    rows = frame(spark, ROWS, [(1, [0, 1], [2]), (2, [0], [3, 4])])
+    with pytest.raises(PythonException, match="as many weights"):
+        top_k(rows, rows, 3).collect()
+
+
 def test_empty_tables_and_overflow(spark):
     nothing, huge = frame(spark, ROWS, []), frame(spark, ROWS, [(1, [0], [2**40])])
     assert top_k(nothing, huge, 3).count() == top_k(huge, nothing, 3).count() == 0
