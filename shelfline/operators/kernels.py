@@ -1,4 +1,4 @@
-"""The two steps that run as NumPy inside tasks, each on a bounded part of the data."""
+"""The few steps that run as NumPy or Arrow inside tasks, each on a bounded part of the data."""
 
 import sys
 from collections.abc import Iterator
@@ -6,6 +6,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship these functions with the tasks, so that executors need not have the package installed.
@@ -60,3 +61,9 @@ def certain_survivors(tile: pa.Table, max_overlap: float) -> pa.Table:
         rivals = near[shared > max_overlap * (area[box] + area[near] - shared)]
         (doubtful if doubtful[box] else suppressed)[rivals] = True
     return tile.select(["inference_id"]).filter(~suppressed & ~doubtful)
+
+
+def first_per_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Of the rows of one batch that share a value of ``key``, null included, the first."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))

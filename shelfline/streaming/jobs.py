@@ -13,7 +13,8 @@ from shelfline.streaming import answers, photos, sessions, visits
 def stream_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Append clean visits to a table as the raw ones arrive.
 
-    ``live_visits`` ends up equal to the visit mart.
+    ``live_visits`` ends up equal to the visit mart. A visit of a user who is not listed yet is
+    added by the first batch after that user is.
     """
     return visits.visit_feed(open_marts(spark, source, from_scratch=True)).catch_up()
 

@@ -1,5 +1,7 @@
 """Feeds of images, recognitions and detections."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from shelfline.marts.graph import Marts
 from shelfline.marts.images import active_images
 from shelfline.marts.recognitions import PHOTO, RECOGNITIONS_SCHEMA, clean_recognitions, parse_boxes
 from shelfline.operators.joins import keep_matching, stack, where_present
+from shelfline.operators.kernels import first_per_batch
 from shelfline.sources.scratch import materialize
 from shelfline.sources.updatable import UpdatableTable, by_id_block
 from shelfline.streaming.feeds import Feed, appending_feed, regrouping_feed, updating_feed
 
-URL_LANES = 256
 MATCH_WITHIN_S = 3600
 
 MATCHES_SCHEMA = (
@@ -21,17 +23,15 @@ MATCHES_SCHEMA = (
 
 
 def unique_image_feed(marts: Marts) -> Feed:
-    """Deduplicates in two steps, because a streaming deduplication has no partial phase.
+    """Each URL is shuffled and remembered once.
 
-    The first step spreads each URL over lanes. However common a placeholder URL is, at most one
-    row per lane then reaches the task that decides on it.
+    A streaming deduplication has no partial phase, so copies are first dropped where they are read.
+    However common a URL is, one row per Arrow batch then reaches the task that decides on it.
     """
     columns = ["original_url", "img_id", "visit_id", "event_id", "received_at"]
     images = active_images(marts.stream("app_images")).select(*columns)
-    thinned = images.withColumn("lane", F.pmod(F.xxhash64("img_id"), URL_LANES)).dropDuplicates(
-        ["original_url", "lane"]
-    )
-    unique = thinned.dropDuplicates(["original_url"]).select(*columns)
+    thinned = images.mapInArrow(partial(first_per_batch, key="original_url"), images.schema)
+    unique = thinned.dropDuplicates(["original_url"])
     return appending_feed(unique, marts.warehouse, "live_unique_images")
 
 

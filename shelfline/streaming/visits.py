@@ -1,42 +1,108 @@
-"""Feeds of visits."""
+"""Feeds of visits. Each batch sees the users and stores as they are then."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.clock import hour_start
 from shelfline.marts.graph import Marts
-from shelfline.marts.sales_force import clean_visits, dated_visits, positive_duration, with_cedi
-from shelfline.sources.updatable import UpdatableTable, by_week
-from shelfline.streaming.feeds import Feed, appending_feed, updating_feed
+from shelfline.marts.sales_force import (
+    VISITS_SCHEMA,
+    clean_visits,
+    dated_visits,
+    positive_duration,
+    with_cedi,
+)
+from shelfline.operators.joins import drop_matching, keep_matching, stack, where_present
+from shelfline.sources.schemas import RAW_SCHEMAS
+from shelfline.sources.scratch import materialize
+from shelfline.sources.updatable import UpdatableTable, by_id_block, by_week
+from shelfline.streaming.feeds import Feed, updating_feed
 
 HOURLY_SCHEMA = (
     "cedi string, hour_start timestamp_ntz, visits bigint, completed_visits bigint,"
     " mean_duration_min double"
 )
+_COUNTED_SCHEMA = (
+    "visit_id bigint, store_id bigint, hour_start timestamp_ntz, duration_min double,"
+    " visit_completed boolean"
+)
+_WAIT = ["visit_id", "waits_for"]
 
 
-def _arriving_visits(marts: Marts) -> DataFrame:
-    return clean_visits(marts.stream("app_visits"), marts.agents, marts.settings)
+def _clean_visit_feed(
+    marts: Marts,
+    table: UpdatableTable,
+    lists: Mapping[str, str],
+    store: Callable[[DataFrame, Marts], None],
+) -> Feed:
+    """Hand each batch's clean visits to ``store``, which must bear getting a visit again.
+
+    ``lists`` names the raw table that each id column points to. A visit with an id that is not
+    listed yet waits, and is handed over again with the first batch that finds the id.
+    """
+    waiting = UpdatableTable(
+        marts.warehouse,
+        f"{table.short_name}_waiting",
+        f"{RAW_SCHEMAS['app_visits']}, waits_for string",
+        by_id_block("visit_id", marts.settings),
+    )
+
+    def apply_batch(batch: DataFrame) -> None:
+        waiting.recover()
+        current, found, unknown = marts.snapshot(), [], []
+        for key, name in lists.items():
+            waited = waiting.read().where(F.col("waits_for") == key)
+            found.append(keep_matching(waited, current.raw[name], key))
+            unlisted = drop_matching(where_present(batch, key), current.raw[name], key)
+            unknown.append(unlisted.withColumn("waits_for", F.lit(key)))
+        released = materialize(stack(found))
+        again = drop_matching(released.drop("waits_for").distinct(), batch, "visit_id")
+        store(clean_visits(stack([batch, again]), current.agents, marts.settings), current)
+        waiting.add_missing(stack(unknown), _WAIT)
+        if not released.isEmpty():
+            waiting.replace(released.select(*_WAIT), released.limit(0))
+
+    return updating_feed(marts.stream("app_visits").where("is_active"), table, apply_batch)
 
 
 def visit_feed(marts: Marts) -> Feed:
-    return appending_feed(_arriving_visits(marts), marts.warehouse, "live_visits")
+    """Only ever appends; a visit that is stored already is passed over."""
+    table = UpdatableTable(marts.warehouse, "live_visits", VISITS_SCHEMA, by_week("created_at_ts"))
 
+    def append(visits: DataFrame, current: Marts) -> None:
+        table.add_missing(materialize(visits), ["visit_id"])
 
-def hourly_visit_feed(marts: Marts) -> Feed:
-    """The stream's state is one row per centre and hour; a batch emits the rows that changed."""
-    hourly = (
-        with_cedi(dated_visits(_arriving_visits(marts)), marts.stores)
-        .groupBy("cedi", hour_start(F.col("created_at_ts")).alias("hour_start"))
+    return _clean_visit_feed(marts, table, {"user_id": "app_users"}, append)
+
+
+def hourly_counts(visits: DataFrame, stores: DataFrame) -> DataFrame:
+    """Clean visits with their ``hour_start``, summed up per centre and hour."""
+    return (
+        with_cedi(visits, stores)
+        .groupBy("cedi", "hour_start")
         .agg(
             F.count("*").alias("visits"),
             F.count_if(F.col("visit_completed")).alias("completed_visits"),
             F.avg(positive_duration()).alias("mean_duration_min"),
         )
     )
-    table = UpdatableTable(
-        marts.warehouse, "live_hourly_visits", HOURLY_SCHEMA, by_week("hour_start")
-    )
-    return updating_feed(
-        hourly, table, lambda changed: table.replace(changed.select("cedi", "hour_start"), changed)
-    )
+
+
+def hourly_visit_feed(marts: Marts) -> Feed:
+    """A batch counts its hours afresh, so a visit moves to its centre once its store is listed."""
+    warehouse, name, weeks = marts.warehouse, "live_hourly_visits", by_week("hour_start")
+    table = UpdatableTable(warehouse, name, HOURLY_SCHEMA, weeks)
+    history = UpdatableTable(warehouse, f"{name}_history", _COUNTED_SCHEMA, weeks)
+
+    def recount(visits: DataFrame, current: Marts) -> None:
+        history.recover()
+        hour = hour_start(F.col("created_at_ts"))
+        visits = materialize(dated_visits(visits).withColumn("hour_start", hour))
+        history.add_missing(visits, ["visit_id"])
+        hours = visits.select("hour_start").distinct()
+        table.replace(hours, hourly_counts(history.matching(hours), current.stores))
+
+    lists = {"user_id": "app_users", "store_id": "app_stores"}
+    return _clean_visit_feed(marts, table, lists, recount)

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from shelfline.registry import JOBS
 from shelfline.sources.updatable import UpdatableTable, by_week
-from shelfline.streaming import answers, jobs, sessions
+from shelfline.streaming import answers, jobs, photos, sessions
+from shelfline.streaming.visits import hourly_visit_feed, visit_feed
 from tests.support import (
     AGENT,
     Inbox,
@@ -39,14 +40,15 @@ def shuffled_thirds(tables, streamed):
 
 
 def crash_before_the_commit(spark, job, marts, monkeypatch):
-    store = UpdatableTable.replace
+    write = "add_missing" if job is jobs.stream_visits else "replace"
+    store = getattr(UpdatableTable, write)
 
     def store_and_die(*arguments):
         store(*arguments)
         raise ConnectionError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(UpdatableTable, "replace", store_and_die)
+        patch.setattr(UpdatableTable, write, store_and_die)
         job(spark, marts)
 
 
@@ -59,8 +61,7 @@ def test_feed_survives_disorder_restarts_and_a_repeated_batch(
     inbox = Inbox(spark, tmp_path, tables | first)
     JOBS[name](spark, inbox.marts)
     inbox.deliver(**second)
-    if name != "stream_visits":
-        crash_before_the_commit(spark, JOBS[name], inbox.marts, monkeypatch)
+    crash_before_the_commit(spark, JOBS[name], inbox.marts, monkeypatch)
     inbox.deliver(**third)
     assert_same_rows(JOBS[name](spark, inbox.marts), spec_rows(name, tiny))
 
@@ -80,6 +81,53 @@ def test_each_url_is_passed_on_once_and_never_changed(spark, small, tmp_path):
     assert len(stored) == len(urls)
 
 
+def test_a_common_url_is_thinned_before_the_shuffle_and_each_is_remembered_once(spark, tmp_path):
+    urls = ["placeholder", None] * 1000 + ["a", "b", ""]
+    images = [{"img_id": number, "original_url": url} for number, url in enumerate(urls)]
+    feed = photos.unique_image_feed(Inbox(spark, tmp_path, {"app_images": images}).marts)
+    query = feed.launch(feed.writer.trigger(availableNow=True))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == feed.read().count() == 5
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
+@pytest.mark.parametrize(
+    ("make_feed", "columns", "results"),
+    [
+        (visit_feed, ["user_id"], [[(1,)], [(1,), (2,), (2,)], [(1,), (1,), (2,), (2,)]]),
+        (
+            hourly_visit_feed,
+            ["cedi", "visits"],
+            [[(None, 1)], [(None, 2), (None, 1)], [("Norte", 2), ("Norte", 1), ("Norte", 1)]],
+        ),
+    ],
+)
+def test_running_visit_feed_sees_new_agents_and_stores(
+    spark, tmp_path, make_feed, columns, results
+):
+    def visit(number, user, hour):
+        start = at(f"2025-02-01 {hour}:30")
+        return {"visit_id": number, "user_id": user, "store_id": 7, "created_at": start}
+
+    deliveries = [
+        {"app_visits": [visit(1, 1, 10), visit(2, 2, 10)]},
+        {"app_users": [AGENT | {"user_id": 2}], "app_visits": [visit(3, 2, 11)]},
+        {"app_stores": [{"store_id": 7, "cedi_name": "norte"}], "app_visits": [visit(4, 1, 12)]},
+    ]
+    inbox = Inbox(spark, tmp_path, {"app_users": [AGENT]})
+    feed = make_feed(inbox.marts.snapshot())
+    query = feed.follow("100 milliseconds")
+    try:
+        for delivery, expected in zip(deliveries, results):
+            inbox.deliver(**delivery)
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_same_rows(feed.read().select(*columns), expected)
+    finally:
+        query.stop()
+
+
 def typed(number, time, visit=1):
     return {"resp_id": number, "visit_id": visit, "question_id": 1, "created_at": at(time)}
 
