@@ -17,6 +17,9 @@ from shelfline.llm.texts import flat_lists, sums_between
 from shelfline.operators.hot_keys import task_count
 from shelfline.operators.joins import where_present
 
+# Fewer query terms are answered in less time than it takes to ship and index a shard.
+_MIN_BLOCK_POSTINGS = 50_000
+
 
 def quantised(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """Dense vectors as rows for ``top_k``: term ``i`` weighs ``floor(scale * component i)``.
@@ -73,11 +76,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(~F.exists("terms", F.isnull) & ~F.exists("weights", F.isnull))
 
 
-def _parts(rows: DataFrame, postings_each: int) -> tuple[int, Column]:
-    """Into how many parts the rows must go, and the part of each."""
-    postings = rows.select(F.sum(F.size("terms") + 1)).first()[0] or 1
-    count = math.ceil(postings / postings_each)
-    return count, F.pmod(F.xxhash64("id"), F.lit(count))
+def _postings(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.size("terms") + 1)).first()[0] or 1
+
+
+def _block_count(query_postings: int, block_postings: int, cores_per_shard: float) -> int:
+    """Each block costs a copy of all rows, so blocks are full unless cores would stand idle."""
+    for_idle_cores = min(cores_per_shard, query_postings / _MIN_BLOCK_POSTINGS)
+    return math.ceil(max(query_postings / block_postings, for_idle_cores))
 
 
 def top_k(
@@ -87,7 +93,7 @@ def top_k(
     *,
     exclude_self: bool = False,
     shard_postings: int = 1_000_000,
-    block_postings: int = 100_000,
+    block_postings: int = 1_000_000,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if there are fewer: ``query_id, rank, id, score``.
 
@@ -102,15 +108,18 @@ def top_k(
 
     Args:
         shard_postings: Terms per shard, which bounds a task's memory.
-        block_postings: Terms per block of queries, which bounds its time. Every row is sent to one
-            task per block.
+        block_postings: The most terms per block of queries, which bounds its time. Every row is
+            sent to one task per block.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     rows = _usable(rows)
     vector = F.max(F.struct("terms", "weights")).alias("vector")
     queries = _usable(queries).groupBy("id").agg(vector).select("id", "vector.*")
-    (shards, shard), (blocks, block) = _parts(rows, shard_postings), _parts(queries, block_postings)
+    spark, shards = rows.sparkSession, math.ceil(_postings(rows) / shard_postings)
+    asked = _postings(queries)
+    blocks = _block_count(asked, block_postings, spark.sparkContext.defaultParallelism / shards)
+    shard, block = (F.pmod(F.xxhash64("id"), F.lit(count)) for count in (shards, blocks))
 
     def dealt(table: DataFrame, is_query: bool, first: Column, count: int, step: int) -> DataFrame:
         cells = F.sequence(first, first + (count - 1) * step, F.lit(step))
@@ -118,10 +127,12 @@ def top_k(
 
     cells = dealt(rows, False, shard * blocks, blocks, 1)
     cells = cells.unionByName(dealt(queries, True, block, shards, blocks))
-    tasks = task_count(rows.sparkSession, shards * blocks, 1)
+    tasks = min(shards * blocks, task_count(spark, shards * asked, min(asked, _MIN_BLOCK_POSTINGS)))
+    # Cells are dealt out in turn; hashing so few would leave some tasks idle and others with four.
+    cells = cells.withColumn("task", (F.col("cell") % tasks).cast("int"))
     winners = (
-        cells.repartition(tasks, "cell")
-        .groupBy("cell")
+        cells.repartitionById(tasks, "task")
+        .groupBy("task", "cell")
         .applyInArrow(
             lambda cell: _search_cell(cell, k, exclude_self),
             "query_id long, ids array<long>, scores array<long>",

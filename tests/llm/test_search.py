@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from shelfline.llm import jobs, maxscore
+from shelfline.llm import jobs, maxscore, search
 from shelfline.llm.search import top_k
 from tests.llm.support import saved, sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
@@ -95,6 +95,14 @@ def test_weights_are_never_taken_from_a_neighbouring_row(spark):
         top_k(rows, rows, 3).collect()
 
 
+@pytest.mark.parametrize(
+    ("postings", "cores_per_shard", "blocks"),
+    [(10, 8, 1), (10**6, 8, 8), (10**6, 0.01, 1), (10**9, 8, 1000)],
+)
+def test_rows_are_copied_only_for_full_blocks_or_idle_cores(postings, cores_per_shard, blocks):
+    assert search._block_count(postings, 10**6, cores_per_shard) == blocks
+
+
 def test_empty_tables_and_overflow(spark):
     nothing, huge = frame(spark, ROWS, []), frame(spark, ROWS, [(1, [0], [2**40])])
     assert top_k(nothing, huge, 3).count() == top_k(huge, nothing, 3).count() == 0
