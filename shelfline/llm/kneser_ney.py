@@ -91,7 +91,7 @@ def _continuation_counts(longer: DataFrame, order: int) -> DataFrame:
     return counts.select("model", "key", count.alias("count"))
 
 
-def _discounts(modified: bool) -> Column:
+def estimated_discounts(modified: bool) -> Column:
     """What is taken off counts of 1, 2 and more, from the numbers of grams seen 1 to 4 times."""
     seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
     single = F.try_divide(seen[1], seen[1] + 2 * seen[2])
@@ -113,7 +113,8 @@ def estimate(counts: DataFrame, order: int, *, modified: bool) -> DataFrame:
     for shorter in range(order - 1, 0, -1):
         levels[shorter] = settle(_continuation_counts(levels[shorter + 1], shorter))
     grams = stack(level.withColumn("order", F.lit(size)) for size, level in levels.items())
-    discounts = settle(grams.groupBy("model", "order").agg(_discounts(modified).alias("discounts")))
+    by_count = estimated_discounts(modified).alias("discounts")
+    discounts = settle(grams.groupBy("model", "order").agg(by_count))
     discounted = lookup(grams, discounts, ["model", "order"], "inner").select(
         "model",
         "key",

@@ -10,12 +10,18 @@ from shelfline.llm.hash_arrays import ModelTable, SortedHashArray
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
 from shelfline.llm.texts import Words
-from shelfline.llm.word_model import TERMS_SCHEMA, train_word_model
+from shelfline.llm.word_model import (
+    SCORES_SCHEMA,
+    grams_schema,
+    score_grams,
+    text_grams,
+    train_word_model,
+)
 from shelfline.operators.joins import drop_matching, lookup
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FLAGS = ("base_failed", "is_prose")
-_TERM_BYTES = 8
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -29,14 +35,12 @@ class PerplexityRule:
 
     Attributes:
         order: Words per n-gram.
-        min_word_share: The share of a language's words that gives a word n-grams of its own.
         spreads: How many times as far from the median as the quartile each limit lies.
         min_margins: The least such distances below and above, as shares of the median, so that a
             language whose documents are few or much alike still admits ordinary prose.
     """
 
     order: int = 3
-    min_word_share: float = 5e-4
     spreads: float = 8.0
     min_margins: tuple[float, float] = (0.5, 0.75)
 
@@ -47,34 +51,33 @@ def _row_key() -> Column:
 
 
 def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
-    """Texts are scored where they lie; only terms beyond the model's broadcast part ever travel."""
-    model = F.xxhash64("lang").alias("model")
-    scorer, entries = train_word_model(text_rows(docs, model), rule.order, rule.min_word_share)
-    texts = text_rows(docs, "doc_id", _row_key(), model)
+    """Texts are scored where they lie; if the model outgrows a broadcast, their grams travel."""
+    texts = text_rows(docs, "doc_id", _row_key(), F.xxhash64("lang").alias("model"))
+    table = ModelTable(train_word_model(texts, rule.order))
+    is_split = table.is_split
 
-    def score(chunk: pa.RecordBatch, table: SortedHashArray) -> pa.RecordBatch:
+    def score(chunk: pa.RecordBatch, entries: SortedHashArray) -> pa.RecordBatch:
         words = Words(chunk["text"])
-        counts, scored = TextCounts(words), chunk.drop_columns("text")
+        counts, rows = TextCounts(words), chunk.drop_columns("text")
         for name in (*_COUNTS, *_FLAGS):
-            scored = scored.append_column(name, pa.array(getattr(counts, name)))
-        for name, terms in scorer.open_terms(words, chunk["model"].to_numpy()).items():
-            scored = scored.append_column(name, terms)
-        return scorer.resolve(scored, table)
+            rows = rows.append_column(name, pa.array(getattr(counts, name)))
+        rows = rows.append_column("grams", text_grams(words, rule.order))
+        return rows if is_split else score_grams(rows, entries)
 
     columns = [
         texts.drop("text").schema.toDDL(),
         *(f"{name} long" for name in _COUNTS),
         *(f"{name} boolean" for name in _FLAGS),
-        TERMS_SCHEMA,
     ]
-    schema, table = ", ".join(columns), ModelTable(entries)
-    scored = settle(table.score_in_place(texts, score, schema))
-    if table.is_split:
-        open_terms = F.size("grams").cast("long") + F.size("spellings")
-        unfinished = scored.where(open_terms > 0)
-        rest = table.score_in_blocks(unfinished, _TERM_BYTES * open_terms, scorer.resolve, schema)
-        scored = settle(scored.where(open_terms == 0).unionByName(rest))
-    return scored.withColumn("entropy", -F.try_divide("log_probability", "n_words"))
+    schema = ", ".join([*columns, SCORES_SCHEMA])
+    if is_split:
+        with_grams = ", ".join([*columns, f"grams array<struct<{grams_schema(rule.order)}>>"])
+        rows = settle(table.score_in_place(texts, score, with_grams))
+        row_bytes = _FIELD_BYTES * (rule.order + 1) * F.col("n_words")
+        scored = table.score_in_blocks(rows, row_bytes, score_grams, schema)
+    else:
+        scored = table.score_in_place(texts, score, schema)
+    return settle(scored).withColumn("entropy", -F.try_divide("log_probability", "n_words"))
 
 
 def _bands(scored: DataFrame, rule: PerplexityRule) -> DataFrame:
@@ -112,7 +115,7 @@ def judge_quality(docs: DataFrame, rule: PerplexityRule = PerplexityRule()) -> D
 
     Models and bands are learned from every document that ``text_rules`` takes for prose. A document
     is ``kept`` if it passes the base rules and its perplexity lies in its language's band, ends
-    included.
+    included. Its perplexity is that under the counts of all the other prose of its language.
 
     A null text counts as empty: it fails the base rules and has no perplexity. A null language is
     a language of its own, and one without any prose has no band, so the base rules alone decide.

@@ -1,46 +1,43 @@
 """A word n-gram model of each language, learned from all the prose in a corpus.
 
-The model is class-based (Brown et al., 1992), so that it has an open vocabulary and is slow to
-learn a copied text by heart. A frequent word is a symbol of its own. Any other word is represented
-by its shape, such as "capital first, comma last":
+It is a modified Kneser-Ney model over the 64-bit hashes of all words, however rare. What the
+unigrams leave over goes to any spelling, by the share of the vocabulary that has its shape, such as
+"capital first, comma last", so that unknown words have a probability too.
 
-    P(word | history) = P(symbol | earlier symbols) * P(word | symbol)
+Such a model knows its own texts by heart. Its table therefore holds counts, not probabilities, and
+a text is scored after all that it added to them has been taken out again. Only the discounts, three
+numbers per language and order, stay those of the whole corpus.
 
-The first factor is a modified Kneser-Ney model. The second is 1 for a frequent word and otherwise
-comes from the counts of all words of that shape, each less one: a word that occurs once is no
-evidence for the text that it occurs in, and the mass so freed goes to unknown words.
-
-A text's log-probability is thus a sum with one term per gram and one per spelling of a rare word.
-Terms can be looked up in any order, so those that a task cannot answer are left open for later.
+A gram is a sequence of word keys, the latest word first.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm import kneser_ney
 from shelfline.llm.hash_arrays import SortedHashArray
-from shelfline.llm.kneser_ney import FIRST_SYMBOL, log_probabilities, pack_grams, tally
-from shelfline.llm.tasks import in_chunks, settle, share
+from shelfline.llm.kneser_ney import MAX_ORDER, check_order, estimated_discounts
+from shelfline.llm.tasks import in_chunks, settle
 from shelfline.llm.text_rules import TextCounts
-from shelfline.llm.texts import Words, byte_table, chosen_lists, flat_lists, sums_between
-from shelfline.operators.joins import drop_matching, lookup, stack
+from shelfline.llm.texts import Words, byte_table, count_up, mix, opens_run
+from shelfline.operators.joins import lookup, stack
 
-TERMS_SCHEMA = "log_probability double, grams array<long>, spellings array<long>"
+SCORES_SCHEMA = "log_probability double, unigram_log_probability double"
 ArrowRows = pa.RecordBatch | pa.Table
 
-# The number of spellings that share the probability of an unknown word.
+# The number of spellings that share the probability of a shape.
 _UNKNOWN_SPELLINGS = 1e9
 _SHAPE_BITS = 0b11111
-_FIRST_WORD_SYMBOL = FIRST_SYMBOL + _SHAPE_BITS + 1
-_MIN_WORD_COUNT = 20
-# Keeps the keys of shapes apart from those of grams, which never start with this symbol.
-_SHAPE_KEY = -(2**48)
+_PADDING = 1
+# A word's bits are rotated by this much per place, so that a gram's key depends on their order.
+_ROTATION = 13
+# The kinds of entries. ``_SPARE`` is the sum of the discounts within a context.
+_COUNT, _TOTAL, _SPARE, _KINDS, *_DISCOUNTS = range(7)
 
 
 def _byte_kind(byte: int) -> int:
@@ -62,117 +59,188 @@ def _word_keys(words: Words) -> np.ndarray:
     return (words.hashes.view(np.int64) & ~_SHAPE_BITS) | shapes
 
 
-def _prose_by_model(
-    chunk: pa.RecordBatch, words: Words, keys: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Of one key per word, those in the prose of each language."""
-    models, prose = chunk["model"].to_numpy(), TextCounts(words).is_prose
-    for model in np.unique(models[prose]):
-        yield model, keys[(prose & (models == model))[words.text]]
-
-
-def _gram_logs(
-    table: SortedHashArray, models: np.ndarray, grams: np.ndarray, order: int
-) -> np.ndarray:
-    return log_probabilities(table, models, grams.view(np.uint64), order)
+def _word_columns(order: int) -> list[str]:
+    return [f"word_{age}" for age in range(order)]
 
 
-def _spelling_logs(table: SortedHashArray, models: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    unknown = table.get((_SHAPE_KEY | keys & _SHAPE_BITS) ^ models, 1.0) / _UNKNOWN_SPELLINGS
-    return np.log(table.get(keys ^ models, 0.0) + unknown)
+def _salt(kind: int, size: int) -> int:
+    return mix(np.array([kind * (MAX_ORDER + 1) + size], np.int64)).view(np.int64).item()
 
 
-def _with_column(rows: ArrowRows, name: str, values: pa.Array) -> ArrowRows:
-    return rows.set_column(rows.schema.get_field_index(name), name, values)
+def _keys(kind: int, size: int, models: np.ndarray, words: Sequence[np.ndarray] = ()) -> np.ndarray:
+    """The table's keys for one kind of entry about grams of ``size`` words."""
+    keys = models ^ _salt(kind, size)
+    for place, word in enumerate(words, 1):
+        bits, word = _ROTATION * place, word.view(np.uint64)
+        keys ^= (word << bits | word >> (64 - bits)).view(np.int64)
+    return keys
 
 
-class WordScorer:
-    """The small part of a model, which every task holds: its order and its frequent words."""
+def _entry(kind: int, size: int, words: Sequence[str], value: Column) -> Column:
+    """An entry under the key that ``_keys`` gives, used as often as the row's ``count`` says."""
+    parts = [F.col("model"), F.lit(_salt(kind, size))]
+    for place, word in enumerate(words, 1):
+        bits = _ROTATION * place
+        parts.append(F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)))
+    key = reduce(lambda a, b: a.bitwiseXOR(b), parts).alias("key")
+    return F.struct(key, value.cast("float").alias("value"), F.col("count").alias("uses"))
 
-    def __init__(self, frequent: Broadcast, order: int):
-        self._frequent = frequent
-        self._order = order
 
-    def _symbols(self, keys: np.ndarray, models: np.ndarray) -> np.ndarray:
-        own = self._frequent.value.get(keys ^ models, 0).astype(np.int64)
-        return np.where(own > 0, own, FIRST_SYMBOL + (keys & _SHAPE_BITS))
+def _groups(text: np.ndarray, words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Group places by their text and words: the first of each group, and the group of each."""
+    keys = _keys(_COUNT, 0, mix(text).view(np.int64), words)
+    order = keys.argsort()
+    opens, group = opens_run(keys[order]), np.empty(len(keys), np.intp)
+    group[order] = opens.cumsum() - 1
+    return np.minimum.reduceat(order, np.flatnonzero(opens)), group
 
-    def grams(self, words: Words, models: np.ndarray) -> np.ndarray:
-        symbols = self._symbols(_word_keys(words), models[words.text])
-        return pack_grams(symbols, words.bounds, self._order)
 
-    def open_terms(self, words: Words, models: np.ndarray) -> dict[str, pa.Array]:
-        """The ``TERMS_SCHEMA`` of each text before any of its terms has been looked up."""
-        keys = _word_keys(words)
-        symbols = self._symbols(keys, models[words.text])
-        grams = pack_grams(symbols, words.bounds, self._order).view(np.int64)
-        return {
-            "log_probability": pa.array(np.zeros(len(models))),
-            "grams": pa.ListArray.from_arrays(words.bounds.astype(np.int32), grams),
-            "spellings": chosen_lists(keys, symbols < _FIRST_WORD_SYMBOL, words.bounds),
-        }
+def grams_schema(order: int) -> str:
+    return ", ".join(f"{name} long" for name in (*_word_columns(order), "count"))
 
-    def resolve(self, rows: ArrowRows, table: SortedHashArray) -> ArrowRows:
-        """Add the terms that the table knows to ``log_probability``, and leave the others open."""
-        models, total = rows["model"].to_numpy(), rows["log_probability"].to_numpy()
-        kinds = {"grams": partial(_gram_logs, order=self._order), "spellings": _spelling_logs}
-        for kind, logs_of in kinds.items():
-            terms, bounds = flat_lists(rows[kind])
-            logs = logs_of(table, np.repeat(models, np.diff(bounds)), terms)
-            unanswered = np.isnan(logs)
-            logs[unanswered] = 0
-            total = total + sums_between(logs, bounds)
-            rows = _with_column(rows, kind, chosen_lists(terms, unanswered, bounds))
-        return _with_column(rows, "log_probability", pa.array(total))
 
+def text_grams(words: Words, order: int) -> pa.ListArray:
+    """For each text, its distinct grams and how often it holds them, as in ``grams_schema``."""
+    keys, place = _word_keys(words), count_up(np.diff(words.bounds))
+    grams = [np.where(place < age, _PADDING, np.roll(keys, age)) for age in range(order)]
+    firsts, group = _groups(words.text, grams)
+    firsts.sort()
+    fields = [*(word[firsts] for word in grams), np.bincount(group)[group[firsts]]]
+    counted = pa.StructArray.from_arrays(fields, [*_word_columns(order), "count"])
+    return pa.ListArray.from_arrays(firsts.searchsorted(words.bounds).astype(np.int32), counted)
 
-def _frequent_words(counts: DataFrame, min_share: float) -> DataFrame:
-    """A language has at most ``1 / min_share`` of them, however large the corpus."""
-    totals = settle(counts.groupBy("model").agg(F.sum("count").alias("total")))
-    enough = F.greatest(min_share * F.col("total"), F.lit(_MIN_WORD_COUNT))
-    frequent = lookup(counts, totals, "model", "inner").where(F.col("count") >= enough)
-    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("count"), "key"))
-    return settle(frequent.select("model", "key", (rank + _FIRST_WORD_SYMBOL - 1).alias("symbol")))
 
+def _elsewhere(table: SortedHashArray, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Counts without a text's ``own`` part. What the table lacks, no other text has counted."""
+    return np.maximum(table.get(keys, 0.0) - own.astype(np.float32), 0).astype(np.int64)
 
-def _entries(rows: DataFrame, key: str, value: str, *more: str) -> DataFrame:
-    return rows.selectExpr(f"({key}) ^ model AS key", f"float({value}) AS value", *more)
 
+def _spelling_probabilities(
+    table: SortedHashArray, models: np.ndarray, text: np.ndarray, word: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    def kinds(*shape: np.ndarray) -> np.ndarray:
+        _, group = _groups(text, shape)
+        keys = _keys(_KINDS, len(shape), models[text], shape)
+        return _elsewhere(table, keys, np.bincount(group, own)[group])
 
-def _spelling_entries(counts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each rare word's share of its shape, and the share that each shape leaves to unknown ones."""
-    rare = drop_matching(counts, frequent, ["model", "key"])
-    rare = rare.withColumn("shape", F.col("key").bitwiseAND(_SHAPE_BITS))
-    sizes = F.sum("count").alias("total"), F.count("*").alias("kinds")
-    shapes = settle(rare.groupBy("model", "shape").agg(*sizes))
-    known = lookup(rare.where(F.col("count") > 1), shapes, ["model", "shape"], "inner")
-    unknown = _entries(shapes, f"shape | {_SHAPE_KEY}", "kinds / total", "total AS uses")
-    return _entries(known, "key", "(count - 1) / total", "count AS uses").unionByName(unknown)
+    share = (kinds(word & _SHAPE_BITS) + 1 / (_SHAPE_BITS + 1)) / (kinds() + 1)
+    return share / _UNKNOWN_SPELLINGS
 
 
-def train_word_model(
-    texts: DataFrame, order: int, min_word_share: float
-) -> tuple[WordScorer, DataFrame]:
-    """Count all prose among rows of ``model`` and ``text``; return a scorer and its saved entries.
+def _probabilities(
+    table: SortedHashArray,
+    models: np.ndarray,
+    text: np.ndarray,
+    words: Sequence[np.ndarray],
+    own: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per distinct gram of each text: its last word's probability with and without the context.
 
-    A word is frequent if it makes up at least ``min_word_share`` of its language's prose.
+    ``own`` is what the text has added to the gram's count.
+    """
+    size = len(words)
+    count = _elsewhere(table, _keys(_COUNT, size, models[text], words), own)
+    only_here = (own > 0) & (count == 0)
+    if size == 1:
+        lower = _spelling_probabilities(table, models, text, words[0], only_here)
+    else:
+        firsts, shorter = _groups(text, words[:-1])
+        added = np.bincount(shorter, np.where(words[-2] == _PADDING, own, only_here))
+        grams = [word[firsts] for word in words[:-1]]
+        found = _probabilities(table, models, text[firsts], grams, added.astype(np.int64))
+        lower, unigram = found[0][shorter], found[1][shorter]
+
+    by_count = [table.get(_keys(kind, size, models), 0.0) for kind in _DISCOUNTS]
+    discounts = np.array([np.zeros(len(models)), *by_count])
+    discount = discounts[np.minimum(count, 3), text]
+    own_discount = discounts[np.minimum(count + own, 3), text] - discount
+
+    firsts, siblings = _groups(text, words[1:])
+    context = size, models[text[firsts]], [word[firsts] for word in words[1:]]
+    total = _elsewhere(table, _keys(_TOTAL, *context), np.bincount(siblings, own))[siblings]
+    spare = table.get(_keys(_SPARE, *context), 0.0) - np.bincount(siblings, own_discount)
+    mass = count - discount + spare[siblings] * lower
+    probability = np.where(total > 0, mass / np.maximum(total, 1), lower)
+    return probability, probability if size == 1 else unigram
+
+
+def score_grams(rows: ArrowRows, table: SortedHashArray) -> ArrowRows:
+    """In rows with ``model`` and ``is_prose``, replace the ``grams`` by the ``SCORES_SCHEMA``."""
+    models = rows["model"].to_numpy()
+    text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["grams"]).to_numpy())
+    *words, times = (field.to_numpy() for field in pc.list_flatten(rows["grams"]).flatten())
+    own = times * rows["is_prose"].to_numpy(zero_copy_only=False)[text]
+    probabilities = _probabilities(table, models, text, words, own)
+
+    scored = rows.drop_columns("grams")
+    for name, values in zip(("log_probability", "unigram_log_probability"), probabilities):
+        sums = np.bincount(text, times * np.log(values), len(rows))
+        scored = scored.append_column(name, pa.array(sums, pa.float64()))
+    return scored
+
+
+def _add_up(rows: DataFrame, words: Sequence[str], *more: Column) -> DataFrame:
+    sums = F.sum("count").alias("count"), F.max("asked").alias("asked")
+    return rows.groupBy("model", *words).agg(*sums, *more)
+
+
+def _entries(rows: DataFrame, *entries: Column) -> DataFrame:
+    return rows.select(F.inline(F.array(*entries)))
+
+
+def _gram_entries(grams: DataFrame, size: int) -> Iterator[DataFrame]:
+    """A text knows the counts of 1 that it made, so these are saved only where ``asked`` for."""
+    words, count = _word_columns(size), F.col("count")
+    needed = count + F.col("asked").cast("int") > 1
+    discounts = settle(_add_up(grams, [], estimated_discounts(modified=True).alias("discounts")))
+    by_count = F.col("discounts")
+    yield _entries(
+        discounts, *(_entry(kind, size, [], by_count[at]) for at, kind in enumerate(_DISCOUNTS))
+    )
+    yield _entries(grams.where(needed), _entry(_COUNT, size, words, count))
+
+    discount = F.when(count > 0, F.element_at(by_count, F.least(count, F.lit(3)).cast("int")))
+    discounted = lookup(grams, discounts.select("model", "discounts"), "model", "inner")
+    contexts = _add_up(discounted, words[1:], F.sum(discount).alias("spare")).where(needed)
+    sums = {_TOTAL: count, _SPARE: F.col("spare")}
+    yield _entries(contexts, *(_entry(kind, size, words[1:], sums[kind]) for kind in sums))
+
+
+def _shape_entries(unigrams: DataFrame) -> Iterator[DataFrame]:
+    known = unigrams.where("count > 0").withColumn("shape", F.col("word_0").bitwiseAND(_SHAPE_BITS))
+    for shape in ([], ["shape"]):
+        kinds = known.groupBy("model", *shape).count()
+        yield _entries(kinds, _entry(_KINDS, len(shape), shape, F.col("count")))
+
+
+def train_word_model(texts: DataFrame, order: int) -> DataFrame:
+    """Count all prose among rows of ``model`` and ``text``; save the entries that score these rows.
+
+    The grams of texts that are not prose are only ``asked`` for, and add nothing to any count.
     """
-    kneser_ney.check_order(order)
-    if min_word_share * (kneser_ney.LAST_SYMBOL - _FIRST_WORD_SYMBOL) < 1:
-        raise ValueError(f"a min_word_share of {min_word_share} allows too many frequent words")
-
-    def count(keys_of) -> DataFrame:
-        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-            for chunk in in_chunks(batches):
-                words = Words(chunk["text"])
-                yield from _prose_by_model(chunk, words, keys_of(words, chunk["model"].to_numpy()))
-
-        tallies = texts.mapInArrow(lambda batches: tally(parts(batches)), kneser_ney.TALLY_SCHEMA)
-        return kneser_ney.add_up(tallies)
-
-    word_counts = count(lambda words, _: _word_keys(words))
-    frequent = _frequent_words(word_counts, min_word_share)
-    symbols = SortedHashArray.from_arrow(_entries(frequent, "key", "symbol").toArrow())
-    scorer = WordScorer(share(texts.sparkSession, symbols), order)
-    grams = kneser_ney.estimate(count(scorer.grams), order, modified=True)
-    return scorer, settle(stack([grams, _spelling_entries(word_counts, frequent)]))
+    check_order(order)
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words = Words(chunk["text"])
+            lists = text_grams(words, order)
+            grams = pa.RecordBatch.from_struct_array(lists.values)
+            about = {"model": chunk["model"], "asked": pa.array(~TextCounts(words).is_prose)}
+            for name, values in about.items():
+                grams = grams.append_column(name, values.take(lists.value_parent_indices()))
+            yield grams
+
+    grams = texts.mapInArrow(list_grams, f"{grams_schema(order)}, model long, asked boolean")
+    count, entries = F.col("count"), []
+    for size in range(order, 0, -1):
+        words = _word_columns(size)
+        if size == order:
+            adds = F.when(F.col("asked"), 0).otherwise(count)
+        else:
+            # A shorter gram counts the different words before it, unless it opens a text.
+            adds = F.when(F.col(words[-1]) == _PADDING, count).otherwise(F.least(count, F.lit(1)))
+        grams = settle(_add_up(grams.withColumn("count", adds), words))
+        entries += _gram_entries(grams, size)
+        # A repeated gram adds just 1 to the shorter one, which outlasts leaving out one text.
+        grams = grams.withColumn("asked", F.col("asked") | (count > 1))
+    return settle(stack([*entries, *_shape_entries(grams)]))

@@ -73,7 +73,7 @@ def test_a_split_model_moves_only_open_terms_and_no_text(spark, without_broadcas
     with without_broadcast():
         assert_same_rows(judge_quality(docs), expected)
     (rows,) = moved
-    terms, words = rows.selectExpr("sum(size(grams) + size(spellings))", "sum(n_words)").first()
+    terms, words = rows.selectExpr("sum(size(grams))", "sum(n_words)").first()
     assert "text" not in rows.columns and 0 < terms < words
 
 
@@ -97,6 +97,16 @@ def test_both_bands_reject_and_each_language_has_its_own(spark):
     assert judged[100].max_perplexity != judged[0].max_perplexity
 
 
+def test_shuffled_rare_words_are_rejected(spark):
+    chance = random.Random(0)
+    # Made-up set phrases, in which no word has a two-thousandth of the language.
+    phrases = [[f"w{phrase}x{place}" for place in range(4)] for phrase in range(1000)]
+    texts = [sum(chance.sample(phrases, 25), []) for _ in range(400)]
+    shuffled = [chance.sample(words, len(words)) for words in texts[:5]]
+    judged = judge_quality(corpus(spark, [" ".join(words) for words in shuffled + texts]))
+    assert rows_of(judged.where("NOT kept"), "doc_id") == [(n,) for n in range(5)]
+
+
 @pytest.mark.parametrize("copies", [25, 100])
 def test_a_much_copied_text_is_kept_and_so_are_the_others(spark, copies):
     copied = " ".join(f"saying{number}" for number in range(80))
