@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.hash_arrays import ModelTable, SortedHashArray
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
-from shelfline.llm.texts import Words
+from shelfline.llm.texts import Words, mix
 from shelfline.llm.word_model import (
     SCORES_SCHEMA,
     grams_schema,
@@ -17,21 +18,26 @@ from shelfline.llm.word_model import (
     text_grams,
     train_word_model,
 )
-from shelfline.operators.joins import drop_matching, lookup
+from shelfline.operators.joins import drop_matching, keep_matching, lookup
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FLAGS = ("base_failed", "is_prose")
 _FIELD_BYTES = 8
+# A text is known by heart if context leaves less than this share of its words' surprise.
+_BY_HEART_SHARE = 0.5
+_PASSAGE_WORDS, _MIN_HASHES = 8, 16
+_MUCH_COPIED_SHARE = 0.02
 
 
 @dataclass(frozen=True)
 class PerplexityRule:
     """How the language models are built, and how far a document may stray from them.
 
-    A language's band lies around the median log-perplexity of its prose. Above the band lie noise,
-    markup and word lists; below it lies boilerplate. A text so often copied that the model knows it
-    by heart makes up over 2% of its language, so the band always reaches below that percentile:
-    such a text is left for deduplication, which keeps one copy.
+    A language's band lies around the median log-perplexity of its distinct prose. Above the band
+    lie noise, markup and word lists; below it lies boilerplate. Near copies predict each other, so
+    they have no say in the quartiles, and the lower limit does not hold for them: they are left for
+    deduplication, which keeps one. So is a text whose copies make up over 2% of its language's
+    prose, which has no limits at all. The band always reaches below that percentile too.
 
     Attributes:
         order: Words per n-gram.
@@ -50,10 +56,28 @@ def _row_key() -> Column:
     return F.xxhash64("text", F.xxhash64("lang")).alias("row_key")
 
 
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each text once per language. Unless very many have copies, the others stay where they lie."""
+    copied = texts.groupBy("row_key").count().where("count > 1").select("row_key")
+    copied = broadcast_if_few(settle(copied))
+    one_each = keep_matching(texts, copied, "row_key").dropDuplicates(["row_key"])
+    return drop_matching(texts, copied, "row_key").unionByName(one_each).select("model", "text")
+
+
+def _passages(words: Words) -> pa.ListArray:
+    """The MinHash signature of each text's passages; a text without words has none."""
+    windows, _ = words.windows(_PASSAGE_WORDS)
+    worded = np.diff(words.bounds) > 0
+    factors = mix(np.arange(_MIN_HASHES, dtype=np.int64)) | 1
+    lowest = [np.minimum.reduceat(windows * odd, words.bounds[:-1][worded]) for odd in factors]
+    bounds = _MIN_HASHES * np.append(0, worded.cumsum())
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.ravel(lowest, "F").view(np.int64))
+
+
 def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
     """Texts are scored where they lie; if the model outgrows a broadcast, their grams travel."""
     texts = text_rows(docs, "doc_id", _row_key(), F.xxhash64("lang").alias("model"))
-    table = ModelTable(train_word_model(texts, rule.order))
+    table = ModelTable(train_word_model(_distinct_texts(texts), rule.order))
     is_split = table.is_split
 
     def score(chunk: pa.RecordBatch, entries: SortedHashArray) -> pa.RecordBatch:
@@ -61,6 +85,7 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
         counts, rows = TextCounts(words), chunk.drop_columns("text")
         for name in (*_COUNTS, *_FLAGS):
             rows = rows.append_column(name, pa.array(getattr(counts, name)))
+        rows = rows.append_column("passages", _passages(words))
         rows = rows.append_column("grams", text_grams(words, rule.order))
         return rows if is_split else score_grams(rows, entries)
 
@@ -68,6 +93,7 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
         texts.drop("text").schema.toDDL(),
         *(f"{name} long" for name in _COUNTS),
         *(f"{name} boolean" for name in _FLAGS),
+        "passages array<long>",
     ]
     schema = ", ".join([*columns, SCORES_SCHEMA])
     if is_split:
@@ -80,25 +106,52 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
     return settle(scored).withColumn("entropy", -F.try_divide("log_probability", "n_words"))
 
 
-def _bands(scored: DataFrame, rule: PerplexityRule) -> DataFrame:
-    """Quartiles over all prose, from a histogram in steps of 0.01 nats."""
-    prose = scored.where("is_prose")
-    histogram = prose.groupBy("model", F.round("entropy", 2).alias("entropy")).count()
-    bottom, low, median, high = (
-        F.percentile("entropy", share, F.col("count")) for share in (0.02, 0.25, 0.5, 0.75)
-    )
+def _distinct_prose(scored: DataFrame) -> DataFrame:
+    same = "model", "entropy", "log_probability", "unigram_log_probability", "passages"
+    texts = scored.where("is_prose").groupBy("row_key")
+    return texts.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in same))
+
+
+def _near_copies(prose: DataFrame) -> DataFrame:
+    """Of distinct texts, those known by heart that share a passage with another such text."""
+    by_heart = F.col("log_probability") > _BY_HEART_SHARE * F.col("unigram_log_probability")
+    known = settle(prose.where(by_heart).select("row_key", F.explode("passages").alias("passage")))
+    shared = known.groupBy("passage").count().where("count > 1")
+    members = keep_matching(known, shared, "passage").select("row_key").distinct()
+    return members.withColumn("near_copy", F.lit(True))
+
+
+def _bands(prose: DataFrame, rule: PerplexityRule) -> DataFrame:
+    """Quartiles over all prose but near copies, from a histogram in steps of 0.01 nats."""
+    steps = prose.groupBy("model", "near_copy", F.round("entropy", 2).alias("entropy"))
+    histogram = steps.agg(F.count("*").alias("count"), F.sum("copies").alias("rows"))
+    fresh, count = F.when(F.isnull("near_copy"), F.col("entropy")), F.col("count")
+    low, median, high = (F.percentile(fresh, share, count) for share in (0.25, 0.5, 0.75))
+    bottom = F.percentile("entropy", _MUCH_COPIED_SHARE, count)
     below, above = (
         F.greatest(rule.spreads * spread, margin * median)
         for spread, margin in zip((median - low, high - median), rule.min_margins)
     )
     limits = F.least(median - below, bottom - 1).alias("lowest"), (median + above).alias("highest")
-    return settle(histogram.groupBy("model").agg(*limits))
+    return settle(histogram.groupBy("model").agg(*limits, F.sum("rows").alias("rows")))
 
 
 def _judge(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
     scored = _score(docs, rule)
+    prose = _distinct_prose(scored)
+    traits = "row_key", "copies", "near_copy"
+    prose = lookup(prose, _near_copies(prose), "row_key")
+    prose = settle(prose.select(*traits, "model", "entropy"))
+    repeated = prose.where("copies > 1 OR near_copy").select(*traits)
+    banded = lookup(lookup(scored, _bands(prose, rule), "model"), repeated, "row_key")
+    much_copied = F.col("copies") > F.greatest(_MUCH_COPIED_SHARE * F.col("rows"), F.lit(1))
+    unless_copied = F.when(much_copied, None)
+    limits = {
+        "lowest": unless_copied.when(F.col("near_copy"), 0.0).otherwise(F.col("lowest")),
+        "highest": unless_copied.otherwise(F.col("highest")),
+    }
     in_band = F.coalesce(F.col("entropy").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    return lookup(scored, _bands(scored, rule), "model").select(
+    return banded.withColumns(limits).select(
         "doc_id",
         *_COUNTS,
         "base_failed",
@@ -118,9 +171,9 @@ def judge_quality(docs: DataFrame, rule: PerplexityRule = PerplexityRule()) -> D
     included. Its perplexity is that under the counts of all the other prose of its language.
 
     A null text counts as empty: it fails the base rules and has no perplexity. A null language is
-    a language of its own, and one without any prose has no band, so the base rules alone decide.
-    Repeated rows each count and each get a result, ids may be null, other columns are ignored, and
-    an empty table gives an empty result.
+    a language of its own. One without prose, or with nothing but near copies, has no band, so the
+    base rules alone decide. Copies of a text count once and each get a result, ids may be null,
+    other columns are ignored, and an empty table gives an empty result.
     """
     return _judge(docs, rule).drop("row_key")
 

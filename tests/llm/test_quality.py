@@ -114,6 +114,30 @@ def test_a_much_copied_text_is_kept_and_so_are_the_others(spark, copies):
     assert judge_quality(docs).where("NOT kept").isEmpty()
 
 
+@pytest.mark.parametrize("edits", [0, 2], ids=["exact copies", "near copies"])
+def test_copies_in_a_third_of_all_rows_do_not_set_the_band(spark, edits):
+    chance = random.Random(0)
+    # Made-up noise and edits. The large and the small language each get a third of all rows.
+    noise = " ".join("".join(chance.choices(string.ascii_lowercase, k=7)) for _ in range(80))
+    texts = [(noise, "large"), (noise, "small")]
+    for lang, size in {"large": 240, "small": 58}.items():
+        texts += [(prose(seed, 120), lang) for seed in range(size)]
+        for copy in range(300):
+            words = prose(1000, 120).split()
+            for place in chance.sample(range(len(words)), edits):
+                words[place] = f"edit{copy}"
+            texts.append((" ".join(words), lang))
+    docs = frame(spark, DOCUMENT_SCHEMA, [(n, *text, None, None) for n, text in enumerate(texts)])
+    judged = judge_quality(docs).toPandas()
+    assert len(judged) == 900 and sorted(judged[~judged.kept].doc_id) == [0, 1]
+
+
+def test_a_lone_pair_of_near_copies_is_left_for_deduplication(spark):
+    saying = " ".join(f"saying{number}" for number in range(300))
+    texts = [f"{saying} one", f"{saying} two", *(prose(seed, 80) for seed in range(200))]
+    assert judge_quality(corpus(spark, texts)).where("NOT kept").isEmpty()
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS, [*ODD_TEXTS, "a b c d a b c", prose(0, 300_000)]])
 def test_odd_corpora(spark, texts):
     judged = judge_quality(with_clashing_columns(corpus(spark, texts)))
