@@ -38,14 +38,12 @@ MIN_AGREEMENT = 0.75
 MAX_WIDTH_ERROR = 0.25
 # How far matched boxes typically lie apart, in box widths, on one shelf and on look-alike shelves.
 SAME_SHELF_OFFSET, LOOK_ALIKE_OFFSET = 0.05, 0.15
-# A landmark ties a photo to this many earlier ones. If still more share it, they are tied through
-# the photos in between, so that the pairs never grow with the square of a visit's photos.
-PARTNERS_PER_LANDMARK = 24
 
 _PAIR = ["visit_id", "earlier", "later"]
 _CELL = ["x_cell", "y_cell"]
 _VOTE_WIDTHS = 1.5
 _FACINGS_PER_TILE = 256
+_PHOTOS_PER_BATCH = 64
 _SPOTS_PER_CELL = 10
 
 
@@ -76,7 +74,10 @@ def _surprises(facings: DataFrame) -> DataFrame:
 
 
 def _landmark_matches(facings: DataFrame) -> DataFrame:
-    """Each landmark ``here``, together with the same one ``there`` in an earlier photo."""
+    """Each landmark ``here``, together with the same one ``there`` in every earlier photo.
+
+    A landmark's photos meet batch by batch, so that no join key has more than a batch on a side.
+    """
     landmark = ["visit_id", "left_object", OBJECT]
     spot = F.struct("recognition_id", "subscene_type", "x", "y", "width", "extent")
     boundaries = facings.where(F.col("left_object") != F.col(OBJECT))
@@ -85,14 +86,25 @@ def _landmark_matches(facings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.min(spot).alias("here"))
         .where(F.col("occurrences") == 1)
     )
-    turn = F.col("turn")
-    numbered = materialize(
-        scan_groups(unique, landmark, PHOTO, {"turn": position()}, sized_by=boundaries)
+    numbered = scan_groups(unique, landmark, PHOTO, {"turn": position()}, sized_by=boundaries)
+    own_batch = F.ceil(F.col("turn") / _PHOTOS_PER_BATCH).alias("batch")
+    batched = materialize(numbered.select(*landmark, "here", own_batch))
+    batch, first = F.col("batch"), F.lit(1)
+    crowded = batched.where(batch > first).groupBy(*landmark).agg(F.max(batch).alias("last"))
+    earlier = lookup(batched, crowded, landmark).select(
+        *landmark,
+        F.col("here").alias("there"),
+        batch.alias("earlier_batch"),
+        F.explode(F.sequence(batch, F.coalesce("last", first))).alias("later_batch"),
+    )
+    later = batched.select(
+        *landmark,
+        "here",
+        batch.alias("later_batch"),
+        F.explode(F.sequence(first, batch)).alias("earlier_batch"),
     )
-    partners = F.explode(F.sequence(F.greatest(turn - PARTNERS_PER_LANDMARK, F.lit(1)), turn - 1))
-    earlier = numbered.select(*landmark, "turn", F.col("here").alias("there"))
-    later = numbered.where(turn > 1).withColumn("turn", partners)
-    matched = later.join(earlier, [*landmark, "turn"])
+    matched = later.join(earlier, [*landmark, "earlier_batch", "later_batch"])
+    matched = matched.where("there.recognition_id < here.recognition_id")
     return matched.where("(here.subscene_type = there.subscene_type) IS NOT FALSE").selectExpr(
         "visit_id",
         "there.recognition_id AS earlier",

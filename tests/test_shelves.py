@@ -116,6 +116,26 @@ def test_look_alike_between_two_takes_does_not_keep_them_apart(spark, photograph
     }
 
 
+def test_two_takes_are_joined_however_many_photos_lie_between(spark, photographed):
+    shelf = random_shelf(1, levels=3, blocks=6)
+    same_order = [level[::2] for level in shelf]
+    # Look-alikes part the takes of the first visit, and other furniture those of the second.
+    visits = dict.fromkeys(range(1, 71), 1) | dict.fromkeys(range(101, 131), 2)
+    furniture = dict.fromkeys(visits, "anaquel") | dict.fromkeys(range(102, 130), "enfriador")
+    takes = (1, 70, 101, 130)
+    detections = [
+        found for n in visits for found in photograph(n, shelf if n in takes else same_order)
+    ]
+    stitched = jobs.visit_photo_stitching(spark, photographed(visits, detections, furniture))
+    of_takes = stitched.where(f"recognition_id IN {takes}")
+    assert set(rows_of(of_takes, "recognition_id", "shelf_id", "counted")) == {
+        (1, 1, True),
+        (70, 1, False),
+        (101, 101, True),
+        (130, 101, False),
+    }
+
+
 def test_displays_are_put_together_but_not_with_those_of_other_shops(spark, small, raw_folder):
     tables = read_raw_tables(small)
     shop = {photo["recognition_id"]: photo["visit_id"] for photo in tables["rec_display_photos"]}
