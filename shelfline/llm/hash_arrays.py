@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.tasks import MAX_BROADCAST_BYTES, in_chunks
@@ -93,10 +93,15 @@ ChunkScorer = Callable[[pa.RecordBatch, SortedHashArray], pa.RecordBatch]
 BlockScorer = Callable[[pa.Table, SortedHashArray], pa.Table]
 
 
+def max_broadcast_entries(spark: SparkSession) -> int:
+    """How many entries of a model may be handed to a task."""
+    usual = MAX_BROADCAST_BYTES // _BYTES_PER_ENTRY
+    return int(spark.conf.get(MAX_BROADCAST_ENTRIES_SETTING, str(usual)))
+
+
 def _least_uses_to_broadcast(entries: DataFrame) -> int:
     """The number of ``uses`` from which on all entries fit a broadcast; 0 if the table does."""
-    usual = MAX_BROADCAST_BYTES // _BYTES_PER_ENTRY
-    room = int(entries.sparkSession.conf.get(MAX_BROADCAST_ENTRIES_SETTING, str(usual)))
+    room = max_broadcast_entries(entries.sparkSession)
     magnitudes = entries.groupBy(F.length(F.bin("uses"))).count().collect()
     for bits, count in sorted(magnitudes, reverse=True):
         if (room := room - count) < 0:

@@ -7,22 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.hash_arrays import ModelTable, SortedHashArray
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
 from shelfline.llm.texts import Words, mix
-from shelfline.llm.word_model import (
-    SCORES_SCHEMA,
-    grams_schema,
-    score_grams,
-    text_grams,
-    train_word_model,
-)
+from shelfline.llm.word_model import score_by_other_texts
 from shelfline.operators.joins import drop_matching, keep_matching, lookup
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _FLAGS = ("base_failed", "is_prose")
-_FIELD_BYTES = 8
 # A text is known by heart if context leaves less than this share of its words' surprise.
 _BY_HEART_SHARE = 0.5
 _PASSAGE_WORDS, _MIN_HASHES = 8, 16
@@ -56,12 +48,12 @@ def _row_key() -> Column:
     return F.xxhash64("text", F.xxhash64("lang")).alias("row_key")
 
 
-def _distinct_texts(texts: DataFrame) -> DataFrame:
+def _distinct_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """Each text once per language. Unless very many have copies, the others stay where they lie."""
-    copied = texts.groupBy("row_key").count().where("count > 1").select("row_key")
+    copied = keys.groupBy("row_key").count().where("count > 1").select("row_key")
     copied = broadcast_if_few(settle(copied))
     one_each = keep_matching(texts, copied, "row_key").dropDuplicates(["row_key"])
-    return drop_matching(texts, copied, "row_key").unionByName(one_each).select("model", "text")
+    return drop_matching(texts, copied, "row_key").unionByName(one_each)
 
 
 def _passages(words: Words) -> pa.ListArray:
@@ -75,19 +67,16 @@ def _passages(words: Words) -> pa.ListArray:
 
 
 def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
-    """Texts are scored where they lie; if the model outgrows a broadcast, their grams travel."""
+    """Each distinct text is counted and scored once, and its copies take over the result."""
     texts = text_rows(docs, "doc_id", _row_key(), F.xxhash64("lang").alias("model"))
-    table = ModelTable(train_word_model(_distinct_texts(texts), rule.order))
-    is_split = table.is_split
+    keys = settle(texts.select("doc_id", "row_key", F.octet_length("text").alias("bytes")))
+    texts = _distinct_texts(texts.drop("doc_id"), keys)
 
-    def score(chunk: pa.RecordBatch, entries: SortedHashArray) -> pa.RecordBatch:
-        words = Words(chunk["text"])
+    def describe(chunk: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         counts, rows = TextCounts(words), chunk.drop_columns("text")
         for name in (*_COUNTS, *_FLAGS):
             rows = rows.append_column(name, pa.array(getattr(counts, name)))
-        rows = rows.append_column("passages", _passages(words))
-        rows = rows.append_column("grams", text_grams(words, rule.order))
-        return rows if is_split else score_grams(rows, entries)
+        return rows.append_column("passages", _passages(words))
 
     columns = [
         texts.drop("text").schema.toDDL(),
@@ -95,15 +84,10 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
         *(f"{name} boolean" for name in _FLAGS),
         "passages array<long>",
     ]
-    schema = ", ".join([*columns, SCORES_SCHEMA])
-    if is_split:
-        with_grams = ", ".join([*columns, f"grams array<struct<{grams_schema(rule.order)}>>"])
-        rows = settle(table.score_in_place(texts, score, with_grams))
-        row_bytes = _FIELD_BYTES * (rule.order + 1) * F.col("n_words")
-        scored = table.score_in_blocks(rows, row_bytes, score_grams, schema)
-    else:
-        scored = table.score_in_place(texts, score, schema)
-    return settle(scored).withColumn("entropy", -F.try_divide("log_probability", "n_words"))
+    size = keys.select(F.sum("bytes")).first()[0] or 0
+    scored = score_by_other_texts(texts, size, rule.order, describe, ", ".join(columns))
+    scored = settle(lookup(keys.drop("bytes"), scored, "row_key", "inner"))
+    return scored.withColumn("entropy", -F.try_divide("log_probability", "n_words"))
 
 
 def _distinct_prose(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -41,11 +42,13 @@ def text_rows(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(*columns, whole_text("text").alias("text"))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about a megabyte of ``text`` each."""
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows, by default with about a megabyte of ``text`` each."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        chunk = (np.cumsum(sizes) - sizes) // _CHUNK_BYTES
+        chunk = (np.cumsum(sizes) - sizes) // chunk_bytes
         starts = np.flatnonzero(np.diff(chunk, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -69,12 +72,17 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(parcel)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark removes the shuffle files of a write as soon as that has ended."""
+    return spark_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     The written table outlives any executor, so Spark may free the shuffles behind it at once.
     """
-    with spark_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

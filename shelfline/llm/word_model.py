@@ -4,40 +4,38 @@ It is a modified Kneser-Ney model over the 64-bit hashes of all words, however r
 unigrams leave over goes to any spelling, by the share of the vocabulary that has its shape, such as
 "capital first, comma last", so that unknown words have a probability too.
 
-Such a model knows its own texts by heart. Its table therefore holds counts, not probabilities, and
-a text is scored after all that it added to them has been taken out again. Only the discounts, three
+Such a model knows its own texts by heart. It therefore holds counts, not probabilities, and a text
+is scored after all that it added to them has been taken out again. Only the discounts, three
 numbers per language and order, stay those of the whole corpus.
 
-A gram is a sequence of word keys, the latest word first.
+Most grams occur once, so a table of them would be many times as large as the corpus. Instead, the
+texts are saved as word numbers in lots, and each lot learns the corpus-wide counts of its own
+grams, from the longest grams to the shortest.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfline.llm.hash_arrays import SortedHashArray
-from shelfline.llm.kneser_ney import MAX_ORDER, check_order, estimated_discounts
+from shelfline.llm.hash_arrays import max_broadcast_entries
+from shelfline.llm.kneser_ney import check_order
+from shelfline.llm.lots import LOT_SCHEMA, Lot, group_equal, pack, saved_lots, unpack
 from shelfline.llm.tasks import in_chunks, settle
-from shelfline.llm.text_rules import TextCounts
-from shelfline.llm.texts import Words, byte_table, count_up, mix, opens_run
-from shelfline.operators.joins import lookup, stack
-
-SCORES_SCHEMA = "log_probability double, unigram_log_probability double"
-ArrowRows = pa.RecordBatch | pa.Table
+from shelfline.llm.texts import Words, byte_table, count_up, mix, opens_run, owners
 
+_SCORES = ("log_probability", "unigram_log_probability")
 # The number of spellings that share the probability of a shape.
 _UNKNOWN_SPELLINGS = 1e9
 _SHAPE_BITS = 0b11111
-_PADDING = 1
-# A word's bits are rotated by this much per place, so that a gram's key depends on their order.
-_ROTATION = 13
-# The kinds of entries. ``_SPARE`` is the sum of the discounts within a context.
-_COUNT, _TOTAL, _SPARE, _KINDS, *_DISCOUNTS = range(7)
+_LOT_WORDS = 1_000_000
+_SCORED_AT_ONCE = 2**16
+_MIN_BUCKET_BYTES, _MAX_BUCKET_BYTES = 2**19, 2**25
 
 
 def _byte_kind(byte: int) -> int:
@@ -59,188 +57,198 @@ def _word_keys(words: Words) -> np.ndarray:
     return (words.hashes.view(np.int64) & ~_SHAPE_BITS) | shapes
 
 
-def _word_columns(order: int) -> list[str]:
-    return [f"word_{age}" for age in range(order)]
-
-
-def _salt(kind: int, size: int) -> int:
-    return mix(np.array([kind * (MAX_ORDER + 1) + size], np.int64)).view(np.int64).item()
-
-
-def _keys(kind: int, size: int, models: np.ndarray, words: Sequence[np.ndarray] = ()) -> np.ndarray:
-    """The table's keys for one kind of entry about grams of ``size`` words."""
-    keys = models ^ _salt(kind, size)
-    for place, word in enumerate(words, 1):
-        bits, word = _ROTATION * place, word.view(np.uint64)
-        keys ^= (word << bits | word >> (64 - bits)).view(np.int64)
-    return keys
-
-
-def _entry(kind: int, size: int, words: Sequence[str], value: Column) -> Column:
-    """An entry under the key that ``_keys`` gives, used as often as the row's ``count`` says."""
-    parts = [F.col("model"), F.lit(_salt(kind, size))]
-    for place, word in enumerate(words, 1):
-        bits = _ROTATION * place
-        parts.append(F.shiftleft(word, bits).bitwiseOR(F.shiftrightunsigned(word, 64 - bits)))
-    key = reduce(lambda a, b: a.bitwiseXOR(b), parts).alias("key")
-    return F.struct(key, value.cast("float").alias("value"), F.col("count").alias("uses"))
-
-
-def _groups(text: np.ndarray, words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Group places by their text and words: the first of each group, and the group of each."""
-    keys = _keys(_COUNT, 0, mix(text).view(np.int64), words)
-    order = keys.argsort()
-    opens, group = opens_run(keys[order]), np.empty(len(keys), np.intp)
-    group[order] = opens.cumsum() - 1
-    return np.minimum.reduceat(order, np.flatnonzero(opens)), group
-
-
-def grams_schema(order: int) -> str:
-    return ", ".join(f"{name} long" for name in (*_word_columns(order), "count"))
-
-
-def text_grams(words: Words, order: int) -> pa.ListArray:
-    """For each text, its distinct grams and how often it holds them, as in ``grams_schema``."""
-    keys, place = _word_keys(words), count_up(np.diff(words.bounds))
-    grams = [np.where(place < age, _PADDING, np.roll(keys, age)) for age in range(order)]
-    firsts, group = _groups(words.text, grams)
-    firsts.sort()
-    fields = [*(word[firsts] for word in grams), np.bincount(group)[group[firsts]]]
-    counted = pa.StructArray.from_arrays(fields, [*_word_columns(order), "count"])
-    return pa.ListArray.from_arrays(firsts.searchsorted(words.bounds).astype(np.int32), counted)
-
-
-def _elsewhere(table: SortedHashArray, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Counts without a text's ``own`` part. What the table lacks, no other text has counted."""
-    return np.maximum(table.get(keys, 0.0) - own.astype(np.float32), 0).astype(np.int64)
-
-
-def _spelling_probabilities(
-    table: SortedHashArray, models: np.ndarray, text: np.ndarray, word: np.ndarray, own: np.ndarray
-) -> np.ndarray:
-    def kinds(*shape: np.ndarray) -> np.ndarray:
-        _, group = _groups(text, shape)
-        keys = _keys(_KINDS, len(shape), models[text], shape)
-        return _elsewhere(table, keys, np.bincount(group, own)[group])
-
-    share = (kinds(word & _SHAPE_BITS) + 1 / (_SHAPE_BITS + 1)) / (kinds() + 1)
-    return share / _UNKNOWN_SPELLINGS
-
-
-def _probabilities(
-    table: SortedHashArray,
-    models: np.ndarray,
-    text: np.ndarray,
-    words: Sequence[np.ndarray],
-    own: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per distinct gram of each text: its last word's probability with and without the context.
-
-    ``own`` is what the text has added to the gram's count.
-    """
-    size = len(words)
-    count = _elsewhere(table, _keys(_COUNT, size, models[text], words), own)
-    only_here = (own > 0) & (count == 0)
-    if size == 1:
-        lower = _spelling_probabilities(table, models, text, words[0], only_here)
-    else:
-        firsts, shorter = _groups(text, words[:-1])
-        added = np.bincount(shorter, np.where(words[-2] == _PADDING, own, only_here))
-        grams = [word[firsts] for word in words[:-1]]
-        found = _probabilities(table, models, text[firsts], grams, added.astype(np.int64))
-        lower, unigram = found[0][shorter], found[1][shorter]
-
-    by_count = [table.get(_keys(kind, size, models), 0.0) for kind in _DISCOUNTS]
-    discounts = np.array([np.zeros(len(models)), *by_count])
-    discount = discounts[np.minimum(count, 3), text]
-    own_discount = discounts[np.minimum(count + own, 3), text] - discount
-
-    firsts, siblings = _groups(text, words[1:])
-    context = size, models[text[firsts]], [word[firsts] for word in words[1:]]
-    total = _elsewhere(table, _keys(_TOTAL, *context), np.bincount(siblings, own))[siblings]
-    spare = table.get(_keys(_SPARE, *context), 0.0) - np.bincount(siblings, own_discount)
-    mass = count - discount + spare[siblings] * lower
-    probability = np.where(total > 0, mass / np.maximum(total, 1), lower)
-    return probability, probability if size == 1 else unigram
-
-
-def score_grams(rows: ArrowRows, table: SortedHashArray) -> ArrowRows:
-    """In rows with ``model`` and ``is_prose``, replace the ``grams`` by the ``SCORES_SCHEMA``."""
-    models = rows["model"].to_numpy()
-    text = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["grams"]).to_numpy())
-    *words, times = (field.to_numpy() for field in pc.list_flatten(rows["grams"]).flatten())
-    own = times * rows["is_prose"].to_numpy(zero_copy_only=False)[text]
-    probabilities = _probabilities(table, models, text, words, own)
-
-    scored = rows.drop_columns("grams")
-    for name, values in zip(("log_probability", "unigram_log_probability"), probabilities):
-        sums = np.bincount(text, times * np.log(values), len(rows))
-        scored = scored.append_column(name, pa.array(sums, pa.float64()))
+def _packed_lot(model: int, held: list[tuple[pa.RecordBatch, np.ndarray]]) -> pa.RecordBatch:
+    """The texts' facts, their distinct words, and their words as numbers, common ones lowest."""
+    facts, keys = pa.concat_batches([f for f, _ in held]), np.concatenate([k for _, k in held])
+    firsts, group = group_equal(keys)
+    ranked = (-np.bincount(group)).argsort(kind="stable")
+    gaps = np.diff(keys[firsts[ranked]], prepend=0)
+    described = [part.serialize().to_pybytes() for part in (facts.schema, facts)]
+    parts = [*described, pack(gaps.view(np.uint64)), pack(ranked.argsort()[group])]
+    return pa.record_batch({"model": [model], "terms": [len(keys)], "parts": [parts]})
+
+
+class _Grams(NamedTuple):
+    """The distinct grams of one size. Number 0 stands for the padding ahead of a text."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    numbers: np.ndarray
+
+
+class _Texts:
+    """An unpacked lot. A gram lies at the place of its last word."""
+
+    def __init__(self, lot: Lot):
+        schema, facts, gaps, numbers = lot.parts
+        self.facts = pa.ipc.read_record_batch(facts, pa.ipc.read_schema(pa.py_buffer(schema)))
+        self.words = unpack(gaps).cumsum().view(np.uint64)[unpack(numbers)]
+        self.sizes = self.facts["n_words"].to_numpy()
+        self.bounds = np.append(0, self.sizes.cumsum())
+        self.in_prose = self.facts["is_prose"].to_numpy(zero_copy_only=False).repeat(self.sizes)
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value one place earlier, or 0 at the start of a text."""
+        earlier = np.roll(values, 1)
+        earlier[self.bounds[:-1][self.sizes > 0]] = 0
+        return earlier
+
+    def grams(self, size: int) -> _Grams:
+        keys = self.words
+        for _ in range(size - 1):
+            keys = mix(self.before(keys)) + self.words
+        places, group = group_equal(keys)
+        return _Grams(np.append(np.uint64(0), keys[places]), places, group + 1)
+
+
+def _by_discount(counts: np.ndarray) -> list[np.ndarray]:
+    """Whether each count is 1, 2 or more, and what it has beyond 3."""
+    return [counts == 1, counts == 2, counts > 2, np.maximum(counts - 3, 0)]
+
+
+def _tally(order: int, size: int, lot: Lot) -> tuple[np.ndarray, np.ndarray]:
+    """What a lot adds to each gram's count and, as a context, to its followers by discount."""
+    texts = _Texts(lot)
+    keys, _, numbers = texts.grams(size)
+    if size == order:
+        return keys, np.bincount(numbers[texts.in_prose], minlength=len(keys))[None]
+    longer, places = lot.totals(size + 1), texts.grams(size + 1).places
+    counts = np.zeros(len(numbers), np.int64)
+    counts[places] = (longer.values[0] * longer.leads)[1:]
+    # A shorter gram counts the different words before it, unless it opens a text.
+    adds = np.where(count_up(texts.sizes) < size - 1, counts, counts > 0)
+    contexts = texts.before(numbers)
+    followers = (np.bincount(contexts, part, len(keys)) for part in _by_discount(counts))
+    return keys, np.array([np.bincount(numbers, adds, len(keys)), *followers])
+
+
+def _census(size: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The grams seen 1 to 4 times; of single words, also those by discount and by shape."""
+    seen = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
+    if size > 1:
+        return seen
+    shapes = np.bincount(keys[counts > 0].view(np.int64) & _SHAPE_BITS, minlength=_SHAPE_BITS + 1)
+    return np.concatenate([seen, [part.sum() for part in _by_discount(counts)], shapes])
+
+
+def _discounts(seen: np.ndarray) -> np.ndarray:
+    """What is taken off counts of 1, 2 and more; half the count where too few grams tell."""
+    times = np.arange(1, 4)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        single = seen[0] / (seen[0] + 2 * seen[1])
+        estimate = times - (times + 1) * single * (seen[1:] / seen[:-1])
+    return np.where((estimate > 0) & (estimate < times), estimate, times / 2)
+
+
+class _Scorer:
+    """The probabilities of a lot's words, each under the counts of all other texts."""
+
+    def __init__(self, lot: Lot, texts: _Texts, order: int):
+        sizes = range(1, order + 1)
+        self._texts, self._order = texts, order
+        self._text, self._depth = owners(texts.bounds), count_up(texts.sizes)
+        self._numbers = {size: texts.grams(size).numbers for size in sizes}
+        self._numbers[0] = np.zeros_like(self._text)
+        self._contexts = {size: texts.before(self._numbers[size - 1]) for size in sizes}
+        totals = {size: lot.totals(size) for size in sizes}
+        self._counts = {size: totals[size].values[0] for size in sizes}
+        self._shapes = totals[1].census[8:]
+        self._discounts, self._total, self._spare = {}, {}, {}
+        for size in sizes:
+            followers = totals[size - 1].values[1:] if size > 1 else totals[1].census[4:8, None]
+            discounts = _discounts(totals[size].census[:4])
+            self._discounts[size] = np.append(0.0, discounts.astype(np.float32))
+            self._total[size] = sum(map(np.multiply, (1, 2, 3, 1), followers))
+            self._spare[size] = sum(map(np.multiply, discounts, followers)).astype(np.float32)
+
+    def _groups(self, places: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return group_equal(self._text[places] * (numbers.max(initial=0) + 1) + numbers)
+
+    def _spelling_probabilities(self, places: np.ndarray, own: np.ndarray) -> np.ndarray:
+        text, shapes = self._text[places], self._texts.words[places].view(np.int64) & _SHAPE_BITS
+        _, alike = self._groups(places, shapes)
+        of_shape = self._shapes[shapes] - np.bincount(alike, own)[alike]
+        of_any = self._shapes.sum() - np.bincount(text, own)[text]
+        return (of_shape + 1 / (_SHAPE_BITS + 1)) / (of_any + 1) / _UNKNOWN_SPELLINGS
+
+    def _probabilities(
+        self, size: int, places: np.ndarray, added: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """With and without the context, given what each place has ``added`` to its gram's count."""
+        firsts, same = self._groups(places, self._numbers[size][places])
+        places, own = places[firsts], np.bincount(same, added).astype(np.int64)
+        count = self._counts[size][self._numbers[size][places]] - own
+        only_here = (own > 0) & (count == 0)
+        if size == 1:
+            lower = self._spelling_probabilities(places, only_here)
+        else:
+            passed_on = np.where(self._depth[places] < size - 2, own, only_here)
+            lower, unigram = self._probabilities(size - 1, places, passed_on)
+
+        discount = self._discounts[size][np.minimum(count, 3)]
+        own_discount = self._discounts[size][np.minimum(count + own, 3)] - discount
+        context = self._contexts[size][places]
+        siblings = self._groups(places, context)[1] if size > 1 else self._text[places]
+        total = self._total[size][context] - np.bincount(siblings, own)[siblings]
+        spare = self._spare[size][context] - np.bincount(siblings, own_discount)[siblings]
+        mass = count - discount + spare * lower
+        probability = np.where(total > 0, mass / np.maximum(total, 1), lower)[same]
+        return probability, probability if size == 1 else unigram[same]
+
+    def log_probabilities(self, first: int, end: int) -> list[np.ndarray]:
+        """The ``_SCORES`` of the texts from ``first`` up to ``end``."""
+        places = np.arange(self._texts.bounds[first], self._texts.bounds[end])
+        found = self._probabilities(self._order, places, self._texts.in_prose[places])
+        return [np.bincount(self._text[places] - first, np.log(p), end - first) for p in found]
+
+
+def _score_lot(order: int, lot: Lot) -> pa.Table:
+    texts = _Texts(lot)
+    scorer, scored = _Scorer(lot, texts, order), pa.table(texts.facts)
+    cuts = [*np.flatnonzero(opens_run(texts.bounds[:-1] // _SCORED_AT_ONCE)), len(scored)]
+    scores = np.hstack([scorer.log_probabilities(*stretch) for stretch in pairwise(cuts)])
+    for name, values in zip(_SCORES, scores):
+        scored = scored.append_column(name, pa.array(values, pa.float64()))
     return scored
 
 
-def _add_up(rows: DataFrame, words: Sequence[str], *more: Column) -> DataFrame:
-    sums = F.sum("count").alias("count"), F.max("asked").alias("asked")
-    return rows.groupBy("model", *words).agg(*sums, *more)
-
-
-def _entries(rows: DataFrame, *entries: Column) -> DataFrame:
-    return rows.select(F.inline(F.array(*entries)))
-
+def score_by_other_texts(
+    texts: DataFrame,
+    text_bytes: int,
+    order: int,
+    describe: Callable[[pa.RecordBatch, Words], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Count all prose among rows of ``model`` and ``text``, and save every row's scores.
 
-def _gram_entries(grams: DataFrame, size: int) -> Iterator[DataFrame]:
-    """A text knows the counts of 1 that it made, so these are saved only where ``asked`` for."""
-    words, count = _word_columns(size), F.col("count")
-    needed = count + F.col("asked").cast("int") > 1
-    discounts = settle(_add_up(grams, [], estimated_discounts(modified=True).alias("discounts")))
-    by_count = F.col("discounts")
-    yield _entries(
-        discounts, *(_entry(kind, size, [], by_count[at]) for at, kind in enumerate(_DISCOUNTS))
-    )
-    yield _entries(grams.where(needed), _entry(_COUNT, size, words, count))
-
-    discount = F.when(count > 0, F.element_at(by_count, F.least(count, F.lit(3)).cast("int")))
-    discounted = lookup(grams, discounts.select("model", "discounts"), "model", "inner")
-    contexts = _add_up(discounted, words[1:], F.sum(discount).alias("spare")).where(needed)
-    sums = {_TOTAL: count, _SPARE: F.col("spare")}
-    yield _entries(contexts, *(_entry(kind, size, words[1:], sums[kind]) for kind in sums))
-
-
-def _shape_entries(unigrams: DataFrame) -> Iterator[DataFrame]:
-    known = unigrams.where("count > 0").withColumn("shape", F.col("word_0").bitwiseAND(_SHAPE_BITS))
-    for shape in ([], ["shape"]):
-        kinds = known.groupBy("model", *shape).count()
-        yield _entries(kinds, _entry(_KINDS, len(shape), shape, F.col("count")))
-
-
-def train_word_model(texts: DataFrame, order: int) -> DataFrame:
-    """Count all prose among rows of ``model`` and ``text``; save the entries that score these rows.
-
-    The grams of texts that are not prose are only ``asked`` for, and add nothing to any count.
+    ``describe`` gives the columns of ``schema`` for a chunk, ``n_words`` and ``is_prose`` among
+    them. ``log_probability`` and ``unigram_log_probability`` are added to these. Texts that are not
+    prose add nothing to any count. ``text_bytes`` only sizes the tasks.
     """
     check_order(order)
-
-    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            words = Words(chunk["text"])
-            lists = text_grams(words, order)
-            grams = pa.RecordBatch.from_struct_array(lists.values)
-            about = {"model": chunk["model"], "asked": pa.array(~TextCounts(words).is_prose)}
-            for name, values in about.items():
-                grams = grams.append_column(name, values.take(lists.value_parent_indices()))
-            yield grams
-
-    grams = texts.mapInArrow(list_grams, f"{grams_schema(order)}, model long, asked boolean")
-    count, entries = F.col("count"), []
-    for size in range(order, 0, -1):
-        words = _word_columns(size)
-        if size == order:
-            adds = F.when(F.col("asked"), 0).otherwise(count)
-        else:
-            # A shorter gram counts the different words before it, unless it opens a text.
-            adds = F.when(F.col(words[-1]) == _PADDING, count).otherwise(F.least(count, F.lit(1)))
-        grams = settle(_add_up(grams.withColumn("count", adds), words))
-        entries += _gram_entries(grams, size)
-        # A repeated gram adds just 1 to the shorter one, which outlasts leaving out one text.
-        grams = grams.withColumn("asked", F.col("asked") | (count > 1))
-    return settle(stack([*entries, *_shape_entries(grams)]))
+    spark = texts.sparkSession
+    lot_words = min(_LOT_WORDS, max(max_broadcast_entries(spark), 1))
+
+    def pack_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held, size = None, [], 0
+        for chunk in in_chunks(batches, lot_words):
+            models = chunk["model"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(opens_run(models)), len(chunk)]):
+                if held and (models[start] != model or size >= lot_words):
+                    yield _packed_lot(model, held)
+                    held, size = [], 0
+                model, part = int(models[start]), chunk.slice(start, end - start)
+                words = Words(part["text"])
+                held.append((describe(part, words), _word_keys(words)))
+                size += len(words.hashes) + held[-1][0].nbytes // 8
+        if held:
+            yield _packed_lot(model, held)
+
+    busy = min(text_bytes / _MIN_BUCKET_BYTES, 2 * spark.sparkContext.defaultParallelism)
+    buckets = math.ceil(max(text_bytes / _MAX_BUCKET_BYTES, busy, 1))
+    contents = texts.sortWithinPartitions("model").mapInArrow(pack_lots, LOT_SCHEMA)
+    with saved_lots(contents, buckets, lot_words) as lots:
+        for size in range(order, 0, -1):
+            lots.add_up(size, partial(_tally, order, size), partial(_census, size))
+        scored = ", ".join([schema, *(f"{name} double" for name in _SCORES)])
+        return settle(lots.apply(partial(_score_lot, order), scored))

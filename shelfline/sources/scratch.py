@@ -52,14 +52,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put whatever the block materializes into a new folder, and remove that folder afterwards."""
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it after the block."""
     folder = new_folder(spark)
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    token = _scope_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
-        _scope_folder.reset(token)
         file_system.delete(path, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put whatever the block materializes into a new folder, and remove that folder afterwards."""
+    with temporary_folder(spark) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)

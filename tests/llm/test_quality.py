@@ -5,9 +5,9 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from shelfline.llm import jobs
-from shelfline.llm.hash_arrays import ModelTable
+from shelfline.llm import jobs, lots
 from shelfline.llm.quality import drop_low_quality, judge_quality
+from shelfline.sources import scratch
 from tests.llm.support import (
     DOCUMENT_SCHEMA,
     ODD_TEXTS,
@@ -64,17 +64,35 @@ def test_a_model_too_large_to_broadcast_gives_the_same_result(
 def test_a_split_model_moves_only_open_terms_and_no_text(spark, without_broadcast, monkeypatch):
     docs = corpus(spark, [*ODD_TEXTS, *(prose(seed, 200) for seed in range(60))])
     expected = rows_of(judge_quality(docs))
-    moved, score_in_blocks = [], ModelTable.score_in_blocks
-    monkeypatch.setattr(
-        ModelTable,
-        "score_in_blocks",
-        lambda self, rows, *rest: moved.append(rows) or score_in_blocks(self, rows, *rest),
-    )
+    moved, answer = [], lots.answer
+
+    def watched(rows, census):
+        moved.append((rows.columns, *rows.selectExpr("max(step)", "sum(terms)").first()))
+        return answer(rows, census)
+
+    monkeypatch.setattr(lots, "answer", watched)
     with without_broadcast():
-        assert_same_rows(judge_quality(docs), expected)
-    (rows,) = moved
-    terms, words = rows.selectExpr("sum(size(grams))", "sum(n_words)").first()
-    assert "text" not in rows.columns and 0 < terms < words
+        judged = judge_quality(docs)
+    assert_same_rows(judged, expected)
+    words = judged.selectExpr("sum(n_words)").first()[0]
+    for size in (1, 2, 3):
+        assert 0 < sum(terms for _, step, terms in moved if step == size) < words
+    assert not any("text" in columns for columns, *_ in moved)
+
+
+def test_the_saved_model_takes_less_room_than_the_texts(spark, tmp_path, monkeypatch):
+    texts = [prose(seed, 2000, "ta ne ri ko mu sa le vi do ga zo pi wu be") for seed in range(100)]
+    sizes, parquet = [], type(spark.range(0).write).parquet
+
+    def measured(*arguments):
+        parquet(*arguments)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    monkeypatch.setattr(type(spark.range(0).write), "parquet", measured)
+    assert judge_quality(corpus(spark, texts)).where("kept").count() == len(texts)
+    assert 0 < max(sizes) < sum(map(len, texts))
+    assert not spark.catalog.listTables(pattern="shelfline_lots_*")
 
 
 def test_both_bands_reject_and_each_language_has_its_own(spark):
