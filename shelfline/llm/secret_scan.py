@@ -75,6 +75,10 @@ def _assigned_size(match: Column) -> Column:
     return F.when(size >= MIN_ASSIGNED_LENGTH, size)
 
 
+def _assignment_size(match: Column) -> Column:
+    return F.when(_assigned_size(match).isNotNull(), F.length(match))
+
+
 def _reach_before(spans: Column) -> Column:
     """For each of the sorted spans, and once more after the last, the furthest end so far."""
     ends = F.concat(F.array(F.lit(0)), spans["end"])
@@ -108,10 +112,10 @@ class SecretScanner:
     def _random_size(self, token: Column) -> Column:
         return F.when(self.model.log_likelihood_ratio(token) >= self.min_odds, F.length(token))
 
-    def _scan(self, docs: DataFrame, row: Column) -> DataFrame:
+    def _scan(self, docs: DataFrame, row: Column, *, values_only: bool) -> DataFrame:
         """Each step is a column of its own, so it is evaluated once however often it is used."""
         searches = {
-            "assign": (ASSIGNMENT, _assigned_size),
+            "assign": (ASSIGNMENT, _assigned_size if values_only else _assignment_size),
             "access": (ACCESS_KEY, F.length),
             "hex": (HEX_STRING, F.length),
             "random": (f"{TOKEN_CLASS}{{{self.min_length},}}={{0,2}}", self._random_size),
@@ -127,15 +131,16 @@ class SecretScanner:
     def find(self, docs: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its ``secrets``: ``(kind, start, end)`` by start, then by kind.
 
-        Positions count code points from 0, and ends are exclusive. The span of an assignment is its
-        value. Spans may overlap, but a random token inside earlier spans is not listed again.
+        Positions count code points from 0, and ends are exclusive. A span is the whole match, so an
+        assignment starts at its keyword. Spans may overlap, but a random token inside earlier spans
+        is not listed again.
         """
-        return self._scan(docs, F.col("doc_id")).select("doc_id", "secrets")
+        return self._scan(docs, F.col("doc_id"), values_only=False).select("doc_id", "secrets")
 
     def redact(self, docs: DataFrame, marker: str = REDACTION) -> DataFrame:
         """The same rows, with one marker in place of each run of overlapping secrets.
 
-        A text without secrets, null included, stays as it is.
+        An assignment loses only its value. A text without secrets, null included, stays as it is.
         """
         secrets = F.col("secrets")
 
@@ -149,5 +154,5 @@ class SecretScanner:
 
         redacted = F.when(F.size(secrets) > 0, _let(F.split("text", ""), rebuild))
         row = F.col("row").withField("text", redacted.otherwise(F.col("row.text")))
-        scanned = self._scan(docs, F.struct("*").alias("row"))
+        scanned = self._scan(docs, F.struct("*").alias("row"), values_only=True)
         return scanned.select(row.alias("row")).select("row.*")

@@ -35,7 +35,7 @@ def scanner(documents):
 
 def base_spans(text):
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -71,6 +71,11 @@ def test_tangled_and_odd_texts_match_plain_regular_expressions(spark, tmp_path):
     check_scan(spark, saved(with_clashing_columns(corpus(spark, texts)), tmp_path, "documents"))
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, scanner):
+    found = scanner.find(corpus(spark, [f'😀 Token = "{HEX}" password: short']))
+    assert list(map(tuple, found.first().secrets)) == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_empty_corpus(spark, tmp_path):
     check_scan(spark, saved(corpus(spark, []), tmp_path, "documents"))
 
