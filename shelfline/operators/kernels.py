@@ -1,7 +1,7 @@
 """The few steps that run as NumPy or Arrow inside tasks, each on a bounded part of the data."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -13,6 +13,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_CONTRACTION = 100
+_ITEM_COLUMNS = 512
+_SETS_PER_PRODUCT = 256
+_PAIRS_PER_BATCH = 4096
 
 
 def contract_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,3 +70,50 @@ def first_per_batch(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.
     """Of the rows of one batch that share a value of ``key``, null included, the first."""
     for batch in batches:
         yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+
+def _item_counts(items: pa.ListArray) -> np.ndarray:
+    """A row per set. Items share columns if they are many, which only overstates an overlap."""
+    items_seen = items.flatten().dictionary_encode()
+    counts = np.zeros((len(items), min(len(items_seen.dictionary), _ITEM_COLUMNS)), np.float32)
+    columns = items_seen.indices.to_numpy() % _ITEM_COLUMNS
+    places = items.value_parent_indices().to_numpy() * counts.shape[1] + columns
+    np.add.at(counts.ravel(), places, np.float32(1))
+    return counts
+
+
+def overlapping_sets(threshold: float) -> Callable:
+    """Pairs up the sets of the tiles ``low`` and ``high`` that may reach a Jaccard similarity.
+
+    Each end of a pair is given as its ``set_id``, its full ``size`` and the ``items`` that it can
+    still share. No similar pair is left out.
+    """
+    # Two sets must share this part of their summed sizes; the margin covers rounding.
+    part = threshold / (1 + threshold) * (1 - 1e-5)
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.concat_batches(list(batches))
+        sets, counts = cell.select(["set_id", "size", "items"]), _item_counts(cell["items"])
+        names = [f"{name}_{end}" for end in "ab" for name in ("set", "size", "items")]
+        needs = (part * cell["size"].to_numpy()).astype(np.float32)
+        offers = cell["items"].value_lengths().to_numpy() - needs
+        order, low, high = offers.argsort(), cell["low"][0].as_py(), cell["high"][0].as_py()
+        lefts, rights = (order[cell["tile"].to_numpy()[order] == tile] for tile in (low, high))
+        for start in range(0, len(lefts), _SETS_PER_PRODUCT):
+            a = lefts[start : start + _SETS_PER_PRODUCT]
+            fits = (needs[rights] <= offers[a].max()) & (offers[rights] >= needs[a].min())
+            skipped = start + 1 if low == high else 0
+            places = skipped + np.flatnonzero(fits[skipped:])
+            b = rights[places]
+            surplus = counts[a] @ counts[b].T
+            surplus -= needs[b]
+            rows, columns = np.divmod(np.flatnonzero(surplus >= needs[a, None]), len(b))
+            if low == high:
+                later = places[columns] > start + rows
+                rows, columns = rows[later], columns[later]
+            for first in range(0, len(rows), _PAIRS_PER_BATCH):
+                some = slice(first, first + _PAIRS_PER_BATCH)
+                ends = sets.take(a[rows[some]]).columns + sets.take(b[columns[some]]).columns
+                yield pa.record_batch(ends, names)
+
+    return pair_up

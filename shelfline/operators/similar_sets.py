@@ -2,16 +2,18 @@
 
 With items ordered from rare to common, two similar sets must share one of the first few of each.
 Equal sets are compared once for all their owners. A crowded item is cut into tiles that go to
-different tasks, and candidates are checked inside the join, so only true pairs are ever shuffled.
+different tasks. There a matrix product bounds the overlaps, and the few pairs that pass are checked
+on the spot, so only true pairs are ever shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
+from shelfline.operators.kernels import overlapping_sets
 from shelfline.sources.scratch import materialize
 
-SETS_PER_TILE = 500
+SETS_PER_TILE = 10_000
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -42,26 +44,23 @@ def _tiled_buckets(sets: DataFrame, threshold: float, sets_per_tile: int) -> Dat
 
 def _similar_distinct_sets(sets: DataFrame, threshold: float, sets_per_tile: int) -> DataFrame:
     """At their first common item a pair's overlap is complete; at later ones it is only smaller."""
-    tiled = _tiled_buckets(sets, threshold, sets_per_tile)
-    a, b = (
-        tiled.select(
-            "bucket",
-            F.explode("tiles").alias(f"tile_{other}"),
-            F.col("set_id").alias(f"set_{own}"),
-            *(F.col(name).alias(f"{name}_{own}") for name in ("tile", "size", "items")),
-        )
-        for own, other in ("ab", "ba")
-    )
+    tiled = _tiled_buckets(sets, threshold, sets_per_tile).withColumn("other", F.explode("tiles"))
+    both = "tile", "other"
+    cells = tiled.withColumns({"low": F.least(*both), "high": F.greatest(*both)})
+    cell = "bucket", "low", "high"
+    # The work on a cell far outweighs its bytes, by which Spark would merge the tasks.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owner = sets.schema["set_id"].dataType.simpleString()
+    schema = ", ".join(f"set_{x} {owner}, size_{x} int, items_{x} array<long>" for x in "ab")
+    grouped = cells.drop("tiles", "other").repartition(tasks, *cell).groupBy(*cell)
+    candidates = grouped.applyInArrow(overlapping_sets(threshold), schema)
     together = F.col("size_a") + F.col("size_b")
-    at_most = F.least(F.size("items_a"), F.size("items_b"))
     shared = F.size(F.array_intersect("items_a", "items_b"))
     similarity = shared / (together - shared)
+    ends = F.least("set_a", "set_b").alias("set_a"), F.greatest("set_a", "set_b").alias("set_b")
     return (
-        a.join(b, ["bucket", "tile_a", "tile_b"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .where(at_most / (together - at_most) >= threshold)
-        .where(similarity >= threshold)
-        .groupBy("set_a", "set_b")
+        candidates.where(similarity >= threshold)
+        .groupBy(*ends)
         .agg(F.max(shared).alias("shared"), F.max(similarity).alias("similarity"))
     )
 

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations
 
+import pyarrow as pa
+
 from shelfline.assortment import jobs
-from shelfline.operators import scans
+from shelfline.operators import kernels, scans
 from shelfline.operators.similar_sets import similar_pairs
 from tests.support import AGENT, assert_same_rows, at, detection, frame, rows_of, spec_rows
 
@@ -40,6 +42,26 @@ def test_similar_sets_with_copies_and_crowded_buckets(spark):
     assert_all(rows_of(similar_pairs(owned, 0.6, sets_per_tile=4)), true_pairs(sets))
 
 
+def test_only_similar_sets_of_a_crowded_bucket_become_rows():
+    dice = random.Random(7)
+    sets = {owner: set(dice.sample(range(60), 12)) for owner in range(600)}
+    sets |= {600 + owner: sets[owner] | {60} for owner in range(20)}
+    tiles = dict.fromkeys(("tile", "low", "high"), 0)
+    cell = pa.RecordBatch.from_pylist(
+        [{"set_id": k, "size": len(sets[k]), "items": sorted(sets[k]), **tiles} for k in sets]
+    )
+    pairs = pa.Table.from_batches(kernels.overlapping_sets(0.6)(iter([cell]))).to_pylist()
+    found = sorted(sorted((pair["set_a"], pair["set_b"])) for pair in pairs)
+    assert_all(found, [[a, b] for a, b, *_ in true_pairs(sets)])
+
+
+def test_similar_sets_of_more_items_than_a_matrix_has_columns(spark):
+    dice = random.Random(8)
+    sets = {str(owner): set(dice.sample(range(800), 595)) for owner in range(12)}
+    owned = frame(spark, "owner string, items array<bigint>", [(k, sorted(sets[k])) for k in sets])
+    assert_all(rows_of(similar_pairs(owned, 0.6)), true_pairs(sets))
+
+
 def test_frequent_sets_when_many_photos_share_a_long_set(spark, raw_folder):
     dice = random.Random(6)
     baskets = [list(range(8, 24))] * 15 + [dice.sample(range(14), 5) for _ in range(200)]
