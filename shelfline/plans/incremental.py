@@ -34,7 +34,10 @@ class Progress:
 
 def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row that the two tables hold a different number of times, with both numbers."""
-    sides = stack([old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+    sides = new.withColumn("is_new", F.lit(True))
+    # A union loses the partitioning of the new rows, which would then all be shuffled once more.
+    if not old.isEmpty():
+        sides = stack([old.withColumn("is_new", F.lit(False)), sides])
     before, after = F.count_if(~F.col("is_new")), F.count_if(F.col("is_new"))
     counted = sides.groupBy(*old.columns).agg(before.alias(COPIES[0]), after.alias(COPIES[1]))
     return counted.where(F.col(COPIES[0]) != F.col(COPIES[1]))
@@ -97,7 +100,7 @@ class IncrementalMart:
         runs = []
         if not (last := self.progress()).applied:
             self.table.recover()
-            runs.append(self._apply(last))
+            runs.append(self._apply(last, resumed=True))
         with scratch_scope(self.marts.spark):
             if logged := self._log_next_run(last):
                 runs.append(self._apply(logged))
@@ -139,12 +142,15 @@ class IncrementalMart:
         self._note(logged)
         return logged
 
-    def _apply(self, logged: Progress) -> int:
+    def _apply(self, logged: Progress, *, resumed: bool = False) -> int:
         log, columns = self.log([logged.run]), self.table.read().columns
         key = list(self._key) or columns
         most_before, most_after = log.select(*map(F.max, COPIES)).first()
         if (most_before, most_after) == (0, 1):
-            self.table.add_missing(log, key)
+            if resumed:
+                self.table.add_missing(log, key)
+            else:
+                self.table.append(log)
         elif most_after is not None:
             copy = F.explode(F.array_repeat(F.lit(0), F.col(COPIES[1]).cast("int")))
             self.table.replace(log.select(*key), log.select(*columns, copy).select(*columns))

@@ -93,6 +93,10 @@ class UpdatableTable:
         stored = self.near(rows)
         if stored.inputFiles():
             rows = drop_matching(rows, stored, key, nulls_match=True)
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are known to be new. To repeat this safely, use ``add_missing``."""
         self._insert(rows, overwrite=False)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:

@@ -161,6 +161,14 @@ def test_a_late_row_adds_only_its_own_block_to_a_merge(history_and_a_late_row, m
     assert before <= set(merged.table.read().inputFiles())
 
 
+def test_rows_without_stored_rivals_are_logged_without_another_shuffle(spark, capsys):
+    new = spark.range(20).selectExpr("id % 4 AS photo", "id % 10 AS label").repartition("photo")
+    changes = incremental.changed_rows(new.where("label > 10"), new)
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(changes) == sorted((n % 4, n % 10, 0, 1) for n in range(20))
+
+
 def make_unreadable(folder, table, delivery):
     """Corrupt a raw file on purpose, keeping its size and time, so that opening it would fail."""
     file = folder / f"{table}.parquet" / f"{delivery}.parquet"
