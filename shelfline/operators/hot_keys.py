@@ -11,6 +11,7 @@ from shelfline.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.shelfline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+ROWS_PER_TASK = 250_000
 
 # A group at the limit leaves about this many rows in the size estimate, an error of about 5%.
 _PROBED_ROWS_AT_LIMIT = 400
@@ -33,11 +34,34 @@ def task_count(spark: SparkSession, rows: int, rows_per_task: float) -> int:
     return math.ceil(max(min(wanted, usual), wanted / _MAX_TASK_GROWTH, 1))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
-    limit = limit or max_group_rows(rows.sparkSession)
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     fraction = min(1.0, _PROBED_ROWS_AT_LIMIT / limit)
     probed = rows.select(*keys).sample(fraction, seed=0)
-    return probed.groupBy(*keys).count().where(F.col("count") > limit * fraction)
+    return probed.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    limit = limit or max_group_rows(rows.sparkSession)
+    return _estimated_sizes(rows, keys, limit).where(F.col("count") > limit)
+
+
+def estimate_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
+    """About how many rows there are in all, and in the largest group."""
+    sizes = _estimated_sizes(rows, keys, max_group_rows(rows.sparkSession))
+    total, largest = sizes.select(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
+
+
+def gather(rows: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """Shuffle about ``size`` rows by key, into tasks that do not grow with the table.
+
+    Spark sizes tasks by compressed bytes, and never has more than the session's shuffle partitions.
+    Yet each sort and aggregate that follows in the same task holds all of its rows once more.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(size / ROWS_PER_TASK / cores), *keys)
 
 
 def split_hot_groups(

@@ -14,7 +14,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.hot_keys import max_group_rows, split_hot_groups, task_count
+from shelfline.operators.hot_keys import (
+    estimate_rows,
+    gather,
+    max_group_rows,
+    split_hot_groups,
+    task_count,
+)
 from shelfline.operators.joins import keep_matching, lookup, where_present
 from shelfline.operators.measures import (
     ALL_ROWS,
@@ -191,8 +197,11 @@ def per_group(
         prepare: A costly row-wise step that runs once per row, ahead of the shuffle.
         order: The order of the work's first scan, so that totals ahead of it share its sort.
     """
-    ordinary, hot = split_hot_groups(rows, keys, sized_by=sized_by)
-    gathered = prepare(ordinary).repartition(*keys)
+    size, largest = estimate_rows(rows if sized_by is None else sized_by, keys)
+    ordinary, hot = rows, None
+    if largest > max_group_rows(rows.sparkSession):
+        ordinary, hot = split_hot_groups(rows, keys, sized_by=sized_by)
+    gathered = gather(prepare(ordinary), keys, size)
     result = work(gathered.sortWithinPartitions(*keys, *order) if order else gathered, Scan())
     if hot is None:
         return result

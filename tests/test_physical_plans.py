@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.marts.graph import open_marts
+from shelfline.operators import hot_keys
 from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
 from shelfline.registry import JOBS
@@ -67,6 +68,15 @@ def test_traits_meet_their_visits_without_moving_again(spark, tiny, plan_of):
     assert plan.count("Exchange") == plan.count("FileScan") == 2
 
 
+def test_more_detections_make_more_tasks_and_not_larger_ones(spark, small, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1000)
+    marts = open_marts(spark, small)
+    with spark_settings(spark, {hot_keys.MAX_GROUP_ROWS_SETTING: "10000"}):
+        traits = photo_traits(marts.detections, marts.photos, marts.stores, marts.settings)
+    tasks = traits.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= 0.8 * marts.detections.count() / 1000 > 16
+
+
 def test_sightings_read_no_boxes_and_push_their_filters(spark, tiny, plan_of):
     plan = plan_of(JOBS["share_of_shelf"](spark, tiny))
     assert "bounding_box" not in plan and "subscene_type" not in plan
