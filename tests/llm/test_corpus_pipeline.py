@@ -7,6 +7,7 @@ import corpus_pipeline
 from shelfline.llm.bpe import BytePairTokenizer
 from shelfline.llm.jaccard import JaccardRule
 from shelfline.llm.tasks import settle
+from shelfline.sources import scratch
 from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_jaccard import brute_force
 from tests.support import frame, rows_of
@@ -48,5 +49,14 @@ def test_each_stage_takes_odd_rows(spark, name):
     assert name == "bpe_encoding" or result.dtypes == docs.dtypes
 
 
+def test_the_quality_stage_leaves_no_model_on_disk(spark, tmp_path, monkeypatch):
+    rows = [(seed, prose(seed, 2000), "xx", None, None) for seed in range(100)]
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    kept = corpus_pipeline.filter_quality(spark, frame(spark, DOCUMENT_SCHEMA, rows), "")
+    assert kept.count() == len(rows)
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(len(row[1]) for row in rows) / 4
+
+
 def test_an_empty_corpus_passes_through(spark):
     assert stage_results(spark, frame(spark, DOCUMENT_SCHEMA, []), "")[-1].isEmpty()
