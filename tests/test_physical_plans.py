@@ -9,6 +9,7 @@ from shelfline.operators.hot_keys import join_in_place
 from shelfline.operators.joins import lookup
 from shelfline.registry import JOBS
 from shelfline.session import spark_settings
+from shelfline.shelves import planogram
 from shelfline.shelves.planogram import photo_traits
 
 
@@ -77,6 +78,15 @@ def test_more_detections_make_more_tasks_and_not_larger_ones(spark, small, monke
     assert tasks >= 0.8 * marts.detections.count() / 1000 > 16
 
 
+def test_compliance_saves_its_traits_from_bounded_tasks(spark, small, monkeypatch):
+    saved, save = [], planogram.materialize
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(planogram, "materialize", lambda r: saved.append(save(r)) or saved[-1])
+    with spark_settings(spark, {hot_keys.MAX_GROUP_ROWS_SETTING: "10000"}):
+        JOBS["inferred_planogram_compliance"](spark, small)
+    assert len(saved[0].inputFiles()) >= 0.8 * open_marts(spark, small).detections.count() / 1000
+
+
 def test_sightings_read_no_boxes_and_push_their_filters(spark, tiny, plan_of):
     plan = plan_of(JOBS["share_of_shelf"](spark, tiny))
     assert "bounding_box" not in plan and "subscene_type" not in plan
