@@ -13,7 +13,8 @@ import os
 import struct
 from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import repeat
+from operator import add
 from pathlib import Path
 from typing import Self
 
@@ -44,14 +45,23 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 def _stay_apart(ranks: Mapping[str, int], pair: tuple[str, str]) -> bool:
     """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
-    rank_of, parts = ranks.get, list("".join(pair))
-    while len(parts) > 2:
-        merges = [rank_of(left + right, _NO_MERGE) for left, right in pairwise(parts)]
-        if (lowest := min(merges)) == _NO_MERGE:
+    joined, rank_of = pair[0] + pair[1], ranks.get
+    if joined in ranks:
+        return False
+    parts, seam = list(joined), len(pair[0]) - 1
+    merges = list(map(rank_of, map(add, joined, joined[1:]), repeat(_NO_MERGE)))
+    for last in range(len(merges) - 1, 0, -1):
+        at = merges.index(lowest := min(merges))
+        if at == seam or lowest == _NO_MERGE:
             return False
-        at = merges.index(lowest)
-        parts[at] += parts.pop(at + 1)
-    return parts[0] == pair[0] and "".join(pair) not in ranks
+        seam -= at < seam
+        merged = parts[at] = parts[at] + parts.pop(at + 1)
+        del merges[at]
+        if at:
+            merges[at - 1] = rank_of(parts[at - 1] + merged, _NO_MERGE)
+        if at < last:
+            merges[at] = rank_of(merged + parts[at + 1], _NO_MERGE)
+    return True
 
 
 class _PieceEncoder:

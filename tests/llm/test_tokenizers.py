@@ -75,6 +75,19 @@ def test_backtracking_equals_merging_for_any_ranks(tokens, text):
     assert ids.tolist() == merging_encoder(ranks)(text)
 
 
+def test_checking_two_tokens_looks_up_only_the_neighbours_of_each_merge():
+    asked = []
+
+    class Ranks(dict):
+        def get(self, token, default):
+            asked.append(token)
+            return super().get(token, default)
+
+    tokens = [letter * 2**power for power in range(6) for letter in "ab"]
+    assert bpe._stay_apart(Ranks(zip(tokens, range(12))), ("a" * 32, "b" * 32))
+    assert len(asked) < 3 * 64
+
+
 def test_a_word_of_a_million_bytes_takes_linear_time(ranks):
     encoder, counter = bpe.BacktrackingEncoder(ranks), LongestMatchAutomaton(["a", "##a", "##aab"])
     started = time.process_time()
