@@ -26,9 +26,9 @@ LOT_SCHEMA = "model long, terms long, parts array<binary>"
 _ROW_SCHEMA = f"lot long, step long, shard long, {LOT_SCHEMA}"
 _CONTENT = 0
 _HEADER = "<IB"
+_COUNTS_HEADER = "<BII"
+_HALF_BYTE = 15
 _LOTS_PER_SHARD = 2
-# Shards are served in turns, so that only a part of the keys is on disk at any time.
-_TURNS = 3
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -48,6 +48,26 @@ def unpack(packed: bytes) -> np.ndarray:
     return values.view("<i8").ravel()
 
 
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Compress rows of mostly small counts: half a byte each, and the large ones apart."""
+    flat, halves = counts.ravel(), np.zeros(counts.size + counts.size % 2, np.uint8)
+    np.minimum(flat, _HALF_BYTE, out=halves[: len(flat)], casting="unsafe")
+    small = pa.compress(halves[::2] * 16 + halves[1::2], "zstd", asbytes=True)
+    large = pack(flat[np.flatnonzero(halves == _HALF_BYTE)])
+    return struct.pack(_COUNTS_HEADER, *counts.shape, len(small)) + small + large
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    rows, columns, length = struct.unpack_from(_COUNTS_HEADER, packed)
+    body, size = packed[struct.calcsize(_COUNTS_HEADER) :], rows * columns
+    pairs = np.frombuffer(pa.decompress(body[:length], (size + 1) // 2, "zstd", True), np.uint8)
+    halves = np.empty(2 * len(pairs), np.uint8)
+    halves[::2], halves[1::2] = pairs >> 4, pairs & _HALF_BYTE
+    counts = halves[:size].astype(np.int64)
+    counts[np.flatnonzero(halves == _HALF_BYTE)] = unpack(body[length:])
+    return counts.reshape(rows, columns)
+
+
 def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each distinct key, in unsigned order, and the group of each place.
 
@@ -94,9 +114,10 @@ class Lot:
 
     def totals(self, step: int) -> Totals:
         replies = [row for row in self._replies if row["step"] == step]
-        blocks = [unpack(r["parts"][0]).reshape(-1, r["terms"]) for r in replies if r["terms"]]
-        values = np.hstack(blocks)
-        return Totals(values[1:], values[0] == 0, sum(unpack(r["parts"][1]) for r in replies))
+        values = np.hstack([unpack_counts(r["parts"][0]) for r in replies if r["terms"]])
+        leads = values[0] & 1 == 0
+        values[0] >>= 1
+        return Totals(values, leads, sum(unpack(r["parts"][1]) for r in replies))
 
 
 # Gives a lot's distinct unsigned keys in order, at least one, and a row per kind of value.
@@ -125,16 +146,17 @@ def answer(requests: DataFrame, census: Census) -> DataFrame:
         totals = np.zeros((1, 0), np.int64)
         for places, (_, packed) in zip(groups, parts):
             if len(places):
-                values = unpack(packed).reshape(-1, len(places))
+                values = unpack_counts(packed)
                 if not totals.size:
                     totals = np.zeros((len(values), len(firsts)), np.int64)
                 for total, value in zip(totals, values):
                     total[places] += value
-        counted = pack(census(keys[firsts], totals[0]))
-        replies = [
-            [pack(np.vstack([flag, totals.take(places, axis=1)])), counted]
-            for places, flag in zip(groups, flags)
-        ]
+        counted, replies = pack(census(keys[firsts], totals[0])), []
+        for places, flag in zip(groups, flags):
+            values = totals.take(places, axis=1)
+            # The first total all but tells the flag, so together they take little more room.
+            values[0] = 2 * values[0] + flag
+            replies.append([pack_counts(values), counted])
         return rows.drop_columns("parts").append_column("parts", pa.array(replies))
 
     return requests.groupBy("model", "shard").applyInArrow(add_up, _ROW_SCHEMA)
@@ -148,14 +170,14 @@ class Lots:
         filled = (F.sum("terms") / (_LOTS_PER_SHARD * lot_terms)).alias("filled")
         large = table.rollup("model").agg(filled).where("filled > 1").collect()
         self._shards = {model: math.ceil(shards) for model, shards in large}
-        self._turns = min(self._shards.pop(None, 1), _TURNS)
+        self._most_turns = self._shards.pop(None, 1)
 
     def apply(self, function: Callable[[Lot], pa.Table], schema: str) -> DataFrame:
         lots = self._spark.table(self._name).groupBy("lot")
         return lots.applyInArrow(lambda rows: function(Lot(rows)), schema)
 
-    def _requests(self, step: int, tally: Tally, turn: int) -> DataFrame:
-        shards_of, turns = self._shards, self._turns
+    def _requests(self, step: int, tally: Tally, turn: int, turns: int) -> DataFrame:
+        shards_of = self._shards
 
         def ask(lot: Lot) -> pa.Table:
             shards, rows = shards_of.get(lot.model, 1), []
@@ -166,16 +188,20 @@ class Lots:
                 for shard in served:
                     part = slice(bounds[shard], bounds[shard + 1])
                     gaps = np.diff(keys[part], prepend=np.uint64(0))
-                    parts = [pack(gaps), pack(values[:, part])]
+                    parts = [pack(gaps), pack_counts(values[:, part])]
                     rows.append((lot.number, step, shard, lot.model, len(gaps), parts))
             return _as_table(rows)
 
         return self.apply(ask, _ROW_SCHEMA)
 
-    def add_up(self, step: int, tally: Tally, census: Census) -> None:
-        """Sum the lots' tallies by model and key, as their ``totals`` of a positive ``step``."""
-        for turn in range(self._turns):
-            replies = answer(self._requests(step, tally, turn), census)
+    def add_up(self, step: int, tally: Tally, census: Census, turns: int) -> None:
+        """Sum the lots' tallies by model and key, as their ``totals`` of a positive ``step``.
+
+        Shards are served in ``turns``, so that only a part of the keys is on disk at any time.
+        """
+        turns = min(turns, self._most_turns)
+        for turn in range(turns):
+            replies = answer(self._requests(step, tally, turn, turns), census)
             with freeing_shuffles(self._spark):
                 replies.repartition(self._buckets, "lot").write.insertInto(self._name)
 

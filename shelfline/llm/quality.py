@@ -1,5 +1,6 @@
 """Quality rules: reject documents whose n-gram perplexity is unusual for their language."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.tasks import broadcast_if_few, settle, text_rows
 from shelfline.llm.text_rules import TextCounts
-from shelfline.llm.texts import Words, mix
+from shelfline.llm.texts import HashedWords, Words, mix
 from shelfline.llm.word_model import score_by_other_texts
 from shelfline.operators.joins import drop_matching, keep_matching, lookup
 
@@ -56,7 +57,7 @@ def _distinct_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
     return drop_matching(texts, copied, "row_key").unionByName(one_each)
 
 
-def _passages(words: Words) -> pa.ListArray:
+def _passages(words: HashedWords) -> pa.ListArray:
     """The MinHash signature of each text's passages; a text without words has none."""
     windows, _ = words.windows(_PASSAGE_WORDS)
     worded = np.diff(words.bounds) > 0
@@ -66,6 +67,14 @@ def _passages(words: Words) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), np.ravel(lowest, "F").view(np.int64))
 
 
+def _with_passages(scored: pa.Table, words_of: Callable[[np.ndarray], HashedWords]) -> pa.Table:
+    """Only prose known by heart can be a near copy, so no other text needs a signature."""
+    alone = scored["unigram_log_probability"].to_numpy()
+    by_heart = scored["log_probability"].to_numpy() > _BY_HEART_SHARE * alone
+    known = words_of(by_heart & scored["is_prose"].to_numpy())
+    return scored.append_column("passages", _passages(known))
+
+
 def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
     """Each distinct text is counted and scored once, and its copies take over the result."""
     texts = text_rows(docs, "doc_id", _row_key(), F.xxhash64("lang").alias("model"))
@@ -76,30 +85,30 @@ def _score(docs: DataFrame, rule: PerplexityRule) -> DataFrame:
         counts, rows = TextCounts(words), chunk.drop_columns("text")
         for name in (*_COUNTS, *_FLAGS):
             rows = rows.append_column(name, pa.array(getattr(counts, name)))
-        return rows.append_column("passages", _passages(words))
+        return rows
 
     columns = [
         texts.drop("text").schema.toDDL(),
         *(f"{name} long" for name in _COUNTS),
         *(f"{name} boolean" for name in _FLAGS),
-        "passages array<long>",
     ]
-    size = keys.select(F.sum("bytes")).first()[0] or 0
-    scored = score_by_other_texts(texts, size, rule.order, describe, ", ".join(columns))
+    size, described = keys.select(F.sum("bytes")).first()[0] or 0, ", ".join(columns)
+    scored = score_by_other_texts(
+        texts, size, rule.order, describe, described, _with_passages, "passages array<long>"
+    )
     scored = settle(lookup(keys.drop("bytes"), scored, "row_key", "inner"))
     return scored.withColumn("entropy", -F.try_divide("log_probability", "n_words"))
 
 
 def _distinct_prose(scored: DataFrame) -> DataFrame:
-    same = "model", "entropy", "log_probability", "unigram_log_probability", "passages"
+    same = "model", "entropy", "passages"
     texts = scored.where("is_prose").groupBy("row_key")
     return texts.agg(F.count("*").alias("copies"), *(F.first(name).alias(name) for name in same))
 
 
 def _near_copies(prose: DataFrame) -> DataFrame:
     """Of distinct texts, those known by heart that share a passage with another such text."""
-    by_heart = F.col("log_probability") > _BY_HEART_SHARE * F.col("unigram_log_probability")
-    known = settle(prose.where(by_heart).select("row_key", F.explode("passages").alias("passage")))
+    known = settle(prose.select("row_key", F.explode("passages").alias("passage")))
     shared = known.groupBy("passage").count().where("count > 1")
     members = keep_matching(known, shared, "passage").select("row_key").distinct()
     return members.withColumn("near_copy", F.lit(True))

@@ -106,19 +106,11 @@ def _bounds(sizes: pa.Array) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes.to_numpy().astype(np.int64) + 1)])
 
 
-class Words:
-    """The words of some texts without nulls. Text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+class HashedWords:
+    """The hashes of some texts' words. Text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
 
-    def __init__(self, texts: pa.Array):
-        self.data = _end_to_end(texts)
-        self.byte_bounds = _bounds(pc.binary_length(texts))
-        self.starts, self.ends = runs_of(self.classify(_IN_WORD).view(bool))
-        self.bounds = np.searchsorted(self.starts, self.byte_bounds)
-        self.hashes = hash_spans(self.data, self.starts, self.ends)
-
-    def classify(self, table: bytes) -> np.ndarray:
-        """Each byte's value in a ``byte_table``."""
-        return np.frombuffer(self.data.translate(table), np.uint8)
+    def __init__(self, hashes: np.ndarray, bounds: np.ndarray):
+        self.hashes, self.bounds = hashes, bounds
 
     @cached_property
     def text(self) -> np.ndarray:
@@ -135,6 +127,21 @@ class Words:
         return mix(hashes), ahead >= size
 
 
+class Words(HashedWords):
+    """The words of some texts without nulls, and the bytes that they are made of."""
+
+    def __init__(self, texts: pa.Array):
+        self.data = _end_to_end(texts)
+        self.byte_bounds = _bounds(pc.binary_length(texts))
+        self.starts, self.ends = runs_of(self.classify(_IN_WORD).view(bool))
+        bounds = np.searchsorted(self.starts, self.byte_bounds)
+        super().__init__(hash_spans(self.data, self.starts, self.ends), bounds)
+
+    def classify(self, table: bytes) -> np.ndarray:
+        """Each byte's value in a ``byte_table``."""
+        return np.frombuffer(self.data.translate(table), np.uint8)
+
+
 class Characters:
     """The lower-cased code points of some texts without nulls, each followed by a line feed."""
 

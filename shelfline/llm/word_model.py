@@ -27,7 +27,7 @@ from shelfline.llm.hash_arrays import max_broadcast_entries
 from shelfline.llm.kneser_ney import check_order
 from shelfline.llm.lots import LOT_SCHEMA, Lot, group_equal, pack, saved_lots, unpack
 from shelfline.llm.tasks import in_chunks, settle
-from shelfline.llm.texts import Words, byte_table, count_up, mix, opens_run, owners
+from shelfline.llm.texts import HashedWords, Words, byte_table, count_up, mix, opens_run, owners
 
 _SCORES = ("log_probability", "unigram_log_probability")
 # The number of spellings that share the probability of a shape.
@@ -36,6 +36,8 @@ _SHAPE_BITS = 0b11111
 _LOT_WORDS = 1_000_000
 _SCORED_AT_ONCE = 2**16
 _MIN_BUCKET_BYTES, _MAX_BUCKET_BYTES = 2**19, 2**25
+# Grams of middle size are many and come when the disk is fullest; single words are few.
+_LONGEST_TURNS, _MIDDLE_TURNS, _WORD_TURNS = 3, 5, 2
 
 
 def _byte_kind(byte: int) -> int:
@@ -50,22 +52,29 @@ _CLOSING = np.frombuffer(
 )
 
 
-def _word_keys(words: Words) -> np.ndarray:
-    """Each word's hash, with the word's shape in the lowest bits."""
+def _shapes(words: Words) -> np.ndarray:
     data = np.frombuffer(words.data, np.uint8)
-    shapes = _OPENING[data[words.starts]] + _CLOSING[data[words.ends - 1]]
-    return (words.hashes.view(np.int64) & ~_SHAPE_BITS) | shapes
+    return _OPENING[data[words.starts]] + _CLOSING[data[words.ends - 1]]
 
 
-def _packed_lot(model: int, held: list[tuple[pa.RecordBatch, np.ndarray]]) -> pa.RecordBatch:
+class _Chunk(NamedTuple):
+    """The facts of some texts, and the hash and shape of each of their words."""
+
+    facts: pa.RecordBatch
+    hashes: np.ndarray
+    shapes: np.ndarray
+
+
+def _packed_lot(model: int, held: list[_Chunk]) -> pa.RecordBatch:
     """The texts' facts, their distinct words, and their words as numbers, common ones lowest."""
-    facts, keys = pa.concat_batches([f for f, _ in held]), np.concatenate([k for _, k in held])
-    firsts, group = group_equal(keys)
+    facts, hashes, shapes = zip(*held)
+    facts, hashes, shapes = pa.concat_batches(facts), np.concatenate(hashes), np.concatenate(shapes)
+    firsts, group = group_equal(hashes)
     ranked = (-np.bincount(group)).argsort(kind="stable")
-    gaps = np.diff(keys[firsts[ranked]], prepend=0)
+    gaps = np.diff(hashes[firsts[ranked]], prepend=np.uint64(0))
     described = [part.serialize().to_pybytes() for part in (facts.schema, facts)]
-    parts = [*described, pack(gaps.view(np.uint64)), pack(ranked.argsort()[group])]
-    return pa.record_batch({"model": [model], "terms": [len(keys)], "parts": [parts]})
+    parts = [*described, *map(pack, (gaps, shapes[firsts[ranked]], ranked.argsort()[group]))]
+    return pa.record_batch({"model": [model], "terms": [len(hashes)], "parts": [parts]})
 
 
 class _Grams(NamedTuple):
@@ -80,13 +89,21 @@ class _Texts:
     """An unpacked lot. A gram lies at the place of its last word."""
 
     def __init__(self, lot: Lot):
-        schema, facts, gaps, numbers = lot.parts
+        schema, facts, gaps, shapes, numbers = lot.parts
         self.facts = pa.ipc.read_record_batch(facts, pa.ipc.read_schema(pa.py_buffer(schema)))
-        self.words = unpack(gaps).cumsum().view(np.uint64)[unpack(numbers)]
+        self._hashes, self._numbers = unpack(gaps).cumsum(), unpack(numbers)
+        # A word's key is its hash, with its shape in the lowest bits.
+        self._vocabulary = (self._hashes & ~_SHAPE_BITS | unpack(shapes)).view(np.uint64)
+        self.words = self._vocabulary[self._numbers]
         self.sizes = self.facts["n_words"].to_numpy()
         self.bounds = np.append(0, self.sizes.cumsum())
         self.in_prose = self.facts["is_prose"].to_numpy(zero_copy_only=False).repeat(self.sizes)
 
+    def words_of(self, chosen: np.ndarray) -> HashedWords:
+        """All texts, with the words of the flagged ones only."""
+        hashes = self._hashes[self._numbers[chosen.repeat(self.sizes)]].view(np.uint64)
+        return HashedWords(hashes, np.append(0, (self.sizes * chosen).cumsum()))
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value one place earlier, or 0 at the start of a text."""
         earlier = np.roll(values, 1)
@@ -202,14 +219,18 @@ class _Scorer:
         return [np.bincount(self._text[places] - first, np.log(p), end - first) for p in found]
 
 
-def _score_lot(order: int, lot: Lot) -> pa.Table:
+# Adds columns to a lot's scored texts, and may ask for the words of those that it flags.
+Conclude = Callable[[pa.Table, Callable[[np.ndarray], HashedWords]], pa.Table]
+
+
+def _score_lot(order: int, conclude: Conclude, lot: Lot) -> pa.Table:
     texts = _Texts(lot)
     scorer, scored = _Scorer(lot, texts, order), pa.table(texts.facts)
     cuts = [*np.flatnonzero(opens_run(texts.bounds[:-1] // _SCORED_AT_ONCE)), len(scored)]
     scores = np.hstack([scorer.log_probabilities(*stretch) for stretch in pairwise(cuts)])
     for name, values in zip(_SCORES, scores):
         scored = scored.append_column(name, pa.array(values, pa.float64()))
-    return scored
+    return conclude(scored, texts.words_of)
 
 
 def score_by_other_texts(
@@ -218,12 +239,15 @@ def score_by_other_texts(
     order: int,
     describe: Callable[[pa.RecordBatch, Words], pa.RecordBatch],
     schema: str,
+    conclude: Conclude,
+    conclusions: str,
 ) -> DataFrame:
     """Count all prose among rows of ``model`` and ``text``, and save every row's scores.
 
     ``describe`` gives the columns of ``schema`` for a chunk, ``n_words`` and ``is_prose`` among
-    them. ``log_probability`` and ``unigram_log_probability`` are added to these. Texts that are not
-    prose add nothing to any count. ``text_bytes`` only sizes the tasks.
+    them. ``log_probability`` and ``unigram_log_probability`` are added to these, and then, by
+    ``conclude``, the columns of ``conclusions``. Texts that are not prose add nothing to any count.
+    ``text_bytes`` only sizes the tasks.
     """
     check_order(order)
     spark = texts.sparkSession
@@ -239,8 +263,8 @@ def score_by_other_texts(
                     held, size = [], 0
                 model, part = int(models[start]), chunk.slice(start, end - start)
                 words = Words(part["text"])
-                held.append((describe(part, words), _word_keys(words)))
-                size += len(words.hashes) + held[-1][0].nbytes // 8
+                held.append(_Chunk(describe(part, words), words.hashes, _shapes(words)))
+                size += len(words.hashes) + held[-1].facts.nbytes // 8
         if held:
             yield _packed_lot(model, held)
 
@@ -249,6 +273,7 @@ def score_by_other_texts(
     contents = texts.sortWithinPartitions("model").mapInArrow(pack_lots, LOT_SCHEMA)
     with saved_lots(contents, buckets, lot_words) as lots:
         for size in range(order, 0, -1):
-            lots.add_up(size, partial(_tally, order, size), partial(_census, size))
-        scored = ", ".join([schema, *(f"{name} double" for name in _SCORES)])
-        return settle(lots.apply(partial(_score_lot, order), scored))
+            turns = {1: _WORD_TURNS, order: _LONGEST_TURNS}.get(size, _MIDDLE_TURNS)
+            lots.add_up(size, partial(_tally, order, size), partial(_census, size), turns)
+        scored = ", ".join([schema, *(f"{name} double" for name in _SCORES), conclusions])
+        return settle(lots.apply(partial(_score_lot, order, conclude), scored))

@@ -4,11 +4,12 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from shelfline.llm import lots
 from shelfline.llm.bpe import BytePairTokenizer
 from shelfline.llm.jaccard import JaccardRule
 from shelfline.llm.tasks import settle
 from shelfline.sources import scratch
-from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.support import DOCUMENT_SCHEMA, ODD_TEXTS, corpus, prose, with_clashing_columns
 from tests.llm.test_jaccard import brute_force
 from tests.support import frame, rows_of
 
@@ -58,5 +59,27 @@ def test_the_quality_stage_leaves_no_model_on_disk(spark, tmp_path, monkeypatch)
     assert 0 < left < sum(len(row[1]) for row in rows) / 4
 
 
+def test_the_quality_stage_saves_little_about_short_texts(spark, tmp_path, monkeypatch):
+    texts = [prose(seed, 70) for seed in range(3000)]
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    assert corpus_pipeline.filter_quality(spark, corpus(spark, texts), "").count() == len(texts)
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(map(len, texts)) * 2 / 3
+
+
+def test_the_quality_stage_shuffles_few_word_pairs_at_a_time(spark, without_broadcast, monkeypatch):
+    docs = corpus(spark, [prose(seed, 500) for seed in range(60)])
+    moved, answer = [], lots.answer
+
+    def watched(rows, census):
+        moved.append(rows.where("step = 2").selectExpr("sum(terms)").first()[0] or 0)
+        return answer(rows, census)
+
+    monkeypatch.setattr(lots, "answer", watched)
+    with without_broadcast():
+        assert corpus_pipeline.filter_quality(spark, docs, "").count() == 60
+    assert 0 < max(moved) < sum(moved) / 4
+
+
 def test_an_empty_corpus_passes_through(spark):
     assert stage_results(spark, frame(spark, DOCUMENT_SCHEMA, []), "")[-1].isEmpty()
