@@ -12,6 +12,7 @@ from shelfline.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.shelfline.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 ROWS_PER_TASK = 250_000
+MAX_COMMON_KEYS = 100_000
 
 # A group at the limit leaves about this many rows in the size estimate, an error of about 5%.
 _PROBED_ROWS_AT_LIMIT = 400
@@ -95,3 +96,25 @@ def join_in_place(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     if _hot_keys(table, keys).isEmpty():
         return rows.join(table, list(keys))
     return lookup(rows, table, keys, "inner")
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """An inner join to a saved table with each key's ``count`` of rows, in tasks of bounded size.
+
+    The most common keys, whose number is bounded, are broadcast, so that their rows need not move.
+    The others are each too rare to crowd a task, and meet their rows by ``gather``. Nulls match.
+    """
+
+    def size_of(part: DataFrame) -> int:
+        return part.select(F.sum(count)).first()[0] or 0
+
+    is_common = F.col(count) > size_of(table) / MAX_COMMON_KEYS
+    common, rare = F.broadcast(table.where(is_common)), table.where(~is_common)
+    size = size_of(rare)
+    # Structs match their nulls as they are; a null-safe comparison would shuffle both sides again.
+    moved, entries = (
+        gather(side.withColumn("_key", F.struct(*keys)).drop(*keys), ["_key"], size)
+        for side in (drop_matching(rows, common, keys, nulls_match=True), rare)
+    )
+    met = moved.join(entries, "_key").select("*", "_key.*").drop("_key")
+    return lookup(rows, common, keys, "inner", nulls_match=True).unionByName(met)

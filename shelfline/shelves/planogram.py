@@ -13,7 +13,7 @@ from shelfline.functions.boxes import side
 from shelfline.functions.text import tidy_label
 from shelfline.marts.catalog import OBJECT
 from shelfline.marts.recognitions import PHOTO
-from shelfline.operators.hot_keys import join_in_place
+from shelfline.operators.hot_keys import join_counted, join_in_place
 from shelfline.operators.joins import lookup, stack, where_present
 from shelfline.operators.scans import Scan
 from shelfline.settings import Settings
@@ -115,6 +115,7 @@ def compliance(traits: DataFrame) -> DataFrame:
     scored = lookup(counts, _usual_stock(traits, counts), FORMAT, nulls_match=True).select(
         *FORMAT,
         *_TRAIT,
+        "photos",
         F.try_divide(F.least(others, usual), usual).alias("score"),
         _of("assortment", F.try_divide(others, "usual_stock")).alias("stock"),
         "usual_fill",
@@ -122,7 +123,7 @@ def compliance(traits: DataFrame) -> DataFrame:
     stock, fill = F.sum("stock"), F.max(F.try_divide("filled", "usual_fill")) / FULL_ENOUGH
     completeness = F.sqrt(F.when(stock > 1, 1.0).otherwise(stock) * F.least(fill, F.lit(1.0)))
     photos = (
-        lookup(traits, materialize(scored), [*FORMAT, *_TRAIT], "inner", nulls_match=True)
+        join_counted(traits, materialize(scored), [*FORMAT, *_TRAIT], "photos")
         .groupBy("visit_id", *PHOTO, "store_id", *FORMAT)
         .agg(
             F.count_if(F.col("aspect") == "assortment").alias("objects"),

@@ -11,6 +11,7 @@ from shelfline.registry import JOBS
 from shelfline.session import spark_settings
 from shelfline.shelves import planogram
 from shelfline.shelves.planogram import photo_traits
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -87,6 +88,33 @@ def test_compliance_saves_its_traits_from_bounded_tasks(spark, small, monkeypatc
     assert len(saved[0].inputFiles()) >= 0.8 * open_marts(spark, small).detections.count() / 1000
 
 
+def test_compliance_sizes_the_tasks_that_score_its_traits(spark, tiny, plan_of, monkeypatch):
+    expected = rows_of(JOBS["inferred_planogram_compliance"](spark, tiny))
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(hot_keys, "MAX_COMMON_KEYS", 1000)
+    scored = JOBS["inferred_planogram_compliance"](spark, tiny)
+    shuffles = [line for line in plan_of(scored).splitlines() if "Exchange hashpart" in line]
+    assert all("REPARTITION_BY_NUM" in line or "(visit_id" in line for line in shuffles)
+    assert_same_rows(scored, expected)
+
+
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_a_counted_join_has_no_large_task_even_with_a_hot_key(spark, monkeypatch, size):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(hot_keys, "MAX_COMMON_KEYS", 100)
+    keys = ["kind", "item"]
+    rows = spark.range(0, size, 1, size // 1000).selectExpr(
+        "id", "nullif(id % 3, 0) AS kind", "if(id % 2 = 0, -1, id div 12) AS item"
+    )
+    counts = rows.groupBy(*keys).count()
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = hot_keys.join_counted(rows, counts, keys, "count")
+        tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert tasks.select(F.max("count")).first()[0] < 1500
+    expected = lookup(rows, counts, keys, nulls_match=True)
+    assert rows_of(joined, *expected.columns) == rows_of(expected)
+
+
 def test_sightings_read_no_boxes_and_push_their_filters(spark, tiny, plan_of):
     plan = plan_of(JOBS["share_of_shelf"](spark, tiny))
     assert "bounding_box" not in plan and "subscene_type" not in plan
