@@ -8,8 +8,9 @@ Lots and replies share one bucketed table, and so meet again without a shuffle.
 import math
 import struct
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -68,25 +69,42 @@ def unpack_counts(packed: bytes) -> np.ndarray:
     return counts.reshape(rows, columns)
 
 
-def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place of each distinct key, in unsigned order, and the group of each place.
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in unsigned order, and whether each is the first of its key.
 
     Sorting the leading bits with the place below them is several times faster than ``argsort``, and
     leaves little or nothing to be put right.
     """
-    keys, mask = keys.view(np.uint64), np.uint64(2 ** len(keys).bit_length() - 1)
-    order = keys << 64 - int(keys.max(initial=1)).bit_length()
-    order &= ~mask
+    keys, place_bits = keys.view(np.uint64), len(keys).bit_length()
+    order = keys - keys.min(initial=2**64 - 1)
+    cut_bits = max(int(order.max(initial=0)).bit_length() + place_bits - 64, 0)
+    order >>= cut_bits
+    order <<= place_bits
     order |= np.arange(len(keys), dtype=np.uint64)
     order.sort()
-    order = np.bitwise_and(order, mask, out=order).view(np.int64)
-    ordered = keys[order]
-    if (ordered[1:] < ordered[:-1]).any():
-        mended = ordered.argsort(kind="stable")
-        order, ordered = order[mended], ordered[mended]
-    opens, group = opens_run(ordered), np.empty(len(keys), np.intp)
-    group[order] = opens.cumsum() - 1
-    return order[opens], group
+    opens = opens_run(order >> place_bits)
+    order = np.bitwise_and(order, 2**place_bits - 1, out=order).view(np.int64)
+    if cut_bits:
+        tied = np.flatnonzero(~opens)
+        if (keys[order[tied]] != keys[order[tied - 1]]).any():
+            order = order[keys[order].argsort(kind="stable")]
+            opens = opens_run(keys[order])
+    return order, opens
+
+
+def first_places(keys: np.ndarray) -> np.ndarray:
+    """The first place of each distinct key, in unsigned order."""
+    order, opens = _in_order(keys)
+    return order.compress(opens)
+
+
+def group_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``first_places``, and the group of each place."""
+    order, opens = _in_order(keys)
+    steps, group = opens.astype(np.intp), np.empty(len(keys), np.intp)
+    steps[:1] = 0
+    group[order] = steps.cumsum(out=steps)
+    return order.compress(opens), group
 
 
 class Totals(NamedTuple):
@@ -120,12 +138,17 @@ class Lot:
         return Totals(values, leads, sum(unpack(r["parts"][1]) for r in replies))
 
 
-# Gives a lot's distinct unsigned keys in order, at least one, and a row per kind of value.
-Tally = Callable[[Lot], tuple[np.ndarray, np.ndarray]]
+# Gives a lot's distinct unsigned keys in order, and a row per kind of value. Only the keys from the
+# given lowest to the given highest are needed. Every lot must have some key.
+Tally = Callable[[Lot, int, int], tuple[np.ndarray, np.ndarray]]
 # Gives counts that add up over shards, from a shard's distinct keys and their first totals.
 Census = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def _lowest_key(shard: int, shards: int) -> int:
+    return shard * 2**64 // shards
+
+
 def _as_table(rows: list[tuple]) -> pa.Table:
     names = "lot", "step", "shard", "model", "terms", "parts"
     types = [*[pa.int64()] * 5, pa.list_(pa.binary())]
@@ -150,7 +173,7 @@ def answer(requests: DataFrame, census: Census) -> DataFrame:
                 if not totals.size:
                     totals = np.zeros((len(values), len(firsts)), np.int64)
                 for total, value in zip(totals, values):
-                    total[places] += value
+                    np.add.at(total, places, value)
         counted, replies = pack(census(keys[firsts], totals[0])), []
         for places, flag in zip(groups, flags):
             values = totals.take(places, axis=1)
@@ -171,9 +194,16 @@ class Lots:
         large = table.rollup("model").agg(filled).where("filled > 1").collect()
         self._shards = {model: math.ceil(shards) for model, shards in large}
         self._most_turns = self._shards.pop(None, 1)
+        self._steps: list[int] = []
 
     def apply(self, function: Callable[[Lot], pa.Table], schema: str) -> DataFrame:
-        lots = self._spark.table(self._name).groupBy("lot")
+        return self._apply(function, schema, self._steps)
+
+    def _apply(
+        self, function: Callable[[Lot], pa.Table], schema: str, steps: Sequence[int]
+    ) -> DataFrame:
+        needed = F.col("step").isin(_CONTENT, *steps)
+        lots = self._spark.table(self._name).where(needed).groupBy("lot")
         return lots.applyInArrow(lambda rows: function(Lot(rows)), schema)
 
     def _requests(self, step: int, tally: Tally, turn: int, turns: int) -> DataFrame:
@@ -181,29 +211,33 @@ class Lots:
 
         def ask(lot: Lot) -> pa.Table:
             shards, rows = shards_of.get(lot.model, 1), []
-            if served := range((turn + lot.model) % turns, shards, turns):
-                keys, values = tally(lot)
-                owner = ((keys >> 32) * shards >> 32).view(np.int64)
-                bounds = owner.searchsorted(range(shards + 1))
-                for shard in served:
-                    part = slice(bounds[shard], bounds[shard + 1])
-                    gaps = np.diff(keys[part], prepend=np.uint64(0))
-                    parts = [pack(gaps), pack_counts(values[:, part])]
+            share = (turn + lot.model) % turns
+            if served := range(shards * share // turns, shards * (share + 1) // turns):
+                lowest = [_lowest_key(shard, shards) for shard in served]
+                highest = _lowest_key(served.stop, shards) - 1
+                keys, values = tally(lot, lowest[0], highest)
+                starts = keys.searchsorted(np.array(lowest, np.uint64))
+                bounds = pairwise([*starts, keys.searchsorted(np.uint64(highest), "right")])
+                for shard, (start, end) in zip(served, bounds):
+                    gaps = np.diff(keys[start:end], prepend=np.uint64(0))
+                    parts = [pack(gaps), pack_counts(values[:, start:end])]
                     rows.append((lot.number, step, shard, lot.model, len(gaps), parts))
             return _as_table(rows)
 
-        return self.apply(ask, _ROW_SCHEMA)
+        return self._apply(ask, _ROW_SCHEMA, self._steps[-1:])
 
     def add_up(self, step: int, tally: Tally, census: Census, turns: int) -> None:
         """Sum the lots' tallies by model and key, as their ``totals`` of a positive ``step``.
 
         Shards are served in ``turns``, so that only a part of the keys is on disk at any time.
+        The tally can read the totals of the step just before this one.
         """
         turns = min(turns, self._most_turns)
         for turn in range(turns):
             replies = answer(self._requests(step, tally, turn, turns), census)
             with freeing_shuffles(self._spark):
                 replies.repartition(self._buckets, "lot").write.insertInto(self._name)
+        self._steps.append(step)
 
 
 @contextmanager

@@ -25,16 +25,17 @@ from pyspark.sql import DataFrame
 
 from shelfline.llm.hash_arrays import max_broadcast_entries
 from shelfline.llm.kneser_ney import check_order
-from shelfline.llm.lots import LOT_SCHEMA, Lot, group_equal, pack, saved_lots, unpack
+from shelfline.llm.lots import LOT_SCHEMA, Lot, first_places, group_equal, pack, saved_lots, unpack
 from shelfline.llm.tasks import in_chunks, settle
-from shelfline.llm.texts import HashedWords, Words, byte_table, count_up, mix, opens_run, owners
+from shelfline.llm.texts import HashedWords, Words, byte_table, mix, opens_run, owners
 
 _SCORES = ("log_probability", "unigram_log_probability")
 # The number of spellings that share the probability of a shape.
 _UNKNOWN_SPELLINGS = 1e9
 _SHAPE_BITS = 0b11111
 _LOT_WORDS = 1_000_000
-_SCORED_AT_ONCE = 2**16
+# Arrays of so many words stay in the CPU's cache.
+_WORDS_AT_ONCE = 2**14
 _MIN_BUCKET_BYTES, _MAX_BUCKET_BYTES = 2**19, 2**25
 # Grams of middle size are many and come when the disk is fullest; single words are few.
 _LONGEST_TURNS, _MIDDLE_TURNS, _WORD_TURNS = 3, 5, 2
@@ -77,14 +78,6 @@ def _packed_lot(model: int, held: list[_Chunk]) -> pa.RecordBatch:
     return pa.record_batch({"model": [model], "terms": [len(hashes)], "parts": [parts]})
 
 
-class _Grams(NamedTuple):
-    """The distinct grams of one size. Number 0 stands for the padding ahead of a text."""
-
-    keys: np.ndarray
-    places: np.ndarray
-    numbers: np.ndarray
-
-
 class _Texts:
     """An unpacked lot. A gram lies at the place of its last word."""
 
@@ -98,6 +91,8 @@ class _Texts:
         self.sizes = self.facts["n_words"].to_numpy()
         self.bounds = np.append(0, self.sizes.cumsum())
         self.in_prose = self.facts["is_prose"].to_numpy(zero_copy_only=False).repeat(self.sizes)
+        self.openings = self.bounds[:-1][self.sizes > 0]
+        self._grams = {1: self.words}
 
     def words_of(self, chosen: np.ndarray) -> HashedWords:
         """All texts, with the words of the flagged ones only."""
@@ -107,15 +102,30 @@ class _Texts:
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value one place earlier, or 0 at the start of a text."""
         earlier = np.roll(values, 1)
-        earlier[self.bounds[:-1][self.sizes > 0]] = 0
+        earlier[self.openings] = 0
         return earlier
 
-    def grams(self, size: int) -> _Grams:
-        keys = self.words
-        for _ in range(size - 1):
-            keys = mix(self.before(keys)) + self.words
-        places, group = group_equal(keys)
-        return _Grams(np.append(np.uint64(0), keys[places]), places, group + 1)
+    def grams(self, size: int) -> np.ndarray:
+        """The key of the gram at each place. Key 0 stands for the padding ahead of a text."""
+        if size not in self._grams:
+            keys = self._grams[size] = self.before(self.grams(size - 1))
+            for start in range(0, len(keys), _WORDS_AT_ONCE):
+                part = slice(start, start + _WORDS_AT_ONCE)
+                np.add(mix(keys[part]), self.words[part], out=keys[part])
+        return self._grams[size]
+
+    def numbers(self, size: int) -> np.ndarray:
+        """The rank of each place's gram among the distinct ones; the padding has rank 0."""
+        if size == 1:
+            return (group_equal(self._vocabulary)[1] + 1)[self._numbers]
+        return group_equal(self.grams(size))[1] + 1
+
+    def among_first(self, words: int) -> np.ndarray:
+        """True for so many words at the start of each text."""
+        flags = np.zeros(len(self.words), bool)
+        for depth in range(words):
+            flags[self.bounds[:-1][self.sizes > depth] + depth] = True
+        return flags
 
 
 def _by_discount(counts: np.ndarray) -> list[np.ndarray]:
@@ -123,20 +133,29 @@ def _by_discount(counts: np.ndarray) -> list[np.ndarray]:
     return [counts == 1, counts == 2, counts > 2, np.maximum(counts - 3, 0)]
 
 
-def _tally(order: int, size: int, lot: Lot) -> tuple[np.ndarray, np.ndarray]:
+def _tally(
+    order: int, size: int, lot: Lot, lowest: int, highest: int
+) -> tuple[np.ndarray, np.ndarray]:
     """What a lot adds to each gram's count and, as a context, to its followers by discount."""
     texts = _Texts(lot)
-    keys, _, numbers = texts.grams(size)
+    grams = texts.grams(size)
+    places = np.flatnonzero((grams >= lowest) & (grams <= highest))
+    wanted = np.append(np.uint64(0), grams[places])
+    firsts, numbers = group_equal(wanted)
+    keys, numbers = wanted[firsts], numbers[1:]
     if size == order:
-        return keys, np.bincount(numbers[texts.in_prose], minlength=len(keys))[None]
-    longer, places = lot.totals(size + 1), texts.grams(size + 1).places
-    counts = np.zeros(len(numbers), np.int64)
-    counts[places] = (longer.values[0] * longer.leads)[1:]
+        return keys, np.bincount(numbers[texts.in_prose[places]], minlength=len(keys))[None]
+    longer, counts = lot.totals(size + 1), np.zeros(len(grams) + 1, np.int64)
+    counts[first_places(texts.grams(size + 1))] = (longer.values[0] * longer.leads)[1:]
+    ending, opening = counts[places], counts[texts.openings]
     # A shorter gram counts the different words before it, unless it opens a text.
-    adds = np.where(count_up(texts.sizes) < size - 1, counts, counts > 0)
-    contexts = texts.before(numbers)
-    followers = (np.bincount(contexts, part, len(keys)) for part in _by_discount(counts))
-    return keys, np.array([np.bincount(numbers, adds, len(keys)), *followers])
+    adds = np.where(texts.among_first(size - 1)[places], ending, ending > 0)
+    # What opens a text follows the padding, not the end of the text before it.
+    counts[texts.openings] = 0
+    following = np.append(opening, counts[places + 1])
+    contexts = np.append(np.zeros_like(opening), numbers)
+    followers = (np.bincount(contexts, part, len(keys)) for part in _by_discount(following))
+    return keys, np.array([np.bincount(numbers, adds, len(keys)), *followers], np.int64)
 
 
 def _census(size: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -163,10 +182,11 @@ class _Scorer:
     def __init__(self, lot: Lot, texts: _Texts, order: int):
         sizes = range(1, order + 1)
         self._texts, self._order = texts, order
-        self._text, self._depth = owners(texts.bounds), count_up(texts.sizes)
-        self._numbers = {size: texts.grams(size).numbers for size in sizes}
-        self._numbers[0] = np.zeros_like(self._text)
-        self._contexts = {size: texts.before(self._numbers[size - 1]) for size in sizes}
+        self._text = owners(texts.bounds)
+        self._opens_text = {size: texts.among_first(size - 1) for size in sizes}
+        self._numbers = {size: texts.numbers(size) for size in sizes}
+        self._contexts = {size: texts.before(self._numbers[size - 1]) for size in sizes[1:]}
+        self._contexts[1] = np.broadcast_to(0, len(self._text))
         totals = {size: lot.totals(size) for size in sizes}
         self._counts = {size: totals[size].values[0] for size in sizes}
         self._shapes = totals[1].census[8:]
@@ -183,7 +203,8 @@ class _Scorer:
 
     def _spelling_probabilities(self, places: np.ndarray, own: np.ndarray) -> np.ndarray:
         text, shapes = self._text[places], self._texts.words[places].view(np.int64) & _SHAPE_BITS
-        _, alike = self._groups(places, shapes)
+        text = text - text[:1]
+        alike = text * (_SHAPE_BITS + 1) + shapes
         of_shape = self._shapes[shapes] - np.bincount(alike, own)[alike]
         of_any = self._shapes.sum() - np.bincount(text, own)[text]
         return (of_shape + 1 / (_SHAPE_BITS + 1)) / (of_any + 1) / _UNKNOWN_SPELLINGS
@@ -199,7 +220,7 @@ class _Scorer:
         if size == 1:
             lower = self._spelling_probabilities(places, only_here)
         else:
-            passed_on = np.where(self._depth[places] < size - 2, own, only_here)
+            passed_on = np.where(self._opens_text[size - 1][places], own, only_here)
             lower, unigram = self._probabilities(size - 1, places, passed_on)
 
         discount = self._discounts[size][np.minimum(count, 3)]
@@ -226,7 +247,7 @@ Conclude = Callable[[pa.Table, Callable[[np.ndarray], HashedWords]], pa.Table]
 def _score_lot(order: int, conclude: Conclude, lot: Lot) -> pa.Table:
     texts = _Texts(lot)
     scorer, scored = _Scorer(lot, texts, order), pa.table(texts.facts)
-    cuts = [*np.flatnonzero(opens_run(texts.bounds[:-1] // _SCORED_AT_ONCE)), len(scored)]
+    cuts = [*np.flatnonzero(opens_run(texts.bounds[:-1] // _WORDS_AT_ONCE)), len(scored)]
     scores = np.hstack([scorer.log_probabilities(*stretch) for stretch in pairwise(cuts)])
     for name, values in zip(_SCORES, scores):
         scored = scored.append_column(name, pa.array(values, pa.float64()))
